@@ -1,0 +1,280 @@
+"""Data-parallel training of sequence regressors by local SGD (Stich, 2019).
+
+An epoch is one Spark job. Every shard starts from the same weights and takes Adam steps through its own windows,
+and the results are averaged. Several networks share the job, and with it the read of the data. Only weights and
+sums of errors leave the executors, and tasks are seeded by epoch and shard, so a repeated task gives the same result.
+"""
+
+from __future__ import annotations
+
+import io
+import logging
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import product
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wearline.defaults import DROPOUT, ENSEMBLE_MEMBERS, SEED, SEQ_LEN
+from wearline.functions import lstm
+from wearline.operators.bootstrap import draws_per_shard, member_seed, times_drawn
+from wearline.operators.sequence_data import WindowSet
+from wearline.operators.sequences import SegmentBatch, gather_windows
+from wearline.sources.networks import Network
+from wearline.storage import Folder, cached, fingerprint, small_table
+
+log = logging.getLogger(__name__)
+
+# The learning rate halves after this many epochs in a row without a better validation RMSE, down to the floor.
+_PATIENCE = 6
+_RATE_FLOOR = 1e-5
+
+# Networks share a job until they hold this many weights, which bounds the broadcast at about 12 MB.
+_WEIGHTS_PER_JOB = 1_000_000
+
+# Shard results are added up in a tree with this many branches, so no task collects more than that.
+_FAN_IN = 16
+
+_UPDATE_SCHEMA = "fit_no bigint, part bigint, state binary, tally array<double>"
+
+
+@dataclass(frozen=True)
+class Recipe:
+    """A network's shape and how it is trained. With ``bootstrap`` it sees a resample of the training windows."""
+
+    seq_len: int = SEQ_LEN
+    hidden_size: int = 64
+    num_layers: int = 1
+    dropout: float = DROPOUT
+    epochs: int = 150
+    seed: int = SEED
+    bootstrap: bool = False
+    batch_size: int = 64
+    learning_rate: float = 1e-3
+    weight_decay: float = 1e-3
+    max_gradient_norm: float = 1.0
+
+    @property
+    def setting(self) -> tuple[int, int, int, float]:
+        """The four values that a search varies."""
+        return self.seq_len, self.hidden_size, self.num_layers, self.dropout
+
+    def rate_after(self, val_rmse: Sequence[float]) -> float:
+        """The learning rate of the epoch that follows those with these validation errors."""
+        rate, best, stalled = self.learning_rate, math.inf, 0
+        for error in val_rmse:
+            best, stalled = (error, 0) if error < best else (best, stalled + 1)
+            if stalled == _PATIENCE:
+                rate, stalled = max(rate / 2, min(rate, _RATE_FLOOR)), 0
+        return rate
+
+    def members(self, n: int = ENSEMBLE_MEMBERS) -> list[Recipe]:
+        """The recipes of a bootstrap ensemble of this network (Lakshminarayanan et al., 2017)."""
+        return [replace(self, seed=member_seed(member_no), bootstrap=True) for member_no in range(1, n + 1)]
+
+
+# Window length, width, depth and dropout: 24 candidates of 25 epochs each.
+SEARCH_GRID = tuple(Recipe(*setting, epochs=25) for setting in product((20, 30, 50), (64, 128), (1, 2), (0.2, 0.3)))
+
+
+class _Order(NamedTuple):
+    """What one job does for one network. ``rate`` is None if it only validates."""
+
+    recipe: Recipe
+    validate: bool
+    epoch_no: int
+    rate: float | None
+
+
+class _Tally(NamedTuple):
+    n_train: float = 0.0
+    train_squares: float = 0.0
+    n_distinct: float = 0.0
+    n_val: float = 0.0
+    val_squares: float = 0.0
+
+
+class Fit:
+    """One network in training. Its progress is saved after every job and picked up again by any later run."""
+
+    def __init__(self, recipe: Recipe, windows: WindowSet, progress_dir: str):
+        self.recipe, self.scaler = recipe, windows.scaler
+        self.shapes = lstm.layer_shapes(len(self.scaler.features), recipe.hidden_size, recipe.num_layers)
+        self.best_weights = lstm.initial_weights(self.shapes, recipe.seed, windows.label_mean, windows.label_std)
+        # The weights, and Adam's running means of the gradient and of its square.
+        self.state = np.stack([self.best_weights, *np.zeros((2, len(self.best_weights)), np.float32)])
+        self.train_rmse: list[float] = []
+        self.val_rmse: list[float] = []
+        self.n_windows = self.n_distinct = 0
+        key = fingerprint(windows.fingerprint, recipe)
+        self._folder = Folder(windows.shards.sparkSession, f"{progress_dir}/network-{key}")
+        self._saved = max(self._folder.names("*.npz"), default=None)
+        if self._saved:
+            self._restore()
+
+    @property
+    def finished(self) -> bool:
+        return len(self.val_rmse) == self.recipe.epochs
+
+    @property
+    def best_epoch(self) -> int:
+        """The earliest epoch with the lowest validation RMSE."""
+        return int(np.argmin(self.val_rmse)) + 1
+
+    def network(self, network_id: int, kind: str) -> Network:
+        """The network as it was after its best epoch."""
+        layers = lstm.as_layers(self.best_weights, self.shapes)
+        inputs = self.scaler.features, self.scaler.means, self.scaler.scales
+        return Network(network_id, kind, *inputs, layers, self.recipe.seq_len, self.recipe.dropout)
+
+    def next_order(self) -> _Order:
+        """Validate the last epoch and train the next in one job, unless that validation can still change the rate."""
+        pending = len(self.val_rmse) < len(self.train_rmse)
+        rates = {self.recipe.rate_after(self.val_rmse + [outcome] * pending) for outcome in (-math.inf, math.inf)}
+        trains = len(rates) == 1 and len(self.train_rmse) < self.recipe.epochs
+        return _Order(self.recipe, pending, len(self.train_rmse) + 1, rates.pop() if trains else None)
+
+    def absorb(self, summed_state: np.ndarray, tally: _Tally) -> None:
+        """Take in the sums that a job returned for this network, and save the progress."""
+        if tally.n_val:
+            self.val_rmse.append(math.sqrt(tally.val_squares / tally.n_val))
+            if self.best_epoch == len(self.val_rmse):
+                self.best_weights = self.state[0]
+            log.info("%s, epoch %d: validation RMSE %.3f", self.recipe.setting, len(self.val_rmse), self.val_rmse[-1])
+        if tally.n_train:
+            self.train_rmse.append(math.sqrt(tally.train_squares / tally.n_train))
+            self.state = summed_state.reshape(self.state.shape) / np.float32(tally.n_train)
+            self.n_windows, self.n_distinct = int(tally.n_train), int(tally.n_distinct)
+        self._save()
+
+    def _save(self) -> None:
+        content = io.BytesIO()
+        counts = self.n_windows, self.n_distinct
+        np.savez(content, self.state, self.best_weights, self.train_rmse, self.val_rmse, counts)
+        previous, self._saved = self._saved, f"trained-{len(self.train_rmse):06d}-validated-{len(self.val_rmse):06d}.npz"
+        self._folder.write_bytes(self._saved, content.getvalue())
+        self._folder.discard(previous)
+
+    def _restore(self) -> None:
+        self.state, self.best_weights, *lists = np.load(io.BytesIO(self._folder.read_bytes(self._saved))).values()
+        self.train_rmse, self.val_rmse, (self.n_windows, self.n_distinct) = (values.tolist() for values in lists)
+
+
+def fit_networks(windows: WindowSet, recipes: Sequence[Recipe], progress_dir: str) -> list[Fit]:
+    """Train one network per recipe, skipping the epochs that ``progress_dir`` already holds for this data."""
+    fits = [Fit(recipe, windows, progress_dir) for recipe in recipes]
+    with cached(windows.shards):
+        while unfinished := [fit for fit in fits if not fit.finished]:
+            n_weights = np.cumsum([len(fit.best_weights) for fit in unfinished])
+            _run_job(windows, unfinished[: max(1, sum(n_weights <= _WEIGHTS_PER_JOB))])
+    return fits
+
+
+def learning_curves(spark: SparkSession, fits: Sequence[Fit]) -> DataFrame:
+    """One row per fit and epoch, with the fit's setting."""
+    rows = (
+        (*fit.recipe.setting, done + 1, fit.recipe.rate_after(fit.val_rmse[:done]), *errors, done + 1 == fit.best_epoch)
+        for fit in fits
+        for done, errors in enumerate(zip(fit.train_rmse, fit.val_rmse))
+    )
+    schema = (
+        "seq_len int, hidden_size int, num_layers int, dropout double, "
+        "epoch_no int, learning_rate double, train_rmse double, val_rmse double, is_best boolean"
+    )
+    return small_table(spark, rows, schema)
+
+
+def _run_job(windows: WindowSet, fits: Sequence[Fit]) -> None:
+    orders, n_features = [fit.next_order() for fit in fits], len(windows.scaler.features)
+    draws = [draws_per_shard(windows.train_windows[fit.recipe.seq_len], fit.recipe.seed) for fit in fits]
+    shared = windows.shards.sparkSession.sparkContext.broadcast(([fit.state for fit in fits], draws))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            shard = _Shard(pa.concat_batches(batches), n_features)
+            for fit_no, (order, state, shares) in enumerate(zip(orders, *shared.value)):
+                yield _update(fit_no, shard.number, *shard.carry_out(order, state, shares[shard.number]))
+
+    updates, n_parts = windows.shards.mapInArrow(work, _UPDATE_SCHEMA), len(draws[0])
+    while n_parts > _FAN_IN:
+        branches = updates.withColumn("part", F.expr(f"part DIV {_FAN_IN}")).groupBy("fit_no", "part")
+        updates, n_parts = branches.applyInArrow(_merge_updates, _UPDATE_SCHEMA), math.ceil(n_parts / _FAN_IN)
+    try:
+        results = updates.collect()
+    finally:
+        shared.destroy()
+    for fit_no, fit in enumerate(fits):
+        fit.absorb(*_add_up([result for result in results if result["fit_no"] == fit_no]))
+
+
+def _update(fit_no: int, part: int, state: np.ndarray, tally: _Tally) -> pa.RecordBatch:
+    return pa.record_batch({"fit_no": [fit_no], "part": [part], "state": [state.tobytes()], "tally": [list(tally)]})
+
+
+def _add_up(updates: Sequence) -> tuple[np.ndarray, _Tally]:
+    """Sum in an order that depends on the values alone, because floating-point addition is not associative."""
+    updates = sorted(updates, key=lambda update: (update["tally"], update["state"]))
+    state = sum(np.frombuffer(update["state"], np.float32) for update in updates)
+    return state, _Tally(*map(math.fsum, zip(*(update["tally"] for update in updates))))
+
+
+def _merge_updates(branch: pa.Table) -> pa.Table:
+    updates = branch.to_pylist()
+    return pa.Table.from_batches([_update(updates[0]["fit_no"], updates[0]["part"], *_add_up(updates))])
+
+
+class _Shard:
+    """The windows of one task."""
+
+    def __init__(self, segments: pa.RecordBatch, n_features: int):
+        self.number = segments["shard"][0].as_py()
+        self.segments = SegmentBatch(segments, n_features)
+        self.labels = segments["labels"].flatten().to_numpy().astype(np.float32)
+        self.is_train = segments["is_train"].to_numpy(zero_copy_only=False)[self.segments.rows]
+
+    def carry_out(self, order: _Order, state: np.ndarray, n_draws: int) -> tuple[np.ndarray, _Tally]:
+        """The state after this shard's steps times its number of training windows, and its sums of errors."""
+        recipe, state = order.recipe, state.copy()
+        shapes = lstm.layer_shapes(self.segments.values.shape[1], recipe.hidden_size, recipe.num_layers)
+        layers, whole = lstm.as_layers(state[0], shapes), self.segments.with_window(recipe.seq_len)
+        held_out = np.flatnonzero(whole & ~self.is_train & order.validate)
+        val_squares = math.fsum(
+            np.square(lstm.predict(layers, windows) - self.labels[batch], dtype=float).sum()
+            for batch, windows in self._batches(held_out, recipe.seq_len, 4 * recipe.batch_size)
+        )
+        if order.rate is None:
+            return state[:0], _Tally(n_val=len(held_out), val_squares=val_squares)
+        counts = (whole & self.is_train).astype(np.float32)
+        if recipe.bootstrap and counts.any():
+            counts[counts > 0] = times_drawn(int(counts.sum()), n_draws, recipe.seed, self.number)
+        train_squares = self._descend(order, state, layers, counts)
+        tally = _Tally(float(counts.sum()), train_squares, np.count_nonzero(counts), len(held_out), val_squares)
+        return state * counts.sum(), tally
+
+    def _descend(self, order: _Order, state: np.ndarray, layers: lstm.Layers, counts: np.ndarray) -> float:
+        """One pass of Adam (Kingma and Ba, 2015) that weighs each window by its count; returns the squared error."""
+        recipe, (weights, momentum, energy) = order.recipe, state
+        rng = np.random.default_rng([recipe.seed, self.number, order.epoch_no])
+        shuffled = rng.permutation(np.flatnonzero(counts))
+        step, squares = (order.epoch_no - 1) * math.ceil(len(shuffled) / recipe.batch_size), 0.0
+        for batch, windows in self._batches(shuffled, recipe.seq_len, recipe.batch_size):
+            shares = counts[batch] / counts[batch].sum()
+            errors, gradient = lstm.error_gradient(layers, windows, self.labels[batch], shares, recipe.dropout, rng)
+            squares += float(counts[batch] @ np.square(errors, dtype=float))
+            gradient /= max(1.0, np.linalg.norm(gradient) / recipe.max_gradient_norm)
+            gradient += recipe.weight_decay * weights
+            step += 1
+            momentum += 0.1 * (gradient - momentum)
+            energy += 0.001 * (gradient * gradient - energy)
+            weights -= order.rate / (1 - 0.9**step) * momentum / (np.sqrt(energy / (1 - 0.999**step)) + 1e-8)
+        return squares
+
+    def _batches(self, chosen: np.ndarray, seq_len: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for start in range(0, len(chosen), size):
+            batch = chosen[start : start + size]
+            yield batch, gather_windows(self.segments.values, self.segments.ends[batch], seq_len)

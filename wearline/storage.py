@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from wearline import __version__
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,12 +32,43 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return output_dir or f"{shared_folder(spark)}/wearline/{job}/{uuid.uuid4().hex}"
 
 
+def progress_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where long fits keep their progress. Unlike a default output folder it is the same for every run."""
+    return f"{output_dir or shared_folder(spark) + '/wearline'}/progress"
+
+
+def fingerprint(*parts: object) -> str:
+    """A folder name that changes with the library's version, with any setting and with any row of a DataFrame."""
+    described = [
+        tuple(part.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(28)))").first())
+        if isinstance(part, DataFrame)
+        else part
+        for part in parts
+    ]
+    return hashlib.sha256(repr([__version__, *described]).encode()).hexdigest()[:32]
+
+
+def resumable(spark: SparkSession, folder: str, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table ``name`` in ``folder``, computed only if no earlier run has finished it."""
+    store = Folder(spark, folder)
+    if not store.has(name):
+        store.write_once(name, compute())
+    return spark.read.parquet(store / name)
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives the loss of any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few local rows, such as settings or a learning curve, as a table that needs no Python worker to read."""
+    fields = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields).coalesce(1)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for the length of a ``with`` block."""
@@ -62,10 +99,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 
-    def glob(self, pattern: str) -> list[str]:
-        """Full paths of the entries that match ``pattern``, sorted."""
+    def names(self, pattern: str) -> list[str]:
+        """The names of the entries that match a glob, sorted."""
         found = self._files.globStatus(self._entry(pattern)) or []
-        return sorted(status.getPath().toString() for status in found)
+        return sorted(status.getPath().getName() for status in found)
 
     def read_bytes(self, name: str) -> bytes:
         with closing(self._files.open(self._entry(name))) as stream:
@@ -73,11 +110,17 @@ class Folder:
 
     def write_bytes(self, name: str, content: bytes) -> None:
         """Publish a new file: readers see all of it or nothing."""
-        with self.publishing(name) as draft, closing(self._files.create(self._hadoop_path(draft))) as stream:
+        with self._publishing(name) as draft, closing(self._files.create(self._hadoop_path(draft))) as stream:
             stream.write(content)
 
+    def write_once(self, name: str, rows: DataFrame) -> None:
+        """Publish a Parquet folder in one step, unless it exists."""
+        if not self.has(name):
+            with self._publishing(name) as draft:
+                rows.write.parquet(draft)
+
     @contextmanager
-    def publishing(self, name: str) -> Iterator[str]:
+    def _publishing(self, name: str) -> Iterator[str]:
         """Yield a hidden path to write to, and rename it to ``name`` afterwards.
 
         If another run has published ``name`` in the meantime, that one stands.
