@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from wearline.sources.schemas import TABLES
@@ -50,3 +51,12 @@ def rows_by(frame, *key):
     keyed = {row[key[0]] if len(key) == 1 else tuple(row[name] for name in key): row for row in rows}
     assert len(keyed) == len(rows)
     return keyed
+
+
+def read_report(folder, name):
+    """A written report, read without Spark, its parts in order."""
+    path = Path(folder, name)
+    if path.suffix != ".csv":
+        return pd.read_parquet(path)
+    parts = [pd.read_csv(part, float_precision="round_trip") for part in sorted(path.glob("*.csv"))]
+    return pd.concat([part for part in parts if len(part)] or parts, ignore_index=True)

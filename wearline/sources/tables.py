@@ -50,7 +50,7 @@ def load_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def _truth_from_text(spark: SparkSession, path: str) -> DataFrame:
-    truth = keyed_truth(read_truth_files(spark, path), read_lines(spark, path, ("test",)))
+    truth = keyed_truth(read_truth_files(spark, path, required=True), read_lines(spark, path, ("test",)))
     refused = truth.where("status <> 'ok'").first()
     if refused:
         raise ValueError(f"The truth file of delivery {refused.delivery_id} is refused: {refused.status}.")

@@ -50,16 +50,16 @@ def read_lines(spark: SparkSession, path: str, kinds: tuple[str, ...] = TELEMETR
     )
 
 
-def read_truth_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per truth file in a folder or glob, holding its whole text."""
-    return _read_text(spark, path, TRUTH_KINDS, whole=True).selectExpr(
+def read_truth_files(spark: SparkSession, path: str, required: bool = False) -> DataFrame:
+    """One row per truth file in a folder or glob, holding its whole text. There may be none, unless ``required``."""
+    return _read_text(spark, path, TRUTH_KINDS, whole=True, required=required).selectExpr(
         f"{_DELIVERY} AS delivery_id", "value AS file_text"
     )
 
 
-def _read_text(spark: SparkSession, path: str, kinds: tuple[str, ...], whole: bool) -> DataFrame:
+def _read_text(spark: SparkSession, path: str, kinds: tuple[str, ...], whole: bool, required: bool = True) -> DataFrame:
     names = f"{{{','.join(kinds)}}}*.{{txt,txt.gz,txt.bz2}}"
     text = spark.read.text(path, wholetext=whole, pathGlobFilter=names)
-    if not text.inputFiles():
+    if required and not text.inputFiles():
         raise FileNotFoundError(f"{path} holds no file named {' or '.join(f'{kind}*.txt' for kind in kinds)}.")
     return text
