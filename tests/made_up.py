@@ -41,7 +41,7 @@ def _arrow_type(name):
 
 def arrow_table(name, rows):
     schema = pa.schema((field.split()[0], _arrow_type(field.split()[1])) for field in TABLES[name].split(", "))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
 def write_part(folder, name, rows, part=0):
@@ -105,7 +105,8 @@ def _telemetry(rng, histories):
 
 def _lines():
     numbers = ["1.", ".5", "+2e3", "-1E-2", "007", "1e-999", "9" * 120]
-    not_numbers = ["", "NaN", "inf", "Infinity", "1e999", "3,5", "1d", "2f", "0x1p3", "\t4", "5\n", ".", "e5", "1_0", "٣"]
+    not_numbers = ["", "NaN", "inf", "Infinity", "1e999", "3,5", "1d", "2f", "0x1p3"]
+    not_numbers += ["\t4", "5\n", ".", "e5", "1_0", "٣"]
     bad_keys = ["0", "-1", "+1", "1.0", "", "1e3", "١", str(2**63), "1\t"]
     texts = [
         *(line(21, cycle, t24=text) for cycle, text in enumerate(numbers + not_numbers, 1)),
@@ -118,7 +119,8 @@ def _lines():
     ]
     rows = [(1, kind, text) for kind in ("train", "patch", "test") for text in texts]
     for delivery, engine in product(range(2, 11), (30, 4, 2**41)):
-        rows += [(delivery, "test", line(engine, cycle, t50=str(cycle * delivery))) for cycle in range(delivery**2, 0, -1)]
+        newest_first = range(delivery**2, 0, -1)
+        rows += [(delivery, "test", line(engine, cycle, t50=str(cycle * delivery))) for cycle in newest_first]
     return [(7 * line_id, *row) for line_id, row in enumerate(rows)]
 
 
@@ -134,7 +136,8 @@ def _scores(rng):
     points += [(engine, max(cycles) + offset) for engine, cycles in TEST_CYCLES.items() for offset in (0, 1)]
     keys = [(model, *point) for model in (1, 2, 9) for point in points]
     rows = [(next(ids), *key, _spoil(rng, rng.normal(70, 60), 0.1)) for key in keys + keys[::4]]
-    rows += [(next(ids), *row) for row in [(3, 1, 1, 9.0), (3, 1, 1, nan), (5, 1, 2, 1e30), (5, 1, 2, 8.0), (5, 11, 119, 30.0)]]
+    rescored = [(3, 1, 1, 9.0), (3, 1, 1, nan), (5, 1, 2, 1e30), (5, 1, 2, 8.0)]
+    rows += [(next(ids), *row) for row in [*rescored, (5, 11, 119, 30.0)]]
     return _with_repeats(rng, rows)
 
 
@@ -156,9 +159,12 @@ def _draws(rng):
 
 
 def _losses(rng):
+    def loss():
+        return [None, nan, inf, rng.uniform(0, 900)][min(rng.integers(40), 3)]
+
     runs = list(product((1, 2), (20, 50), (64,), (1, 2), (0.2,)))
     rows = [
-        (*run, epoch, phase, batch, int(rng.integers(1, 65)), [None, nan, inf, rng.uniform(0, 900)][min(rng.integers(40), 3)])
+        (*run, epoch, phase, batch, int(rng.integers(1, 65)), loss())
         for run, epoch, phase, batch in product(runs, range(1, 6), ("train", "val"), (1, 2, 3))
     ]
     tied = [(1, 30, hidden, 1, 0.3, epoch, "val", 1, 5, 4.0) for hidden in (64, 128) for epoch in (2, 3)]
@@ -166,8 +172,9 @@ def _losses(rng):
 
 
 def _knots(rng):
+    unusable = [(-1, 0.1), (2, 1.5), (nan, 0.3), (inf, 0.9), (2, nan), (None, 0.2), (2, None)]
     curves = {
-        1: [(1, 0.2), (3, 0.6), (3, 0.4), (-1, 0.1), (2, 1.5), (nan, 0.3), (inf, 0.9), (2, nan), (None, 0.2), (2, None)],
+        1: [(1, 0.2), (3, 0.6), (3, 0.4), *unusable],
         2: [(120, 0.5)],
         3: [(0, 1.0)],
         4: [(0, 0.1), (100, 0.7), (200, 0.3), (333, 0.8), (949, 0.9)],

@@ -1,21 +1,21 @@
 """Every job whose result can be stated in SQL must return exactly that, on ordinary, awkward and empty tables."""
 
+from importlib import import_module
+from importlib.util import find_spec
+
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
 from wearline.cli import JOBS
-from wearline.plans import (
-    exploration_sql,
-    ingestion_sql,
-    live_sql,
-    logged_draws_sql,
-    model_quality_sql,
-    preparation_sql,
-    reliability_sql,
-)
-
-MODULES = (ingestion_sql, exploration_sql, preparation_sql, reliability_sql, model_quality_sql, logged_draws_sql, live_sql)
-STATEMENTS = {name: vars(module)[name.upper()] for module in MODULES for name in JOBS if name.upper() in vars(module)}
+
+
+def statement_of(job):
+    """The constant of the job's name in the ``_sql`` module beside it, if there is one."""
+    module = f"{job.__module__}_sql"
+    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
+
+
+STATEMENTS = {name: statement_of(job) for name, job in JOBS.items() if statement_of(job)}
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])

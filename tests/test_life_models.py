@@ -118,7 +118,8 @@ def test_mixture_finds_both_failure_modes(fits):
 
 
 def test_weibull_fit_agrees_with_mllib_survival_regression(spark, fits):
-    lives = small_table(spark, [(life, 1.0, [0.0]) for life in COHORTS["wear_out"]], "t double, c double, x array<double>")
+    rows = [(life, 1.0, [0.0]) for life in COHORTS["wear_out"]]
+    lives = small_table(spark, rows, "t double, c double, x array<double>")
     model = AFTSurvivalRegression(labelCol="t", censorCol="c").fit(lives.withColumn("features", array_to_vector("x")))
     fit = fits["wear_out", "Weibull_2P"]
     assert (fit["alpha"], fit["beta"]) == approx((math.exp(model.intercept), 1 / model.scale), rel=1e-4)
@@ -241,7 +242,7 @@ def fleets_dir(tmp_path_factory):
     tables = {
         "train_cycles": failed + failed[::7] + moved_between_fleets,
         "test_cycles": [(1, 1, 1, 5), (2, 1, 2, 399), (3, 1, 3, 399), (4, 4, 3, 399), (5, 1, 3, 7), (6, 77, 4, 9)],
-        "fleets": [(1, "a", 3e3, 2e4, None), (2, "b", None, 4e4, None), (4, "c", 1.0, None, None), (9, "d", 1.0, 2.0, "")],
+        "fleets": [(1, "a", 3e3, 2e4), (2, "b", None, 4e4), (4, "c", 1.0, None), (9, "d", 1.0, 2.0)],
     }
     return made_up.write_tables(tmp_path_factory.mktemp("fleets"), tables, parts=2)
 
@@ -287,6 +288,31 @@ def test_fleet_policies_and_the_engines_that_they_make_due(spark, fleets_dir, fl
     assert len(read_report(tmp_path, "fleet_policies.parquet")) == 5
 
 
+def test_policies_are_replayed_engine_by_engine(spark, fleets_dir):
+    rows = rows_by(reliability.replacement_backtest(spark, fleets_dir), "fleet_id")
+    assert set(rows) == {1, 2, 3}
+    row, lives = rows[1], COHORTS["wear_out"]
+    failed = lives <= row.optimal_age
+    replayed = np.where(failed, 2e4, 3e3).sum() / np.minimum(lives, row.optimal_age).sum()
+    run_out = 2e4 / lives.mean()
+    assert row[3:] == approx((len(lives), failed.sum(), replayed, run_out, 1 - replayed / run_out))
+    assert row.replayed_cost_rate == approx(row.expected_cost_rate, rel=0.2)
+
+
+def test_failure_risk_is_conditional_on_the_age_reached(spark, fleets_dir, fleet_rankings):
+    rows, best = rows_by(reliability.engine_failure_risk(spark, fleets_dir), "engine_id"), fleet_rankings[1][0]
+    for engine, age in ((1, 5), (2, 399)):
+        risk = 1 - brute_force.life_law(best, age + 30)[2] / brute_force.life_law(best, age)[2]
+        assert rows[engine][1:] == (1, age, best["family"], approx(risk))
+    assert (rows[3][1:], rows[4][1:]) == ((4, 399, None, None), (77, 9, None, None))
+
+
+def test_an_excluded_family_leaves_a_gap_among_the_best(spark, sample_dir, sample_fits):
+    best = list(sample_fits)[:5]
+    rows = reliability.top_distributions(spark, sample_dir, exclude=[best[1]]).collect()
+    assert {row.aicc_rank: row.family for row in rows} == {rank: best[rank - 1] for rank in (1, 3, 4, 5)}
+
+
 def test_replacement_age_from_text_files(spark, tmp_path):
     lives = [128, 150, 150, 171, 240]
     lines = [made_up.line(engine, cycle) for engine, life in enumerate(lives, 1) for cycle in (life, 1, life)]

@@ -114,3 +114,11 @@ def test_delivered_files_are_scored_beside_their_truth(spark, data_dir):
 def test_a_large_register_of_networks_is_fetched_in_bounded_groups(spark, awkward_dir):
     groups = network_groups(load(spark, awkward_dir, "networks"), group_size=2)
     assert [[network.network_id for network in group] for group in groups] == [[-2, 1], [3, 4], [5]]
+
+
+def test_backtest_survives_spikes_beyond_single_precision(spark, awkward_dir, tmp_path):
+    readings = [(cycle, 1, 1, cycle, None, *[1e300 if cycle == 30 else 1.0] * 24) for cycle in range(1, 51)]
+    data_dir = made_up.write_tables(tmp_path, {"train_cycles": readings})
+    rows = rows_by(scoring.sequence_backtest(spark, data_dir, model_dir=awkward_dir), "network_id")
+    for network in networks(awkward_dir, "single"):
+        assert rows[network["network_id"]].raw_rul == approx(network_output(network, table(data_dir, "train_cycles")))

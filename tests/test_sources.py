@@ -80,8 +80,8 @@ def test_ingesting_twice_writes_no_line_twice(spark, text_dir, tmp_path):
 def test_csv_reports_read_back_unchanged(spark, tmp_path):
     names = [None, "", " padded ", 'a, "b"', "größer\n\\", "#hash", '""', "\r\n"]
     rows = [(number, name, number / 3 if number else None) for number, name in enumerate(names)]
-    written = Reports(spark, str(tmp_path), "test").csv("names", small_table(spark, rows, "n int, name string, x double"))
-    assert sorted(written.collect()) == rows
+    table = small_table(spark, rows, "n int, name string, x double")
+    assert sorted(Reports(spark, str(tmp_path), "test").csv("names", table).collect()) == rows
 
 
 def test_merging_the_same_lines_again_changes_nothing(spark, awkward_dir, tmp_path):

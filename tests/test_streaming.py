@@ -61,7 +61,8 @@ def test_tally_agrees_with_the_written_lines_after_a_rerun(spark, awkward_dir, t
 
 
 def test_a_model_whose_scores_are_all_withdrawn_leaves_the_table(spark, tmp_path):
-    data_dir = made_up.write_tables(tmp_path, {"train_cycles": made_up.failures([10]), "model_scores": [(1, 5, 1, 4, 9.0)]})
+    tables = {"train_cycles": made_up.failures([10]), "model_scores": [(1, 5, 1, 4, 9.0)]}
+    data_dir = made_up.write_tables(tmp_path, tables)
     assert live.stream_model_error(spark, data_dir, str(tmp_path / "out")).collect() == [(5, 1, 3.0, 3.0, -3.0)]
     made_up.write_part(data_dir, "model_scores", [(2, 5, 1, 4, None)], part=1)
     assert live.stream_model_error(spark, data_dir, str(tmp_path / "out")).collect() == []

@@ -56,6 +56,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object, ann
         reading = {"type": type(default)}
     elif default is None:
         reading = {"type": int if annotation.startswith("int") else str}
+    elif not default:
+        reading = {"nargs": "+"}
     elif isinstance(default[0], int | float | str):
         reading = {"type": type(default[0]), "nargs": "+"}
     else:

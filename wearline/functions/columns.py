@@ -1,8 +1,11 @@
-"""Scalar helpers, written as Spark SQL text so that they nest in ``selectExpr`` and in each other."""
+"""Scalar helpers. Most are Spark SQL text, so that they nest in ``selectExpr`` and in each other."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from wearline.defaults import RUL_CAP
 
@@ -47,3 +50,8 @@ def variance(value: str, kind: str) -> str:
 def utc_date(timestamp: str) -> str:
     """The UTC calendar day of a timestamp, whatever the session's time zone."""
     return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"
+
+
+def lookup(column: str, values: Mapping, kind: str) -> Column:
+    """What a handful of ``values`` of type ``kind`` hold for the key in ``column``; null for any other key."""
+    return F.coalesce(*(F.when(F.col(column) == key, value) for key, value in values.items()), F.lit(None)).cast(kind)

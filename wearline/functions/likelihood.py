@@ -22,6 +22,9 @@ SHAPE_LIMIT = 100.0
 _MAX_STEPS = 200
 _EM_STEPS = 400
 
+# A composite fit starts from giving these shares of the shortest-lived engines to its first failure mode.
+_STARTING_CUTS = (0.05, 0.25, 0.5, 0.75, 0.95)
+
 # Parameters (one column vector each), the log density at every value, and its derivative by the value.
 Solution = tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]
 Solver = Callable[[np.ndarray, np.ndarray], Solution]
@@ -46,6 +49,7 @@ def _extreme_value(
     low, high = np.zeros_like(slope), np.full_like(slope, np.inf)
     log_exposed = np.log(exposed)
     for _ in range(_MAX_STEPS):
+        # For a given slope the best location has a closed form, which leaves one falling score to bring to 0.
         exponent = slope * (y - centre) + log_exposed
         peak = exponent.max(axis=-1, keepdims=True)
         tilted = np.exp(exponent - peak)
@@ -84,6 +88,7 @@ def _logistic(x: np.ndarray, counts: np.ndarray) -> Solution:
 
     slope, shift = np.full_like(centre, np.pi / np.sqrt(3)), np.zeros_like(centre)
     for _ in range(_MAX_STEPS):
+        # Minus the first and second derivative of the log density by z. About the pivot, the two steps separate.
         pull = np.tanh((slope * u - shift) / 2)
         bend = (1 - pull * pull) / 2
         pivot = _mean(u, bend * counts)
@@ -93,9 +98,13 @@ def _logistic(x: np.ndarray, counts: np.ndarray) -> Solution:
         shift_step = _mean(pull, counts) / _mean(bend, counts) + pivot * slope_step
         if (np.hypot(slope_step, shift_step) < 1e-12 * slope).all():
             break
+        # Shorten a step so that the slope stays positive, then halve it until the likelihood does not fall.
         floor = _mean(log_density(slope, shift), counts) - 1e-12
         length = 1 / np.maximum(1, -2 * slope_step / slope)
-        while (worse := _mean(log_density(slope + length * slope_step, shift + length * shift_step), counts) < floor).any():
+        for _ in range(_MAX_STEPS):
+            worse = _mean(log_density(slope + length * slope_step, shift + length * shift_step), counts) < floor
+            if not worse.any():
+                break
             length = np.where(worse, length / 2, length)
         slope, shift = slope + length * slope_step, shift + length * shift_step
     sigma = spread / slope
@@ -115,6 +124,7 @@ def _of_logs(solver: Solver, as_scale_and_shape: bool) -> Solver:
 
 
 def _gamma(x: np.ndarray, counts: np.ndarray) -> Solution:
+    """The shape solves ``ln(beta) - digamma(beta) = ln(mean x) - mean(ln x)``, here by fixed-point iteration."""
     mean = _mean(x, counts)
     deviance = x / mean - 1 - np.log(x / mean)
     target = _mean(deviance, counts)
@@ -170,8 +180,8 @@ def _starting_shares(counts: np.ndarray) -> np.ndarray:
     def shortest(share: float) -> np.ndarray:
         return np.clip(np.clip(np.floor(share * n), 1, n - 1) - below, 0, counts) / counts
 
-    cuts = [shortest(share) for share in (0.05, 0.25, 0.5, 0.75, 0.95)]
-    first = np.array([*cuts, 0.1 + 0.8 * (cuts[3] - cuts[1])])
+    middle = 0.1 + 0.8 * (shortest(0.75) - shortest(0.25))
+    first = np.array([*map(shortest, _STARTING_CUTS), middle])
     return np.stack([first, 1 - first])
 
 
@@ -185,13 +195,15 @@ def _fit_two_modes(lives: np.ndarray, counts: np.ndarray, competing: bool) -> di
     share = _starting_shares(counts)
     beta = np.full((*share.shape[:2], 1), plain["beta"])
     loglik = -np.inf
-    for _ in range(_EM_STEPS):
+    for step in range(_EM_STEPS):
         failed = np.maximum(share, 1e-300) * counts
         log_alpha, beta = _extreme_value(
             y, failed, counts if competing else failed, beta, max(SHAPE_LIMIT, plain["beta"])
         )
         z = np.minimum(beta * (y - log_alpha), 700)
         proportion = _mean(failed / counts, counts)
+        if step == 0:
+            proportion[:, _STARTING_CUTS.index(0.5)] = 0.5
         log_survival = -np.exp(z).sum(axis=0) if competing else np.log(proportion) - np.exp(z)
         by_mode = np.log(beta) + z - y + log_survival
         log_density = np.logaddexp(*by_mode)

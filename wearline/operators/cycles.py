@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wearline.defaults import RUL_CAP
 from wearline.functions.columns import capped
 from wearline.operators.readings import valid_readings
-from wearline.partitioning import id_tiers, running, spread
+from wearline.partitioning import id_tiers, keyed, running, spread
 
 _WORD = "shiftright(cycle_no, 6)"
 _BIT = "shiftleft(1L, cycle_no & 63)"
@@ -63,7 +63,7 @@ def _with_position(rows: DataFrame) -> DataFrame:
 
 def lifetimes(telemetry: DataFrame, *by: str) -> DataFrame:
     """Each engine's largest cycle, which is its lifetime if it ran to failure."""
-    return telemetry.groupBy(*by, "engine_id").agg(F.expr("max(cycle_no) AS lifetime"))
+    return keyed(telemetry, *by, "engine_id").groupBy(*by, "engine_id").agg(F.expr("max(cycle_no) AS lifetime"))
 
 
 def engine_sizes(telemetry: DataFrame) -> DataFrame:
@@ -91,15 +91,14 @@ def with_rul(rows: DataFrame, cycle: str = "cycle_no", cap: int = RUL_CAP) -> Da
     return rows.withColumn("rul", F.expr(capped(f"lifetime - {cycle}", cap)))
 
 
-def labelled_cycles(telemetry: DataFrame, cap: int = RUL_CAP) -> DataFrame:
-    """The label of every recorded cycle of run-to-failure telemetry."""
-    labels = with_rul(list_cycles(cycle_index(telemetry)), cap=cap)
-    return labels.select("engine_id", "cycle_no", "lifetime", "rul")
+def labelled_cycles(index: DataFrame, cap: int = RUL_CAP) -> DataFrame:
+    """The label of every recorded cycle in the :func:`cycle_index` of run-to-failure telemetry."""
+    return with_rul(list_cycles(index), cap=cap).select("engine_id", "cycle_no", "lifetime", "rul")
 
 
-def labelled_readings(telemetry: DataFrame, cap: int = RUL_CAP) -> DataFrame:
-    """The valid readings of run-to-failure telemetry, with ``lifetime`` and ``rul``."""
-    return with_rul(join_engines(valid_readings(telemetry), lifetimes(telemetry)), cap=cap)
+def labelled_readings(telemetry: DataFrame, engines: DataFrame, cap: int = RUL_CAP) -> DataFrame:
+    """The valid readings of failed ``engines``, with that table's columns, ``lifetime`` among them, and ``rul``."""
+    return with_rul(join_engines(valid_readings(telemetry), engines), cap=cap)
 
 
 def audit_histories(telemetry: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,15 @@ from wearline.defaults import TARGET_RMSE
 from wearline.functions.columns import capped, double, is_finite
 from wearline.operators.cycles import join_engines, lifetimes, with_rul
 from wearline.operators.histograms import histogram
-from wearline.partitioning import id_tiers, numbered, top_rows
+from wearline.partitioning import bounded_groups, id_tiers, numbered, top_rows
 
 SCORE_KEY = ("model_id", "engine_id", "cycle_no")
 
+_STAGE_METRICS = ("n_scores", "rmse", "bias", "late_share")
+
+# Model ids are sent to the executors this many at a time.
+_MODELS_PER_GROUP = 10_000
+
 
 def valid_scores(scores: DataFrame) -> DataFrame:
     """The last score of each model, engine and cycle. If that one is not a number, no earlier one stands in."""
@@ -88,3 +94,27 @@ def bin_errors(pairs: DataFrame, error: str, bins: int = 20, by: Sequence[str] =
 def rank_by_truth(engines: DataFrame) -> DataFrame:
     """Add ``truth_rank``, from 1 for the engine with the least ``capped_rul``, ties by id."""
     return numbered(engines, "truth_rank", order=["engine_id"], tiers=["capped_rul", *id_tiers("engine_id")])
+
+
+def for_every_model(engines: DataFrame, models: DataFrame) -> DataFrame:
+    """Repeat each engine's row for every ``model_id`` of a register, without moving the rows."""
+    groups = bounded_groups(models.select("model_id"), "model_id", _MODELS_PER_GROUP)
+    id_lists = (F.lit([row.model_id for row in group]).cast("array<bigint>") for group in groups)
+    return reduce(DataFrame.unionByName, (engines.withColumn("model_id", F.explode(ids)) for ids in id_lists))
+
+
+def errors_by_stage(residuals: DataFrame, width: int, by: Sequence[str] = ()) -> DataFrame:
+    """Size and direction of the ``residual`` in bands of ``width`` cycles of ``actual_rul``.
+
+    ``late_share`` is the share of predictions that promised more life than was left, the costly kind of error.
+    """
+    return (
+        residuals.groupBy(*by, F.expr(f"actual_rul - actual_rul % {width} AS rul_from"))
+        .agg(
+            F.expr("count(*) AS n_scores"),
+            F.expr("sqrt(avg(residual * residual)) AS rmse"),
+            F.expr("avg(residual) AS bias"),
+            F.expr("count_if(residual < 0) / count(*) AS late_share"),
+        )
+        .selectExpr(*by, "rul_from", f"{capped(f'rul_from + {width - 1}')} AS rul_to", *_STAGE_METRICS)
+    )

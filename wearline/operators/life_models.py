@@ -85,6 +85,7 @@ def _fit_closed_forms(lifetimes: DataFrame, families: list[str], by: Sequence[st
 
 
 def _fit_iteratively(lifetimes: DataFrame, families: list[str], by: Sequence[str], fittable: str) -> DataFrame:
+    """Solve each cohort and family in a task, from the cohort's counts per lifetime, which are all that a fit needs."""
     problems = (
         frequencies(lifetimes, by)
         .groupBy(*by)
@@ -98,9 +99,13 @@ def _fit_iteratively(lifetimes: DataFrame, families: list[str], by: Sequence[str
         .selectExpr(*by, f"explode({strings(families)}) AS family", "n_engines", "longest_life", "pairs")
     )
     estimates = ", ".join(f"{name} double" for name in _ESTIMATES)
-    return spread(problems, *by, "family").mapInArrow(
-        _solve, f"{problems.drop('pairs').schema.toDDL()}, {estimates}"
-    )
+    return _spread_fits(problems, by).mapInArrow(_solve, f"{problems.drop('pairs').schema.toDDL()}, {estimates}")
+
+
+def _spread_fits(fits: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Fits are few and costly: one task per core is enough, and a single cohort needs only one per family."""
+    n_cores = fits.sparkSession.sparkContext.defaultParallelism
+    return spread(fits, *by, "family", at_most=n_cores if by else min(n_cores, len(ALL_FAMILIES)))
 
 
 def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +166,7 @@ def anderson_darling(fits: DataFrame, lifetimes: DataFrame, by: Sequence[str] =
 def life_curves(fits: DataFrame, points: int, margin: int, by: Sequence[str] = ()) -> DataFrame:
     """Evaluate each fit at ``points`` even ages from 0 to its ``horizon``, ``margin`` past the longest life."""
     grid = (
-        spread(fits, *by, "family")
+        _spread_fits(fits, by)
         .selectExpr("*", f"double(longest_life) + {margin} AS horizon")
         .selectExpr("*", f"explode(sequence(0, {points - 1})) AS point_no")
         .selectExpr("*", f"point_no * horizon / {points - 1} AS age")

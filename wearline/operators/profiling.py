@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.defaults import SPREAD_THRESHOLD
 from wearline.functions.columns import double, is_finite, strings, variance
-from wearline.operators.readings import missing_as_null, valid_readings
+from wearline.operators.readings import CYCLE_KEY, missing_as_null, valid_readings
 from wearline.partitioning import running, with_range_tier
 from wearline.sources.schemas import FEATURES
 
 _QUARTILES = (25, 50, 75)
 
 
-def feature_values(readings: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
-    """Long form: one row per present value, with the feature's place ``feature_no`` in ``features``."""
+def long_form(readings: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
+    """One row per reading and feature: its ``value``, and its place ``feature_no`` in ``features``."""
     values = f"CAST(array({', '.join(features)}) AS array<double>)"
-    return readings.selectExpr(*keep, f"posexplode({values}) AS (feature_no, value)").where("value IS NOT NULL")
+    return readings.selectExpr(*keep, f"posexplode({values}) AS (feature_no, value)")
+
+
+def feature_values(readings: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
+    """:func:`long_form` of the present values."""
+    return long_form(readings, features, *keep).where("value IS NOT NULL")
 
 
 def per_feature(statistics: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -92,28 +97,28 @@ def describe(readings: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
 
 
 def approximate_quartiles(
-    telemetry: DataFrame, by: Sequence[str], features: Sequence[str] = FEATURES, accuracy: int = 1000
+    telemetry: DataFrame, by: Sequence[str], features: Sequence[str] = FEATURES, sketch_size: int = 1600
 ) -> DataFrame:
-    """Exact count and range, and quartiles within about ``1 / accuracy`` in rank, per group and feature."""
-    levels = ", ".join(f"{percent / 100}D" for percent in _QUARTILES)
-    sketches = ", ".join(
+    """Exact count and range, and sketched quartiles, per group and feature.
+
+    A KLL sketch (Karnin, Lang and Liberty, 2016) is exact up to ``sketch_size`` values. Beyond that it samples at
+    random: at the default size a quartile is typically off by less than 0.1% in rank, and may differ between runs.
+    """
+    summaries = ", ".join(
         f"""struct('{name}' AS feature, count({name}) AS n_values, min({name}) AS min_value,
-                   percentile_approx({name}, array({levels}), {accuracy}) AS q, max({name}) AS max_value)"""
+                   kll_sketch_agg_double({name}, {sketch_size}) AS sketch, max({name}) AS max_value)"""
         for name in features
     )
+    quartiles = (
+        f"if(n_values > 0, kll_sketch_get_quantile_double(sketch, {percent / 100}D), NULL) AS q{percent}"
+        for percent in _QUARTILES
+    )
     return (
         missing_as_null(telemetry, features)
         .groupBy(*by)
-        .agg(F.expr(f"array({sketches}) AS sketches"))
-        .selectExpr(*by, "inline(sketches)")
-        .selectExpr(
-            *by,
-            "feature",
-            "n_values",
-            "min_value",
-            *(f"q[{i}] AS q{percent}" for i, percent in enumerate(_QUARTILES)),
-            "max_value",
-        )
+        .agg(F.expr(f"array({summaries}) AS summaries"))
+        .selectExpr(*by, "inline(summaries)")
+        .selectExpr(*by, "feature", "n_values", "min_value", *quartiles, "max_value")
     )
 
 
@@ -199,3 +204,11 @@ def count_readings(telemetry: DataFrame, features: Sequence[str] = FEATURES) ->
     return engines.selectExpr(
         "coalesce(sum(n), 0) AS n_readings", "count(*) AS n_engines", "coalesce(sum(missing), 0) AS missing_cells"
     ).select(telemetry.selectExpr("count(*)").scalar().alias("n_rows"), "*")
+
+
+def feature_series(telemetry: DataFrame, engines: Collection[int], features: Sequence[str]) -> DataFrame:
+    """The valid values of a few features for a few engines, in long form. Both choices are pushed into the scan."""
+    readings = valid_readings(telemetry.where(F.col("engine_id").isin(*engines)), features)
+    return long_form(readings, features, *CYCLE_KEY).selectExpr(
+        *CYCLE_KEY, f"{strings(features)}[feature_no] AS feature", "value AS reading_value"
+    )

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from wearline.defaults import FAILURE_COST, PREVENTIVE_COST
 from wearline.functions.columns import double
+from wearline.functions.distributions import evaluate
 from wearline.operators.life_models import CLOSED_FORM, TWO_PARAMETER, fit_life_models, life_curves, rank_fits
+from wearline.operators.lifetimes import frequencies
+from wearline.partitioning import salted_join
 
 # Candidate ages: this many even steps from 0 to this many cycles past the longest life.
 GRID_POINTS = 4000
@@ -82,6 +85,11 @@ def rank_fleet_models(fleet_lifetimes: DataFrame) -> DataFrame:
     return rank_fits(fits, ["fleet_id"])
 
 
+def best_fleet_models(fleet_lifetimes: DataFrame) -> DataFrame:
+    """The best-ranked fit of every fleet that has enough failed engines."""
+    return rank_fleet_models(fleet_lifetimes).where("aicc_rank = 1")
+
+
 def fleet_policies(fleet_lifetimes: DataFrame, fleets: DataFrame) -> DataFrame:
     """Each fleet's cheapest age under its best model and its own costs; null for a fleet without a model."""
     priced = (
@@ -95,6 +103,46 @@ def fleet_policies(fleet_lifetimes: DataFrame, fleets: DataFrame) -> DataFrame:
             f"coalesce(failure_cost, {double(FAILURE_COST)}) AS failure_cost",
         )
     )
-    best = rank_fleet_models(fleet_lifetimes).where("aicc_rank = 1").join(priced.drop("n_engines"), "fleet_id")
+    best = best_fleet_models(fleet_lifetimes).join(priced, ["fleet_id", "n_engines"])
     optima = cheapest_ages(fitted_cost_curves(best, ["fleet_id"]), ["fleet_id", "family"])
     return priced.join(optima.drop("at_boundary"), "fleet_id", "left")
+
+
+def replay_policies(fleet_lifetimes: DataFrame, policies: DataFrame) -> DataFrame:
+    """What each fleet's policy would have cost per cycle on its own failed engines, and what running them out did.
+
+    An engine whose lifetime is at most the policy's age counts as a failure; every other one is replaced at that age.
+    """
+    failed = "lifetime <= optimal_age"
+    spent = f"sum(n_engines * if({failed}, failure_cost, preventive_cost))"
+    return (
+        frequencies(fleet_lifetimes, ["fleet_id"])
+        .join(policies.drop("n_engines").where("optimal_age > 0"), "fleet_id")
+        .groupBy("fleet_id", "optimal_age", F.col("cost_rate").alias("expected_cost_rate"))
+        .agg(
+            F.expr("sum(n_engines) AS n_engines"),
+            F.expr(f"sum(if({failed}, n_engines, 0)) AS n_failures"),
+            F.expr(f"{spent} / sum(n_engines * least(double(lifetime), optimal_age)) AS replayed_cost_rate"),
+            F.expr("sum(n_engines * failure_cost) / sum(n_engines * lifetime) AS run_to_failure_rate"),
+        )
+        .withColumn("saving_share", F.expr("1 - replayed_cost_rate / run_to_failure_rate"))
+    )
+
+
+def failure_risks(in_service: DataFrame, fleet_models: DataFrame, horizon: int) -> DataFrame:
+    """Add ``failure_risk``: the chance that an engine of ``age_cycles`` fails within ``horizon`` more cycles.
+
+    ``fleet_models`` has one fit per fleet; the risk and its ``family`` are null for a fleet without one. A model is
+    evaluated once per distinct age, not per engine.
+    """
+    point = ["fleet_id", "age_cycles"]
+    both_ends = (
+        in_service.select(*point)
+        .distinct()
+        .join(fleet_models, "fleet_id")
+        .withColumn("age", F.expr(f"explode(array(double(age_cycles), double(age_cycles) + {horizon}))"))
+    )
+    # Survival never rises, so the smaller value belongs to the later age. NaN means that none live this long.
+    risk = "nanvl(abs(expm1(min(log_sf) - max(log_sf))), 1D) AS failure_risk"
+    risks = evaluate(both_ends).groupBy(*point, "family").agg(F.expr(risk))
+    return salted_join(in_service, risks, point, salt_by="engine_id", how="left")

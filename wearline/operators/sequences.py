@@ -26,12 +26,13 @@ def cut_segments(
     readings, which come last. Windows stay implicit, so the data grows by ``seq_len / span`` instead of
     ``seq_len``-fold, and a history of any length spreads over the cluster.
     """
+    last_window_end = f"least(position + {seq_len - 1}, n_readings - 1)"
     steps = with_positions(readings.select("engine_id", "cycle_no", step.alias("step")), index).selectExpr(
         "engine_id",
         "lifetime",
         "cycle_no",
         "step",
-        f"explode(sequence(position DIV {span}, least(position + {seq_len - 1}, n_readings - 1) DIV {span})) AS segment_no",
+        f"explode(sequence(position DIV {span}, {last_window_end} DIV {span})) AS segment_no",
     )
     n_repeated = f"int(least(segment_no * {span}, {seq_len - 1}))"
     return (
@@ -65,6 +66,11 @@ def sliding_windows(segments: DataFrame, seq_len: int = SEQ_LEN) -> DataFrame:
     return with_rul(windows, "end_cycle").drop("lifetime")
 
 
+def window_ends(readings: DataFrame, index: DataFrame, seq_len: int = SEQ_LEN) -> DataFrame:
+    """The labelled last reading of every window, found without building the windows."""
+    return with_rul(with_positions(readings, index).where(f"position >= {seq_len - 1}"))
+
+
 def latest_windows(
     readings: DataFrame, step: Column, seq_len: int = SEQ_LEN, by: Sequence[str] = ("engine_id",)
 ) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.functions.columns import is_finite
-from wearline.partitioning import salted_join, spread
+from wearline.partitioning import keyed, salted_join, spread
 
 
 def clean_knots(knots: DataFrame) -> DataFrame:
     """The usable knots, with the highest share where an age has several."""
     return (
-        knots.where(f"age_cycles >= 0 AND {is_finite('age_cycles')} AND failed_share BETWEEN 0 AND 1")
+        keyed(knots, "curve_id")
+        .where(f"age_cycles >= 0 AND {is_finite('age_cycles')} AND failed_share BETWEEN 0 AND 1")
         .groupBy("curve_id", "age_cycles")
         .agg(F.expr("max(failed_share) AS failed_share"))
     )

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.storage import checkpointed
@@ -17,12 +18,34 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
+def spread(frame: DataFrame, *keys: str, at_most: float = math.inf) -> DataFrame:
     """Hash rows over the whole cluster ahead of a step whose cost their size understates.
 
     Adaptive execution would pack such rows into a few tasks; it leaves an explicit partition count alone.
     """
-    return frame.repartition(parallelism(frame.sparkSession), *keys)
+    return frame.repartition(min(parallelism(frame.sparkSession), at_most), *keys)
+
+
+def keyed(frame: DataFrame, *keys: str) -> DataFrame:
+    """State that ``keys`` are never null, so that all branches of a plan can share one scan and shuffle.
+
+    Spark otherwise adds this filter only to the branches that join on a key, and then scans once for each.
+    """
+    return frame.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+
+
+def bounded_groups(register: DataFrame, key: str, size: int) -> Iterator[list[Row]]:
+    """Fetch a register of models in groups of at most ``size`` rows, each small enough to send to every task.
+
+    ``key`` must be unique. An empty register gives one empty group.
+    """
+    rest = register
+    while True:
+        rows = rest.orderBy(key).take(size + 1)
+        yield rows[:size]
+        if len(rows) <= size:
+            return
+        rest = register.where(F.col(key) >= rows[-1][key])
 
 
 def salted_join(

@@ -7,15 +7,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.functions.columns import double
+from wearline.functions.columns import lookup
 from wearline.operators import correlation, profiling
-from wearline.operators.cycles import audit_histories, labelled_cycles, labelled_readings, lifetimes
+from wearline.operators.cycles import audit_histories, cycle_index, labelled_cycles, labelled_readings, lifetimes
 from wearline.operators.histograms import histogram
 from wearline.operators.lifetimes import bin_lifetimes, longest_lived, summarize_lifetimes
 from wearline.operators.readings import valid_readings
 from wearline.sources.reports import Reports
 from wearline.sources.schemas import FEATURES
 from wearline.sources.tables import load
+from wearline.storage import checkpointed
 
 
 def _per_dataset(spark: SparkSession, data_dir: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -82,39 +83,33 @@ def approx_fleet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_wear_sensors(spark: SparkSession, data_dir: str, *, top_n: int = 4) -> DataFrame:
     """The features that track remaining life most closely in each fleet."""
-    return correlation.strongest_sensors(labelled_readings(load(spark, data_dir, "train_cycles")), ["fleet_id"], top_n)
+    telemetry = load(spark, data_dir, "train_cycles")
+    return correlation.strongest_sensors(labelled_readings(telemetry, lifetimes(telemetry)), ["fleet_id"], top_n)
 
 
 def rul_distribution(spark: SparkSession, data_dir: str, *, bins: int = 30) -> DataFrame:
     """Histogram of the capped remaining-life labels, with their range and mean."""
-    return histogram(labelled_cycles(load(spark, data_dir, "train_cycles")), "rul", bins).selectExpr(
+    return _bin_labels(cycle_index(load(spark, data_dir, "train_cycles")), bins)
+
+
+def _bin_labels(index: DataFrame, bins: int = 30) -> DataFrame:
+    return histogram(labelled_cycles(index), "rul", bins).selectExpr(
         "bin_no", "bin_low", "bin_high", "n AS n_labels", "low AS min_rul", "mean AS mean_rul", "high AS max_rul"
     )
 
 
-def degradation_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw series of the four features most tied to remaining life, for the five longest-lived engines."""
+def degradation_trajectories(spark: SparkSession, data_dir: str, *, n_engines: int = 5) -> DataFrame:
+    """Raw series of the four features most tied to remaining life, for the longest-lived engines."""
     telemetry = load(spark, data_dir, "train_cycles")
-    return _trajectories(telemetry, correlation.wear_report(labelled_readings(telemetry)))
+    lives = checkpointed(lifetimes(telemetry))
+    return _trajectories(telemetry, lives, correlation.wear_report(labelled_readings(telemetry, lives)), n_engines)
 
 
-def _trajectories(telemetry: DataFrame, wear_report: DataFrame, n_engines: int = 5) -> DataFrame:
-    # Both choices are a handful of rows. As literals they prune the scan to these columns and engines.
-    strongest = wear_report.where("top_absolute").selectExpr("feature", "abs(rul_corr) AS abs_corr").collect()
-    longest = dict(longest_lived(lifetimes(telemetry), n_engines).collect())
-    series = ", ".join(f"('{name}' AS f, {name} AS v, {double(strength)} AS r)" for name, strength in strongest)
-    lives = ", ".join(f"{engine}L, {lifetime}" for engine, lifetime in longest.items())
-    return (
-        valid_readings(telemetry.where(F.col("engine_id").isin(*longest)))
-        .selectExpr("*", f"inline(CAST(array({series}) AS array<struct<f: string, v: double, r: double>>))")
-        .selectExpr(
-            "engine_id",
-            "cycle_no",
-            "f AS feature",
-            "v AS reading_value",
-            f"CAST(map({lives}) AS map<bigint, int>)[engine_id] AS lifetime",
-            "r AS abs_corr",
-        )
+def _trajectories(telemetry: DataFrame, lives: DataFrame, wear_report: DataFrame, n_engines: int = 5) -> DataFrame:
+    strongest = dict(wear_report.where("top_absolute").selectExpr("feature", "abs(rul_corr)").collect())
+    longest = dict(longest_lived(lives, n_engines).collect())
+    return profiling.feature_series(telemetry, longest, list(strongest)).withColumns(
+        {"lifetime": lookup("engine_id", longest, "int"), "abs_corr": lookup("feature", strongest, "double")}
     )
 
 
@@ -122,21 +117,25 @@ def sensor_exploration_study(spark: SparkSession, data_dir: str, output_dir: str
     """Find the sensors that show wear: screen out flat features and correlate the rest with remaining life.
 
     The output folder gets that report, the sizes of both data sets, the summaries and histograms of lifetimes and
-    labels, and the strongest features' series for the longest-lived engines.
+    labels, and the strongest features' series for the longest-lived engines. All features are read only once.
     """
     reports = Reports(spark, output_dir, "sensor_exploration_study")
     telemetry = load(spark, data_dir, "train_cycles")
+    indexes = checkpointed(_per_dataset(spark, data_dir, cycle_index))
+    engines = indexes.where("n_before = 0")
+    lives = engines.where("dataset = 'train'").select("engine_id", "lifetime")
+    sizes = engines.groupBy("dataset").agg(F.expr("count(*) AS n_engines"), F.expr("sum(n_readings) AS n_readings"))
     written = reports.write_all(
         csv={
-            "feature_report": correlation.wear_report(labelled_readings(telemetry)),
-            "dataset_sizes": _per_dataset(spark, data_dir, profiling.count_readings),
-            "lifetime_summary": summarize_lifetimes(lifetimes(telemetry)),
-            "lifetime_histogram": bin_lifetimes(lifetimes(telemetry)),
-            "label_histogram": rul_distribution(spark, data_dir),
+            "feature_report": correlation.wear_report(labelled_readings(telemetry, lives)),
+            "dataset_sizes": sizes,
+            "lifetime_summary": summarize_lifetimes(lives),
+            "lifetime_histogram": bin_lifetimes(lives),
+            "label_histogram": _bin_labels(indexes.where("dataset = 'train'")),
         }
     )
     reports.write_all(
-        csv={"label_summary": written["label_histogram"].select("min_rul", "mean_rul", "max_rul").distinct()},
-        tables={"degradation_trajectories": _trajectories(telemetry, written["feature_report"])},
+        csv={"label_summary": written["label_histogram"].where("bin_no = 0").select("min_rul", "mean_rul", "max_rul")},
+        tables={"degradation_trajectories": _trajectories(telemetry, lives, written["feature_report"])},
     )
     return written["feature_report"]

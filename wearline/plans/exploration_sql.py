@@ -28,7 +28,8 @@ counts AS (
            count(DISTINCT reading_id) - count(DISTINCT cycle_no) AS superseded_readings,
            count(DISTINCT reading_id) FILTER (late) AS late_readings
     FROM sent GROUP BY ALL)
-SELECT *, lost_cycles = 0 AND repeated_rows = 0 AND superseded_readings = 0 AND late_readings = 0 AS is_sound FROM counts
+SELECT *, lost_cycles = 0 AND repeated_rows = 0 AND superseded_readings = 0 AND late_readings = 0 AS is_sound
+FROM counts
 """
 
 FEATURE_SCREENS = f"""

@@ -72,7 +72,9 @@ def upsert_telemetry(spark: SparkSession, data_dir: str, output_dir: str | None
         stored = valid_readings(load(spark, data_dir, "train_cycles"))
         history.upsert(stored.withColumn("change_kind", F.lit("kept")), version=0)
     delivered = with_features(top_rows(accepted_keys(lines), CYCLE_KEY, ["line_id"]))
-    changes = delivered.join(history.read().select(*CYCLE_KEY, "change_kind"), list(CYCLE_KEY), "left").withColumn(
+    # These columns compress so well that Spark would take them for a table small enough to broadcast.
+    known = history.read().select(*CYCLE_KEY, "change_kind").hint("merge")
+    changes = delivered.join(known, list(CYCLE_KEY), "left").withColumn(
         "change_kind", F.expr("if(change_kind <> 'inserted', 'updated', 'inserted')")
     )
     history.upsert(changes, history.next_version())

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wearline.defaults import TARGET_RMSE
 from wearline.functions.columns import clipped
@@ -35,6 +34,11 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.withColumnRenamed("n", "n_scores")
 
 
+def error_by_remaining_life(spark: SparkSession, data_dir: str, *, band_cycles: int = 25) -> DataFrame:
+    """Each model's error and bias by the life that was really left, since errors close to failure cost most."""
+    return evaluation.errors_by_stage(prediction_residuals(spark, data_dir), band_cycles, ["model_id"])
+
+
 def acceptance_gate(spark: SparkSession, data_dir: str, *, target_rmse: float = TARGET_RMSE) -> DataFrame:
     """Accept or refuse each model by its raw last-cycle RMSE against the uncapped truth."""
     metrics = error_metrics(_last_cycle_pairs(spark, data_dir), "true_rul", "predicted_rul", ["model_id"])
@@ -55,10 +59,8 @@ def predictions_by_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The engines in service in order of true remaining life, with every registered model's clipped prediction."""
     newest = lifetimes(load(spark, data_dir, "test_cycles")).withColumnRenamed("lifetime", "cycle_no")
     engines = checkpointed(evaluation.with_truth(newest, load(spark, data_dir, "engine_truth"), "inner"))
-    register = load(spark, data_dir, "scoring_models").agg(F.collect_list("model_id")).scalar()
     return (
-        evaluation.rank_by_truth(engines)
-        .withColumn("model_id", F.explode(register))
+        evaluation.for_every_model(evaluation.rank_by_truth(engines), load(spark, data_dir, "scoring_models"))
         .join(valid_scores(load(spark, data_dir, "model_scores")), list(SCORE_KEY), "left")
         .selectExpr("engine_id", "model_id", "truth_rank", "capped_rul", f"{clipped('predicted_rul')} AS predicted_rul")
     )

@@ -23,6 +23,13 @@ SELECT model_id, count(*) AS n_scores, sqrt(avg(residual ^ 2)) AS rmse, avg(abs(
 FROM ({PREDICTION_RESIDUALS}) GROUP BY ALL
 """
 
+ERROR_BY_REMAINING_LIFE = f"""
+SELECT model_id, actual_rul // 25 * 25 AS rul_from, least(actual_rul // 25 * 25 + 24, 125) AS rul_to,
+       count(*) AS n_scores, sqrt(avg(residual ^ 2)) AS rmse, avg(residual) AS bias,
+       avg((predicted_rul > actual_rul)::INT) AS late_share
+FROM ({PREDICTION_RESIDUALS}) GROUP BY ALL
+"""
+
 ACCEPTANCE_GATE = f"""
 SELECT *, CASE WHEN rmse <= 20 THEN 'PASSED' ELSE 'NEEDS IMPROVEMENT' END AS status
 FROM (SELECT model_id, count(true_rul) AS n_engines, sqrt(avg((true_rul - predicted_rul) ^ 2)) AS rmse,
@@ -50,7 +57,8 @@ GROUP BY ALL
 _RUN = "search_id, seq_len, hidden_size, num_layers, dropout"
 
 _EPOCHS = f"""(
-    SELECT {_RUN}, epoch_no, max(rmse) FILTER (phase = 'train') AS train_rmse, max(rmse) FILTER (phase = 'val') AS val_rmse
+    SELECT {_RUN}, epoch_no, max(rmse) FILTER (phase = 'train') AS train_rmse,
+           max(rmse) FILTER (phase = 'val') AS val_rmse
     FROM (SELECT {_RUN}, epoch_no, phase,
                  CASE WHEN bool_and(coalesce(isfinite(mse), false))
                       THEN sqrt(sum(mse::DOUBLE * batch_rows) / sum(batch_rows)) END AS rmse

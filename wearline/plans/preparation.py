@@ -17,7 +17,7 @@ from wearline.storage import checkpointed
 
 def label_rul(spark: SparkSession, data_dir: str, *, cap: int = RUL_CAP) -> DataFrame:
     """Every recorded cycle of a failed engine with the cycles that it had left, at most ``cap``."""
-    return cycles.labelled_cycles(load(spark, data_dir, "train_cycles"), cap)
+    return cycles.labelled_cycles(cycles.cycle_index(load(spark, data_dir, "train_cycles")), cap)
 
 
 def latest_observation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,8 @@ def training_table(spark: SparkSession, data_dir: str, output_dir: str | None =
     reports = Reports(spark, output_dir, "training_table")
     telemetry = load(spark, data_dir, "train_cycles")
     scaler = fit_scaler(valid_readings(telemetry), screen="variance")
-    rows = cycles.labelled_readings(telemetry).select(*CYCLE_KEY, scaler.vector().alias("features"), "rul")
+    labelled = cycles.labelled_readings(telemetry, cycles.lifetimes(telemetry))
+    rows = labelled.select(*CYCLE_KEY, scaler.vector().alias("features"), "rul")
     written = reports.write_all(tables={"training_table": rows}, csv={"scaler": scaler.as_table(spark)})
     return written["training_table"]
 
@@ -74,6 +75,15 @@ def sliding_sequences(spark: SparkSession, data_dir: str, *, seq_len: int = SEQ_
     return sequences.sliding_windows(sequences.cut_segments(readings, index, scaler.vector("float"), seq_len), seq_len)
 
 
+def last_step_features(spark: SparkSession, data_dir: str, *, seq_len: int = SEQ_LEN) -> DataFrame:
+    """The last reading and the label of every sliding window: the same examples for a model without memory."""
+    telemetry = load(spark, data_dir, "train_cycles")
+    features = fit_scaler(valid_readings(telemetry), screen="std").vector("float")
+    readings = valid_readings(telemetry, ()).select(*CYCLE_KEY, features.alias("features"))
+    ends = sequences.window_ends(readings, cycles.cycle_index(telemetry), seq_len)
+    return ends.selectExpr("engine_id", "cycle_no AS end_cycle", "features", "rul")
+
+
 def latest_sequence(spark: SparkSession, data_dir: str, *, seq_len: int = SEQ_LEN) -> DataFrame:
     """The newest ``seq_len`` standardised readings of each engine in service; short histories are padded."""
     scaler = fit_scaler(valid_readings(load(spark, data_dir, "train_cycles")), screen="std")

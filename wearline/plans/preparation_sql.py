@@ -52,6 +52,8 @@ WINDOW run AS (PARTITION BY engine_id ORDER BY cycle_no ROWS 49 PRECEDING)
 QUALIFY count(*) OVER run = 50
 """
 
+LAST_STEP_FEATURES = f"SELECT engine_id, end_cycle, readings[-1] AS features, rul FROM ({SLIDING_SEQUENCES})"
+
 LATEST_SEQUENCE = f"""
 SELECT engine_id, end_cycle, greatest(50 - len(history), 0)::INT AS n_padded,
        [history[greatest(len(history) - 49 + i, 1)] FOR i IN range(50)] AS readings

@@ -19,6 +19,7 @@ from wearline.partitioning import salted_join
 from wearline.sources.lines import accepted_keys, rejected_lines
 from wearline.sources.reports import Reports
 from wearline.sources.tables import load
+from wearline.storage import checkpointed
 
 
 def _lifetimes(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
@@ -29,17 +30,26 @@ def _fits(spark: SparkSession, data_dir: str, families: Sequence[str] = life_mod
     return fit_life_models(_lifetimes(spark, data_dir), families)
 
 
-def engine_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One lifetime per failed engine, with its last fleet and a mark on the five longest."""
-    telemetry = load(spark, data_dir, "train_cycles")
-    longest = longest_lived(lifetimes(telemetry), 5).agg(F.collect_list("engine_id"))
+def _engine_ages(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    newest = latest_readings(load(spark, data_dir, table), features=())
+    return checkpointed(newest.selectExpr("engine_id", "fleet_id", "cycle_no AS age_cycles"))
+
+
+def _criteria(ranked: DataFrame, lives: DataFrame) -> DataFrame:
     return (
-        latest_readings(telemetry, features=())
-        .selectExpr("engine_id", "fleet_id", "cycle_no AS lifetime")
-        .withColumn("longest_five", F.array_contains(longest.scalar(), F.col("engine_id")))
+        ranked.join(life_models.anderson_darling(ranked, lives), ["family", "n_engines"])
+        .select("family", "n_engines", "n_params", "loglik", "aicc", "bic", "ad", "aicc_rank")
+        .orderBy("aicc_rank")
     )
 
 
+def engine_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One lifetime per failed engine, with its last fleet and a mark on the five longest."""
+    engines = _engine_ages(spark, data_dir, "train_cycles").withColumnRenamed("age_cycles", "lifetime")
+    longest = longest_lived(engines, 5).agg(F.collect_list("engine_id"))
+    return engines.withColumn("longest_five", F.array_contains(longest.scalar(), F.col("engine_id")))
+
+
 def lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range, midpoint quartiles, mean and spread of the lifetimes."""
     return summarize_lifetimes(_lifetimes(spark, data_dir))
@@ -88,6 +98,18 @@ def rank_distributions(spark: SparkSession, data_dir: str, output_dir: str | Non
     return Reports(spark, output_dir, "rank_distributions").csv("ranking", ranking)
 
 
+def top_distributions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, top_n: int = 5, exclude: Sequence[str] = ()
+) -> DataFrame:
+    """The best of all 15 families with every measure of fit, written to ``top_distributions.csv``.
+
+    Families in ``exclude`` are left out without promoting the next ones.
+    """
+    lives = checkpointed(_lifetimes(spark, data_dir))
+    best = checkpointed(best_fits(rank_fits(fit_life_models(lives, life_models.ALL_FAMILIES)), top_n, exclude))
+    return Reports(spark, output_dir, "top_distributions").csv("top_distributions", _criteria(best, lives))
+
+
 def anderson_darling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each simple fit's tail-weighted distance from the observed lifetimes."""
     lives = _lifetimes(spark, data_dir)
@@ -171,12 +193,28 @@ def fleet_replacement_policy(spark: SparkSession, data_dir: str, output_dir: str
 def engines_due_for_replacement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The engines in service, flagged where they have reached their fleet's replacement age."""
     policies = fleet_replacement_policy(spark, data_dir, output_dir).select("fleet_id", "optimal_age")
-    in_service = latest_readings(load(spark, data_dir, "test_cycles"), features=())
+    in_service = _engine_ages(spark, data_dir, "test_cycles")
     return salted_join(in_service, policies, ["fleet_id"], salt_by="engine_id", how="left").selectExpr(
-        "engine_id", "fleet_id", "cycle_no AS age_cycles", "optimal_age", "cycle_no >= optimal_age AS is_due"
+        *in_service.columns, "optimal_age", "age_cycles >= optimal_age AS is_due"
     )
 
 
+def replacement_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay each fleet's replacement age on its failed engines, and compare the cost with running them to failure.
+
+    The policy was fitted to these same engines, so this checks the life model rather than forecasting the saving.
+    """
+    lives = checkpointed(_lifetimes(spark, data_dir, "fleet_id"))
+    return replacement.replay_policies(lives, replacement.fleet_policies(lives, load(spark, data_dir, "fleets")))
+
+
+def engine_failure_risk(spark: SparkSession, data_dir: str, *, horizon: int = 30) -> DataFrame:
+    """Each in-service engine's chance of failing within ``horizon`` cycles, under its fleet's best life model."""
+    in_service = _engine_ages(spark, data_dir, "test_cycles")
+    models = replacement.best_fleet_models(_lifetimes(spark, data_dir, "fleet_id"))
+    return replacement.failure_risks(in_service, models, horizon).select(*in_service.columns, "family", "failure_risk")
+
+
 def replacement_age_from_files(
     spark: SparkSession,
     data_dir: str,
@@ -219,12 +257,7 @@ def replacement_study(
     reports = Reports(spark, output_dir, "replacement_study")
     lives = reports.table("lifetimes", _lifetimes(spark, data_dir))
     fits = reports.table("fitted_parameters", rank_fits(fit_life_models(lives, life_models.ALL_FAMILIES)))
-    ranking = reports.csv(
-        "ranking",
-        fits.join(life_models.anderson_darling(fits, lives), ["family", "n_engines"])
-        .select("family", "n_engines", "n_params", "loglik", "aicc", "bic", "ad", "aicc_rank")
-        .orderBy("aicc_rank"),
-    )
+    ranking = reports.csv("ranking", _criteria(fits, lives))
     best = fits.join(best_fits(ranking, top_n), "family", "left_semi")
     costs = reports.table("cost_curves", fitted_cost_curves(with_costs(best, preventive_cost, failure_cost)))
     minima = reports.csv("cost_minima", cheapest_ages(costs, ["family"]))

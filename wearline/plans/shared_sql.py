@@ -48,7 +48,8 @@ def histogram(values: str, bins: int) -> str:
 
 
 LABELLED_READINGS = f"""(
-    SELECT *, least(lifetime - cycle_no, 125) AS rul FROM {readings("train_cycles")} JOIN {LIFETIMES} USING (engine_id))"""
+    SELECT *, least(lifetime - cycle_no, 125) AS rul
+    FROM {readings("train_cycles")} JOIN {LIFETIMES} USING (engine_id))"""
 
 
 def _key(field: str, kind: str) -> str:

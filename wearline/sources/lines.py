@@ -14,6 +14,12 @@ TYPED_COLUMNS = (*ORIGIN, "engine_id", "cycle_no", *FEATURES)
 REJECTED = "key_issue IN ('bad_engine', 'bad_cycle')"
 MISSING_FEATURES = " + ".join(f"int({feature} IS NULL)" for feature in FEATURES)
 
+# A line is accepted if both keys consist of ASCII digits, are at least 1 and fit their types.
+_KEYS = "substring_index(raw_line, ' ', 2)"
+_ENGINE = "try_cast(substring_index(raw_line, ' ', 1) AS bigint)"
+_CYCLE = f"try_cast(substring_index({_KEYS}, ' ', -1) AS int)"
+_ACCEPTED = rf"{_KEYS} RLIKE r'^[0-9]++ [0-9]++\z' AND {_ENGINE} > 0 AND {_CYCLE} > 0"
+
 # Lines of this shape have no issue of any kind, which spares parsing them to find that out.
 _PLAINLY_SOUND = (
     rf"^[1-9][0-9]{{0,17}}+ [1-9][0-9]{{0,8}}+(?: -?[0-9]{{1,99}}+\.?+[0-9]*+){{{len(FEATURES)}}}(?: |\z)"
@@ -21,21 +27,15 @@ _PLAINLY_SOUND = (
 
 
 def with_keys(lines: DataFrame) -> DataFrame:
-    """Add ``engine_id``, ``cycle_no`` and ``key_issue``, which is null for an accepted line.
-
-    A key consists of ASCII digits, is at least 1 and fits its type.
-    """
-
-    def key(pattern: str, kind: str) -> str:
-        return f"nullif(try_cast(regexp_extract(raw_line, r'{pattern}(?: |\\z)', 1) AS {kind}), 0)"
-
-    keyed = lines.selectExpr(
-        "*", f"{key('^([0-9]++)', 'bigint')} AS engine_id", f"{key('^[0-9]++ ([0-9]++)', 'int')} AS cycle_no"
-    )
-    return keyed.selectExpr(
+    """Add ``engine_id``, ``cycle_no`` and ``key_issue``, which is null for an accepted line."""
+    return lines.selectExpr(
         "*",
-        """CASE WHEN engine_id IS NULL THEN if(trim(raw_line) <> '', 'bad_engine', 'blank')
-                WHEN cycle_no IS NULL THEN 'bad_cycle' END AS key_issue""",
+        f"if({_ACCEPTED}, {_ENGINE}, NULL) AS engine_id",
+        f"if({_ACCEPTED}, {_CYCLE}, NULL) AS cycle_no",
+        rf"""CASE WHEN {_ACCEPTED} THEN NULL
+                  WHEN raw_line RLIKE r'^[0-9]++(?: |\z)' AND {_ENGINE} > 0 THEN 'bad_cycle'
+                  WHEN trim(raw_line) <> '' THEN 'bad_engine'
+                  ELSE 'blank' END AS key_issue""",
     )
 
 
@@ -44,18 +44,18 @@ def with_features(lines: DataFrame) -> DataFrame:
     # A cast also takes tabs, hexadecimal, 'NaN' and a trailing 'd'. Masking every character that no decimal
     # number holds rules those out with one pattern search per line instead of one per field.
     fields = f"split(regexp_replace(raw_line, '[^-+0-9.eE ]++', '?'), ' ', {N_FIELDS + 1})"
-    numbers = [f"try_cast(get(_fields, {2 + i}) AS double) AS {feature}" for i, feature in enumerate(FEATURES)]
+    numbers = f"try_cast(slice({fields}, 3, {len(FEATURES)}) AS array<double>)"
     # A generator keeps later filters from being rewritten to split the line once per feature.
-    return (
-        lines.selectExpr("*", f"explode_outer(array({fields})) AS _fields")
-        .selectExpr(*lines.columns, f"size(_fields) < {N_FIELDS} AS is_short", *numbers)
-        .withColumns({feature: F.expr(finite(feature)) for feature in FEATURES})
+    return lines.selectExpr("*", f"explode_outer(array({numbers})) AS _numbers").selectExpr(
+        "* EXCEPT (_numbers)",
+        f"size(_numbers) < {len(FEATURES)} AS is_short",
+        *(f"{finite(f'get(_numbers, {i})')} AS {feature}" for i, feature in enumerate(FEATURES)),
     )
 
 
 def accepted_keys(lines: DataFrame) -> DataFrame:
-    """The lines with usable keys; their features are not parsed."""
-    return with_keys(lines).where("engine_id IS NOT NULL AND cycle_no IS NOT NULL").drop("key_issue")
+    """The lines with usable keys, with ``engine_id`` and ``cycle_no``; their features are not parsed."""
+    return lines.where(_ACCEPTED).selectExpr("*", f"{_ENGINE} AS engine_id", f"{_CYCLE} AS cycle_no")
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:

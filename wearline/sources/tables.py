@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -12,6 +13,9 @@ from wearline.sources.lines import lines_as_telemetry
 from wearline.sources.schemas import TABLES
 from wearline.sources.text_files import read_lines, read_truth_files
 from wearline.sources.truth import keyed_truth
+from wearline.storage import small_table
+
+log = logging.getLogger(__name__)
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,6 +39,15 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     raise FileNotFoundError(f"Input {name} is absent: {data_dir} holds no {name}.parquet{alternative}.")
 
 
+def load_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """:func:`load` for an input that a job can do without."""
+    try:
+        return load(spark, data_dir, name)
+    except FileNotFoundError as absent:
+        log.warning("%s Going on without it.", absent)
+        return small_table(spark, [], TABLES[name])
+
+
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the Parquet file or folder at ``path`` with the schema of table ``name``."""
     return spark.read.schema(TABLES[name]).parquet(path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wearline.functions.columns import capped
 from wearline.partitioning import id_tiers, numbered, salted_join
 from wearline.sources.lines import accepted_keys
+from wearline.storage import checkpointed
 
 # A line's content without the spaces, tabs and carriage returns around it.
 _ENTRY = r"[^ \t\r\n](?:[^\n]*[^ \t\r\n])?"
@@ -19,7 +20,8 @@ def keyed_truth(truth_files: DataFrame, lines: DataFrame) -> DataFrame:
     Pairing by position is only safe if the whole file is sound, so one fault refuses the whole delivery:
     ``status`` names the fault and the truth stays null.
     """
-    engines = accepted_keys(lines.where("file_kind = 'test'")).select("delivery_id", "engine_id").distinct()
+    in_service = accepted_keys(lines.where("file_kind = 'test'"))
+    engines = checkpointed(in_service.select("delivery_id", "engine_id").distinct())
     files = truth_files.where("file_text IS NOT NULL").selectExpr(
         "delivery_id", f"regexp_extract_all(file_text, r'{_ENTRY}', 0) AS entries"
     )

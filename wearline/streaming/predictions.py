@@ -12,9 +12,9 @@ from pyspark.sql.streaming.state import GroupState
 
 from wearline.defaults import SEQ_LEN
 from wearline.functions.columns import clipped, is_finite
+from wearline.models.sequence_scoring import for_each_group, score_segments
 from wearline.operators.evaluation import with_actual_rul
 from wearline.operators.readings import CYCLE_KEY
-from wearline.operators.sequence_scoring import for_each_group, score_segments
 from wearline.operators.sequences import pad_windows
 from wearline.sources.keyed_table import KeyedTable
 from wearline.sources.schemas import FEATURES
@@ -26,6 +26,11 @@ _READING = np.dtype([("cycle_no", "<i4"), ("reading_id", "<i8"), ("values", "<f8
 # A model's scores for an engine are kept in blocks of this many cycles, one row of the state store each.
 _BLOCK_CYCLES = 16
 
+_BLOCK_SUMS = (
+    "model_id bigint, engine_id bigint, block_no bigint, n bigint, squared double, absolute double, signed double"
+)
+_METRICS = "model_id bigint, n_scores bigint, rmse double, mae double, bias double"
+
 
 def sequence_scoring(telemetry: DataFrame, networks: DataFrame, folder: str) -> LiveTable:
     """Each network's clipped prediction for every engine's newest window.
@@ -83,15 +88,8 @@ def model_error(scores: DataFrame, engine_lifetimes: DataFrame, folder: str) ->
     """
     spark, block = scores.sparkSession, ["model_id", "engine_id", "block_no"]
     lifetimes = checkpointed(engine_lifetimes)
-    sums = KeyedTable(
-        spark,
-        f"{folder}/block_sums",
-        "model_id bigint, engine_id bigint, block_no bigint, n bigint, squared double, absolute double, signed double",
-        block,
-    )
-    metrics = KeyedTable(
-        spark, f"{folder}/model_error", "model_id bigint, n_scores bigint, rmse double, mae double, bias double", block[:1]
-    )
+    sums = KeyedTable(spark, f"{folder}/block_sums", _BLOCK_SUMS, block)
+    metrics = KeyedTable(spark, f"{folder}/model_error", _METRICS, ["model_id"])
 
     def commit(blocks: DataFrame, batch_no: int) -> None:
         scored = (

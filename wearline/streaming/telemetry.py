@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wearline.defaults import RUL_CAP
 from wearline.functions.columns import finite, strings, utc_date, variance
 from wearline.operators.cycles import join_engines, lifetimes, with_rul
+from wearline.operators.profiling import long_form
 from wearline.operators.readings import CYCLE_KEY, OBSERVATION_COLUMNS, missing_as_null
 from wearline.sources.keyed_table import KeyedTable
 from wearline.sources.schemas import FEATURES
@@ -51,10 +52,9 @@ def sensor_statistics(telemetry: DataFrame, folder: str) -> LiveTable:
     dated = telemetry.where("flown_at IS NOT NULL").selectExpr(
         "reading_id", f"{utc_date('flown_at')} AS flight_day", *FEATURES
     )
+    sent = thin_out(dated, ["reading_id"], version="reading_id").dropDuplicates(["reading_id"])
     changes = (
-        thin_out(dated, ["reading_id"], version="reading_id")
-        .dropDuplicates(["reading_id"])
-        .selectExpr("flight_day", f"posexplode(array({', '.join(FEATURES)})) AS (feature_no, value)")
+        long_form(sent, FEATURES, "flight_day")
         .withColumn("value", F.expr(finite("value")))
         .groupBy("flight_day", "feature_no")
         .agg(
