@@ -19,15 +19,15 @@ def text_dir(tmp_path):
     folder = tmp_path / "delivered"
     folder.mkdir()
     files = {
-        "train_FD001.txt": [made_up.line(1, 1), made_up.line(1, 2), "engine cycle", made_up.line(2, 7), ""],
-        "patch_FD001.txt": [made_up.line(1, 2, t24="99")],
-        "test_FD001.txt": [made_up.line(9, 1) + "\r", made_up.line(4, 3) + "\r"],
-        "RUL_FD001.txt": ["140 ", "7 ", ""],
+        "train_001.txt": [made_up.line(1, 1), made_up.line(1, 2), "engine cycle", made_up.line(2, 7), ""],
+        "patch_001.txt": [made_up.line(1, 2, t24="99")],
+        "test_001.txt": [made_up.line(9, 1) + "\r", made_up.line(4, 3) + "\r"],
+        "RUL_001.txt": ["140 ", "7 ", ""],
         "readme.txt": [made_up.line(5, 5)],
     }
     for name, lines in files.items():
         (folder / name).write_text("\n".join(lines))
-    (folder / "train_FD002.txt.gz").write_bytes(gzip.compress(made_up.line(3, 30).encode()))
+    (folder / "train_002.txt.gz").write_bytes(gzip.compress(made_up.line(3, 30).encode()))
     return str(folder)
 
 
@@ -40,16 +40,21 @@ def test_text_files_stand_in_for_the_tables(spark, text_dir):
 
 
 def test_a_glob_picks_one_delivery(spark, text_dir):
-    assert preparation.label_rul(spark, f"{text_dir}/*FD002*").collect() == [(3, 30, 30, 0)]
+    assert preparation.label_rul(spark, f"{text_dir}/*002*").collect() == [(3, 30, 30, 0)]
 
 
-def test_lines_keep_their_order_when_a_file_is_read_in_splits(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_files", [0, 10])
+def test_lines_stay_whole_and_in_order_however_the_files_are_split(spark, tmp_path, monkeypatch, broadcast_files):
+    """The size of the splits follows the size of the cluster, which may change between two actions."""
+    monkeypatch.setattr("wearline.sources.text_files._BROADCAST_FILES", broadcast_files)
     for delivery in (2, 10):
         (tmp_path / f"train_{delivery}.txt").write_text("".join(f"{delivery} {n}\n" for n in range(3_000)))
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
-    lines = sorted(load(session, str(tmp_path), "telemetry_lines").select("line_id", "raw_line").collect())
-    assert lines == list(enumerate((f"{delivery} {n}" for delivery in (2, 10) for n in range(3_000)), start=1))
+    lines = load(session, str(tmp_path), "telemetry_lines")
+    for split_size in ("128m", "4k"):
+        session.conf.set("spark.sql.files.maxPartitionBytes", split_size)
+        by_id = dict(lines.select("line_id", "raw_line").collect())
+        assert [by_id[key] for key in sorted(by_id)] == [f"{name} {n}" for name in (2, 10) for n in range(3_000)]
 
 
 def test_a_truth_file_that_does_not_fit_stops_a_study(spark, tmp_path):

@@ -22,6 +22,9 @@ SHAPE_LIMIT = 100.0
 _MAX_STEPS = 200
 _EM_STEPS = 400
 
+# Thresholds are tried together only up to this many thresholds times lifetimes, which bounds the memory.
+_MAX_CELLS = 1_000_000
+
 # A composite fit starts from giving these shares of the shortest-lived engines to its first failure mode.
 _STARTING_CUTS = (0.05, 0.25, 0.5, 0.75, 0.95)
 
@@ -161,7 +164,8 @@ def _fit_threshold(solver: Solver, lives: np.ndarray, counts: np.ndarray) -> dic
     """Profile over the threshold: compare both bounds with every peak that a scan between them brackets."""
 
     def peaks(thresholds: np.ndarray) -> list[np.ndarray]:
-        rising = solver(lives - thresholds[:, None], counts)[2] @ counts < 0
+        batches = np.array_split(thresholds, min(len(thresholds), len(thresholds) * len(lives) // _MAX_CELLS + 1))
+        rising = np.concatenate([solver(lives - batch[:, None], counts)[2] @ counts < 0 for batch in batches])
         return [thresholds[i : i + 2] for i in np.flatnonzero(rising[:-1] & ~rising[1:])]
 
     candidates = [0.0, lives[0] - THRESHOLD_MARGIN]

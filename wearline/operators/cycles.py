@@ -29,7 +29,10 @@ def recorded_cycles(telemetry: DataFrame) -> DataFrame:
 
 
 def cycle_index(telemetry: DataFrame) -> DataFrame:
-    """:func:`recorded_cycles` with the engine's ``lifetime``, ``n_readings`` and readings before each mask."""
+    """:func:`recorded_cycles` with the engine's ``lifetime``, ``n_readings`` and readings before each mask.
+
+    The window sees masks, not readings: about three for a usual engine, and 2^25 for the longest possible history.
+    """
     history = Window.partitionBy("engine_id").orderBy("word")
     whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     size = F.bit_count("mask")
@@ -43,6 +46,11 @@ def cycle_index(telemetry: DataFrame) -> DataFrame:
     )
 
 
+def indexed_engines(index: DataFrame) -> DataFrame:
+    """One row per engine of a :func:`cycle_index`, with its ``lifetime`` and ``n_readings``."""
+    return index.where("n_before = 0").select("engine_id", "lifetime", "n_readings")
+
+
 def list_cycles(index: DataFrame) -> DataFrame:
     """One row per recorded cycle of a :func:`cycle_index`; ``position`` counts an engine's readings from 0."""
     cycles = spread(index, "engine_id", "word").withColumn(

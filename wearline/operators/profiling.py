@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,6 +85,7 @@ def describe(readings: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
 
     summary = (
         running(counts, "below", "sum", "n", by=["feature_no"], order=["value"], tiers=["range_no"])
+        # One row per feature.
         .join(F.broadcast(totals), "feature_no")
         .groupBy("feature_no", "n_values", "mean")
         .agg(
@@ -206,6 +208,22 @@ def count_readings(telemetry: DataFrame, features: Sequence[str] = FEATURES) ->
     ).select(telemetry.selectExpr("count(*)").scalar().alias("n_rows"), "*")
 
 
+def per_dataset(datasets: Mapping[str, DataFrame], report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The same report of several telemetry tables, stacked under their names in ``dataset``."""
+    reports = (report(telemetry).select(F.lit(name).alias("dataset"), "*") for name, telemetry in datasets.items())
+    return reduce(DataFrame.unionByName, reports)
+
+
+def profile_datasets(datasets: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`count_readings` of each data set, and how many features the ``train`` set's spread lets through."""
+    kept = screen_features(valid_readings(datasets["train"])).selectExpr("int(count_if(kept_by_std))")
+    return (
+        per_dataset(datasets, count_readings)
+        .withColumn("kept_features", kept.scalar())
+        .selectExpr("*", f"{len(FEATURES)} - kept_features AS dropped_features")
+    )
+
+
 def feature_series(telemetry: DataFrame, engines: Collection[int], features: Sequence[str]) -> DataFrame:
     """The valid values of a few features for a few engines, in long form. Both choices are pushed into the scan."""
     readings = valid_readings(telemetry.where(F.col("engine_id").isin(*engines)), features)

@@ -2,53 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wearline.functions.columns import lookup
 from wearline.operators import correlation, profiling
-from wearline.operators.cycles import audit_histories, cycle_index, labelled_cycles, labelled_readings, lifetimes
+from wearline.operators.cycles import (
+    audit_histories,
+    cycle_index,
+    indexed_engines,
+    labelled_cycles,
+    labelled_readings,
+    lifetimes,
+)
 from wearline.operators.histograms import histogram
 from wearline.operators.lifetimes import bin_lifetimes, longest_lived, summarize_lifetimes
 from wearline.operators.readings import valid_readings
 from wearline.sources.reports import Reports
-from wearline.sources.schemas import FEATURES
-from wearline.sources.tables import load
+from wearline.sources.tables import load, load_datasets
 from wearline.storage import checkpointed
 
 
-def _per_dataset(spark: SparkSession, data_dir: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    train, test = (
-        report(load(spark, data_dir, f"{dataset}_cycles")).selectExpr(f"'{dataset}' AS dataset", "*")
-        for dataset in ("train", "test")
-    )
-    return train.unionByName(test)
-
-
 def _train_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_readings(load(spark, data_dir, "train_cycles"))
 
 
 def cycle_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each engine's lost, repeated, superseded and late readings, which windows and labels have to cope with."""
-    return _per_dataset(spark, data_dir, audit_histories)
+    return profiling.per_dataset(load_datasets(spark, data_dir), audit_histories)
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, readings, engines and missing cells of both data sets, and how many features are usable."""
-    kept = profiling.screen_features(_train_readings(spark, data_dir)).selectExpr("int(count_if(kept_by_std))")
-    return (
-        _per_dataset(spark, data_dir, profiling.count_readings)
-        .withColumn("kept_features", kept.scalar())
-        .selectExpr("*", f"{len(FEATURES)} - kept_features AS dropped_features")
-    )
+    return profiling.profile_datasets(load_datasets(spark, data_dir))
 
 
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per data set and feature, including sensors that are dead for an engine's whole life."""
-    return _per_dataset(spark, data_dir, profiling.count_missing)
+    return profiling.per_dataset(load_datasets(spark, data_dir), profiling.count_missing)
 
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +70,7 @@ def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_fleet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched counts of each fleet's distinct engines and cycles, from one scan of the raw rows."""
-    return _per_dataset(spark, data_dir, lambda telemetry: profiling.approximate_sizes(telemetry, ["fleet_id"]))
+    return profiling.per_dataset(load_datasets(spark, data_dir), partial(profiling.approximate_sizes, by=["fleet_id"]))
 
 
 def fleet_wear_sensors(spark: SparkSession, data_dir: str, *, top_n: int = 4) -> DataFrame:
@@ -120,18 +112,16 @@ def sensor_exploration_study(spark: SparkSession, data_dir: str, output_dir: str
     labels, and the strongest features' series for the longest-lived engines. All features are read only once.
     """
     reports = Reports(spark, output_dir, "sensor_exploration_study")
-    telemetry = load(spark, data_dir, "train_cycles")
-    indexes = checkpointed(_per_dataset(spark, data_dir, cycle_index))
-    engines = indexes.where("n_before = 0")
-    lives = engines.where("dataset = 'train'").select("engine_id", "lifetime")
-    sizes = engines.groupBy("dataset").agg(F.expr("count(*) AS n_engines"), F.expr("sum(n_readings) AS n_readings"))
+    datasets = load_datasets(spark, data_dir)
+    indexes = {name: checkpointed(cycle_index(telemetry)) for name, telemetry in datasets.items()}
+    telemetry, lives = datasets["train"], indexed_engines(indexes["train"]).drop("n_readings")
     written = reports.write_all(
         csv={
             "feature_report": correlation.wear_report(labelled_readings(telemetry, lives)),
-            "dataset_sizes": sizes,
+            "dataset_sizes": profiling.per_dataset(indexes, _count_engines),
             "lifetime_summary": summarize_lifetimes(lives),
             "lifetime_histogram": bin_lifetimes(lives),
-            "label_histogram": _bin_labels(indexes.where("dataset = 'train'")),
+            "label_histogram": _bin_labels(indexes["train"]),
         }
     )
     reports.write_all(
@@ -139,3 +129,7 @@ def sensor_exploration_study(spark: SparkSession, data_dir: str, output_dir: str
         tables={"degradation_trajectories": _trajectories(telemetry, lives, written["feature_report"])},
     )
     return written["feature_report"]
+
+
+def _count_engines(index: DataFrame) -> DataFrame:
+    return indexed_engines(index).selectExpr("count(*) AS n_engines", "coalesce(sum(n_readings), 0) AS n_readings")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from wearline.sources.lines import lines_as_telemetry
 from wearline.sources.schemas import TABLES
 from wearline.sources.text_files import read_lines, read_truth_files
 from wearline.sources.truth import keyed_truth
-from wearline.storage import small_table
+from wearline.storage import small_table, staged
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +49,11 @@ def load_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return small_table(spark, [], TABLES[name])
 
 
+def load_datasets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The telemetry of the failed engines as ``train`` and that of the engines in service as ``test``."""
+    return {dataset: load(spark, data_dir, f"{dataset}_cycles") for dataset in ("train", "test")}
+
+
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the Parquet file or folder at ``path`` with the schema of table ``name``."""
     return spark.read.schema(TABLES[name]).parquet(path)
@@ -62,6 +68,11 @@ def load_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def _telemetry_from_text(spark: SparkSession, path: str, kinds: tuple[str, ...]) -> DataFrame:
+    """Most jobs scan telemetry more than once, so the text is parsed into the shared folder first."""
+    return staged(lines_as_telemetry(read_lines(spark, path, kinds)))
+
+
 def _truth_from_text(spark: SparkSession, path: str) -> DataFrame:
     truth = keyed_truth(read_truth_files(spark, path, required=True), read_lines(spark, path, ("test",)))
     refused = truth.where("status <> 'ok'").first()
@@ -73,7 +84,7 @@ def _truth_from_text(spark: SparkSession, path: str) -> DataFrame:
 _FROM_TEXT: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "telemetry_lines": read_lines,
     "delivered_rul": read_truth_files,
-    "train_cycles": lambda spark, path: lines_as_telemetry(read_lines(spark, path, ("train", "patch"))),
-    "test_cycles": lambda spark, path: lines_as_telemetry(read_lines(spark, path, ("test",))),
+    "train_cycles": partial(_telemetry_from_text, kinds=("train", "patch")),
+    "test_cycles": partial(_telemetry_from_text, kinds=("test",)),
     "engine_truth": _truth_from_text,
 }

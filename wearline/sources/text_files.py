@@ -10,56 +10,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wearline.storage import checkpointed
+from wearline.partitioning import salted_join
 
 TELEMETRY_KINDS = ("train", "test", "patch")
 TRUTH_KINDS = ("RUL", "rul")
 
-# Offsets of this many file splits (128 TB of text, about 150 MB of offsets) are broadcast; more are shuffled.
-_BROADCAST_SPLITS = 1_000_000
+# The first ids of up to this many files, about 20 MB, are broadcast.
+_BROADCAST_FILES = 100_000
+
+# Every byte of a file has room for this many line ids, and every file for a task's worth of rows on top.
+_IDS_PER_BYTE = 1024
+_ROWS_PER_TASK = 2**33
 
 _DELIVERY = r"coalesce(try_cast(regexp_extract(_metadata.file_name, r'([0-9]+)\.txt', 1) AS bigint), 0)"
 
 
 def read_lines(spark: SparkSession, path: str, kinds: tuple[str, ...] = TELEMETRY_KINDS) -> DataFrame:
-    """Every line of the telemetry files in a folder or glob, numbered by delivery, file and position.
+    """Every line of the telemetry files in a folder or glob. ``line_id`` rises with delivery, file and position.
 
-    Large files are read in splits and the text is not shuffled: a first pass counts the lines of each split,
-    and a line's number is its split's offset plus its place in the split.
+    Large files are read in splits, once. An id is made from the place of the line's split and from the line's place
+    in its task, so ids have gaps, and it is their order that does not depend on how the files are split.
     """
-    split = ["delivery_id", "file_path", "split_start"]
-    lines = _read_text(spark, path, kinds, whole=False).selectExpr(
-        f"{_DELIVERY} AS delivery_id",
-        f"regexp_extract(_metadata.file_name, '^({'|'.join(kinds)})', 1) AS file_kind",
+    text = spark.read.text(path, pathGlobFilter=_names(kinds))
+    n_files = _require_files(text, path, kinds)
+    files = _number_files(spark, path, kinds)
+    lines = text.selectExpr(
         "_metadata.file_path AS file_path",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS serial",
+        f"_metadata.file_block_start * {_IDS_PER_BYTE} + monotonically_increasing_id() % {_ROWS_PER_TASK} AS place",
         "value AS raw_line",
     )
-    # Within a delivery the patch comes last, because it restates the other files.
-    earlier = Window.orderBy("delivery_id", F.expr("file_kind = 'patch'"), "file_path", "split_start")
-    offsets = checkpointed(
-        lines.groupBy(*split, "file_kind")
-        .agg(F.expr("count(*) AS n_lines"), F.expr("max(serial) AS last_serial"))
-        .select(*split, (F.sum("n_lines").over(earlier) - F.col("last_serial")).alias("shift"))
-    )
-    if offsets.count() <= _BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
-    return lines.join(offsets, split).selectExpr(
-        "serial + shift AS line_id", "delivery_id", "file_kind", "raw_line"
-    )
+    if n_files <= _BROADCAST_FILES:
+        placed = lines.join(F.broadcast(files), "file_path")
+    else:
+        placed = salted_join(lines, files, ["file_path"], salt_by="raw_line")
+    return placed.selectExpr("first_id + place AS line_id", "delivery_id", "file_kind", "raw_line")
 
 
 def read_truth_files(spark: SparkSession, path: str, required: bool = False) -> DataFrame:
     """One row per truth file in a folder or glob, holding its whole text. There may be none, unless ``required``."""
-    return _read_text(spark, path, TRUTH_KINDS, whole=True, required=required).selectExpr(
-        f"{_DELIVERY} AS delivery_id", "value AS file_text"
+    text = spark.read.text(path, wholetext=True, pathGlobFilter=_names(TRUTH_KINDS))
+    if required:
+        _require_files(text, path, TRUTH_KINDS)
+    return text.selectExpr(f"{_DELIVERY} AS delivery_id", "value AS file_text")
+
+
+def _number_files(spark: SparkSession, path: str, kinds: tuple[str, ...]) -> DataFrame:
+    """Each file's delivery, kind and ``first_id``, from the listing alone."""
+    files = spark.read.load(path, "binaryFile", pathGlobFilter=_names(kinds)).selectExpr(
+        "_metadata.file_path AS file_path",
+        f"{_DELIVERY} AS delivery_id",
+        f"regexp_extract(_metadata.file_name, '^({'|'.join(kinds)})', 1) AS file_kind",
+        f"length * {_IDS_PER_BYTE} + {_ROWS_PER_TASK} AS room",
     )
+    # Within a delivery the patch comes last, because it restates the other files.
+    so_far = Window.orderBy("delivery_id", F.expr("file_kind = 'patch'"), "file_path")
+    return files.withColumn("first_id", F.sum("room").over(so_far) - F.col("room") + 1)
+
+
+def _names(kinds: tuple[str, ...]) -> str:
+    return f"{{{','.join(kinds)}}}*.{{txt,txt.gz,txt.bz2}}"
 
 
-def _read_text(spark: SparkSession, path: str, kinds: tuple[str, ...], whole: bool, required: bool = True) -> DataFrame:
-    names = f"{{{','.join(kinds)}}}*.{{txt,txt.gz,txt.bz2}}"
-    text = spark.read.text(path, wholetext=whole, pathGlobFilter=names)
-    if required and not text.inputFiles():
+def _require_files(text: DataFrame, path: str, kinds: tuple[str, ...]) -> int:
+    """The number of files behind ``text``, which must be at least 1."""
+    if not (n_files := len(text.inputFiles())):
         raise FileNotFoundError(f"{path} holds no file named {' or '.join(f'{kind}*.txt' for kind in kinds)}.")
-    return text
+    return n_files

@@ -62,6 +62,13 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def staged(frame: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but as Parquet, for wide rows of which later steps often read only a few columns."""
+    path = output_folder(frame.sparkSession, None, "staged")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few local rows, such as settings or a learning curve, as a table that needs no Python worker to read."""
     fields = StructType.fromDDL(schema)
