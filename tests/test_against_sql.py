@@ -1,5 +1,6 @@
 """Every job whose result can be stated in SQL must return exactly that, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -18,8 +19,14 @@ def statement_of(job):
 STATEMENTS = {name: statement_of(job) for name, job in JOBS.items() if statement_of(job)}
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_returns_what_its_sql_states(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(JOBS[job](spark, data_dir), run_sql(STATEMENTS[job], data_dir), atol=1e-7)
+def test_job_returns_what_its_sql_states(spark, job, sample_dir, awkward_dir, empty_dir):
+    def check(data_dir):
+        try:
+            assert_same_rows(JOBS[job](spark, data_dir), run_sql(STATEMENTS[job], data_dir), atol=1e-7)
+        except Exception as failure:
+            failure.add_note(f"on the tables in {data_dir}")
+            raise
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [sample_dir, awkward_dir, empty_dir]))

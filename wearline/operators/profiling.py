@@ -24,8 +24,8 @@ def long_form(readings: DataFrame, features: Sequence[str], *keep: str) -> DataF
 
 
 def feature_values(readings: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
-    """:func:`long_form` of the present values."""
-    return long_form(readings, features, *keep).where("value IS NOT NULL")
+    """:func:`long_form` of the present values: those that are not null, NaN or infinite."""
+    return long_form(readings, features, *keep).where(is_finite("value"))
 
 
 def per_feature(statistics: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -44,7 +44,7 @@ def feature_moments(readings: DataFrame, features: Sequence[str] = FEATURES) ->
         .agg(
             F.expr("if(min(value) = max(value), min(value), avg(value)) AS mean"),
             F.expr(f"{variance('value', 'samp')} AS sample_var"),
-            F.expr(f"{variance('value', 'pop')} AS population_var"),
+            F.expr(f"coalesce({variance('value', 'samp')}, 0) * (count(*) - 1) / count(*) AS population_var"),
         )
     )
     return per_feature(moments, features)
@@ -160,7 +160,7 @@ def _gaps(telemetry: DataFrame, features: Sequence[str]) -> DataFrame:
         f"{mask('{} IS NULL')} AS nulls",
         f"{mask('NOT ' + is_finite('{}'))} AS not_finite",
     )
-    return valid_readings(flagged, ()).groupBy("engine_id", "nulls", "not_finite").agg(F.expr("count(*) AS n"))
+    return valid_readings(flagged).groupBy("engine_id", "nulls", "not_finite").agg(F.expr("count(*) AS n"))
 
 
 def count_missing(telemetry: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -226,7 +226,7 @@ def profile_datasets(datasets: Mapping[str, DataFrame]) -> DataFrame:
 
 def feature_series(telemetry: DataFrame, engines: Collection[int], features: Sequence[str]) -> DataFrame:
     """The valid values of a few features for a few engines, in long form. Both choices are pushed into the scan."""
-    readings = valid_readings(telemetry.where(F.col("engine_id").isin(*engines)), features)
+    readings = missing_as_null(valid_readings(telemetry.where(F.col("engine_id").isin(*engines))), features)
     return long_form(readings, features, *CYCLE_KEY).selectExpr(
         *CYCLE_KEY, f"{strings(features)}[feature_no] AS feature", "value AS reading_value"
     )

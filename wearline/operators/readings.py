@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wearline.functions.columns import finite
 from wearline.partitioning import top_rows
@@ -17,14 +16,14 @@ OBSERVATION_COLUMNS = (*CYCLE_KEY, "reading_id", "fleet_id", *FEATURES)
 
 def missing_as_null(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Turn NaN and infinite features into null, the one form of missing that aggregates skip."""
-    return rows.withColumns({feature: F.expr(finite(feature)) for feature in features})
+    return rows.selectExpr(*(f"{finite(name)} AS {name}" if name in features else f"`{name}`" for name in rows.columns))
 
 
-def valid_readings(telemetry: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """One row per engine and cycle: the reading sent last, with missing features as null."""
-    return missing_as_null(top_rows(telemetry, CYCLE_KEY, ["reading_id"]), features)
+def valid_readings(telemetry: DataFrame) -> DataFrame:
+    """One row per engine and cycle: the reading that was sent last."""
+    return top_rows(telemetry, CYCLE_KEY, ["reading_id"])
 
 
-def latest_readings(telemetry: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+def latest_readings(telemetry: DataFrame) -> DataFrame:
     """One row per engine: the valid reading of its newest cycle."""
-    return missing_as_null(top_rows(telemetry, ["engine_id"], ["cycle_no", "reading_id"]), features)
+    return top_rows(telemetry, ["engine_id"], ["cycle_no", "reading_id"])

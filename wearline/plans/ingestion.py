@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.operators.readings import CYCLE_KEY, valid_readings
+from wearline.operators.readings import CYCLE_KEY, missing_as_null, valid_readings
 from wearline.partitioning import top_rows
 from wearline.sources.keyed_table import KeyedTable
 from wearline.sources.lines import accepted_keys, line_issues, rejected_lines, typed_lines, with_features
@@ -69,7 +69,7 @@ def upsert_telemetry(spark: SparkSession, data_dir: str, output_dir: str | None
     )
     lines = load(spark, data_dir, "telemetry_lines").where("file_kind IN ('train', 'patch')")
     if history.next_version() == 0:
-        stored = valid_readings(load(spark, data_dir, "train_cycles"))
+        stored = missing_as_null(valid_readings(load(spark, data_dir, "train_cycles")))
         history.upsert(stored.withColumn("change_kind", F.lit("kept")), version=0)
     delivered = with_features(top_rows(accepted_keys(lines), CYCLE_KEY, ["line_id"]))
     # These columns compress so well that Spark would take them for a table small enough to broadcast.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wearline.defaults import ENSEMBLE_MEMBERS, RUL_CAP, SEED, SEQ_LEN
 from wearline.operators import cycles, sequences, splits
 from wearline.operators.bootstrap import bootstrap_samples
-from wearline.operators.readings import CYCLE_KEY, OBSERVATION_COLUMNS, latest_readings, valid_readings
+from wearline.operators.readings import CYCLE_KEY, OBSERVATION_COLUMNS, latest_readings, missing_as_null, valid_readings
 from wearline.operators.scaling import fit_scaler
 from wearline.sources.reports import Reports
 from wearline.sources.schemas import FEATURES
@@ -22,7 +22,7 @@ def label_rul(spark: SparkSession, data_dir: str, *, cap: int = RUL_CAP) -> Data
 
 def latest_observation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every engine in service: the valid reading of its newest cycle."""
-    return latest_readings(load(spark, data_dir, "test_cycles")).select(*OBSERVATION_COLUMNS)
+    return missing_as_null(latest_readings(load(spark, data_dir, "test_cycles")).select(*OBSERVATION_COLUMNS))
 
 
 def training_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,7 +42,7 @@ def training_table(spark: SparkSession, data_dir: str, output_dir: str | None =
 def standardize_test_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-service readings scaled with statistics that were learned from the run-to-failure readings alone."""
     scaler = fit_scaler(valid_readings(load(spark, data_dir, "train_cycles")))
-    return scaler.standardize(valid_readings(load(spark, data_dir, "test_cycles"), ())).select(*CYCLE_KEY, *FEATURES)
+    return scaler.standardize(valid_readings(load(spark, data_dir, "test_cycles"))).select(*CYCLE_KEY, *FEATURES)
 
 
 def _engines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def sliding_sequences(spark: SparkSession, data_dir: str, *, seq_len: int = SEQ_
     """Every run of ``seq_len`` successive readings of a failed engine, standardised and labelled at its end."""
     telemetry = load(spark, data_dir, "train_cycles")
     scaler = fit_scaler(valid_readings(telemetry), screen="std")
-    readings, index = valid_readings(telemetry, ()), cycles.cycle_index(telemetry)
+    readings, index = valid_readings(telemetry), cycles.cycle_index(telemetry)
     return sequences.sliding_windows(sequences.cut_segments(readings, index, scaler.vector("float"), seq_len), seq_len)
 
 
@@ -79,7 +79,7 @@ def last_step_features(spark: SparkSession, data_dir: str, *, seq_len: int = SEQ
     """The last reading and the label of every sliding window: the same examples for a model without memory."""
     telemetry = load(spark, data_dir, "train_cycles")
     features = fit_scaler(valid_readings(telemetry), screen="std").vector("float")
-    readings = valid_readings(telemetry, ()).select(*CYCLE_KEY, features.alias("features"))
+    readings = valid_readings(telemetry).select(*CYCLE_KEY, features.alias("features"))
     ends = sequences.window_ends(readings, cycles.cycle_index(telemetry), seq_len)
     return ends.selectExpr("engine_id", "cycle_no AS end_cycle", "features", "rul")
 
@@ -87,7 +87,7 @@ def last_step_features(spark: SparkSession, data_dir: str, *, seq_len: int = SEQ
 def latest_sequence(spark: SparkSession, data_dir: str, *, seq_len: int = SEQ_LEN) -> DataFrame:
     """The newest ``seq_len`` standardised readings of each engine in service; short histories are padded."""
     scaler = fit_scaler(valid_readings(load(spark, data_dir, "train_cycles")), screen="std")
-    readings = valid_readings(load(spark, data_dir, "test_cycles"), ())
+    readings = valid_readings(load(spark, data_dir, "test_cycles"))
     return sequences.latest_windows(readings, scaler.vector("float"), seq_len)
 
 

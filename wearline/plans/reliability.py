@@ -31,7 +31,7 @@ def _fits(spark: SparkSession, data_dir: str, families: Sequence[str] = life_mod
 
 
 def _engine_ages(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    newest = latest_readings(load(spark, data_dir, table), features=())
+    newest = latest_readings(load(spark, data_dir, table))
     return checkpointed(newest.selectExpr("engine_id", "fleet_id", "cycle_no AS age_cycles"))
 
 

@@ -9,11 +9,12 @@ from wearline.functions.columns import finite
 from wearline.sources.schemas import FEATURES
 
 N_FIELDS = 2 + len(FEATURES)
-ORIGIN = ("line_id", "delivery_id", "file_kind")
-TYPED_COLUMNS = (*ORIGIN, "engine_id", "cycle_no", *FEATURES)
-REJECTED = "key_issue IN ('bad_engine', 'bad_cycle')"
+BLANK = "coalesce(trim(raw_line), '') = ''"
 MISSING_FEATURES = " + ".join(f"int({feature} IS NULL)" for feature in FEATURES)
 
+_ORIGIN = ("line_id", "delivery_id", "file_kind")
+_REJECTED = "key_issue IN ('bad_engine', 'bad_cycle')"
+
 # A line is accepted if both keys consist of ASCII digits, are at least 1 and fit their types.
 _KEYS = "substring_index(raw_line, ' ', 2)"
 _ENGINE = "try_cast(substring_index(raw_line, ' ', 1) AS bigint)"
@@ -26,16 +27,14 @@ _PLAINLY_SOUND = (
 )
 
 
-def with_keys(lines: DataFrame) -> DataFrame:
-    """Add ``engine_id``, ``cycle_no`` and ``key_issue``, which is null for an accepted line."""
+def _with_key_issue(lines: DataFrame) -> DataFrame:
+    """Add ``key_issue``, which is null for an accepted line."""
     return lines.selectExpr(
         "*",
-        f"if({_ACCEPTED}, {_ENGINE}, NULL) AS engine_id",
-        f"if({_ACCEPTED}, {_CYCLE}, NULL) AS cycle_no",
         rf"""CASE WHEN {_ACCEPTED} THEN NULL
                   WHEN raw_line RLIKE r'^[0-9]++(?: |\z)' AND {_ENGINE} > 0 THEN 'bad_cycle'
-                  WHEN trim(raw_line) <> '' THEN 'bad_engine'
-                  ELSE 'blank' END AS key_issue""",
+                  WHEN {BLANK} THEN 'blank'
+                  ELSE 'bad_engine' END AS key_issue""",
     )
 
 
@@ -60,26 +59,26 @@ def accepted_keys(lines: DataFrame) -> DataFrame:
 
 def typed_lines(lines: DataFrame) -> DataFrame:
     """One typed row per line with usable keys."""
-    return with_features(accepted_keys(lines)).select(*TYPED_COLUMNS)
+    return with_features(accepted_keys(lines)).select(*_ORIGIN, "engine_id", "cycle_no", *FEATURES)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that hold something but no usable keys, with their text. Blank lines are merely skipped."""
-    return with_keys(lines).where(REJECTED).selectExpr(*ORIGIN, "key_issue AS issue", "raw_line")
+    return _with_key_issue(lines).where(_REJECTED).selectExpr(*_ORIGIN, "key_issue AS issue", "raw_line")
 
 
 def line_issues(lines: DataFrame) -> DataFrame:
     """Every line that is blank, is rejected or loses values, with the first reason that applies."""
     suspect = lines.where(f"raw_line IS NULL OR raw_line NOT RLIKE r'{_PLAINLY_SOUND}'")
     return (
-        with_features(with_keys(suspect))
+        with_features(_with_key_issue(suspect))
         .withColumn("missing_features", F.expr(f"if(key_issue IS NULL, {MISSING_FEATURES}, NULL)"))
         .selectExpr(
-            *ORIGIN,
+            *_ORIGIN,
             """CASE WHEN key_issue IS NOT NULL THEN key_issue
                     WHEN is_short THEN 'short_line'
                     WHEN missing_features > 0 THEN 'bad_value' END AS issue""",
-            f"coalesce({REJECTED}, false) AS rejected",
+            f"coalesce({_REJECTED}, false) AS rejected",
             "missing_features",
             "raw_line",
         )

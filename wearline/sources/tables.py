@@ -18,6 +18,8 @@ from wearline.storage import small_table, staged
 
 log = logging.getLogger(__name__)
 
+_BYTES_PER_BATCH = 256 * 2**30
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its fixed schema.
@@ -60,10 +62,12 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def load_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow ``<data_dir>/<name>.parquet`` as a stream; files added to that folder arrive as new rows."""
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Follow ``<data_dir>/<name>.parquet`` as a stream; files added to that folder arrive as new rows.
+
+    A backlog is worked off in batches of bounded size, so that a stop loses little.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
+    reader = spark.readStream.schema(TABLES[name]).options(**limit)
     # The file source refuses the plain path of a single file, but follows a glob to a file or a folder alike.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

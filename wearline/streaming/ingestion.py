@@ -5,38 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.sources.lines import MISSING_FEATURES, ORIGIN, REJECTED, TYPED_COLUMNS, with_features, with_keys
-from wearline.storage import Folder, small_table
+from wearline.sources.lines import BLANK, MISSING_FEATURES, rejected_lines, typed_lines
+from wearline.storage import Folder, resumable, small_table
 from wearline.streaming.live_table import LiveTable
 
 _FILE = ("delivery_id", "file_kind")
-_TALLY_SCHEMA = (
-    "delivery_id bigint, file_kind string, engine_id bigint, "
-    "n_accepted bigint, n_blank bigint, n_rejected bigint, missing_cells bigint"
-)
+_TALLY_SCHEMA = "delivery_id bigint, file_kind string, outcome string, engine_id bigint, n bigint, missing bigint"
 
 
 def line_ingestion(lines: DataFrame, folder: str) -> LiveTable:
     """Append accepted lines to ``telemetry`` and rejected ones to ``quarantine``; the result is a tally per file.
 
-    Each batch adds one ``batch_no`` partition to both tables, and one to ``tallies`` with its counts per engine.
+    Each batch adds one ``batch_no`` partition to both tables, and one to ``tallies`` that counts what it wrote.
     """
     spark = lines.sparkSession
     store = Folder(spark, folder)
 
-    def commit(parsed: DataFrame, batch_no: int) -> None:
-        additions = {
-            "telemetry": parsed.where("key_issue IS NULL").select(*TYPED_COLUMNS),
-            "quarantine": parsed.where(REJECTED).selectExpr(*ORIGIN, "key_issue AS issue", "raw_line"),
-            "tallies": parsed.groupBy(*_FILE, F.expr("if(key_issue IS NULL, engine_id, NULL) AS engine_id")).agg(
-                F.expr("count_if(key_issue IS NULL) AS n_accepted"),
-                F.expr("count_if(key_issue = 'blank') AS n_blank"),
-                F.expr(f"count_if({REJECTED}) AS n_rejected"),
-                F.expr(f"sum(if(key_issue IS NULL, {MISSING_FEATURES}, 0)) AS missing_cells"),
-            ),
-        }
-        for table, rows in additions.items():
-            Folder(spark, store / table).write_once(f"batch_no={batch_no}", rows)
+    def commit(batch: DataFrame, batch_no: int) -> None:
+        def append(table: str, rows: DataFrame) -> DataFrame:
+            return resumable(batch.sparkSession, store / table, f"batch_no={batch_no}", lambda: rows)
+
+        accepted, rejected = append("telemetry", typed_lines(batch)), append("quarantine", rejected_lines(batch))
+        append("tallies", _tally(accepted, rejected, blank=batch.where(BLANK)))
 
     def read() -> DataFrame:
         if store.has("tallies"):
@@ -44,10 +34,20 @@ def line_ingestion(lines: DataFrame, folder: str) -> LiveTable:
         else:
             tallies = small_table(spark, [], _TALLY_SCHEMA)
         return tallies.groupBy(*_FILE).agg(
-            *(F.sum(count).alias(count) for count in ("n_accepted", "n_blank", "n_rejected")),
+            *(F.expr(f"sum(if(outcome = '{name}', n, 0)) AS n_{name}") for name in ("accepted", "blank", "rejected")),
             F.expr("count(DISTINCT engine_id) AS n_engines"),
-            F.expr("sum(missing_cells) AS missing_cells"),
+            F.expr("sum(missing) AS missing_cells"),
         )
 
-    parsed = with_features(with_keys(lines)).withColumn("raw_line", F.expr(f"if({REJECTED}, raw_line, NULL)"))
-    return LiveTable(folder, parsed, commit, read)
+    return LiveTable(folder, lines, commit, read)
+
+
+def _tally(accepted: DataFrame, rejected: DataFrame, blank: DataFrame) -> DataFrame:
+    """Lines per file, outcome and engine. The engine is kept because later batches may bring more of its lines."""
+    return (
+        accepted.selectExpr(*_FILE, "'accepted' AS outcome", "engine_id", f"{MISSING_FEATURES} AS missing")
+        .union(rejected.selectExpr(*_FILE, "'rejected'", "NULL", "0"))
+        .union(blank.selectExpr(*_FILE, "'blank'", "NULL", "0"))
+        .groupBy(*_FILE, "outcome", "engine_id")
+        .agg(F.expr("count(*) AS n"), F.expr("sum(missing) AS missing"))
+    )

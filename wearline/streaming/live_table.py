@@ -13,6 +13,8 @@ from wearline.storage import cached
 
 _NO_FEWER_PARTITIONS = 1_000_000
 
+Commit = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -24,7 +26,7 @@ class LiveTable:
 
     folder: str
     changes: DataFrame
-    commit: Callable[[DataFrame, int], None]
+    commit: Commit
     read: Callable[[], DataFrame]
 
     def start(self, every: str | None = None) -> StreamingQuery:
@@ -33,7 +35,7 @@ class LiveTable:
         return (
             self.changes.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._on_batch)
+            .foreachBatch(self.commit)
             .trigger(**trigger)
             .start()
         )
@@ -43,12 +45,20 @@ class LiveTable:
         self.start().awaitTermination()
         return self.read()
 
-    def _on_batch(self, batch: DataFrame, batch_no: int) -> None:
+
+def stateful(commit: Commit) -> Commit:
+    """Compute the batch of a stateful stream exactly once, however often ``commit`` reads it.
+
+    State advances when its batch is computed, and a replayed commit would not read the batch at all.
+    """
+
+    def compute_and_commit(batch: DataFrame, batch_no: int) -> None:
         # This merges no partitions. It hides a stale sort order, with which Spark 4.1 fails to cache some batches.
         with cached(batch.coalesce(_NO_FEWER_PARTITIONS)) as changes:
-            # State advances only when the batch is computed, which a replayed commit would not do.
             changes.count()
-            self.commit(changes, batch_no)
+            commit(changes, batch_no)
+
+    return compute_and_commit
 
 
 def thin_out(

@@ -19,7 +19,7 @@ from wearline.operators.sequences import pad_windows
 from wearline.sources.keyed_table import KeyedTable
 from wearline.sources.schemas import FEATURES
 from wearline.storage import checkpointed
-from wearline.streaming.live_table import LiveTable, thin_out
+from wearline.streaming.live_table import LiveTable, stateful, thin_out
 
 _READING = np.dtype([("cycle_no", "<i4"), ("reading_id", "<i8"), ("values", "<f8", len(FEATURES))])
 
@@ -52,6 +52,7 @@ def sequence_scoring(telemetry: DataFrame, networks: DataFrame, folder: str) ->
                 {"engine_id": key, "end_cycles": [window["cycle_no"][-1:]], "readings": [list(window["values"])]}
             )
 
+    @stateful
     def commit(windows: DataFrame, batch_no: int) -> None:
         padded = pad_windows(windows, seq_len)
         outputs = for_each_group(networks, lambda group: score_segments(padded, group, FEATURES))
@@ -91,6 +92,7 @@ def model_error(scores: DataFrame, engine_lifetimes: DataFrame, folder: str) ->
     sums = KeyedTable(spark, f"{folder}/block_sums", _BLOCK_SUMS, block)
     metrics = KeyedTable(spark, f"{folder}/model_error", _METRICS, ["model_id"])
 
+    @stateful
     def commit(blocks: DataFrame, batch_no: int) -> None:
         scored = (
             blocks.selectExpr(*block, "posexplode(slots) AS (slot, score)")

@@ -12,12 +12,12 @@ from wearline.operators.profiling import long_form
 from wearline.operators.readings import CYCLE_KEY, OBSERVATION_COLUMNS, missing_as_null
 from wearline.sources.keyed_table import KeyedTable
 from wearline.sources.schemas import FEATURES
-from wearline.streaming.live_table import LiveTable, thin_out
+from wearline.streaming.live_table import LiveTable, stateful, thin_out
 
 
 def _upserted(changes: DataFrame, folder: str, name: str, keys: list[str]) -> LiveTable:
     table = KeyedTable(changes.sparkSession, f"{folder}/{name}", changes.schema.toNullable().toDDL(), keys)
-    return LiveTable(folder, changes, table.upsert, table.read)
+    return LiveTable(folder, changes, stateful(table.upsert), table.read)
 
 
 def engine_state(telemetry: DataFrame, folder: str) -> LiveTable:
@@ -32,6 +32,7 @@ def rul_labels(telemetry: DataFrame, folder: str, cap: int = RUL_CAP) -> LiveTab
     schema = "engine_id bigint, cycle_no int, reading_id bigint, rul int"
     labels = KeyedTable(telemetry.sparkSession, f"{folder}/rul_labels", schema, CYCLE_KEY)
 
+    @stateful
     def commit(arrived: DataFrame, batch_no: int) -> None:
         # A capped label is final. The others include the engine's last cycle so far, which gives its lifetime.
         still_open = labels.read(matching=arrived.select("engine_id").distinct()).where(f"rul < {cap}")
