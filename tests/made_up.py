@@ -168,6 +168,8 @@ def _losses(rng):
         for run, epoch, phase, batch in product(runs, range(1, 6), ("train", "val"), (1, 2, 3))
     ]
     tied = [(1, 30, hidden, 1, 0.3, epoch, "val", 1, 5, 4.0) for hidden in (64, 128) for epoch in (2, 3)]
+    long = {1: None, 900: 25.0, 1_500: 36.0, 2_100: nan, 5_000: 16.0, 5_001: 49.0, 2**31 - 1: 16.0}
+    rows += [(4, 20, 64, 1, 0.2, epoch, "val", 1, 8, mse) for epoch, mse in long.items()]
     return _with_repeats(rng, [*rows, *tied, (3, 20, 64, 1, 0.2, 1, "train", 1, 64, 9.0)])
 
 

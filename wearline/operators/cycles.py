@@ -14,8 +14,8 @@ _WORD = "shiftright(cycle_no, 6)"
 _BIT = "shiftleft(1L, cycle_no & 63)"
 _LOWER_BITS = "~shiftleft(-1L, cycle_no & 63)"
 
-# Engine-level columns reach an engine's rows in blocks of 2^14 cycles, so a long history joins in parallel.
-_BLOCK_BITS = 14
+# Engine-level columns reach an engine's rows in blocks of 2^12 cycles, so a long history joins in parallel.
+_BLOCK_BITS = 12
 
 
 def recorded_cycles(telemetry: DataFrame) -> DataFrame:
