@@ -8,23 +8,28 @@ from pyspark.sql import functions as F
 from wearline.defaults import RUL_CAP
 from wearline.functions.columns import capped
 from wearline.operators.readings import valid_readings
-from wearline.partitioning import id_tiers, keyed, running, spread
+from wearline.partitioning import id_tiers, keyed, running, spread, top_rows
+from wearline.storage import checkpointed
 
 _WORD = "shiftright(cycle_no, 6)"
 _BIT = "shiftleft(1L, cycle_no & 63)"
 _LOWER_BITS = "~shiftleft(-1L, cycle_no & 63)"
+_MASK_COLUMNS = ("word", "mask", "n_rows", "n_before")
 
 # Engine-level columns reach an engine's rows in blocks of 2^12 cycles, so a long history joins in parallel.
 _BLOCK_BITS = 12
 
+# The most raw rows of one mask's 64 cycles that may meet in a task before their repeats are dropped.
+CROWD_ROWS = 10_000
+
 
 def recorded_cycles(telemetry: DataFrame) -> DataFrame:
-    """The set of each engine's cycles, as one bit mask per 64 cycles.
+    """The set of each engine's cycles, as one bit mask per 64 cycles, with the raw rows behind each mask.
 
     Masks merge on the map side, which removes repeats and shuffles up to 64 times fewer rows than ``distinct``.
     """
     return telemetry.groupBy("engine_id", F.expr(f"{_WORD} AS word")).agg(
-        F.expr(f"bit_or({_BIT}) AS mask"), F.expr("max(cycle_no) AS last_cycle")
+        F.expr(f"bit_or({_BIT}) AS mask"), F.expr("max(cycle_no) AS last_cycle"), F.expr("count(*) AS n_rows")
     )
 
 
@@ -40,6 +45,7 @@ def cycle_index(telemetry: DataFrame) -> DataFrame:
         "engine_id",
         "word",
         "mask",
+        "n_rows",
         (F.sum(size).over(history) - size).alias("n_before"),
         F.sum(size).over(whole).alias("n_readings"),
         F.max("last_cycle").over(whole).alias("lifetime"),
@@ -48,7 +54,7 @@ def cycle_index(telemetry: DataFrame) -> DataFrame:
 
 def indexed_engines(index: DataFrame) -> DataFrame:
     """One row per engine of a :func:`cycle_index`, with its ``lifetime`` and ``n_readings``."""
-    return index.where("n_before = 0").select("engine_id", "lifetime", "n_readings")
+    return index.where("n_before = 0").drop(*_MASK_COLUMNS)
 
 
 def list_cycles(index: DataFrame) -> DataFrame:
@@ -59,14 +65,23 @@ def list_cycles(index: DataFrame) -> DataFrame:
     return _with_position(cycles.where(f"mask & {_BIT} <> 0"))
 
 
-def with_positions(readings: DataFrame, index: DataFrame) -> DataFrame:
-    """Add ``position``, ``n_readings`` and ``lifetime`` to readings without sorting any history."""
-    return _with_position(readings.withColumn("word", F.expr(_WORD)).join(index, ["engine_id", "word"]))
+def indexed_readings(telemetry: DataFrame, index: DataFrame | None = None) -> DataFrame:
+    """The valid readings with their ``position`` and their engine's columns of the index, such as ``lifetime``.
+
+    ``index`` is a checkpointed :func:`cycle_index`, possibly of only some engines. Readings are wide, so the join
+    and the choice of the valid reading share one shuffle. Only if the index shows a crowd of repeats, which would
+    all meet in one task, are the repeats dropped in a shuffle of their own.
+    """
+    index = checkpointed(cycle_index(telemetry)) if index is None else index
+    if index.selectExpr(f"max(n_rows) > {CROWD_ROWS}").first()[0]:
+        telemetry = valid_readings(telemetry)
+    joined = telemetry.withColumn("word", F.expr(_WORD)).join(index, ["engine_id", "word"])
+    return _with_position(top_rows(joined, ["engine_id", "word", "cycle_no"], ["reading_id"]))
 
 
 def _with_position(rows: DataFrame) -> DataFrame:
     position = F.expr(f"n_before + bit_count(mask & {_LOWER_BITS})")
-    return rows.withColumn("position", position).drop("word", "mask", "n_before")
+    return rows.withColumn("position", position).drop(*_MASK_COLUMNS)
 
 
 def lifetimes(telemetry: DataFrame, *by: str) -> DataFrame:
@@ -104,9 +119,9 @@ def labelled_cycles(index: DataFrame, cap: int = RUL_CAP) -> DataFrame:
     return with_rul(list_cycles(index), cap=cap).select("engine_id", "cycle_no", "lifetime", "rul")
 
 
-def labelled_readings(telemetry: DataFrame, engines: DataFrame, cap: int = RUL_CAP) -> DataFrame:
-    """The valid readings of failed ``engines``, with that table's columns, ``lifetime`` among them, and ``rul``."""
-    return with_rul(join_engines(valid_readings(telemetry), engines), cap=cap)
+def labelled_readings(telemetry: DataFrame, index: DataFrame | None = None, cap: int = RUL_CAP) -> DataFrame:
+    """:func:`indexed_readings` of run-to-failure telemetry, with ``rul``."""
+    return with_rul(indexed_readings(telemetry, index), cap=cap)
 
 
 def audit_histories(telemetry: DataFrame) -> DataFrame:

@@ -10,15 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.defaults import SEQ_LEN
-from wearline.operators.cycles import with_positions, with_rul
+from wearline.operators.cycles import with_rul
 from wearline.partitioning import spread, top_rows
 
 _IN_CYCLE_ORDER = "sort_array(collect_list(struct(cycle_no, step))) AS steps"
 
 
-def cut_segments(
-    readings: DataFrame, index: DataFrame, step: Column, seq_len: int = SEQ_LEN, span: int = 256
-) -> DataFrame:
+def cut_segments(indexed_readings: DataFrame, step: Column, seq_len: int = SEQ_LEN, span: int = 256) -> DataFrame:
     """Cut histories into overlapping segments that between them hold every window exactly once.
 
     Segment ``segment_no`` owns ``span`` successive readings and repeats the ``seq_len - 1`` before them.
@@ -27,7 +25,7 @@ def cut_segments(
     ``seq_len``-fold, and a history of any length spreads over the cluster.
     """
     last_window_end = f"least(position + {seq_len - 1}, n_readings - 1)"
-    steps = with_positions(readings.select("engine_id", "cycle_no", step.alias("step")), index).selectExpr(
+    steps = indexed_readings.withColumn("step", step).selectExpr(
         "engine_id",
         "lifetime",
         "cycle_no",
@@ -66,9 +64,9 @@ def sliding_windows(segments: DataFrame, seq_len: int = SEQ_LEN) -> DataFrame:
     return with_rul(windows, "end_cycle").drop("lifetime")
 
 
-def window_ends(readings: DataFrame, index: DataFrame, seq_len: int = SEQ_LEN) -> DataFrame:
+def window_ends(indexed_readings: DataFrame, seq_len: int = SEQ_LEN) -> DataFrame:
     """The labelled last reading of every window, found without building the windows."""
-    return with_rul(with_positions(readings, index).where(f"position >= {seq_len - 1}"))
+    return with_rul(indexed_readings.where(f"position >= {seq_len - 1}"))
 
 
 def latest_windows(

@@ -26,6 +26,12 @@ def spread(frame: DataFrame, *keys: str, at_most: float = math.inf) -> DataFrame
     return frame.repartition(min(parallelism(frame.sparkSession), at_most), *keys)
 
 
+def on_every_core(stored: DataFrame, *keys: str) -> DataFrame:
+    """:func:`spread` checkpointed rows if they lie in fewer partitions than there are cores; else leave them be."""
+    n_cores = stored.sparkSession.sparkContext.defaultParallelism
+    return spread(stored, *keys, at_most=n_cores) if stored.rdd.getNumPartitions() < n_cores else stored
+
+
 def keyed(frame: DataFrame, *keys: str) -> DataFrame:
     """State that ``keys`` are never null, so that all branches of a plan can share one scan and shuffle.
 

@@ -8,14 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearline.functions.columns import lookup
 from wearline.operators import correlation, profiling
-from wearline.operators.cycles import (
-    audit_histories,
-    cycle_index,
-    indexed_engines,
-    labelled_cycles,
-    labelled_readings,
-    lifetimes,
-)
+from wearline.operators.cycles import audit_histories, cycle_index, indexed_engines, labelled_cycles, labelled_readings
 from wearline.operators.histograms import histogram
 from wearline.operators.lifetimes import bin_lifetimes, longest_lived, summarize_lifetimes
 from wearline.operators.readings import valid_readings
@@ -75,8 +68,7 @@ def approx_fleet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_wear_sensors(spark: SparkSession, data_dir: str, *, top_n: int = 4) -> DataFrame:
     """The features that track remaining life most closely in each fleet."""
-    telemetry = load(spark, data_dir, "train_cycles")
-    return correlation.strongest_sensors(labelled_readings(telemetry, lifetimes(telemetry)), ["fleet_id"], top_n)
+    return correlation.strongest_sensors(labelled_readings(load(spark, data_dir, "train_cycles")), ["fleet_id"], top_n)
 
 
 def rul_distribution(spark: SparkSession, data_dir: str, *, bins: int = 30) -> DataFrame:
@@ -93,13 +85,14 @@ def _bin_labels(index: DataFrame, bins: int = 30) -> DataFrame:
 def degradation_trajectories(spark: SparkSession, data_dir: str, *, n_engines: int = 5) -> DataFrame:
     """Raw series of the four features most tied to remaining life, for the longest-lived engines."""
     telemetry = load(spark, data_dir, "train_cycles")
-    lives = checkpointed(lifetimes(telemetry))
-    return _trajectories(telemetry, lives, correlation.wear_report(labelled_readings(telemetry, lives)), n_engines)
+    index = checkpointed(cycle_index(telemetry))
+    report = correlation.wear_report(labelled_readings(telemetry, index))
+    return _trajectories(telemetry, indexed_engines(index), report, n_engines)
 
 
 def _trajectories(telemetry: DataFrame, lives: DataFrame, wear_report: DataFrame, n_engines: int = 5) -> DataFrame:
     strongest = dict(wear_report.where("top_absolute").selectExpr("feature", "abs(rul_corr)").collect())
-    longest = dict(longest_lived(lives, n_engines).collect())
+    longest = dict(longest_lived(lives, n_engines).select("engine_id", "lifetime").collect())
     return profiling.feature_series(telemetry, longest, list(strongest)).withColumns(
         {"lifetime": lookup("engine_id", longest, "int"), "abs_corr": lookup("feature", strongest, "double")}
     )
@@ -114,10 +107,10 @@ def sensor_exploration_study(spark: SparkSession, data_dir: str, output_dir: str
     reports = Reports(spark, output_dir, "sensor_exploration_study")
     datasets = load_datasets(spark, data_dir)
     indexes = {name: checkpointed(cycle_index(telemetry)) for name, telemetry in datasets.items()}
-    telemetry, lives = datasets["train"], indexed_engines(indexes["train"]).drop("n_readings")
+    telemetry, lives = datasets["train"], indexed_engines(indexes["train"])
     written = reports.write_all(
         csv={
-            "feature_report": correlation.wear_report(labelled_readings(telemetry, lives)),
+            "feature_report": correlation.wear_report(labelled_readings(telemetry, indexes["train"])),
             "dataset_sizes": profiling.per_dataset(indexes, _count_engines),
             "lifetime_summary": summarize_lifetimes(lives),
             "lifetime_histogram": bin_lifetimes(lives),

@@ -33,8 +33,7 @@ def training_table(spark: SparkSession, data_dir: str, output_dir: str | None =
     reports = Reports(spark, output_dir, "training_table")
     telemetry = load(spark, data_dir, "train_cycles")
     scaler = fit_scaler(valid_readings(telemetry), screen="variance")
-    labelled = cycles.labelled_readings(telemetry, cycles.lifetimes(telemetry))
-    rows = labelled.select(*CYCLE_KEY, scaler.vector().alias("features"), "rul")
+    rows = cycles.labelled_readings(telemetry).select(*CYCLE_KEY, scaler.vector().alias("features"), "rul")
     written = reports.write_all(tables={"training_table": rows}, csv={"scaler": scaler.as_table(spark)})
     return written["training_table"]
 
@@ -71,17 +70,16 @@ def sliding_sequences(spark: SparkSession, data_dir: str, *, seq_len: int = SEQ_
     """Every run of ``seq_len`` successive readings of a failed engine, standardised and labelled at its end."""
     telemetry = load(spark, data_dir, "train_cycles")
     scaler = fit_scaler(valid_readings(telemetry), screen="std")
-    readings, index = valid_readings(telemetry), cycles.cycle_index(telemetry)
-    return sequences.sliding_windows(sequences.cut_segments(readings, index, scaler.vector("float"), seq_len), seq_len)
+    segments = sequences.cut_segments(cycles.indexed_readings(telemetry), scaler.vector("float"), seq_len)
+    return sequences.sliding_windows(segments, seq_len)
 
 
 def last_step_features(spark: SparkSession, data_dir: str, *, seq_len: int = SEQ_LEN) -> DataFrame:
     """The last reading and the label of every sliding window: the same examples for a model without memory."""
     telemetry = load(spark, data_dir, "train_cycles")
-    features = fit_scaler(valid_readings(telemetry), screen="std").vector("float")
-    readings = valid_readings(telemetry).select(*CYCLE_KEY, features.alias("features"))
-    ends = sequences.window_ends(readings, cycles.cycle_index(telemetry), seq_len)
-    return ends.selectExpr("engine_id", "cycle_no AS end_cycle", "features", "rul")
+    scaler = fit_scaler(valid_readings(telemetry), screen="std")
+    ends = sequences.window_ends(cycles.indexed_readings(telemetry), seq_len).withColumnRenamed("cycle_no", "end_cycle")
+    return ends.select("engine_id", "end_cycle", scaler.vector("float").alias("features"), "rul")
 
 
 def latest_sequence(spark: SparkSession, data_dir: str, *, seq_len: int = SEQ_LEN) -> DataFrame:
