@@ -124,6 +124,20 @@ def _lines():
     return [(7 * line_id, *row) for line_id, row in enumerate(rows)]
 
 
+def garbled_lines(n):
+    """Sound lines with a few random edits each, often in the keys; some are also cut short."""
+    rng = np.random.default_rng(5)
+    pieces = [*"107.-+eE \txd\r\0é", " ", " ", "NaN", "00", "9" * 10]
+
+    def garble(text):
+        for _ in range(rng.integers(1, 4)):
+            start = rng.integers(len(text) + 1 if rng.random() < 0.6 else 7)
+            text = text[:start] + pieces[rng.integers(len(pieces))] + text[start + rng.integers(3) :]
+        return text[: rng.integers(len(text) + 1)] if rng.random() < 0.15 else text
+
+    return [(number, 1, "train", garble(line(number % 50, number % 9))) for number in range(n)]
+
+
 def _truth_files():
     texts = [" 5\t\r\n\r\n 200 \n007", "1\n2\n", "1\n2\n3\n4", "1\n2.0\n3", "1\n2 3\n4", "1\n2\n1234567890", "", None]
     return [*enumerate(texts, 2), (1, "1\n2\n3\n4\n5\n6\n"), (99, "1\n")]

@@ -74,6 +74,13 @@ def test_an_absent_input_is_named(spark, tmp_path):
         load(spark, str(tmp_path), "train_cycles")
 
 
+def test_randomly_garbled_lines_are_parsed_as_their_sql_states(spark, tmp_path):
+    data_dir = made_up.write_tables(tmp_path, {"telemetry_lines": made_up.garbled_lines(10_000)})
+    typed, issues = ingestion.ingest_telemetry_files(spark, data_dir), ingestion.quarantine_bad_lines(spark, data_dir)
+    assert_same_rows(typed, run_sql(ingestion_sql.INGEST_TELEMETRY_FILES, data_dir), rtol=0, atol=0)
+    assert_same_rows(issues, run_sql(ingestion_sql.QUARANTINE_BAD_LINES, data_dir))
+
+
 def test_ingesting_twice_writes_no_line_twice(spark, text_dir, tmp_path):
     for _ in range(2):
         ingestion.ingest_telemetry_files(spark, text_dir, str(tmp_path))

@@ -85,7 +85,7 @@ def _with_position(rows: DataFrame) -> DataFrame:
 
 
 def lifetimes(telemetry: DataFrame, *by: str) -> DataFrame:
-    """Each engine's largest cycle, which is its lifetime if it ran to failure."""
+    """Each engine's largest cycle, which is its lifetime if it ran to failure. Rows with a null key are skipped."""
     return keyed(telemetry, *by, "engine_id").groupBy(*by, "engine_id").agg(F.expr("max(cycle_no) AS lifetime"))
 
 

@@ -14,7 +14,7 @@ def frequencies(lifetimes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n_engines`` per distinct lifetime.
 
     Lifetimes are whole cycles, so a cohort has at most as many rows as its oldest engine has cycles, however
-    many engines it holds. Everything that sorts or fits lifetimes starts from this table.
+    many engines it holds: a few hundred in practice. Everything that sorts or fits lifetimes starts from this table.
     """
     return lifetimes.groupBy(*by, "lifetime").agg(F.expr("count(*) AS n_engines"))
 

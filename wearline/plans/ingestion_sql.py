@@ -25,7 +25,7 @@ files AS (
     SELECT delivery_id, [e FOR e IN [trim(line, ' ' || chr(9) || chr(13)) FOR line IN string_split(file_text, chr(10))]
                          IF e <> ''] AS entries
     FROM delivered_rul),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN entries IS NULL THEN 'missing_file'
                    WHEN len([e FOR e IN entries IF NOT regexp_full_match(e, '[0-9]{{1,9}}')]) > 0 THEN 'bad_value'
                    WHEN len(entries) <> n_engines THEN 'count_mismatch' ELSE 'ok' END AS status
@@ -33,7 +33,7 @@ judged AS (
 SELECT delivery_id, engine_id, entry_no::INT AS entry_no, status,
        CASE WHEN status = 'ok' THEN try_cast(entries[entry_no] AS INT) END AS true_rul,
        CASE WHEN status = 'ok' THEN least(try_cast(entries[entry_no] AS INT), 125) END AS capped_rul
-FROM judged
+FROM checked
 """
 
 UPSERT_TELEMETRY = f"""

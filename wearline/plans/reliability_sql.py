@@ -86,5 +86,5 @@ costs AS (
     FROM strips)
 SELECT curve_id, n_knots, round(age, 2) AS optimal_age, round(rate, 2) AS cost_rate
 FROM costs WHERE rate IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY curve_id ORDER BY round(rate, 9), point_no) = 1
+QUALIFY row_number() OVER (PARTITION BY curve_id ORDER BY round(ln(rate), 12), point_no) = 1
 """

@@ -41,7 +41,8 @@ def histogram(values: str, bins: int) -> str:
             FROM {values} WINDOW g AS (PARTITION BY grp))
         SELECT grp, bin_no::INT AS bin_no, lo, hi, mean, total,
                lo + bin_no * (hi - lo) / {bins} AS bin_low, lo + (bin_no + 1) * (hi - lo) / {bins} AS bin_high,
-               count(*) FILTER (hi = lo OR least(floor({bins} * (x - lo) / (hi - lo)), {bins - 1}) = bin_no) AS n
+               count(*) FILTER (hi = lo OR least(floor({bins} * (x::DOUBLE - lo) / (hi - lo)), {bins - 1}) = bin_no)
+                   AS n
         FROM ranged, range({bins}) AS bins(bin_no)
         WHERE hi > lo OR bin_no = 0
         GROUP BY grp, bins.bin_no, lo, hi, mean, total)"""
