@@ -45,8 +45,10 @@ _OPENS_WORD = np.arange(256) > 0x20
 _OPENS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 
 # Latin script and its punctuation: already composed, and classed and lower-cased alike by all Unicode versions.
-_LATIN = "".join(map(chr, [*range(0x300), *range(0x2010, 0x2028)]))
-_BEYOND_LATIN = r"[^\x{0}-\x{2FF}\x{2010}-\x{2027}]"
+# The dotted capital I is left out, since its lower case holds a combining mark.
+_LATIN_RANGES = ((0x0000, 0x012F), (0x0131, 0x02FF), (0x2010, 0x2027))
+_LATIN = "".join(chr(code) for first, last in _LATIN_RANGES for code in range(first, last + 1))
+_BEYOND_LATIN = "[^" + "".join(rf"\x{{{first:X}}}-\x{{{last:X}}}" for first, last in _LATIN_RANGES) + "]"
 _LATIN_SPACES = " \t\n\x0b\x0c\r\x85\xa0"
 _CHUNK_END = "\uffff"
 
@@ -86,7 +88,8 @@ class WordSplitter:
         layout = spec["normalizer"], splits, last.get("use_regex", True)
         word_end_layout = {"type": "Sequence", "normalizers": _WORD_END_NORMALIZERS}, [_WORD_END_SPLIT], False
         self.keeps_text = layout == (None, [], True)
-        if last.get("type") != "ByteLevel" or last["add_prefix_space"] or not (self.keeps_text or layout == word_end_layout):
+        is_byte_level = last.get("type") == "ByteLevel" and not last["add_prefix_space"]
+        if not (is_byte_level and (self.keeps_text or layout == word_end_layout)):
             raise ValueError(f"This way of normalising and splitting text is not supported: {self._steps}")
 
     def split(self, chunks: pa.StringArray) -> pa.ListArray:
@@ -121,7 +124,7 @@ class WordSplitter:
     @cached_property
     def _latin_pattern(self) -> re.Pattern:
         members = {"L": "", "N": "", "other": ""}
-        for character in sorted({*_LATIN} - {*_LATIN_SPACES}):
+        for character in sorted({*_LATIN, *_LATIN.lower()} - {*_LATIN_SPACES}):
             kind = unicodedata.category(character)[0]
             members[kind if kind in members else "other"] += re.escape(character)
         letter, number, other, space = (f"[{characters}]" for characters in (*members.values(), _LATIN_SPACES))
