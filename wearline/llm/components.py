@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.partitioning import salted_join
+from wearline.llm.frames import looked_up
 from wearline.storage import checkpointed
 
 # With Arrow's usual 10,000 rows per batch, a task holds a million links at a time.
@@ -33,13 +33,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         nodes = checkpointed(rooted.agg(F.min("root").alias("component"), F.collect_set("root").alias("roots")))
         rounds.append(nodes.drop("roots"))
         disputed = nodes.where("size(roots) > 1")
-        if disputed.isEmpty():
+        if not disputed.count():
             break
-        links = checkpointed(disputed.selectExpr("component AS a", "explode(roots) AS b").where("a <> b").distinct())
+        links = disputed.selectExpr("component AS a", "explode(roots) AS b").where("a <> b").distinct()
 
     labels = rounds.pop()
     for earlier in reversed(rounds):
-        joined = salted_join(earlier, labels.toDF("component", "merged"), ["component"], "node", "left")
+        joined = looked_up(earlier, labels.toDF("component", "merged"), "component", salt_by="node")
         labels = joined.select("node", F.coalesce("merged", "component").alias("component"))
     return labels
 

@@ -7,8 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wearline.partitioning import salted_join
 from wearline.storage import checkpointed
 
+# A lookup table has a few numbers per row, so this many rows are a few megabytes.
+_BROADCAST_ROWS = 100_000
+
 
 def boxed(frame: DataFrame, **working: Column) -> DataFrame:
     """The caller's columns inside one struct, ``row``, where they cannot clash with the ``working`` columns."""
@@ -27,6 +31,17 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id"), F.hash("text").alias("text_hash"))
 
 
+def looked_up(rows: DataFrame, numbers: DataFrame, key: str, salt_by: str) -> DataFrame:
+    """Left-join a table of a few ``numbers`` per ``key`` to rows of which any share may have the same key.
+
+    The table is stored and counted. If it is small it is broadcast; else each key's rows are spread by ``salt_by``.
+    """
+    numbers = checkpointed(numbers)
+    if numbers.count() <= _BROADCAST_ROWS:
+        return rows.join(F.broadcast(numbers), key, "left")
+    return salted_join(rows, numbers, [key], salt_by, "left")
+
+
 def with_places(rows: DataFrame, name: str, order: Sequence[str | Column], by: Sequence[str] = ()) -> DataFrame:
     """Add ``name``: each row's place in its group, gapless from 0. There must be few groups, none of them null.
 

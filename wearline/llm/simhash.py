@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from wearline.llm.batches import apply_kernel, as_lists, owners
 from wearline.llm.components import connected_components
-from wearline.llm.frames import boxed, document_key, unboxed
+from wearline.llm.frames import boxed, document_key, looked_up, unboxed
 from wearline.llm.text import or_empty, split_words
-from wearline.partitioning import salted_join, top_rows
+from wearline.partitioning import top_rows
 from wearline.storage import checkpointed
 
 _HASH_SEED = 42
@@ -85,17 +85,16 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 3, grids: Grids =
     Texts without words are linked like any others. So are rows without a ``doc_id``; a component that has no other
     rows has a null ``component_id``. No text is shuffled.
     """
-    rows, members = _components(docs, shingle_words, grids)
-    firsts = members.groupBy("component").agg(F.min("first.document.doc_id").alias("component_id"))
-    named = salted_join(members, firsts, ["component"], "fingerprint")
-    placed = salted_join(rows, named.select("fingerprint", "component_id"), ["fingerprint"], "origin")
-    return placed.select("document.doc_id", "fingerprint", "component_id")
+    rows = _components(docs, shingle_words, grids).select("document.doc_id", "fingerprint", "component", "origin")
+    groups = rows.groupBy("component").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
+    named = looked_up(rows, groups.where("n_rows > 1").drop("n_rows"), "component", salt_by="origin")
+    return named.select("doc_id", "fingerprint", F.coalesce("first_id", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, grids: Grids = Grids()) -> DataFrame:
     """One row of each component, with its own columns only: that of the smallest ``doc_id``, a null counting last."""
-    _, members = _components(docs, shingle_words, grids)
-    firsts = members.groupBy("component").agg(F.min("first")["document"].alias("document"))
+    first = F.min(F.struct(F.isnull("document.doc_id"), "document"))["document"]
+    firsts = _components(docs, shingle_words, grids).groupBy("component").agg(first.alias("document"))
     distinct = top_rows(boxed(docs, document=document_key()), ["document"], ["row.text"])
     return unboxed(distinct.join(firsts, "document", "left_semi"))
 
@@ -130,19 +129,17 @@ def near_links(fingerprints: DataFrame, grids: Grids = Grids()) -> DataFrame:
     )
 
 
-def _components(docs: DataFrame, shingle_words: int, grids: Grids) -> tuple[DataFrame, DataFrame]:
-    """The fingerprinted rows; and each distinct fingerprint with its ``component`` and its ``first`` document.
+def _components(docs: DataFrame, shingle_words: int, grids: Grids) -> DataFrame:
+    """Every ``document`` with its ``fingerprint``, its ``component`` and the partition that was its ``origin``.
 
     Copies are reduced to their fingerprint before any search, and a fingerprint has only so many neighbours (2,080
     within two bits), so no group of documents is ever expanded into all of its pairs.
     """
-    columns = {"document": document_key(), "fingerprint": simhash("text", shingle_words), "origin": F.spark_partition_id()}
-    rows = checkpointed(boxed(docs, **columns).drop("row"))
-    first = F.min(F.struct(F.isnull("document.doc_id").alias("lacks_id"), "document"))
-    distinct = checkpointed(rows.groupBy("fingerprint").agg(first.alias("first")))
-    linked = connected_components(near_links(distinct, grids)).toDF("fingerprint", "component")
-    members = distinct.join(linked, "fingerprint", "left")
-    return rows, members.withColumn("component", F.coalesce("component", "fingerprint"))
+    fingerprinted = boxed(docs, document=document_key(), fingerprint=simhash("text", shingle_words))
+    rows = checkpointed(fingerprinted.drop("row").withColumn("origin", F.spark_partition_id()))
+    linked = connected_components(near_links(rows.select("fingerprint").distinct(), grids))
+    labelled = looked_up(rows, linked.toDF("fingerprint", "component"), "fingerprint", salt_by="origin")
+    return labelled.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def _fingerprints(texts: pa.StringArray, shingle_words: int) -> pa.Int64Array:
