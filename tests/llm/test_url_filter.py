@@ -7,7 +7,6 @@ import pytest
 from pytest import approx
 
 from tests.llm import corpus
-from wearline.llm import url_filter
 from wearline.llm.url_filter import Rule, filter_urls, fit_url_classifier, lexical_features
 from wearline.storage import small_table
 
@@ -35,7 +34,7 @@ def test_the_trees_find_spam_among_unseen_hosts(spark, classifier, monkeypatch):
     judged = sorted(filter_urls(held_out, classifier).collect())
     assert sum(row.blocked == (row.verdict == "block") for row in judged) >= 0.97 * 600
     assert classifier.statistics.counts.groupBy().sum("n_urls").first()[0] == 2 * 3_001
-    monkeypatch.setattr(url_filter, "_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("wearline.llm.frames._BROADCAST_ROWS", 0)
     assert sorted(filter_urls(held_out, classifier).collect()) == judged
 
 

@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.defaults import SEED
-from wearline.llm.frames import boxed, unboxed
+from wearline.llm.frames import boxed, looked_up, unboxed
 from wearline.llm.text import ascii_lower, or_empty
-from wearline.partitioning import salted_join
 from wearline.storage import checkpointed
 
 # Host, path and query follow the first "://".
@@ -27,9 +26,6 @@ _SUFFIXES = {"host": r"\.([^.:]*)(?::\d*)?$", "path": r"\.([^./]*)$"}
 # A suffix's share of blocked URLs is pulled towards the overall share as if by so many more URLs.
 _PRIOR_URLS = 20
 
-# Suffix statistics are three numbers a row, so this many rows are a few megabytes.
-_BROADCAST_ROWS = 100_000
-
 _TRAINING_PARTITION_ROWS = 50_000
 
 
@@ -46,7 +42,6 @@ class SuffixStatistics:
     """How many labelled URLs have each host suffix and each path suffix, and how many of them are blocked."""
 
     counts: DataFrame
-    n_suffixes: int
     blocked_share: float
 
     @classmethod
@@ -56,19 +51,15 @@ class SuffixStatistics:
             .groupBy("suffix")
             .agg(F.count("*").alias("n_urls"), F.sum("label").alias("n_blocked"))
         )
-        n_suffixes, share = counts.selectExpr("count(*)", "sum(n_blocked) / sum(n_urls)").first()
-        return cls(counts, n_suffixes, share or 0.0)
+        return cls(counts, counts.selectExpr("sum(n_blocked) / sum(n_urls)").first()[0] or 0.0)
 
     def with_features(self, parsed: DataFrame) -> DataFrame:
         """Add ``features``: the lexical ones, and each suffix's log count and smoothed share of blocked URLs."""
         features = list(lexical_features().values())
         for part in _SUFFIXES:
             key, n_urls, n_blocked = (f"{part}_{name}" for name in self.counts.columns)
-            parsed, counts = parsed.withColumn(key, _suffix(part)), self.counts.toDF(key, n_urls, n_blocked)
-            if self.n_suffixes <= _BROADCAST_ROWS:
-                parsed = parsed.join(F.broadcast(counts), key, "left")
-            else:
-                parsed = salted_join(parsed, counts, [key], "url", "left")
+            counts = self.counts.toDF(key, n_urls, n_blocked)
+            parsed = looked_up(parsed.withColumn(key, _suffix(part)), counts, key, salt_by="url")
             seen, blocked = F.zeroifnull(n_urls), F.zeroifnull(n_blocked)
             features += [F.log1p(seen), (blocked + _PRIOR_URLS * self.blocked_share) / (seen + _PRIOR_URLS)]
         return parsed.withColumn("features", array_to_vector(F.array(*features).cast("array<double>")))
@@ -103,11 +94,13 @@ def fit_url_classifier(
     if statistics.blocked_share in (0, 1):
         return UrlClassifier(statistics, None)
 
-    # MLlib samples by a row's place in its partition, so the rows are laid out by their content.
-    order = F.xxhash64(F.lit(seed), "url"), "url", "label"
-    n_partitions = math.ceil(min(examples.count(), max_training_rows) / _TRAINING_PARTITION_ROWS)
-    sample = statistics.with_features(_lowest_hashes(examples, order, max_training_rows))
-    training = sample.repartition(n_partitions, "url").sortWithinPartitions(*order).select("features", "label")
+    # A filter on the hash first leaves about twice the sample, so that the other rows are not sent anywhere.
+    n_examples, lot = examples.count(), F.xxhash64(F.lit(seed), "url")
+    likely = examples.where(lot <= ((2 * max_training_rows + 100) / n_examples - 0.5) * 2.0**64)
+    sample = statistics.with_features(likely).orderBy(lot, "url", "label").limit(max_training_rows)
+    # MLlib samples by a row's place in its partition. Dealt from this order, that depends on the data alone.
+    n_partitions = math.ceil(min(n_examples, max_training_rows) / _TRAINING_PARTITION_ROWS)
+    training = sample.select("features", "label").repartition(n_partitions)
     learner = GBTClassifier(maxIter=n_trees, maxDepth=max_depth, stepSize=0.3, seed=seed)
     return UrlClassifier(statistics, learner.fit(checkpointed(training)))
 
@@ -169,12 +162,6 @@ def _entropy(part: str) -> Column:
     return F.expr(f"aggregate({shares}, 0D, (bits, share) -> bits - share * log2(share))")
 
 
-def _lowest_hashes(examples: DataFrame, order: Sequence[str | Column], n_rows: int) -> DataFrame:
-    """The first ``n_rows`` by the hash that leads ``order``. A filter keeps the other rows from being sent anywhere."""
-    share = min((2 * n_rows + 100) / examples.count(), 1.0)
-    return examples.where(order[0] <= (2 * share - 1) * 2.0**63).orderBy(*order).limit(n_rows)
-
-
 def _if_fits(rule: Rule) -> Column:
     on_host = F.concat(F.lit("."), "host").endswith(ascii_lower(F.lit(f".{rule.host}")))
     named = F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict"))
