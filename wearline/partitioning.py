@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wearline.storage import checkpointed
+from wearline.storage import checkpointed, output_folder
 
 _MERGE = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})", "min": "least({0}, {1})"}
 
@@ -54,6 +54,20 @@ def bounded_groups(register: DataFrame, key: str, size: int) -> Iterator[list[Ro
         rest = register.where(F.col(key) >= rows[-1][key])
 
 
+def union_of_groups(results: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more results whose plans each carry a group of models.
+
+    All but the first are appended to a table in the shared folder as they come, so that neither memory nor the final
+    plan grows with the number of groups.
+    """
+    results = iter(results)
+    first, path = next(results), None
+    for result in results:
+        path = path or output_folder(first.sparkSession, None, "staged")
+        result.write.mode("append").parquet(path)
+    return first.unionByName(first.sparkSession.read.schema(first.schema).parquet(path)) if path else first
+
+
 def salted_join(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
 ) -> DataFrame:

@@ -17,7 +17,10 @@ from wearline import __version__
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset.
+
+    It then gets a temporary folder of its own, from which no later session resumes.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
@@ -92,7 +95,7 @@ class Folder:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
+        self.spark, self.path = spark, path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._created: set[str] = set()
@@ -120,11 +123,11 @@ class Folder:
         with self._publishing(name) as draft, closing(self._files.create(self._hadoop_path(draft))) as stream:
             stream.write(content)
 
-    def write_once(self, name: str, rows: DataFrame) -> None:
+    def write_once(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Publish a Parquet folder in one step, unless it exists."""
         if not self.has(name):
             with self._publishing(name) as draft:
-                rows.write.parquet(draft)
+                rows.write.parquet(draft, partitionBy=partition_by)
 
     @contextmanager
     def _publishing(self, name: str) -> Iterator[str]:
