@@ -70,6 +70,9 @@ def life_law(fit, age):
         case "Loglogistic", _:
             odds = (x / fit["alpha"]) ** fit["beta"]
             return math.log(fit["beta"] / x * odds / (1 + odds) ** 2), odds / (1 + odds), 1 / (1 + odds)
+        case _, "DS":
+            (log_density, cdf, sf), share = _weibull(x, fit["alpha"], fit["beta"]), fit["proportion"]
+            return log_density + math.log(share), share * cdf, 1 - share + share * sf
         case _, "Mixture" | "CR" as variant:
             first, second = _weibull(x, fit["alpha"], fit["beta"]), _weibull(x, fit["alpha_2"], fit["beta_2"])
             if variant == "CR":

@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 import numpy as np
 
+from wearline.functions.newton import maximize, tolerances
 from wearline.functions.special import log_minus_digamma, stirling_error
 
 # A threshold stays this far below the shortest lifetime, where the likelihood may be unbounded.
@@ -19,8 +20,8 @@ THRESHOLD_MARGIN = 1e-4
 # A component of a composite model may not be steeper than this, or it would collapse on tied lifetimes.
 SHAPE_LIMIT = 100.0
 
-_MAX_STEPS = 200
-_EM_STEPS = 400
+# Expectation-maximisation only finds the way to a peak of a composite model. Newton steps then climb it.
+_WARM_UP_STEPS = 40
 
 # Thresholds are tried together only up to this many thresholds times lifetimes, which bounds the memory.
 _MAX_CELLS = 1_000_000
@@ -51,7 +52,7 @@ def _extreme_value(
     centre = _mean(y, failed)
     low, high = np.zeros_like(slope), np.full_like(slope, np.inf)
     log_exposed = np.log(exposed)
-    for _ in range(_MAX_STEPS):
+    for tolerance in tolerances():
         # For a given slope the best location has a closed form, which leaves one falling score to bring to 0.
         exponent = slope * (y - centre) + log_exposed
         peak = exponent.max(axis=-1, keepdims=True)
@@ -62,7 +63,7 @@ def _extreme_value(
         proposal = slope + score / (slope**-2 + _std(y, tilted) ** 2)
         inside = (proposal >= low) & (proposal <= high) & (proposal > 0)
         proposal = np.minimum(np.where(inside, proposal, (low + high) / 2), limit)
-        if np.allclose(proposal, slope, rtol=1e-12, atol=0):
+        if np.allclose(proposal, slope, rtol=10 * tolerance, atol=0):
             break
         slope = proposal
     return location, slope
@@ -90,7 +91,7 @@ def _logistic(x: np.ndarray, counts: np.ndarray) -> Solution:
         return np.log(slope / spread) - distance - 2 * np.log1p(np.exp(-distance))
 
     slope, shift = np.full_like(centre, np.pi / np.sqrt(3)), np.zeros_like(centre)
-    for _ in range(_MAX_STEPS):
+    for tolerance in tolerances():
         # Minus the first and second derivative of the log density by z. About the pivot, the two steps separate.
         pull = np.tanh((slope * u - shift) / 2)
         bend = (1 - pull * pull) / 2
@@ -99,13 +100,14 @@ def _logistic(x: np.ndarray, counts: np.ndarray) -> Solution:
             slope**-2 + _mean(bend * (u - pivot) ** 2, counts)
         )
         shift_step = _mean(pull, counts) / _mean(bend, counts) + pivot * slope_step
-        if (np.hypot(slope_step, shift_step) < 1e-12 * slope).all():
+        if (np.hypot(slope_step, shift_step) < 10 * tolerance * slope).all():
             break
         # Shorten a step so that the slope stays positive, then halve it until the likelihood does not fall.
-        floor = _mean(log_density(slope, shift), counts) - 1e-12
+        before = _mean(log_density(slope, shift), counts)
         length = 1 / np.maximum(1, -2 * slope_step / slope)
-        for _ in range(_MAX_STEPS):
-            worse = _mean(log_density(slope + length * slope_step, shift + length * shift_step), counts) < floor
+        for slack in tolerances():
+            after = _mean(log_density(slope + length * slope_step, shift + length * shift_step), counts)
+            worse = after < before - 10 * slack
             if not worse.any():
                 break
             length = np.where(worse, length / 2, length)
@@ -132,10 +134,10 @@ def _gamma(x: np.ndarray, counts: np.ndarray) -> Solution:
     deviance = x / mean - 1 - np.log(x / mean)
     target = _mean(deviance, counts)
     beta = 0.5 / target
-    for _ in range(_MAX_STEPS):
+    for tolerance in tolerances():
         correction = log_minus_digamma(beta) / target
         beta = beta * correction
-        if np.allclose(correction, 1, rtol=1e-13, atol=0):
+        if np.allclose(correction, 1, rtol=tolerance, atol=0):
             break
     log_density = np.log(beta / (2 * np.pi)) / 2 - stirling_error(beta) - beta * deviance - np.log(x)
     return {"alpha": mean / beta, "beta": beta}, log_density, (beta * (1 - x / mean) - 1) / x
@@ -182,62 +184,76 @@ def _starting_shares(counts: np.ndarray) -> np.ndarray:
     n, below = counts.sum(), counts.cumsum() - counts
 
     def shortest(share: float) -> np.ndarray:
-        return np.clip(np.clip(np.floor(share * n), 1, n - 1) - below, 0, counts) / counts
+        return np.clip(np.clip(np.floor(share * n), 1, n - 1) - below, 0, counts) / np.maximum(counts, 1)
 
     middle = 0.1 + 0.8 * (shortest(0.75) - shortest(0.25))
     first = np.array([*map(shortest, _STARTING_CUTS), middle])
     return np.stack([first, 1 - first])
 
 
-def _fit_two_modes(lives: np.ndarray, counts: np.ndarray, competing: bool) -> dict[str, float]:
-    """Two Weibull failure modes by expectation-maximisation, the mode of each failure being unknown.
+def fit_two_modes(
+    ages: np.ndarray, failed: np.ndarray, running: np.ndarray, plain: dict[str, float], competing: bool
+) -> dict[str, float]:
+    """Two Weibull failure modes, the mode of each failure being unknown. ``plain`` is the fit with one mode.
 
-    In a mixture an engine is exposed to its own mode only; under competing risks it is exposed to both.
+    In a mixture an engine is exposed to its own mode only; under competing risks it is exposed to both. The
+    ``running`` engines of an age are censored there.
     """
-    plain = _fit_plain(_SOLVERS["Weibull"], lives, counts)
-    y = np.log(lives)
-    share = _starting_shares(counts)
-    beta = np.full((*share.shape[:2], 1), plain["beta"])
-    loglik = -np.inf
-    for step in range(_EM_STEPS):
-        failed = np.maximum(share, 1e-300) * counts
-        log_alpha, beta = _extreme_value(
-            y, failed, counts if competing else failed, beta, max(SHAPE_LIMIT, plain["beta"])
-        )
-        z = np.minimum(beta * (y - log_alpha), 700)
-        proportion = _mean(failed / counts, counts)
+    y, limit, n_failed = np.log(ages), max(SHAPE_LIMIT, plain["beta"]), failed.sum()
+
+    def by_mode(log_alpha: np.ndarray, beta: np.ndarray, log_share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each mode's part of the log density and of the log survival."""
+        z = np.minimum(beta * (y - log_alpha), 300)
+        log_survival = -np.exp(z) - (np.exp(z[::-1]) if competing else -log_share)
+        return np.log(beta) + z - y + log_survival, log_survival - competing * np.log(2)
+
+    def modes(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Newton's parameters are both modes' shifts from the plain fit, their log shapes, and the first's log odds."""
+        shift, log_beta, (odds,) = np.split(np.moveaxis(points, -1, 0)[..., None], [2, 4])
+        beta = np.exp(log_beta)
+        return np.log(plain["alpha"]) + shift / beta, beta, -np.logaddexp(0, [-odds, odds])
+
+    def mean_loglik(points: np.ndarray) -> np.ndarray:
+        densities, survivals = by_mode(*modes(points))
+        return (np.logaddexp(*densities) @ failed + np.logaddexp(*survivals) @ running) / n_failed
+
+    of_failed = of_running = _starting_shares(failed)
+    beta = np.full((*of_failed.shape[:2], 1), plain["beta"])
+    for step in range(_WARM_UP_STEPS):
+        own_failed = np.maximum(of_failed, 1e-300) * failed
+        own = own_failed + of_running * running
+        exposed = failed + running if competing else np.maximum(own, 1e-300)
+        log_alpha, beta = _extreme_value(y, own_failed, exposed, beta, limit)
+        log_share = np.log(own.sum(axis=-1, keepdims=True) / (n_failed + running.sum()))
         if step == 0:
-            proportion[:, _STARTING_CUTS.index(0.5)] = 0.5
-        log_survival = -np.exp(z).sum(axis=0) if competing else np.log(proportion) - np.exp(z)
-        by_mode = np.log(beta) + z - y + log_survival
-        log_density = np.logaddexp(*by_mode)
-        share = np.exp(by_mode - log_density)
-        previous, loglik = loglik, log_density @ counts
-        if np.allclose(loglik, previous, rtol=1e-11, atol=0):
-            break
-    row = np.nanargmax(loglik)
-    if loglik[row] <= plain["loglik"]:
+            log_share[:, _STARTING_CUTS.index(0.5)] = np.log(0.5)
+        of_failed, of_running = (np.exp(part - np.logaddexp(*part)) for part in by_mode(log_alpha, beta, log_share))
+
+    start = np.hstack([*(beta * (log_alpha - np.log(plain["alpha"]))), *np.log(beta), log_share[0] - log_share[1]])
+    points, values = maximize(mean_loglik, start, np.array([np.inf, np.inf, np.log(limit), np.log(limit), np.inf]))
+    if values.max() * n_failed <= plain["loglik"]:
         alpha = plain["alpha"] * (2 ** (1 / plain["beta"]) if competing else 1)
-        modes = [(alpha, plain["beta"], 0.5)] * 2
+        first = second = alpha, plain["beta"], 0.5
     else:
-        modes = sorted(zip(np.exp(np.minimum(log_alpha[:, row, 0], 700)), beta[:, row, 0], proportion[:, row, 0]))
+        log_alpha, beta, log_share = np.squeeze(modes(points[values.argmax()]))
+        first, second = sorted(zip(np.exp(np.minimum(log_alpha, 700)), np.minimum(beta, limit), np.exp(log_share)))
     return {
-        "alpha": modes[0][0],
-        "beta": modes[0][1],
-        "alpha_2": modes[1][0],
-        "beta_2": modes[1][1],
-        "proportion": None if competing else min(modes[0][2], 1.0),
-        "loglik": max(loglik[row], plain["loglik"]),
+        "alpha": first[0],
+        "beta": first[1],
+        "alpha_2": second[0],
+        "beta_2": second[1],
+        "proportion": None if competing else first[2],
+        "loglik": max(values.max() * n_failed, plain["loglik"]),
     }
 
 
 def fit_family(family: str, lives: np.ndarray, counts: np.ndarray) -> dict[str, float]:
     """Parameters and ``loglik`` of one family, given at least two distinct lifetimes."""
     shape, variant = family.split("_")
-    if variant in ("Mixture", "CR"):
-        return _fit_two_modes(lives, counts, competing=variant == "CR")
     if variant == "3P":
         return _fit_threshold(_SOLVERS[shape], lives, counts)
     fit = _fit_plain(_SOLVERS[shape], lives, counts)
+    if variant in ("Mixture", "CR"):
+        return fit_two_modes(lives, counts, np.zeros_like(counts), fit, competing=variant == "CR")
     # Every engine failed, so the likeliest defective share is all of them.
     return fit | {"proportion": 1.0} if variant == "DS" else fit

@@ -1,4 +1,4 @@
-"""The gamma-function family, which Spark SQL lacks. Tails are computed as logarithms and never underflow."""
+"""Gamma and normal functions, which Spark SQL lacks. Tails are computed as logarithms and never underflow."""
 
 from __future__ import annotations
 
@@ -25,6 +25,14 @@ def log_minus_digamma(shape: np.ndarray) -> np.ndarray:
     return series + (steps - np.log1p(steps)).sum(axis=-1)
 
 
+def log_normal_survival(z: np.ndarray) -> np.ndarray:
+    """``ln(1 - Phi(z))``. Beyond 30 deviations, where ``erfc`` nears underflow, the asymptotic series takes over."""
+    tail = np.frompyfunc(math.erfc, 1, 1)(np.minimum(np.abs(z), 30) / math.sqrt(2)).astype(float) / 2
+    far = np.maximum(z, 30)
+    series = np.log(np.polyval([-945, 105, -15, 3, -1, 1], far**-2) / (far * math.sqrt(2 * math.pi))) - far * far / 2
+    return np.where(z > 30, series, np.where(z > 0, np.log(tail), np.log1p(-tail)))
+
+
 def log_gamma_tails(shape: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Logs of ``x`` times the density, of the CDF and of the survival of a unit-scale gamma variable at ``x > 0``."""
     ratio = x / shape

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wearline.functions.censored import fit_censored_family
 from wearline.functions.columns import double, strings
 from wearline.functions.distributions import evaluate
 from wearline.functions.likelihood import THRESHOLD_MARGIN, fit_family
@@ -93,13 +94,37 @@ def _fit_iteratively(lifetimes: DataFrame, families: list[str], by: Sequence[str
             F.expr("sum(n_engines) AS n_engines"),
             F.expr("min(lifetime) AS shortest_life"),
             F.expr("max(lifetime) AS longest_life"),
-            F.expr("flatten(sort_array(collect_list(array(double(lifetime), double(n_engines))))) AS pairs"),
+            F.expr("sort_array(collect_list(array(double(lifetime), n_engines))) AS counts"),
         )
         .where(fittable)
-        .selectExpr(*by, f"explode({strings(families)}) AS family", "n_engines", "longest_life", "pairs")
+        .selectExpr(*by, f"explode({strings(families)}) AS family", "n_engines", "longest_life", "counts")
     )
-    estimates = ", ".join(f"{name} double" for name in _ESTIMATES)
-    return _spread_fits(problems, by).mapInArrow(_solve, f"{problems.drop('pairs').schema.toDDL()}, {estimates}")
+    return _solve(problems, fit_family, by)
+
+
+def fit_censored_models(
+    lifetimes: DataFrame, in_service: DataFrame, families: Sequence[str] = ALL_FAMILIES, by: Sequence[str] = ()
+) -> DataFrame:
+    """Like :func:`fit_life_models`, but the engines ``in_service`` count as outliving their ``lifetime`` so far.
+
+    Rows also hold ``n_failed`` and ``n_censored``. A cohort needs failures at two different ages.
+    """
+    engines = lifetimes.selectExpr(*by, "lifetime", "true AS failed").union(in_service.selectExpr(*by, "lifetime", "false"))
+    problems = (
+        engines.groupBy(*by, "lifetime")
+        .agg(F.expr("count_if(failed) AS failed"), F.expr("count_if(NOT failed) AS running"))
+        .groupBy(*by)
+        .agg(
+            F.expr("sum(failed + running) AS n_engines"),
+            F.expr("sum(failed) AS n_failed"),
+            F.expr("sum(running) AS n_censored"),
+            F.expr("max(lifetime) AS longest_life"),
+            F.expr("sort_array(collect_list(array(double(lifetime), failed, running))) AS counts"),
+        )
+        .where("size(filter(counts, age -> age[1] > 0)) > 1")
+        .selectExpr(f"explode({strings(families)}) AS family", "*")
+    )
+    return _solve(problems, fit_censored_family, by)
 
 
 def _spread_fits(fits: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -108,16 +133,22 @@ def _spread_fits(fits: DataFrame, by: Sequence[str]) -> DataFrame:
     return spread(fits, *by, "family", at_most=n_cores if by else min(n_cores, len(ALL_FAMILIES)))
 
 
-def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        fits = [
-            fit_family(family.as_py(), *np.array(pairs.values).reshape(-1, 2).T)
-            for family, pairs in zip(batch["family"], batch["pairs"])
-        ]
-        solved = batch.drop_columns("pairs")
-        for name in _ESTIMATES:
-            solved = solved.append_column(name, pa.array([fit.get(name) for fit in fits], pa.float64()))
-        yield solved
+def _solve(problems: DataFrame, solver: Callable[..., dict[str, float]], by: Sequence[str]) -> DataFrame:
+    """Replace each row's ``counts``, a small table, by what ``solver`` makes of its family and that table's columns."""
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fits = [
+                solver(family.as_py(), *np.array(counts.values.flatten()).reshape(len(counts), -1).T)
+                for family, counts in zip(batch["family"], batch["counts"])
+            ]
+            solved = batch.drop_columns("counts")
+            for name in _ESTIMATES:
+                solved = solved.append_column(name, pa.array([fit.get(name) for fit in fits], pa.float64()))
+            yield solved
+
+    estimates = ", ".join(f"{name} double" for name in _ESTIMATES)
+    return _spread_fits(problems, by).mapInArrow(solve, f"{problems.drop('counts').schema.toDDL()}, {estimates}")
 
 
 def rank_fits(fits: DataFrame, by: Sequence[str] = ()) -> DataFrame:

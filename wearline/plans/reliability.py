@@ -98,6 +98,23 @@ def rank_distributions(spark: SparkSession, data_dir: str, output_dir: str | Non
     return Reports(spark, output_dir, "rank_distributions").csv("ranking", ranking)
 
 
+def censored_lifetime_fits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """All 15 families fitted and ranked with the engines in service as survivors, written to ``ranking.csv``.
+
+    Fitting the failed engines alone understates life, because the longest-lived are the likeliest to be still running.
+    """
+    in_service = lifetimes(load(spark, data_dir, "test_cycles"))
+    composite, first_mode = f"family IN {life_models.COMPOSITE}", ("alpha", "beta")
+    ranking = rank_fits(life_models.fit_censored_models(_lifetimes(spark, data_dir), in_service)).selectExpr(
+        *("family", "n_failed", "n_censored", "n_params", "rate"),
+        *(f"if({composite}, NULL, {name}) AS {name}" for name in first_mode),
+        *("mu", "sigma", "gamma"),
+        *(f"if({composite}, {name}, NULL) AS {name}_1" for name in first_mode),
+        *("alpha_2", "beta_2", "proportion", "loglik", "aicc", "bic", "aicc_rank"),
+    )
+    return Reports(spark, output_dir, "censored_lifetime_fits").csv("ranking", ranking)
+
+
 def top_distributions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, top_n: int = 5, exclude: Sequence[str] = ()
 ) -> DataFrame:
