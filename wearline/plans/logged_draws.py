@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wearline.defaults import FAILURE_COST, PREVENTIVE_COST
 from wearline.operators import uncertainty
 from wearline.operators.cycles import lifetimes
 from wearline.operators.evaluation import with_actual_rul, with_truth
+from wearline.operators.prognostics import with_replacement_times
+from wearline.operators.readings import CYCLE_KEY, latest_readings, missing_as_null
 from wearline.operators.uncertainty import moments, valid_draws
+from wearline.partitioning import salted_join
 from wearline.sources.tables import load
+from wearline.storage import checkpointed
 
 _BAND = ("total_std", "lower_rul", "upper_rul")
 
@@ -42,6 +47,18 @@ def prediction_intervals(spark: SparkSession, data_dir: str, *, z: float = 1.0)
     )
 
 
+def engine_replacement_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When to replace each engine in service, from the band of its newest prediction and its fleet's costs."""
+    newest = checkpointed(latest_readings(load(spark, data_dir, "test_cycles")).select(*CYCLE_KEY, "fleet_id"))
+    defaults = {"preventive_cost": PREVENTIVE_COST, "failure_cost": FAILURE_COST}
+    costs = missing_as_null(load(spark, data_dir, "fleets").select("fleet_id", *defaults), list(defaults))
+    priced = salted_join(newest, costs, ["fleet_id"], salt_by="engine_id", how="left").fillna(defaults)
+    return with_replacement_times(_banded(spark, data_dir, "test").join(priced, list(CYCLE_KEY))).select(
+        *("uq_method", "engine_id", "fleet_id", "cycle_no", "mean_rul", "total_std"),
+        *("replace_in", "cost_rate", "failure_prob"),
+    )
+
+
 def uncertainty_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each method's RMSE, Gaussian negative log-likelihood and mean band width on the engines in service."""
     return uncertainty.summarize_methods(_scored(spark, data_dir))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearline.defaults import TARGET_RMSE
+from wearline.defaults import FAILURE_COST, PREVENTIVE_COST, TARGET_RMSE
 from wearline.functions.columns import clipped
-from wearline.operators import evaluation, loss_logs
-from wearline.operators.cycles import lifetimes
+from wearline.operators import evaluation, loss_logs, prognostics
+from wearline.operators.cycles import join_engines, lifetimes
 from wearline.operators.evaluation import SCORE_KEY, error_metrics, valid_scores
 from wearline.sources.reports import Reports
 from wearline.sources.tables import load
@@ -20,6 +20,11 @@ def _last_cycle_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _scores_within_life(spark: SparkSession, data_dir: str) -> DataFrame:
+    scores = valid_scores(load(spark, data_dir, "model_scores"))
+    return join_engines(scores, lifetimes(load(spark, data_dir, "train_cycles")))
+
+
 def prediction_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid score for a failed engine beside its label. A negative residual promised too much life."""
     scores = valid_scores(load(spark, data_dir, "model_scores"))
@@ -39,6 +44,18 @@ def error_by_remaining_life(spark: SparkSession, data_dir: str, *, band_cycles:
     return evaluation.errors_by_stage(prediction_residuals(spark, data_dir), band_cycles, ["model_id"])
 
 
+def prognostic_horizon(spark: SparkSession, data_dir: str, *, tolerance: float = 20.0) -> DataFrame:
+    """How many cycles before each engine's failure a model's scores come within ``tolerance`` and stay there."""
+    return prognostics.prognostic_horizons(_scores_within_life(spark, data_dir), tolerance)
+
+
+def condition_based_replacement(
+    spark: SparkSession, data_dir: str, *, preventive_cost: float = PREVENTIVE_COST, failure_cost: float = FAILURE_COST
+) -> DataFrame:
+    """Replay replacing each failed engine once its score falls to a threshold, and mark each model's cheapest one."""
+    return prognostics.replay_thresholds(_scores_within_life(spark, data_dir), preventive_cost, failure_cost)
+
+
 def acceptance_gate(spark: SparkSession, data_dir: str, *, target_rmse: float = TARGET_RMSE) -> DataFrame:
     """Accept or refuse each model by its raw last-cycle RMSE against the uncapped truth."""
     metrics = error_metrics(_last_cycle_pairs(spark, data_dir), "true_rul", "predicted_rul", ["model_id"])

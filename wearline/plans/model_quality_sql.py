@@ -30,6 +30,28 @@ SELECT model_id, actual_rul // 25 * 25 AS rul_from, least(actual_rul // 25 * 25
 FROM ({PREDICTION_RESIDUALS}) GROUP BY ALL
 """
 
+_WITHIN_LIFE = f"(FROM ({PREDICTION_RESIDUALS}) JOIN {LIFETIMES} USING (engine_id))"
+
+PROGNOSTIC_HORIZON = f"""
+SELECT model_id, engine_id, lifetime, count(*) AS n_scores, min(cycle_no) FILTER (stays) AS settled_cycle,
+       lifetime - settled_cycle AS horizon
+FROM (SELECT *, bool_and(abs(residual) <= 20) OVER (PARTITION BY model_id, engine_id ORDER BY cycle_no DESC) AS stays
+      FROM {_WITHIN_LIFE})
+GROUP BY model_id, engine_id, lifetime
+"""
+
+CONDITION_BASED_REPLACEMENT = f"""
+SELECT *, row_number() OVER (PARTITION BY model_id ORDER BY cost_rate, threshold) = 1 AS is_best
+FROM (SELECT model_id, threshold::INT AS threshold, count(*) AS n_engines, count(*) FILTER (age = lifetime) AS n_failed,
+             sum(age)::BIGINT AS cycles_flown, sum(lifetime - age)::BIGINT AS cycles_unused,
+             (1e4 * (n_engines - n_failed) + 1e5 * n_failed) / cycles_flown AS cost_rate
+      FROM (SELECT model_id, threshold, lifetime,
+                   coalesce(min(cycle_no) FILTER (predicted_rul <= threshold), lifetime) AS age
+            FROM {_WITHIN_LIFE}, range(126) AS thresholds(threshold)
+            GROUP BY model_id, engine_id, threshold, lifetime)
+      GROUP BY model_id, threshold)
+"""
+
 ACCEPTANCE_GATE = f"""
 SELECT *, CASE WHEN rmse <= 20 THEN 'PASSED' ELSE 'NEEDS IMPROVEMENT' END AS status
 FROM (SELECT model_id, count(true_rul) AS n_engines, sqrt(avg((true_rul - predicted_rul) ^ 2)) AS rmse,
