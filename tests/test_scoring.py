@@ -1,15 +1,19 @@
 """Scoring with supplied networks, against a network that is evaluated one reading at a time."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pytest import approx
 
 from tests import brute_force, made_up
 from tests.brute_force import histories, latest_window, network_output, networks, table
-from tests.comparing import read_report, rows_by, run_sql
+from tests.comparing import assert_same_rows, read_report, rows_by, run_sql
+from wearline.models import sequence_scoring
 from wearline.plans import ingestion_sql, live, scoring
 from wearline.sources.networks import network_groups
 from wearline.sources.tables import load
+from wearline.storage import small_table
 
 
 def latest_outputs(data_dir, kind):
@@ -122,3 +126,38 @@ def test_backtest_survives_spikes_beyond_single_precision(spark, awkward_dir, tm
     rows = rows_by(scoring.sequence_backtest(spark, data_dir, model_dir=awkward_dir), "network_id")
     for network in networks(awkward_dir, "single"):
         assert rows[network["network_id"]].raw_rul == approx(network_output(network, table(data_dir, "train_cycles")))
+
+
+def test_a_spike_leaves_the_last_digits_of_other_windows_alone(spark, awkward_dir):
+    def output_beside(value):
+        rows = [(engine, [50], [[level]] * 50) for engine, level in ((1, 0.3), (2, value))][: 1 + bool(value)]
+        segments = small_table(spark, rows, "engine_id bigint, end_cycles array<int>, readings array<array<double>>")
+        return min(sequence_scoring.score_segments(segments, group, ["t30"], precision=np.float32).collect())
+
+    (group,) = network_groups(load(spark, awkward_dir, "networks").where("network_id = -2"))
+    assert output_beside(1e9) == output_beside(None)
+
+
+def test_scoring_group_by_group_changes_no_result(spark, awkward_dir, monkeypatch):
+    expected = scoring.ensemble_predict(spark, awkward_dir).toArrow()
+    monkeypatch.setattr(sequence_scoring, "network_groups", partial(network_groups, group_size=1))
+    assert_same_rows(scoring.ensemble_predict(spark, awkward_dir), expected)
+
+
+def test_reliance_is_the_error_with_one_sensor_dead(spark, tmp_path, empty_dir):
+    readings = [row for row in made_up.awkward_tables()["train_cycles"] if row[2] in (3, 4, -8)]
+    supplied = [made_up.network(1, "single", ["t50", "epr", "w32", "t50"], np.random.default_rng(0))]
+    data_dir = made_up.write_tables(tmp_path, {"train_cycles": readings, "networks": supplied})
+    (network,), engines = networks(data_dir, "single"), histories(table(data_dir, "train_cycles")).values()
+
+    def error(dead):
+        ends = [(history, end) for history in engines for end in range(50, len(history) + 1)]
+        outputs = [network_output(network, [row | dead for row in history[end - 50 : end]]) for history, end in ends]
+        return brute_force.rmse(outputs, [history[-1]["cycle_no"] - history[end - 1]["cycle_no"] for history, end in ends])
+
+    rows, base = rows_by(scoring.sequence_sensor_reliance(spark, data_dir), "feature"), error({})
+    errors = {feature: error({feature: None}) for feature in ("epr", "t50", "w32")}
+    assert rows.keys() == errors.keys() and rows["epr"].rmse_increase == 0
+    for rank, feature in enumerate(sorted(errors, key=errors.get, reverse=True), start=1):
+        assert rows[feature][2:] == approx((23, base, errors[feature], errors[feature] - base, rank), abs=1e-3)
+    assert scoring.sequence_sensor_reliance(spark, empty_dir).collect() == []

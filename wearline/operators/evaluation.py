@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from wearline.defaults import TARGET_RMSE
 from wearline.functions.columns import capped, double, is_finite
 from wearline.operators.cycles import join_engines, lifetimes, with_rul
 from wearline.operators.histograms import histogram
-from wearline.partitioning import bounded_groups, id_tiers, numbered, top_rows
+from wearline.partitioning import bounded_groups, id_tiers, numbered, top_rows, union_of_groups
 
 SCORE_KEY = ("model_id", "engine_id", "cycle_no")
 
@@ -100,7 +99,7 @@ def for_every_model(engines: DataFrame, models: DataFrame) -> DataFrame:
     """Repeat each engine's row for every ``model_id`` of a register, without moving the rows."""
     groups = bounded_groups(models.select("model_id"), "model_id", _MODELS_PER_GROUP)
     id_lists = (F.lit([row.model_id for row in group]).cast("array<bigint>") for group in groups)
-    return reduce(DataFrame.unionByName, (engines.withColumn("model_id", F.explode(ids)) for ids in id_lists))
+    return union_of_groups(engines.withColumn("model_id", F.explode(ids)) for ids in id_lists)
 
 
 def errors_by_stage(residuals: DataFrame, width: int, by: Sequence[str] = ()) -> DataFrame:
