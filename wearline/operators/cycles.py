@@ -9,7 +9,8 @@ from wearline.defaults import RUL_CAP
 from wearline.functions.columns import capped
 from wearline.operators.readings import valid_readings
 from wearline.partitioning import id_tiers, keyed, running, spread, top_rows
-from wearline.storage import checkpointed
+from wearline.sources.schemas import FEATURES
+from wearline.storage import checkpointed, staged
 
 _WORD = "shiftright(cycle_no, 6)"
 _BIT = "shiftleft(1L, cycle_no & 63)"
@@ -36,20 +37,25 @@ def recorded_cycles(telemetry: DataFrame) -> DataFrame:
 def cycle_index(telemetry: DataFrame) -> DataFrame:
     """:func:`recorded_cycles` with the engine's ``lifetime``, ``n_readings`` and readings before each mask.
 
-    The window sees masks, not readings: about three for a usual engine, and 2^25 for the longest possible history.
+    Windows see masks, not readings: about three for a usual engine. A very long history is cut into stretches of 2^12
+    masks, and only their totals, at most 2^13, meet in one task.
     """
-    history = Window.partitionBy("engine_id").orderBy("word")
+    masks, stretch = recorded_cycles(telemetry).withColumn("stretch", F.shiftright("word", 12)), ["engine_id", "stretch"]
+    # With these filters both branches below need the same rows and columns, and so share one scan.
+    masks = keyed(masks, *stretch, "mask", "last_cycle").where("n_rows > 0")
+    size, history = F.bit_count("mask"), Window.partitionBy("engine_id").orderBy("stretch")
     whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    size = F.bit_count("mask")
-    return recorded_cycles(telemetry).select(
-        "engine_id",
-        "word",
-        "mask",
-        "n_rows",
-        (F.sum(size).over(history) - size).alias("n_before"),
-        F.sum(size).over(whole).alias("n_readings"),
+    stretches = masks.groupBy(*stretch).agg(F.sum(size).alias("n"), F.max("last_cycle").alias("last_cycle"))
+    totals = stretches.select(
+        *stretch,
+        (F.sum("n").over(history) - F.col("n")).alias("n_earlier"),
+        F.sum("n").over(whole).alias("n_readings"),
         F.max("last_cycle").over(whole).alias("lifetime"),
     )
+    n_before = F.col("n_earlier") + F.sum(size).over(Window.partitionBy(*stretch).orderBy("word")) - size
+    return masks.join(totals, stretch).select(
+        "engine_id", "word", "mask", "n_rows", n_before.alias("n_before"), "n_readings", "lifetime"
+    )
 
 
 def indexed_engines(index: DataFrame) -> DataFrame:
@@ -79,6 +85,11 @@ def indexed_readings(telemetry: DataFrame, index: DataFrame | None = None) -> Da
     return _with_position(top_rows(joined, ["engine_id", "word", "cycle_no"], ["reading_id"]))
 
 
+def stored_readings(telemetry: DataFrame, index: DataFrame | None = None) -> DataFrame:
+    """:func:`indexed_readings` in the shared folder, for jobs that fit a scaler first and then read the rows again."""
+    return staged(indexed_readings(telemetry.select("engine_id", "cycle_no", "reading_id", *FEATURES), index))
+
+
 def _with_position(rows: DataFrame) -> DataFrame:
     position = F.expr(f"n_before + bit_count(mask & {_LOWER_BITS})")
     return rows.withColumn("position", position).drop(*_MASK_COLUMNS)

@@ -31,9 +31,9 @@ def training_table(spark: SparkSession, data_dir: str, output_dir: str | None =
     The rows go to ``training_table.parquet`` and the features' names, means and scales to ``scaler.csv``.
     """
     reports = Reports(spark, output_dir, "training_table")
-    telemetry = load(spark, data_dir, "train_cycles")
-    scaler = fit_scaler(valid_readings(telemetry), screen="variance")
-    rows = cycles.labelled_readings(telemetry).select(*CYCLE_KEY, scaler.vector().alias("features"), "rul")
+    readings = cycles.stored_readings(load(spark, data_dir, "train_cycles"))
+    scaler = fit_scaler(readings, screen="variance")
+    rows = cycles.with_rul(readings).select(*CYCLE_KEY, scaler.vector().alias("features"), "rul")
     written = reports.write_all(tables={"training_table": rows}, csv={"scaler": scaler.as_table(spark)})
     return written["training_table"]
 
@@ -68,17 +68,17 @@ def split_summary(spark: SparkSession, data_dir: str, *, seed: int = SEED, seq_l
 
 def sliding_sequences(spark: SparkSession, data_dir: str, *, seq_len: int = SEQ_LEN) -> DataFrame:
     """Every run of ``seq_len`` successive readings of a failed engine, standardised and labelled at its end."""
-    telemetry = load(spark, data_dir, "train_cycles")
-    scaler = fit_scaler(valid_readings(telemetry), screen="std")
-    segments = sequences.cut_segments(cycles.indexed_readings(telemetry), scaler.vector("float"), seq_len)
+    readings = cycles.stored_readings(load(spark, data_dir, "train_cycles"))
+    scaler = fit_scaler(readings, screen="std")
+    segments = sequences.cut_segments(readings, scaler.vector("float"), seq_len)
     return sequences.sliding_windows(segments, seq_len)
 
 
 def last_step_features(spark: SparkSession, data_dir: str, *, seq_len: int = SEQ_LEN) -> DataFrame:
     """The last reading and the label of every sliding window: the same examples for a model without memory."""
-    telemetry = load(spark, data_dir, "train_cycles")
-    scaler = fit_scaler(valid_readings(telemetry), screen="std")
-    ends = sequences.window_ends(cycles.indexed_readings(telemetry), seq_len).withColumnRenamed("cycle_no", "end_cycle")
+    readings = cycles.stored_readings(load(spark, data_dir, "train_cycles"))
+    scaler = fit_scaler(readings, screen="std")
+    ends = sequences.window_ends(readings, seq_len).withColumnRenamed("cycle_no", "end_cycle")
     return ends.select("engine_id", "end_cycle", scaler.vector("float").alias("features"), "rul")
 
 
