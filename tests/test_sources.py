@@ -20,7 +20,7 @@ def text_dir(tmp_path):
     folder.mkdir()
     files = {
         "train_001.txt": [made_up.line(1, 1), made_up.line(1, 2), "engine cycle", made_up.line(2, 7), ""],
-        "patch_001.txt": [made_up.line(1, 2, t24="99")],
+        "patch_003.txt": [made_up.line(1, 2, t24="99")],
         "test_001.txt": [made_up.line(9, 1) + "\r", made_up.line(4, 3) + "\r"],
         "RUL_001.txt": ["140 ", "7 ", ""],
         "readme.txt": [made_up.line(5, 5)],
@@ -43,18 +43,26 @@ def test_a_glob_picks_one_delivery(spark, text_dir):
     assert preparation.label_rul(spark, f"{text_dir}/*002*").collect() == [(3, 30, 30, 0)]
 
 
-@pytest.mark.parametrize("broadcast_files", [0, 10])
-def test_lines_stay_whole_and_in_order_however_the_files_are_split(spark, tmp_path, monkeypatch, broadcast_files):
+def test_line_ids_do_not_depend_on_how_the_files_are_split(spark, tmp_path):
     """The size of the splits follows the size of the cluster, which may change between two actions."""
-    monkeypatch.setattr("wearline.sources.text_files._BROADCAST_FILES", broadcast_files)
     for delivery in (2, 10):
         (tmp_path / f"train_{delivery}.txt").write_text("".join(f"{delivery} {n}\n" for n in range(3_000)))
-    session = spark.newSession()
-    lines = load(session, str(tmp_path), "telemetry_lines")
+    session, tables = spark.newSession(), []
+    expected = list(enumerate((f"{delivery} {n}" for delivery in (2, 10) for n in range(3_000)), start=1))
     for split_size in ("128m", "4k"):
         session.conf.set("spark.sql.files.maxPartitionBytes", split_size)
-        by_id = dict(lines.select("line_id", "raw_line").collect())
-        assert [by_id[key] for key in sorted(by_id)] == [f"{name} {n}" for name in (2, 10) for n in range(3_000)]
+        tables.append(load(session, str(tmp_path), "telemetry_lines"))
+        for lines in tables:
+            assert sorted(lines.select("line_id", "raw_line").collect()) == expected
+
+
+@pytest.mark.parametrize("table", ["train_cycles", "test_cycles", "engine_truth"])
+def test_deliveries_that_reuse_an_engine_number_are_refused(spark, tmp_path, table):
+    for delivery in (1, 2):
+        for kind, text in (("train", made_up.line(7, 1)), ("test", made_up.line(7, 1)), ("RUL", "10")):
+            (tmp_path / f"{kind}_{delivery}.txt").write_text(text)
+    with pytest.raises(ValueError, match="Deliveries 1 and 2 both bring an engine 7"):
+        load(spark, str(tmp_path), table)
 
 
 def test_a_truth_file_that_does_not_fit_stops_a_study(spark, tmp_path):
@@ -102,8 +110,9 @@ def test_merging_the_same_lines_again_changes_nothing(spark, awkward_dir, tmp_pa
     assert_same_rows(merged, run_sql(ingestion_sql.UPSERT_TELEMETRY, awkward_dir))
 
 
-def test_keyed_table_holds_the_last_row_per_key_through_compactions(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], compact_every=2), {}
+@pytest.mark.parametrize("bucket_by", [None, "key"])
+def test_keyed_table_holds_the_last_row_per_key_through_compactions(spark, tmp_path, bucket_by):
+    table, expected = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], bucket_by, compact_every=2), {}
     assert table.read().collect() == []
     for version in range(6):
         changes = {version: version, version // 2: None, 99: -version}
@@ -113,6 +122,16 @@ def test_keyed_table_holds_the_last_row_per_key_through_compactions(spark, tmp_p
         assert sorted(table.read().collect()) == sorted(expected.items())
 
 
+def test_changes_to_one_key_read_and_rewrite_only_its_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], "id", compact_every=1)
+    table.upsert(spark.range(200), 0)
+    (bucket,), before = table.buckets_of(spark.range(1)), set(table.read().inputFiles())
+    table.upsert(spark.range(1), 1)
+    touched = before.symmetric_difference(table.read().inputFiles()) | set(table.read([bucket]).inputFiles())
+    assert {path.split("/")[-2] for path in touched} == {f"bucket={bucket}"} and len(before) == table.n_buckets > 1
+    assert sorted(table.read().collect()) == spark.range(200).collect()
+
+
 def test_a_failed_upsert_leaves_the_table_readable(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"])
     table.upsert(spark.range(4).selectExpr("id", "0L AS value"), 0)

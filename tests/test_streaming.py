@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tests import made_up
 from tests.comparing import assert_same_rows, read_report, run_sql
 from wearline.plans import live, live_sql, scoring
+from wearline.sources.keyed_table import KeyedTable
 from wearline.streaming.live_table import LiveTable
 
 FOLLOWED_TABLE = {
@@ -66,3 +67,28 @@ def test_a_model_whose_scores_are_all_withdrawn_leaves_the_table(spark, tmp_path
     assert live.stream_model_error(spark, data_dir, str(tmp_path / "out")).collect() == [(5, 1, 3.0, 3.0, -3.0)]
     made_up.write_part(data_dir, "model_scores", [(2, 5, 1, 4, None)], part=1)
     assert live.stream_model_error(spark, data_dir, str(tmp_path / "out")).collect() == []
+
+
+@pytest.mark.parametrize("job", ["stream_rul_labels", "stream_model_error"])
+def test_a_second_call_resumes_and_reads_only_the_bucket_of_its_one_engine(spark, tmp_path, monkeypatch, job):
+    tables = {"train_cycles": made_up.failures([10] * 60), "model_scores": [(n, 5, n, 4, 9.0) for n in range(1, 61)]}
+    data_dir, scanned = made_up.write_tables(tmp_path, tables), []
+    getattr(live, job)(spark, data_dir)
+
+    def recorded_read(table, *given, read=KeyedTable.read, **named):
+        rows = read(table, *given, **named)
+        if table.n_buckets > 1:
+            scanned.append({path.split("/")[-2] for path in rows.inputFiles()})
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read", recorded_read)
+    late_row = {"stream_rul_labels": (99, 1, 7, 12), "stream_model_error": (99, 5, 7, 4, 0.0)}[job]
+    made_up.write_part(data_dir, FOLLOWED_TABLE[job], [late_row], part=1)
+    assert_up_to_date(spark, job, getattr(live, job)(spark, data_dir), data_dir)
+    assert len(scanned[0]) == 1
+
+
+def test_a_table_that_was_replaced_is_followed_afresh(spark, tmp_path):
+    for lifetime in (10, 5):
+        data_dir = made_up.write_tables(tmp_path, {"train_cycles": made_up.failures([lifetime])})
+        assert live.stream_rul_labels(spark, data_dir).collect() == [(1, lifetime, 1, 0)]

@@ -1,6 +1,7 @@
 """Bring a live table up to date with everything that has arrived in its input folder, and return it.
 
-Running a job again with the same ``output_dir`` resumes from its checkpoint and reads only the new files.
+Running a job again resumes from its checkpoint and reads only the new files. Without an ``output_dir``, that is kept
+under the shared folder, in a place that is the same for every run on the same tables.
 To keep a table running instead, call ``start`` on the functions of :mod:`wearline.streaming`.
 """
 
@@ -9,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.operators.cycles import lifetimes
-from wearline.sources.tables import load, load_stream
-from wearline.storage import output_folder
+from wearline.sources.tables import load, load_stream, standing_folder
 from wearline.streaming.ingestion import line_ingestion
 from wearline.streaming.predictions import model_error, sequence_scoring
 from wearline.streaming.telemetry import engine_state, rul_labels, sensor_statistics
@@ -21,7 +21,8 @@ def stream_ingest_lines(
 ) -> DataFrame:
     """Sort arriving lines into a typed table and a quarantine, each exactly once, and tally them per file."""
     lines = load_stream(spark, data_dir, "telemetry_lines", files_per_batch)
-    return line_ingestion(lines, output_folder(spark, output_dir, "stream_ingest_lines")).catch_up()
+    folder = output_dir or standing_folder(spark, "stream_ingest_lines", telemetry_lines=data_dir)
+    return line_ingestion(lines, folder).catch_up()
 
 
 def stream_engine_state(
@@ -29,7 +30,8 @@ def stream_engine_state(
 ) -> DataFrame:
     """The newest reading of every engine in service."""
     telemetry = load_stream(spark, data_dir, "test_cycles", files_per_batch)
-    return engine_state(telemetry, output_folder(spark, output_dir, "stream_engine_state")).catch_up()
+    folder = output_dir or standing_folder(spark, "stream_engine_state", test_cycles=data_dir)
+    return engine_state(telemetry, folder).catch_up()
 
 
 def stream_rul_labels(
@@ -37,7 +39,8 @@ def stream_rul_labels(
 ) -> DataFrame:
     """Remaining-life labels of failed engines whose histories arrive piecemeal."""
     telemetry = load_stream(spark, data_dir, "train_cycles", files_per_batch)
-    return rul_labels(telemetry, output_folder(spark, output_dir, "stream_rul_labels")).catch_up()
+    folder = output_dir or standing_folder(spark, "stream_rul_labels", train_cycles=data_dir)
+    return rul_labels(telemetry, folder).catch_up()
 
 
 def stream_sensor_statistics(
@@ -45,7 +48,8 @@ def stream_sensor_statistics(
 ) -> DataFrame:
     """Daily mean, spread and missing count of every feature, to watch the health of the feed."""
     telemetry = load_stream(spark, data_dir, "test_cycles", files_per_batch)
-    return sensor_statistics(telemetry, output_folder(spark, output_dir, "stream_sensor_statistics")).catch_up()
+    folder = output_dir or standing_folder(spark, "stream_sensor_statistics", test_cycles=data_dir)
+    return sensor_statistics(telemetry, folder).catch_up()
 
 
 def stream_sequence_scoring(
@@ -57,9 +61,10 @@ def stream_sequence_scoring(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """A current remaining-life prediction for every engine in service."""
-    telemetry = load_stream(spark, data_dir, "test_cycles", files_per_batch)
-    networks = load(spark, model_dir or data_dir, "networks").where("network_kind = 'single'")
-    return sequence_scoring(telemetry, networks, output_folder(spark, output_dir, "stream_sequence_scoring")).catch_up()
+    telemetry, model_dir = load_stream(spark, data_dir, "test_cycles", files_per_batch), model_dir or data_dir
+    networks = load(spark, model_dir, "networks").where("network_kind = 'single'")
+    folder = output_dir or standing_folder(spark, "stream_sequence_scoring", test_cycles=data_dir, networks=model_dir)
+    return sequence_scoring(telemetry, networks, folder).catch_up()
 
 
 def stream_model_error(
@@ -68,4 +73,5 @@ def stream_model_error(
     """Each model's RMSE, MAE and bias on failed engines, with rescored cycles replacing earlier scores."""
     scores = load_stream(spark, data_dir, "model_scores", files_per_batch)
     failed = lifetimes(load(spark, data_dir, "train_cycles"))
-    return model_error(scores, failed, output_folder(spark, output_dir, "stream_model_error")).catch_up()
+    folder = output_dir or standing_folder(spark, "stream_model_error", model_scores=data_dir, train_cycles=data_dir)
+    return model_error(scores, failed, folder).catch_up()

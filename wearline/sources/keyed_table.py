@@ -2,74 +2,111 @@
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wearline.partitioning import top_rows
+from wearline.partitioning import parallelism, top_rows
 from wearline.storage import Folder, small_table
 
+_MAX_BUCKETS = 1_024
+
+# For each bucket its data folders: a snapshot, then the changes that override it, oldest first.
+Manifest = list[list[str]]
+
 
 class KeyedTable:
-    """A table with one row per key: a snapshot folder, overridden by the change folders committed after it.
+    """A table with one row per key, stored in buckets by a hash of the key column ``bucket_by``.
 
-    A commit costs as much as its changes, not as the table. It is written aside and renamed into place, so a
-    stop leaves the table readable, and it is skipped if its version exists, so a replay doubles nothing. Every
-    ``compact_every`` commits, a new snapshot absorbs the changes. The table takes one writer at a time.
+    A commit writes only its changes and then publishes a manifest of every bucket's folders, so a stop leaves the table
+    readable. It is skipped if its version exists, so a replay doubles nothing. A bucket is rewritten once it has
+    ``compact_every`` sets of changes, and buckets can be read alone. Their number is fixed by the first commit, at one
+    per shuffle partition up to 1,024. The table takes one writer at a time, and no column named ``bucket``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        bucket_by: str | None = None,
+        compact_every: int = 16,
+    ):
         self.spark, self.schema, self.keys, self.compact_every = spark, schema, list(keys), compact_every
-        self._folder = Folder(spark, path)
+        self._folder, self._bucket_by = Folder(spark, path), bucket_by
+        self.n_buckets = len(self._manifest()) or (min(parallelism(spark), _MAX_BUCKETS) if bucket_by else 1)
+        self._replaced: dict[int, list[str]] = {}
+
+    def bucket(self) -> Column:
+        """The ``bucket`` of a row."""
+        return F.expr(f"int(pmod(xxhash64({self._bucket_by or 0}), {self.n_buckets})) AS bucket")
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that hold the keys of ``rows``."""
+        return [bucket for (bucket,) in rows.select(self.bucket()).distinct().collect()]
 
     def next_version(self) -> int:
         """One more than the last committed version; 0 for a table that does not exist yet."""
-        commits = self._commits()
-        return _version(commits[-1]) + 1 if commits else 0
+        return max((int(name.removesuffix(".json")) + 1 for name in self._folder.names("[0-9]*.json")), default=0)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows. ``matching`` narrows them to some values of key columns before anything is merged."""
-        live = self._live(self._commits())
-        if not live:
-            return small_table(self.spark, [], self.schema)
+    def read(self, buckets: Sequence[int] | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows of all or some buckets. ``matching`` narrows them to some values of key columns."""
+        return self._merged(self._manifest(), range(self.n_buckets) if buckets is None else buckets, matching)
 
-        def scan(names: list[str]) -> DataFrame:
-            rows = self.spark.read.schema(self.schema).parquet(*(self._folder / name for name in names))
-            rows = rows.withColumn("_file", F.col("_metadata.file_path"))
+    def upsert(self, changes: DataFrame, version: int) -> None:
+        """Insert or replace rows by key as commit ``version``. ``changes`` holds each key at most once."""
+        previous = self.next_version() - 1
+        if version <= previous:
+            return
+        manifest = self._manifest() or [[] for _ in range(self.n_buckets)]
+        name, touched = self._write(changes, version)
+        for bucket in touched:
+            manifest[bucket].append(name)
+
+        # The generation that a snapshot replaces stays until the next one, because readers may still be scanning it.
+        outdated = set()
+        if crowded := [bucket for bucket in touched if len(manifest[bucket]) > self.compact_every]:
+            name, _ = self._write(self._merged(manifest, crowded), version)
+            for bucket in crowded:
+                outdated.update(self._replaced.get(bucket, ()))
+                self._replaced[bucket], manifest[bucket] = manifest[bucket], [name]
+        self._folder.write_bytes(_manifest_name(version), json.dumps(manifest).encode())
+        for name in (_manifest_name(previous - 1), *outdated.difference(*manifest, *self._replaced.values())):
+            self._folder.discard(name)
+
+    def _manifest(self) -> Manifest:
+        version = self.next_version() - 1
+        return json.loads(self._folder.read_bytes(_manifest_name(version))) if version >= 0 else []
+
+    def _write(self, rows: DataFrame, version: int) -> tuple[str, list[int]]:
+        """Write a new data folder, and return its name and its buckets."""
+        name, rows = f"{version:012d}-{uuid.uuid4().hex}", rows.to(StructType.fromDDL(self.schema))
+        placed = rows.select("*", self.bucket())
+        self._folder.write_once(name, placed.hint("rebalance", "bucket") if self._bucket_by else placed, "bucket")
+        return name, [int(part.removeprefix("bucket=")) for part in self._folder.names(f"{name}/bucket=*")]
+
+    def _merged(self, manifest: Manifest, buckets: Sequence[int], matching: DataFrame | None = None) -> DataFrame:
+        def paths(part: slice) -> list[str]:
+            return [self._folder / f"{name}/bucket={bucket}" for bucket in buckets for name in manifest[bucket][part]]
+
+        def scan(folders: list[str]) -> DataFrame:
+            rows = self.spark.read.schema(self.schema).parquet(*folders).withColumn("_file", F.col("_metadata.file_path"))
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
-        rows = scan(live[:1])
-        if live[1:]:
-            changes = scan(live[1:])
-            newest = top_rows(changes, self.keys, ["_file"]) if live[2:] else changes
+        if not manifest or not (snapshots := paths(slice(1))):
+            return small_table(self.spark, [], self.schema)
+        rows = scan(snapshots)
+        if later := paths(slice(1, None)):
+            changes = scan(later)
+            newest = top_rows(changes, self.keys, ["_file"]) if paths(slice(2, None)) else changes
             rows = rows.join(changes, self.keys, "left_anti").unionByName(newest)
         return rows.select(*StructType.fromDDL(self.schema).names)
 
-    def upsert(self, changes: DataFrame, version: int) -> None:
-        """Insert or replace rows by key as commit ``version``. ``changes`` holds each key at most once."""
-        if version < self.next_version():
-            return
-        commits = self._commits()
-        live = self._live(commits)
-        changes = changes.to(StructType.fromDDL(self.schema))
-        self._folder.write_once(f"{version:012d}-{'changes' if live else 'snapshot'}", changes)
-        if len(live) >= self.compact_every:
-            self._folder.write_once(f"{version:012d}-snapshot", self.read())
-            # The generation just replaced stays, because readers may still be scanning it.
-            for name in commits[: -len(live)]:
-                self._folder.discard(name)
-
-    def _commits(self) -> list[str]:
-        return self._folder.names("[0-9]*-{changes,snapshot}")
-
-    @staticmethod
-    def _live(commits: list[str]) -> list[str]:
-        """The newest snapshot and the changes after it."""
-        start = max((i for i, name in enumerate(commits) if name.endswith("snapshot")), default=0)
-        return commits[start:]
-
-
-def _version(commit: str) -> int:
-    return int(commit.split("-")[0])
+
+def _manifest_name(version: int) -> str:
+    return f"{version:012d}.json"

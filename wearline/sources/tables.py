@@ -5,16 +5,17 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from functools import partial
+from itertools import starmap
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wearline.partitioning import top_rows
-from wearline.sources.lines import lines_as_telemetry
+from wearline.sources.lines import accepted_keys, lines_as_telemetry
 from wearline.sources.schemas import TABLES
 from wearline.sources.text_files import read_lines, read_truth_files
 from wearline.sources.truth import keyed_truth
-from wearline.storage import small_table, staged
+from wearline.storage import fingerprint, shared_folder, small_table, staged
 
 log = logging.getLogger(__name__)
 
@@ -72,9 +73,30 @@ def load_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def standing_folder(spark: SparkSession, job: str, **tables: str) -> str:
+    """A folder under the shared one in which ``job`` finds its own earlier work. ``tables`` maps names to data folders.
+
+    The name follows each table's oldest file: a table that gains files keeps the folder, and one that is replaced
+    gets a new one.
+    """
+
+    def oldest_file(name: str, data_dir: str) -> object:
+        try:
+            files = spark.read.load(f"{data_dir}/{name}.parquet", "binaryFile")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return data_dir
+        return files.selectExpr("min(struct(unix_millis(modificationTime), path, length))").first()[0]
+
+    return f"{shared_folder(spark)}/wearline/{job}/{fingerprint(*starmap(oldest_file, tables.items()))}"
+
+
 def _telemetry_from_text(spark: SparkSession, path: str, kinds: tuple[str, ...]) -> DataFrame:
     """Most jobs scan telemetry more than once, so the text is parsed into the shared folder first."""
-    return staged(lines_as_telemetry(read_lines(spark, path, kinds)))
+    lines = read_lines(spark, path, kinds)
+    _require_own_engines(accepted_keys(lines.where("file_kind <> 'patch'")))
+    return staged(lines_as_telemetry(lines))
 
 
 def _truth_from_text(spark: SparkSession, path: str) -> DataFrame:
@@ -82,7 +104,18 @@ def _truth_from_text(spark: SparkSession, path: str) -> DataFrame:
     refused = truth.where("status <> 'ok'").first()
     if refused:
         raise ValueError(f"The truth file of delivery {refused.delivery_id} is refused: {refused.status}.")
-    return top_rows(truth, ["engine_id"], ["delivery_id"]).select("engine_id", "true_rul")
+    _require_own_engines(truth)
+    return truth.select("engine_id", "true_rul")
+
+
+def _require_own_engines(delivered: DataFrame) -> None:
+    """Telemetry and truth are keyed by engine alone, so an engine number in two deliveries would merge two engines."""
+    spans = delivered.groupBy("engine_id").agg(F.expr("min(delivery_id) AS one"), F.expr("max(delivery_id) AS other"))
+    if clash := spans.where("one < other").orderBy("engine_id").first():
+        raise ValueError(
+            f"Deliveries {clash.one} and {clash.other} both bring an engine {clash.engine_id}. Read one delivery at a "
+            "time with a glob, or renumber the engines; restated cycles belong in patch files."
+        )
 
 
 _FROM_TEXT: dict[str, Callable[[SparkSession, str], DataFrame]] = {

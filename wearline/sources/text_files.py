@@ -7,43 +7,46 @@ a number belongs to delivery 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.partitioning import salted_join
+from wearline.partitioning import running, with_range_tier
+from wearline.storage import staged
 
 TELEMETRY_KINDS = ("train", "test", "patch")
 TRUTH_KINDS = ("RUL", "rul")
 
-# The first ids of up to this many files, about 20 MB, are broadcast.
-_BROADCAST_FILES = 100_000
-
-# Every byte of a file has room for this many line ids, and every file for a task's worth of rows on top.
-_IDS_PER_BYTE = 1024
-_ROWS_PER_TASK = 2**33
-
 _DELIVERY = r"coalesce(try_cast(regexp_extract(_metadata.file_name, r'([0-9]+)\.txt', 1) AS bigint), 0)"
 
 
 def read_lines(spark: SparkSession, path: str, kinds: tuple[str, ...] = TELEMETRY_KINDS) -> DataFrame:
-    """Every line of the telemetry files in a folder or glob. ``line_id`` rises with delivery, file and position.
+    """Every line of the telemetry files in a folder or glob. ``line_id`` counts them by delivery, file and position.
 
-    Large files are read in splits, once. An id is made from the place of the line's split and from the line's place
-    in its task, so ids have gaps, and it is their order that does not depend on how the files are split.
+    How files are split may change from one action to the next. So they are read once, in splits, into the shared
+    folder, and a line's id is its place in its split plus the lines of all splits before that.
     """
     text = spark.read.text(path, pathGlobFilter=_names(kinds))
-    n_files = _require_files(text, path, kinds)
-    files = _number_files(spark, path, kinds)
-    lines = text.selectExpr(
-        "_metadata.file_path AS file_path",
-        f"_metadata.file_block_start * {_IDS_PER_BYTE} + monotonically_increasing_id() % {_ROWS_PER_TASK} AS place",
-        "value AS raw_line",
+    _require_files(text, path, kinds)
+    lines = staged(
+        text.selectExpr(
+            f"{_DELIVERY} AS delivery_id",
+            f"regexp_extract(_metadata.file_name, '^({'|'.join(kinds)})', 1) AS file_kind",
+            "_metadata.file_path AS file_path",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS serial",
+            "value AS raw_line",
+        )
+    )
+    # Within a delivery the patch comes last, because it restates the other files.
+    split, order = ["file_path", "split_start"], ["delivery_id", "is_patch", "file_path", "split_start"]
+    sizes = (
+        lines.withColumn("is_patch", F.col("file_kind") == "patch")
+        .groupBy(*order)
+        .agg(F.expr("count(*) AS n_lines"), F.expr("min(serial) AS first_serial"))
     )
-    if n_files <= _BROADCAST_FILES:
-        placed = lines.join(F.broadcast(files), "file_path")
-    else:
-        placed = salted_join(lines, files, ["file_path"], salt_by="raw_line")
-    return placed.selectExpr("first_id + place AS line_id", "delivery_id", "file_kind", "raw_line")
+    counted = running(with_range_tier(sizes, *order), "n_before", "sum", "n_lines", order=order, tiers=["range_no"])
+    shifts = staged(counted.selectExpr(*split, "coalesce(n_before, 0) + 1 - first_serial AS shift"))
+    return lines.join(shifts, split).selectExpr("serial + shift AS line_id", "delivery_id", "file_kind", "raw_line")
 
 
 def read_truth_files(spark: SparkSession, path: str, required: bool = False) -> DataFrame:
@@ -54,25 +57,11 @@ def read_truth_files(spark: SparkSession, path: str, required: bool = False) ->
     return text.selectExpr(f"{_DELIVERY} AS delivery_id", "value AS file_text")
 
 
-def _number_files(spark: SparkSession, path: str, kinds: tuple[str, ...]) -> DataFrame:
-    """Each file's delivery, kind and ``first_id``, from the listing alone."""
-    files = spark.read.load(path, "binaryFile", pathGlobFilter=_names(kinds)).selectExpr(
-        "_metadata.file_path AS file_path",
-        f"{_DELIVERY} AS delivery_id",
-        f"regexp_extract(_metadata.file_name, '^({'|'.join(kinds)})', 1) AS file_kind",
-        f"length * {_IDS_PER_BYTE} + {_ROWS_PER_TASK} AS room",
-    )
-    # Within a delivery the patch comes last, because it restates the other files.
-    so_far = Window.orderBy("delivery_id", F.expr("file_kind = 'patch'"), "file_path")
-    return files.withColumn("first_id", F.sum("room").over(so_far) - F.col("room") + 1)
-
-
 def _names(kinds: tuple[str, ...]) -> str:
     return f"{{{','.join(kinds)}}}*.{{txt,txt.gz,txt.bz2}}"
 
 
-def _require_files(text: DataFrame, path: str, kinds: tuple[str, ...]) -> int:
-    """The number of files behind ``text``, which must be at least 1."""
-    if not (n_files := len(text.inputFiles())):
+def _require_files(text: DataFrame, path: str, kinds: tuple[str, ...]) -> None:
+    # The list of files stays in the JVM, which holds it anyway.
+    if not len(text._jdf.inputFiles()):
         raise FileNotFoundError(f"{path} holds no file named {' or '.join(f'{kind}*.txt' for kind in kinds)}.")
-    return n_files

@@ -19,16 +19,11 @@ from wearline.operators.sequences import pad_windows
 from wearline.sources.keyed_table import KeyedTable
 from wearline.sources.schemas import FEATURES
 from wearline.storage import checkpointed
-from wearline.streaming.live_table import LiveTable, stateful, thin_out
+from wearline.streaming.live_table import LiveTable, cycles_of, highest_per_cycle, stateful, thin_out
 
 _READING = np.dtype([("cycle_no", "<i4"), ("reading_id", "<i8"), ("values", "<f8", len(FEATURES))])
 
-# A model's scores for an engine are kept in blocks of this many cycles, one row of the state store each.
-_BLOCK_CYCLES = 16
-
-_BLOCK_SUMS = (
-    "model_id bigint, engine_id bigint, block_no bigint, n bigint, squared double, absolute double, signed double"
-)
+_SUMS = "n bigint, squared double, absolute double, signed double"
 _METRICS = "model_id bigint, n_scores bigint, rmse double, mae double, bias double"
 
 
@@ -39,7 +34,8 @@ def sequence_scoring(telemetry: DataFrame, networks: DataFrame, folder: str) ->
     """
     seq_len = networks.selectExpr(f"max(coalesce(seq_len, {SEQ_LEN}))").first()[0] or SEQ_LEN
     schema = "network_id bigint, engine_id bigint, cycle_no int, n_padded int, predicted_rul double"
-    predictions = KeyedTable(telemetry.sparkSession, f"{folder}/predictions", schema, ["network_id", "engine_id"])
+    key = ["network_id", "engine_id"]
+    predictions = KeyedTable(telemetry.sparkSession, f"{folder}/predictions", schema, key, bucket_by="engine_id")
 
     def slide(key: tuple[int], arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         before = bytes(state.get[0]) if state.exists else b""
@@ -86,19 +82,18 @@ def model_error(scores: DataFrame, engine_lifetimes: DataFrame, folder: str) ->
 
     When a score arrives, the sums of its block are worked out anew from the state. A rescored cycle thus withdraws
     its old error without any subtraction, whose rounding would make the result depend on the order of arrival.
+    Blocks add up to totals per bucket of engines, so a batch reads only the buckets that it touches.
     """
     spark, block = scores.sparkSession, ["model_id", "engine_id", "block_no"]
     lifetimes = checkpointed(engine_lifetimes)
-    sums = KeyedTable(spark, f"{folder}/block_sums", _BLOCK_SUMS, block)
+    block_fields = "model_id bigint, engine_id bigint, block_no bigint"
+    sums = KeyedTable(spark, f"{folder}/block_sums", f"{block_fields}, {_SUMS}", block, bucket_by="engine_id")
+    subtotals = KeyedTable(spark, f"{folder}/subtotals", f"model_id bigint, part int, {_SUMS}", ["model_id", "part"])
     metrics = KeyedTable(spark, f"{folder}/model_error", _METRICS, ["model_id"])
 
     @stateful
     def commit(blocks: DataFrame, batch_no: int) -> None:
-        scored = (
-            blocks.selectExpr(*block, "posexplode(slots) AS (slot, score)")
-            .where("score IS NOT NULL")
-            .selectExpr(*block, f"int(block_no * {_BLOCK_CYCLES} + slot) AS cycle_no", "score.predicted_rul")
-        )
+        scored = cycles_of(blocks, "score").select(*block, "cycle_no", "score.predicted_rul")
         error = f"if({is_finite('predicted_rul')}, actual_rul - double(predicted_rul), NULL)"
         revised = with_actual_rul(scored, lifetimes).groupBy(*block).agg(
             F.expr(f"count({error}) AS n"),
@@ -107,7 +102,10 @@ def model_error(scores: DataFrame, engine_lifetimes: DataFrame, folder: str) ->
             F.expr(f"sum({error}) AS signed"),
         )
         sums.upsert(revised, batch_no)
-        totals = sums.read().groupBy("model_id").agg(
+        touched = sums.read(sums.buckets_of(blocks)).groupBy("model_id", sums.bucket().alias("part"))
+        added = (F.sum(name).alias(name) for name in ("n", "squared", "absolute", "signed"))
+        subtotals.upsert(touched.agg(*added), batch_no)
+        totals = subtotals.read().groupBy("model_id").agg(
             F.expr("sum(n) AS n_scores"),
             F.expr("sqrt(try_divide(sum(squared), sum(n))) AS rmse"),
             F.expr("try_divide(sum(absolute), sum(n)) AS mae"),
@@ -115,11 +113,5 @@ def model_error(scores: DataFrame, engine_lifetimes: DataFrame, folder: str) ->
         )
         metrics.upsert(totals, batch_no)
 
-    slots = ", ".join(
-        f"max(struct(score_id, predicted_rul)) FILTER (WHERE cycle_no % {_BLOCK_CYCLES} = {slot})"
-        for slot in range(_BLOCK_CYCLES)
-    )
-    changes = scores.groupBy(*block[:2], F.expr(f"cycle_no DIV {_BLOCK_CYCLES} AS block_no")).agg(
-        F.expr(f"array({slots}) AS slots")
-    )
+    changes = highest_per_cycle(scores, block[:2], "struct(score_id, predicted_rul)")
     return LiveTable(folder, changes, commit, lambda: metrics.read().where("n_scores > 0"))

@@ -12,11 +12,11 @@ from wearline.operators.profiling import long_form
 from wearline.operators.readings import CYCLE_KEY, OBSERVATION_COLUMNS, missing_as_null
 from wearline.sources.keyed_table import KeyedTable
 from wearline.sources.schemas import FEATURES
-from wearline.streaming.live_table import LiveTable, stateful, thin_out
+from wearline.streaming.live_table import LiveTable, cycles_of, highest_per_cycle, stateful, thin_out
 
 
 def _upserted(changes: DataFrame, folder: str, name: str, keys: list[str]) -> LiveTable:
-    table = KeyedTable(changes.sparkSession, f"{folder}/{name}", changes.schema.toNullable().toDDL(), keys)
+    table = KeyedTable(changes.sparkSession, f"{folder}/{name}", changes.schema.toNullable().toDDL(), keys, keys[0])
     return LiveTable(folder, changes, stateful(table.upsert), table.read)
 
 
@@ -30,22 +30,23 @@ def engine_state(telemetry: DataFrame, folder: str) -> LiveTable:
 def rul_labels(telemetry: DataFrame, folder: str, cap: int = RUL_CAP) -> LiveTable:
     """The label of every cycle seen so far. A higher cycle revises those of its engine that are below the cap."""
     schema = "engine_id bigint, cycle_no int, reading_id bigint, rul int"
-    labels = KeyedTable(telemetry.sparkSession, f"{folder}/rul_labels", schema, CYCLE_KEY)
+    labels = KeyedTable(telemetry.sparkSession, f"{folder}/rul_labels", schema, CYCLE_KEY, bucket_by="engine_id")
 
     @stateful
-    def commit(arrived: DataFrame, batch_no: int) -> None:
+    def commit(blocks: DataFrame, batch_no: int) -> None:
+        engines = blocks.select("engine_id").distinct()
         # A capped label is final. The others include the engine's last cycle so far, which gives its lifetime.
-        still_open = labels.read(matching=arrived.select("engine_id").distinct()).where(f"rul < {cap}")
+        still_open = labels.read(labels.buckets_of(blocks), matching=engines).where(f"rul < {cap}")
         candidates = (
-            arrived.unionByName(still_open, allowMissingColumns=True)
+            cycles_of(blocks, "reading_id")
+            .unionByName(still_open, allowMissingColumns=True)
             .groupBy(*CYCLE_KEY)
             .agg(F.expr("max(reading_id) AS reading_id"), F.expr("if(count(*) = 1, max(rul), NULL) AS stored_rul"))
         )
         relabelled = with_rul(join_engines(candidates, lifetimes(candidates)), cap=cap)
         labels.upsert(relabelled.where("rul IS DISTINCT FROM stored_rul"), batch_no)
 
-    changes = telemetry.groupBy(*CYCLE_KEY).agg(F.expr("max(reading_id) AS reading_id"))
-    return LiveTable(folder, changes, commit, labels.read)
+    return LiveTable(folder, highest_per_cycle(telemetry, ["engine_id"], "reading_id"), commit, labels.read)
 
 
 def sensor_statistics(telemetry: DataFrame, folder: str) -> LiveTable:
