@@ -7,6 +7,12 @@ from pyspark.sql import SparkSession
 from tests import made_up
 
 
+def stored_tables(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
@@ -30,13 +36,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """120 failed engines and 60 in service."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return stored_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir():
     """12 failed engines and 6 in service."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return stored_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -36,9 +36,11 @@ def test_labels_count_down_to_the_largest_cycle(spark, tables):
 
 
 def test_windows_slide_and_short_histories_are_padded(spark, tables):
-    telemetry = load(spark, tables(train_cycles=history(1, t24=[10, 20, 30, 40]) + history(2, t24=[1, 2])), "train_cycles")
+    data_dir = tables(train_cycles=history(1, t24=[10, 20, 30, 40]) + history(2, t24=[1, 2]))
+    telemetry = load(spark, data_dir, "train_cycles")
     segments = sequences.cut_segments(cycles.indexed_readings(telemetry), F.col("t24"), seq_len=3)
-    assert sorted(sequences.sliding_windows(segments, 3).collect()) == [(1, 3, 1, [10, 20, 30], 1), (1, 4, 2, [20, 30, 40], 0)]
+    windows = sequences.sliding_windows(segments, 3).collect()
+    assert sorted(windows) == [(1, 3, 1, [10, 20, 30], 1), (1, 4, 2, [20, 30, 40], 0)]
     assert max(sequences.latest_windows(telemetry, F.col("t24"), seq_len=4).collect()) == (2, 2, 2, [1, 1, 1, 2])
 
 
@@ -83,7 +85,7 @@ def test_information_criteria_and_closed_form_likelihoods(spark, tables):
 
 
 def test_cost_curve_and_its_minimum(spark):
-    survival = small_table(spark, enumerate([1.0, 0.9, 0.5]), "point_no int, sf double").selectExpr("*", "2D AS horizon")
+    survival = small_table(spark, [(0, 1, 2), (1, 0.9, 2), (2, 0.5, 2)], "point_no int, sf double, horizon double")
     costs = replacement.cost_curves(replacement.with_costs(survival, 1, 10), [], points=3)
     assert [row[1:] for row in sorted(costs.collect())] == [approx((1, 0.95, 2)), approx((2, 1.65, 10 / 3))]
     assert replacement.cheapest_ages(costs, [], points=3).collect() == [(1, 2, False)]
@@ -127,7 +129,8 @@ def test_bands_likelihood_and_coverage(spark, tables):
     draws += [(1, 10, "mc_dropout", "train", 1, 0.0), (2, 5, "mc_dropout", "test", 1, 4.0)]
     draws += [(1, 10, "ensemble", "val", member, value) for member, value in enumerate([1.0, 5.0, -3.0], start=1)]
     data_dir = tables(train_cycles=made_up.failures([10]), prediction_draws=draws, engine_truth=[(2, 4)])
-    assert rows_by(logged_draws.prediction_intervals(spark, data_dir), "uq_method")["ensemble"][3:] == (2, 1, 3, 2, 0, 4)
+    bands = rows_by(logged_draws.prediction_intervals(spark, data_dir), "uq_method")
+    assert bands["ensemble"][3:] == (2, 1, 3, 2, 0, 4)
 
     summary = rows_by(logged_draws.uncertainty_summary(spark, data_dir), "uq_method")
     assert summary["mc_dropout"][1:] == approx((1, 0, -5.988817, 0))
@@ -135,7 +138,8 @@ def test_bands_likelihood_and_coverage(spark, tables):
     # The ensemble's truth lies one deviation out, which 68% of a normal law covers.
     for row in logged_draws.calibration_curve(spark, data_dir).collect():
         assert row.observed_share == (row.uq_method == "mc_dropout" or row.level_pct > 68)
-    assert [row.val_rmse for row in sorted(logged_draws.ensemble_size_convergence(spark, data_dir).collect())[:2]] == [3, 1]
+    by_size = sorted(logged_draws.ensemble_size_convergence(spark, data_dir).collect())
+    assert [row.val_rmse for row in by_size[:2]] == [3, 1]
 
 
 def test_exploration_writes_its_side_reports(spark, tables, tmp_path):
@@ -151,14 +155,16 @@ def test_exploration_writes_its_side_reports(spark, tables, tmp_path):
 
 
 def test_deliveries_write_their_truth_their_refusals_and_their_issues(spark, tables, tmp_path):
-    texts = [(1, made_up.line(9, 1)), (1, made_up.line(4, 1, t24="ERR")), (1, "header"), (1, ""), (2, made_up.line(5, 1))]
+    texts = [(1, made_up.line(9, 1)), (1, made_up.line(4, 1, t24="ERR")), (1, "header"), (1, "")]
+    texts.append((2, made_up.line(5, 1)))
     data_dir = tables(
         telemetry_lines=[(line_id, delivery, "test", text) for line_id, (delivery, text) in enumerate(texts)],
         delivered_rul=[(1, "140\n7\n"), (2, "1\n2\n")],
         networks=made_up.awkward_tables()["networks"][:1],
     )
     ingestion.load_rul_truth(spark, data_dir, str(tmp_path))
-    assert sorted(read_report(tmp_path, "keyed_truth.parquet").values.tolist()) == [[1, 4, 1, 140, 125], [1, 9, 2, 7, 7]]
+    truth = read_report(tmp_path, "keyed_truth.parquet")
+    assert sorted(truth.values.tolist()) == [[1, 4, 1, 140, 125], [1, 9, 2, 7, 7]]
     ingestion.quarantine_bad_lines(spark, data_dir, str(tmp_path))
     counts = sorted(read_report(tmp_path, "issue_counts.csv").values.tolist())
     assert counts == [[1, "test", issue, 1] for issue in ("bad_engine", "bad_value", "blank")]

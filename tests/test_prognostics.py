@@ -60,5 +60,6 @@ def test_each_engine_is_planned_at_its_fleets_costs(spark, request, tables):
 
 def test_certain_and_long_overdue_predictions(spark):
     schema = "cycle_no int, mean_rul double, total_std double, preventive_cost double, failure_cost double"
-    engines = small_table(spark, [(1, 9.0, 0.0, 1.0, 9.0), (2, -500.0, 1.0, 1.0, 9.0), (3, 7.5, 1e-6, 1.0, 9.0)], schema)
-    assert [row[5:] for row in sorted(with_replacement_times(engines).collect())] == [(None,) * 3, (0, 0.5, 0), (7, 0.1, 0)]
+    engines = small_table(spark, [(1, 9, 0, 1, 9), (2, -500, 1, 1, 9), (3, 7.5, 1e-6, 1, 9)], schema)
+    plans = [row[5:] for row in sorted(with_replacement_times(engines).collect())]
+    assert plans == [(None,) * 3, (0, 0.5, 0), (7, 0.1, 0)]

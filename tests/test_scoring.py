@@ -153,7 +153,8 @@ def test_reliance_is_the_error_with_one_sensor_dead(spark, tmp_path, empty_dir):
     def error(dead):
         ends = [(history, end) for history in engines for end in range(50, len(history) + 1)]
         outputs = [network_output(network, [row | dead for row in history[end - 50 : end]]) for history, end in ends]
-        return brute_force.rmse(outputs, [history[-1]["cycle_no"] - history[end - 1]["cycle_no"] for history, end in ends])
+        labels = [history[-1]["cycle_no"] - history[end - 1]["cycle_no"] for history, end in ends]
+        return brute_force.rmse(outputs, labels)
 
     rows, base = rows_by(scoring.sequence_sensor_reliance(spark, data_dir), "feature"), error({})
     errors = {feature: error({feature: None}) for feature in ("epr", "t50", "w32")}

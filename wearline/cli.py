@@ -5,8 +5,9 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, is_dataclass, replace
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +25,20 @@ from wearline.plans import (
 )
 from wearline.sources.reports import Reports
 
-_MODULES = (
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """The public functions that the modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_of(
     ingestion,
     exploration,
     preparation,
@@ -37,13 +51,6 @@ _MODULES = (
     live,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in _MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
-
 
 def _settings(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     return [setting for setting in inspect.signature(job).parameters.values() if setting.kind is setting.KEYWORD_ONLY]
@@ -65,11 +72,11 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object, ann
     parser.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **reading)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     """One subcommand per job. Its keyword arguments, and the fields of those that are dataclasses, are its options."""
-    parser = argparse.ArgumentParser("wearline", description="Fleet reliability and prognostics on Apache Spark.")
+    parser = argparse.ArgumentParser("wearline", description="Run a job on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.split("\n")[0].replace("%", "%%"), description=description)
         command.add_argument("data_dir", help="folder of Parquet tables or delivered text files")
@@ -81,10 +88,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job, save its result if there is an output folder, and show the first rows."""
-    given = vars(_parser().parse_args(argv))
-    job, output_dir = JOBS[given["job"]], given["output_dir"]
+    given = vars(_parser(jobs).parse_args(argv))
+    job, output_dir = jobs[given["job"]], given["output_dir"]
     arguments = {
         setting.name: replace(setting.default, **{field: given[field] for field in asdict(setting.default)})
         if is_dataclass(setting.default)

@@ -34,7 +34,7 @@ _THRESHOLD_BATCH = 9
 
 
 class _Sample:
-    """A family's likelihood for one or more thresholds, in a ``shift`` and a ``log_slope`` that are near 0 at its peak."""
+    """A family's likelihood at some thresholds, in a ``shift`` and a ``log_slope`` that are near 0 at its peak."""
 
     def __init__(self, shape: str, ages: np.ndarray, failed: np.ndarray, running: np.ndarray, thresholds: np.ndarray):
         self.shape, (self.law, self.of_logs) = shape, _LAWS[shape]

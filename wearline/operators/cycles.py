@@ -40,7 +40,8 @@ def cycle_index(telemetry: DataFrame) -> DataFrame:
     Windows see masks, not readings: about three for a usual engine. A very long history is cut into stretches of 2^12
     masks, and only their totals, at most 2^13, meet in one task.
     """
-    masks, stretch = recorded_cycles(telemetry).withColumn("stretch", F.shiftright("word", 12)), ["engine_id", "stretch"]
+    stretch = ["engine_id", "stretch"]
+    masks = recorded_cycles(telemetry).withColumn("stretch", F.shiftright("word", 12))
     # With these filters both branches below need the same rows and columns, and so share one scan.
     masks = keyed(masks, *stretch, "mask", "last_cycle").where("n_rows > 0")
     size, history = F.bit_count("mask"), Window.partitionBy("engine_id").orderBy("stretch")

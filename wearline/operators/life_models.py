@@ -109,7 +109,8 @@ def fit_censored_models(
 
     Rows also hold ``n_failed`` and ``n_censored``. A cohort needs failures at two different ages.
     """
-    engines = lifetimes.selectExpr(*by, "lifetime", "true AS failed").union(in_service.selectExpr(*by, "lifetime", "false"))
+    running = in_service.selectExpr(*by, "lifetime", "false AS failed")
+    engines = running.union(lifetimes.selectExpr(*by, "lifetime", "true"))
     problems = (
         engines.groupBy(*by, "lifetime")
         .agg(F.expr("count_if(failed) AS failed"), F.expr("count_if(NOT failed) AS running"))

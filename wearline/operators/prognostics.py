@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.defaults import FAILURE_COST, PREVENTIVE_COST, RUL_CAP
-from wearline.functions.columns import double
+from wearline.functions.columns import clipped, double
 from wearline.functions.special import log_normal_survival
 from wearline.operators.cycles import with_rul
 
@@ -32,7 +32,11 @@ def prognostic_horizons(scores: DataFrame, tolerance: float) -> DataFrame:
         .groupBy(*_PAIR, "block", "lifetime", "last_miss")
         .agg(F.expr("count(*) AS n_scores"), F.expr("min(if(cycle_no > last_miss, cycle_no, NULL)) AS first_hit"))
         .groupBy(*_PAIR, "lifetime")
-        .agg(F.expr("sum(n_scores) n_scores"), F.expr("max(last_miss) last_miss"), F.expr("collect_list(first_hit) hits"))
+        .agg(
+            F.expr("sum(n_scores) AS n_scores"),
+            F.expr("max(last_miss) AS last_miss"),
+            F.expr("collect_list(first_hit) AS hits"),
+        )
         .withColumn("settled_cycle", F.expr("array_min(filter(hits, cycle -> cycle > last_miss))"))
         .selectExpr(*_PAIR, "lifetime", "n_scores", "settled_cycle", "lifetime - settled_cycle AS horizon")
     )
@@ -47,7 +51,7 @@ def replay_thresholds(
     the few thresholds at which its replacement moves earlier, and running sums over those changes give all totals.
     """
     never = RUL_CAP + 1
-    triggers = f"if(cycle_no < lifetime AND predicted_rul <= {RUL_CAP}, int(ceil(greatest(predicted_rul, 0D))), {never})"
+    triggers = f"if(cycle_no < lifetime, int(ceil({clipped('predicted_rul', 0, never)})), {never})"
     lower = Window.partitionBy(*_PAIR).orderBy("threshold").rowsBetween(Window.unboundedPreceding, -1)
     changes = (
         scores.groupBy(*_PAIR, "lifetime", F.expr(f"{triggers} AS threshold"))
@@ -89,7 +93,8 @@ def with_replacement_times(predictions: DataFrame) -> DataFrame:
     positive, and its own two costs. Without a positive ``total_std`` the results are null. Nothing is shuffled.
     """
     cheapest = F.arrow_udf(_cheapest_times, "replace_in int, cost_rate double, failure_prob double")
-    inputs = F.struct("cycle_no", "mean_rul", F.expr("if(total_std > 0, total_std, 1D)"), "preventive_cost", "failure_cost")
+    std = F.expr("if(total_std > 0, total_std, 1D)")
+    inputs = F.struct("cycle_no", "mean_rul", std, "preventive_cost", "failure_cost")
     planned = predictions.withColumn("_plan", F.when(F.col("total_std") > 0, cheapest(inputs)))
     return planned.select(*predictions.columns, "_plan.*")
 
