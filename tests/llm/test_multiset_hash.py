@@ -33,7 +33,8 @@ def test_odd_rows_sum_the_vectors_of_their_paragraphs(spark):
 
 
 def test_updates_agree_with_hashing_afresh_in_any_order(spark):
-    texts = small_table(spark, [(paragraphs(1, 2), paragraphs(2, 3), paragraphs(3, 2, 1, 2))], "a string, b string, c string")
+    row = paragraphs(1, 2), paragraphs(2, 3), paragraphs(3, 2, 1, 2)
+    texts = small_table(spark, [row], "a string, b string, c string")
     a, b, c = (f"{name}_lanes" for name in "abc")
     hashed = texts.withColumns({f"{name}_lanes": fingerprint(name) for name in "abc"})
     row = hashed.select(c, insert(a, "b"), combine(b, a), a, delete(c, "b"), delete(a, "a")).first()

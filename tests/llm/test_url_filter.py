@@ -20,7 +20,8 @@ def labelled_urls(seed, n):
         kind = rng.choice(["clean", "clean", "clean", "host", "query", "suffix"])
         name = "".join(rng.choices("abcdefgh0123456789" if kind == "host" else "aeinrst", k=rng.randint(8, 14)))
         query = "&".join(f"k{key}=v" for key in range(rng.randint(5, 9) if kind == "query" else rng.randint(0, 2)))
-        yield f"https://{name}.{'bad' if kind == 'suffix' else 'lab'}/page/{rng.randrange(999)}?{query}", kind != "clean"
+        suffix = "bad" if kind == "suffix" else "lab"
+        yield f"https://{name}.{suffix}/page/{rng.randrange(999)}?{query}", kind != "clean"
 
 
 @pytest.fixture(scope="module")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.llm.batches import apply_kernel, as_lists, bounds_of
-from wearline.llm.text import or_empty
+from wearline.llm.text import well_formed
 from wearline.llm.word_splitting import BYTE_OF_CHARACTER, SPECIAL_MARK, WordSplitter, cut_chunks, token_bytes
 
 # The larger a slice, the smaller its share of distinct words.
@@ -32,7 +32,8 @@ _TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, column: str = "text") -> DataFrame:
     """Add ``ids``, the tokens of the whole text. A null or empty text has none. Nothing is shuffled."""
-    return docs.withColumn("ids", apply_kernel(vocabulary.encode, or_empty(column), "array<int>", ENCODING_SLICE_BYTES))
+    ids = apply_kernel(vocabulary.encode, well_formed(column), "array<int>", ENCODING_SLICE_BYTES)
+    return docs.withColumn("ids", ids)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, column: str = "ids") -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wearline.llm.batches import apply_kernel, as_lists, as_struct, bounds_of, covered
 from wearline.llm.bpe import Vocabulary
 from wearline.llm.frames import boxed, unboxed
-from wearline.llm.text import or_empty
+from wearline.llm.text import well_formed
 
 # The markers before a role, before its content and after it. Their ids follow the vocabulary's, in this order.
 MARKERS = ("<turn>", "<text>", "</turn>")
@@ -40,14 +40,15 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, part_turns: i
     rows = turns.select(
         F.struct("conv_id", F.expr(f"turn DIV {part_turns} AS block")).alias("stretch"),
         "turn",
-        F.struct(or_empty("role").alias("role"), or_empty("text").alias("text")).alias("message"),
+        F.struct(well_formed("role").alias("role"), well_formed("text").alias("text")).alias("message"),
     )
     conversation = Window.partitionBy("stretch.conv_id")
     parts_so_far = F.sum("own_parts").over(conversation.orderBy(F.asc_nulls_last("stretch.block")))
     stretches = (
         rows.groupBy("stretch")
         .agg(F.ceil(F.count("*") / part_turns).alias("own_parts"))
-        .withColumns({"first_part": parts_so_far - F.col("own_parts"), "n_parts": F.sum("own_parts").over(conversation)})
+        .withColumn("first_part", parts_so_far - F.col("own_parts"))
+        .withColumn("n_parts", F.sum("own_parts").over(conversation))
     )
     place = F.row_number().over(Window.partitionBy("stretch", "n_parts").orderBy("turn", "message"))
     parts = (
@@ -61,7 +62,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, part_turns: i
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Add what ``ids`` and ``loss_mask`` say: the ``turns``, the ``loss_text`` under the mask, and the ``rendered`` text.
+    """Add what ``ids`` and ``loss_mask`` say: ``turns``, the ``loss_text`` under the mask, and the ``rendered`` text.
 
     Only the rendered text is left escaped.
     """

@@ -46,12 +46,14 @@ def _lines(text: str) -> Column:
 
 def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     stripped = F.transform(_lines("text"), lambda line: F.btrim(line, F.lit(WHITESPACE)))
-    salt = F.pmod(F.xxhash64("document.doc_id"), F.lit(parallelism(docs.sparkSession)))
+    line_hash = F.unhex(F.md5(ascii_lower(F.col("line"))))
+    identity = F.xxhash64("document.doc_id", F.when(F.isnull("document.doc_id"), F.col("document.text_hash")))
+    salt = F.pmod(identity, F.lit(parallelism(docs.sparkSession)))
     return (
         docs.select(document_key().alias("document"), "text")
         .select("document", F.posexplode(stripped).alias("position", "line"))
         .where(F.length("line") >= min_chars)
-        .select("document", "position", salt.alias("salt"), F.unhex(F.md5(ascii_lower(F.col("line")))).alias("line_hash"))
+        .select("document", "position", salt.alias("salt"), line_hash.alias("line_hash"))
     )
 
 

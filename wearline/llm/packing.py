@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wearline.llm.batches import apply_kernel, as_lists, bounds_of, owners
 from wearline.llm.bpe import ENCODING_SLICE_BYTES, Vocabulary
 from wearline.llm.frames import boxed, unboxed, with_places
-from wearline.llm.text import or_empty
+from wearline.llm.text import well_formed
 from wearline.partitioning import spread
 from wearline.storage import staged
 
@@ -52,7 +52,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, max_tokens:
     holds only ``end_id``.
     """
     kernel = partial(_token_pieces, vocabulary=vocabulary, end_id=end_id, max_tokens=max_tokens)
-    encoded = boxed(docs, pieces=apply_kernel(kernel, or_empty("text"), "array<binary>", ENCODING_SLICE_BYTES))
+    encoded = boxed(docs, pieces=apply_kernel(kernel, well_formed("text"), "array<binary>", ENCODING_SLICE_BYTES))
     pieces = encoded.select(F.col("row").dropFields("text").alias("row"), "pieces").selectExpr(
         "row", "posexplode_outer(pieces) AS (piece, tokens)"
     )

@@ -28,12 +28,13 @@ def _sha256(text: str | Column, name: str) -> Column:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measures of length and repetition, and whether the quality rules keep it."""
-    return judge_quality(load_texts(spark, data_dir)).drop("text", "repeat_spans")
+    base = "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
+    return judge_quality(load_texts(spark, data_dir)).select(*base, "kept", "n_covered_words", "longest_repeat")
 
 
 def common_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of its lines every document loses as boilerplate, with a digest of what stays."""
-    cleaned = drop_common_lines(load_texts(spark, data_dir))
+    cleaned = drop_common_lines(load(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", _sha256("text", "kept_sha256"))
 
 
@@ -49,7 +50,7 @@ def repeated_passages_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", _sha256(single_spaced("text"), "kept_sha256"))
 
 
-def tokenization_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def tokenization_report(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
     vocabulary = bpe.Vocabulary.named(DOCUMENT_VOCABULARY, tokenizer_dir)
     return bpe.decode(bpe.encode(load_texts(spark, data_dir), vocabulary), vocabulary).select(
@@ -60,14 +61,14 @@ def tokenization_report(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     )
 
 
-def packing_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packing_report(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies among the training sequences, with a checksum of its ids."""
     vocabulary = bpe.Vocabulary.named(DOCUMENT_VOCABULARY, tokenizer_dir)
     pieces = packing.cut_pieces(load_texts(spark, data_dir), vocabulary, END_OF_DOCUMENT)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
 
 
-def sharding_report(spark: SparkSession, data_dir: str, n_shards: int = 16) -> DataFrame:
+def sharding_report(spark: SparkSession, data_dir: str, *, n_shards: int = 16) -> DataFrame:
     """Every document's shard and slot, its size with a terminator, its checksum, and its shard if one were added.
 
     ``law`` says what decides the shard: always the ``key``.

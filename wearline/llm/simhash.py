@@ -64,7 +64,8 @@ class Grids:
     def masks(self) -> list[str]:
         """For each grid, the bits of a point that it looks at, as SQL."""
         group_of_bit = np.arange(64) // self.segment_bits % self.axis_groups
-        seen = [~np.isin(group_of_bit, left_out) for left_out in combinations(range(self.axis_groups), self.max_distance)]
+        choices = combinations(range(self.axis_groups), self.max_distance)
+        seen = [~np.isin(group_of_bit, left_out) for left_out in choices]
         return [f"{mask}L" for mask in np.packbits(seen, axis=1, bitorder="little").view(np.int64).ravel()]
 
 
@@ -112,15 +113,13 @@ def near_links(fingerprints: DataFrame, grids: Grids = Grids()) -> DataFrame:
         .withColumn("strip", F.expr("pmod(xxhash64(fingerprint), n_strips)"))
     )
     # A tile compares two strips of a cell. Nearly every cell is a single strip.
-    lower = shared.selectExpr(
-        "cell", "grid", "strip AS low", "explode(sequence(strip, n_strips - 1)) AS high", "fingerprint a", "point point_a"
-    )
-    upper = shared.selectExpr(
-        "cell", "grid", "explode(sequence(0, strip)) AS low", "strip AS high", "fingerprint b", "point point_b"
-    )
+    tile = ["cell", "grid", "low", "high"]
+    lower = shared.selectExpr("cell", "grid", "strip", "explode(sequence(strip, n_strips - 1))", "fingerprint", "point")
+    upper = shared.selectExpr("cell", "grid", "explode(sequence(0, strip))", "strip", "fingerprint", "point")
     first_shared_grid = " ".join(f"WHEN (point_a ^ point_b) & {mask} = 0 THEN {mask}" for mask in masks)
     return (
-        lower.join(upper, ["cell", "grid", "low", "high"])
+        lower.toDF(*tile, "a", "point_a")
+        .join(upper.toDF(*tile, "b", "point_b"), tile)
         .where("low < high OR a < b")
         .where(f"bit_count(point_a ^ point_b) <= {grids.max_distance}")
         .where(f"bit_count(a ^ b) <= {grids.max_distance}")

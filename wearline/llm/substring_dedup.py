@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from wearline.llm.batches import apply_kernel, as_lists, as_struct, bounds_of, covered, marked_spans, owners, slices
 from wearline.llm.frames import boxed, document_key, unboxed
-from wearline.llm.text import or_empty, split_words
+from wearline.llm.text import split_words, well_formed
 from wearline.partitioning import parallelism
 
 # One odd multiplier per row of the sketch. They also serve to mix hashes.
@@ -56,7 +56,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 35, sketch_wid
     """
     if min(window_words, sketch_width) < 1:
         raise ValueError("A window needs at least one word, and the sketch at least one counter.")
-    rows = boxed(docs.withColumn("text", or_empty("text")), document=document_key())
+    rows = boxed(docs.withColumn("text", well_formed("text")), document=document_key())
     screened = rows.join(cleared_runs(rows, window_words, sketch_width), "document", "left")
     # Both readers of ``screened`` take all of its columns, so they share one shuffle of the texts.
     suspects = screened.mapInArrow(

@@ -19,6 +19,11 @@ def or_empty(text: str | Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def well_formed(text: str | Column) -> Column:
+    """A text that Python can decode: a null is empty, and bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def ascii_lower(text: Column) -> Column:
     """A to Z in lower case; other letters stay as they are."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
