@@ -3,10 +3,13 @@
 Each stage takes a session, the documents that its predecessor kept, and the data folder. All but the last return
 documents with the columns that they were given. Nulls, repeated rows and empty tables are handled as each operator of
 ``wearline.llm`` describes; a text that loses all of its lines or words stays, as an empty document.
+
+Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 from functools import partial
 
@@ -29,7 +32,7 @@ from wearline.storage import output_folder, resumable
 def _rewritten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The documents with the operator's ``text`` and its length in ``n_chars``; all other columns are as they were."""
     others = F.struct("*").withField("text", F.lit(""))
-    cleaned = operator(on_every_core(docs, "doc_id").select("doc_id", "text", others.alias("others")))
+    cleaned = operator(docs.select("doc_id", "text", others.alias("others")))
     lengths = cleaned.select(F.col("others").alias("row"), "text", F.length("text").cast("bigint").alias("n_chars"))
     return unboxed(lengths, "text", "n_chars")
 
@@ -51,7 +54,7 @@ def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage of 35 or more words that still occurs twice."""
-    return _rewritten(docs, remove_repeated_passages)
+    return _rewritten(on_every_core(docs, "doc_id"), remove_repeated_passages)
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,3 +84,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = resumable(spark, folder, f"{name}.parquet", partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and pack a corpus.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="folder for each stage's result")
+    given = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), given.data_dir, given.output_dir)
