@@ -95,7 +95,7 @@ class KeyedTable:
             return [self._folder / f"{name}/bucket={bucket}" for bucket in buckets for name in manifest[bucket][part]]
 
         def scan(folders: list[str]) -> DataFrame:
-            rows = self.spark.read.schema(self.schema).parquet(*folders).withColumn("_file", F.col("_metadata.file_path"))
+            rows = self.spark.read.schema(self.schema).parquet(*folders).selectExpr("*", "_metadata.file_path AS _file")
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
         if not manifest or not (snapshots := paths(slice(1))):

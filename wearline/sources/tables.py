@@ -86,7 +86,7 @@ def standing_folder(spark: SparkSession, job: str, **tables: str) -> str:
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return data_dir
+            files = spark.read.load(data_dir, "binaryFile", pathGlobFilter="*.txt*")
         return files.selectExpr("min(struct(unix_millis(modificationTime), path, length))").first()[0]
 
     return f"{shared_folder(spark)}/wearline/{job}/{fingerprint(*starmap(oldest_file, tables.items()))}"

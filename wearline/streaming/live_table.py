@@ -67,7 +67,7 @@ def stateful(commit: Commit) -> Commit:
 
 def highest_per_cycle(stream: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Keep the highest ``value`` of every ``cycle_no`` as state, in the ``slots`` of blocks numbered ``block_no``."""
-    slots = ", ".join(f"max({value}) FILTER (WHERE cycle_no % {_BLOCK_CYCLES} = {slot})" for slot in range(_BLOCK_CYCLES))
+    slots = ", ".join(f"max({value}) FILTER (WHERE cycle_no % {_BLOCK_CYCLES} = {n})" for n in range(_BLOCK_CYCLES))
     blocks = stream.groupBy(*keys, F.expr(f"cycle_no DIV {_BLOCK_CYCLES} AS block_no"))
     return blocks.agg(F.expr(f"array({slots}) AS slots"))
 
