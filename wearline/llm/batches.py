@@ -55,13 +55,13 @@ def marked_spans(marked: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
 
 def _bytes_before(column: pa.Array, rows: np.ndarray) -> np.ndarray:
     """The size of the values that precede each of the ``rows``."""
-    if pa.types.is_primitive(column.type):
-        return rows * column.type.bit_width // 8
+    if column.type in (pa.string(), pa.large_string()):
+        return bounds_of(pc.binary_length(column).fill_null(0))[rows]
     if pa.types.is_struct(column.type):
         return sum(_bytes_before(field, rows) for field in column.flatten())
     if pa.types.is_list(column.type):
         return _bytes_before(column.flatten(), bounds_of(column.value_lengths().fill_null(0))[rows])
-    return bounds_of(pc.binary_length(column).fill_null(0))[rows]
+    return rows * column.nbytes // max(len(column), 1)
 
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:

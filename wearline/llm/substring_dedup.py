@@ -58,7 +58,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 35, sketch_wid
         raise ValueError("A window needs at least one word, and the sketch at least one counter.")
     rows = boxed(docs.withColumn("text", well_formed("text")), document=document_key())
     screened = rows.join(cleared_runs(rows, window_words, sketch_width), "document", "left")
-    # Both readers of ``screened`` take all of its columns, so they share one shuffle of the texts.
+    # Both readers of ``screened`` take the whole ``row``, so they share one shuffle whatever the caller selects.
     suspects = screened.mapInArrow(
         partial(_digest_suspects, window=window_words),
         f"doc_id {_id_type(rows)}, text_hash int, start int, high bigint, low bigint",
@@ -70,7 +70,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 35, sketch_wid
         .groupBy(F.struct("doc_id", "text_hash").alias("document"))
         .agg(F.collect_list("start").alias("alone"))
     )
-    cut = apply_kernel(partial(_cut, window=window_words), F.struct("row.text", "cleared", "alone"), _RESULT)
+    cut = apply_kernel(partial(_cut, window=window_words), F.struct("row", "cleared", "alone"), _RESULT)
     return unboxed(screened.join(alone, "document", "left").withColumn("cut", cut), "cut.*")
 
 
@@ -168,7 +168,8 @@ def _digest_suspects(batches: Iterator[pa.RecordBatch], window: int) -> Iterator
 
 
 def _cut(docs: pa.StructArray, window: int) -> pa.StructArray:
-    texts, cleared, alone = docs.flatten()
+    rows, cleared, alone = docs.flatten()
+    texts = rows.field("text")
     words, bounds = split_words(texts)
     repeated = _is_suspect(cleared, bounds, window)
     repeated[_first_words(alone, bounds) + alone.flatten().to_numpy()] = False
