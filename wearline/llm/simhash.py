@@ -27,7 +27,7 @@ from wearline.llm.batches import apply_kernel, as_lists, owners
 from wearline.llm.components import connected_components
 from wearline.llm.frames import boxed, document_key, looked_up, unboxed
 from wearline.llm.text import or_empty, split_words
-from wearline.partitioning import top_rows
+from wearline.partitioning import spread, top_rows
 from wearline.storage import checkpointed
 
 _HASH_SEED = 42
@@ -103,8 +103,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, grids: Grids =
 def near_links(fingerprints: DataFrame, grids: Grids = Grids()) -> DataFrame:
     """Every pair ``a``, ``b`` of the distinct values of ``fingerprint`` that is near enough, once."""
     masks = grids.masks()
+    points = fingerprints.select("fingerprint").distinct().withColumn("point", F.expr(grids.point()))
     shared = (
-        fingerprints.selectExpr("fingerprint", f"{grids.point()} AS point")
+        spread(points, "point")
         .selectExpr("*", f"explode(array({', '.join(masks)})) AS grid")
         .withColumn("cell", F.expr("point & grid"))
         .withColumn("n_points", F.count("*").over(Window.partitionBy("cell", "grid")))
@@ -136,7 +137,7 @@ def _components(docs: DataFrame, shingle_words: int, grids: Grids) -> DataFrame:
     """
     fingerprinted = boxed(docs, document=document_key(), fingerprint=simhash("text", shingle_words))
     rows = checkpointed(fingerprinted.drop("row").withColumn("origin", F.spark_partition_id()))
-    linked = connected_components(near_links(rows.select("fingerprint").distinct(), grids))
+    linked = connected_components(near_links(rows, grids))
     labelled = looked_up(rows, linked.toDF("fingerprint", "component"), "fingerprint", salt_by="origin")
     return labelled.withColumn("component", F.coalesce("component", "fingerprint"))
 
