@@ -5,11 +5,14 @@
    low, and a *run* of neighbouring windows shares one anchor, so it is counted and looked up only once.
 2. The sketch grows with the corpus, so it is never sent anywhere whole. It is cut into shards of fixed size, and a task
    adds up the partitions' parts of a shard and clears the runs whose estimate is 1.
-3. The windows that are left, those estimated to repeat, are grouped by a 128-bit digest of their words. Those that turn
-   out to be alone are cleared too, and the rest is removed.
-
-Only windows that occur once are ever traced back to their document. A passage that fills a third of the corpus is
-therefore just a full counter and one partial count per partition, and never a hot key.
+3. What is estimated to repeat is grouped exactly, by a 128-bit digest of its words, whole runs first. If the copies of a
+   run explain its entire estimate, all of its windows repeat and no other run shares one, so nothing is left to ask.
+4. Any other run is *doubtful*. A second pass over the texts groups the windows of those runs, one run standing in for
+   its copies. Windows that turn out to be alone are cleared too, and the rest is removed.
+
+Copies are never traced back to their documents. A passage that fills a third of the corpus is therefore one counter
+and one run per partition, and a phrase that anchors many different runs is spread by their digests. Neither is a hot
+key.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,15 +61,15 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 35, sketch_wid
     if min(window_words, sketch_width) < 1:
         raise ValueError("A window needs at least one word, and the sketch at least one counter.")
     rows = boxed(docs.withColumn("text", well_formed("text")), document=document_key())
-    screened = rows.join(cleared_runs(rows, window_words, sketch_width), "document", "left")
+    screened = rows.join(screened_runs(rows, window_words, sketch_width), "document", "left")
     # Both readers of ``screened`` take the whole ``row``, so they share one shuffle whatever the caller selects.
     suspects = screened.mapInArrow(
-        partial(_digest_suspects, window=window_words),
-        f"doc_id {_id_type(rows)}, text_hash int, start int, high bigint, low bigint",
+        partial(_digest_doubtful, window=window_words),
+        f"doc_id {_id_type(rows)}, text_hash int, start int, copies bigint, high bigint, low bigint",
     )
     alone = (
         suspects.groupBy("high", "low")
-        .agg(F.count("*").alias("n"), *(F.max(name).alias(name) for name in ("doc_id", "text_hash", "start")))
+        .agg(F.sum("copies").alias("n"), *(F.max(name).alias(name) for name in ("doc_id", "text_hash", "start")))
         .where("n = 1")
         .groupBy(F.struct("doc_id", "text_hash").alias("document"))
         .agg(F.collect_list("start").alias("alone"))
@@ -74,22 +78,25 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 35, sketch_wid
     return unboxed(screened.join(alone, "document", "left").withColumn("cut", cut), "cut.*")
 
 
-def cleared_runs(rows: DataFrame, window: int, width: int) -> DataFrame:
-    """The prefilter: per ``document`` of boxed rows, the runs of windows that the merged sketch shows to occur once."""
+def screened_runs(rows: DataFrame, window: int, width: int) -> DataFrame:
+    """The prefilter: per ``document`` of boxed rows, its ``cleared`` and its ``doubtful`` runs. All others repeat."""
     n_bytes = rows.agg(F.sum(F.octet_length("row.text"))).first()[0] or 0
     windows_per_run = (window - _anchor_words(window)) / 2 + 1
     n_counters = _COUNTERS_PER_RUN * n_bytes / _BYTES_PER_WORD / windows_per_run
     n_shards = max(math.ceil(n_counters / width), parallelism(rows.sparkSession))
     sketches = rows.select("document.*", "row.text").mapInArrow(
         partial(_sketch_partition, window=window, n_shards=n_shards, width=width),
-        "shard bigint, cells array<int>, counts array<tinyint>, run_cells array<int>, "
-        f"doc_id array<{_id_type(rows)}>, text_hash array<int>, start array<int>, length array<int>",
+        "shard bigint, cells array<int>, counts array<int>, anchor array<bigint>, high array<bigint>, "
+        f"low array<bigint>, doc_id array<{_id_type(rows)}>, text_hash array<int>, start array<int>, "
+        "length array<int>, copies array<bigint>, in_doubt array<boolean>",
     )
-    return (
-        sketches.groupBy("shard")
-        .applyInArrow(_merge_and_clear, f"doc_id {_id_type(rows)}, text_hash int, start int, length int")
-        .groupBy(F.struct("doc_id", "text_hash").alias("document"))
-        .agg(F.collect_list(F.struct("start", "length")).alias("cleared"))
+    verdicts = sketches.groupBy("shard").applyInArrow(
+        lambda parts: _merge_and_screen(parts, width),
+        f"doc_id {_id_type(rows)}, text_hash int, start int, length int, copies bigint, in_doubt boolean",
+    )
+    return verdicts.groupBy(F.struct("doc_id", "text_hash").alias("document")).agg(
+        F.expr("collect_list(struct(start, length)) FILTER (WHERE NOT in_doubt) AS cleared"),
+        F.expr("collect_list(struct(start, length, copies)) FILTER (WHERE in_doubt) AS doubtful"),
     )
 
 
@@ -100,40 +107,60 @@ def _id_type(rows: DataFrame) -> str:
 def _sketch_partition(
     batches: Iterator[pa.RecordBatch], window: int, n_shards: int, width: int
 ) -> Iterator[pa.RecordBatch]:
-    """A row per shard: the partition's non-zero counters, which stop at 2, and its runs that may still be unique."""
+    """A row per shard: the partition's non-zero counters, and its distinct runs.
+
+    A run that shares its counters with others even here is ``in_doubt`` already, and need not go where they are.
+    """
     found = (_runs(batch[rows], window) for batch in batches for rows in slices(batch["text"]))
-    shard_size = len(_MULTIPLIERS) * width
-    for runs in map(pa.concat_batches, batched(found, _SLICES_PER_SKETCH)):
-        anchors = runs["anchor"].to_numpy()
-        shard = (anchors % np.uint64(n_shards)).astype(np.int64)
-        cells = (anchors[:, None] * _MULTIPLIERS >> 32).astype(np.int64) % width + np.arange(0, shard_size, width)
-        counters, used, counts = np.unique(shard[:, None] * shard_size + cells, return_inverse=True, return_counts=True)
-        asking = np.flatnonzero(counts[used].reshape(cells.shape).min(axis=1) == 1)
-        asking = asking[np.argsort(shard[asking], kind="stable")]
-
-        shards = np.unique(shard)
+    for runs in map(_distinct, map(pa.concat_batches, batched(found, _SLICES_PER_SKETCH))):
+        anchors, copies = runs["anchor"].to_numpy(), runs["copies"].to_numpy()
+        home, cells, shard_size = anchors % n_shards, _cells(anchors, width), len(_MULTIPLIERS) * width
+        counters, used = np.unique((home[:, None] * shard_size + cells).ravel(), return_inverse=True)
+        counts = np.bincount(used, np.repeat(copies, len(_MULTIPLIERS))).astype(np.int32)
+        in_doubt = counts[used].reshape(cells.shape).min(axis=1) > copies
+        shard = np.where(in_doubt, runs["high"].to_numpy() % n_shards, home)
+        by_shard = np.argsort(shard, kind="stable")
+
+        shards = np.union1d(home, shard)
         counter_bounds = np.searchsorted(counters, np.append(shards, n_shards) * shard_size)
-        run_bounds = np.searchsorted(shard[asking], np.append(shards, n_shards))
+        run_bounds = np.searchsorted(shard[by_shard], np.append(shards, n_shards))
         sketch = {
             "shard": shards,
             "cells": as_lists(counter_bounds, np.int32(counters % shard_size)),
-            "counts": as_lists(counter_bounds, np.minimum(counts, 2).astype(np.int8)),
-            "run_cells": as_lists(run_bounds * len(_MULTIPLIERS), np.int32(cells[asking].ravel())),
+            "counts": as_lists(counter_bounds, counts),
         }
-        places = runs.drop_columns("anchor").take(asking)
-        yield pa.record_batch(sketch | {name: as_lists(run_bounds, places[name]) for name in places.column_names})
+        sent = runs.append_column("in_doubt", pa.array(in_doubt)).take(by_shard)
+        yield pa.record_batch(sketch | {name: as_lists(run_bounds, sent[name]) for name in sent.column_names})
 
 
-def _merge_and_clear(parts: pa.Table) -> pa.Table:
-    """Add up the partitions' counters of one shard, and return the runs whose smallest counter is 1."""
+def _merge_and_screen(parts: pa.Table, width: int) -> pa.Table:
+    """Add up the partitions' counters of one shard, and return the runs that occur once or are ``in_doubt``."""
     flat = {name: parts[name].combine_chunks().flatten() for name in parts.column_names if name != "shard"}
-    merged = np.bincount(flat.pop("cells").to_numpy(), flat.pop("counts").to_numpy())
-    estimates = merged[flat.pop("run_cells").to_numpy()].reshape(-1, len(_MULTIPLIERS)).min(axis=1)
-    return pa.table(flat).filter(estimates == 1)
+    merged = np.bincount(flat.pop("cells").to_numpy(), flat.pop("counts").to_numpy(), len(_MULTIPLIERS) * width)
+    runs = _distinct(pa.record_batch(flat))
+    estimates = merged[_cells(runs["anchor"].to_numpy(), width)].min(axis=1)
+    in_doubt = runs["in_doubt"].to_numpy(zero_copy_only=False) | (estimates > runs["copies"].to_numpy())
+    verdicts = runs.drop_columns(["anchor", "high", "low", "in_doubt"]).append_column("in_doubt", pa.array(in_doubt))
+    return pa.table(verdicts.filter(in_doubt | (estimates == 1)))
+
+
+def _cells(anchors: np.ndarray, width: int) -> np.ndarray:
+    """Each anchor's counter in every row of its shard."""
+    columns = (anchors.view(np.uint64)[:, None] * _MULTIPLIERS >> 32).astype(np.int64) % width
+    return columns + width * np.arange(len(_MULTIPLIERS))
+
+
+def _distinct(runs: pa.RecordBatch) -> pa.RecordBatch:
+    """The first of each set of equal runs, with the sum of their ``copies`` as the last column."""
+    digests = pa.py_buffer(np.column_stack([runs["high"], runs["low"]]).tobytes())
+    codes = pa.Array.from_buffers(pa.binary(16), len(runs), [None, digests]).dictionary_encode().indices.to_numpy()
+    copies = np.bincount(codes, runs["copies"].to_numpy()).astype(np.int64)
+    _, firsts = np.unique(codes, return_index=True)
+    return runs.drop_columns("copies").take(firsts).append_column("copies", pa.array(copies))
 
 
 def _runs(docs: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """The runs of windows with the same anchor: that anchor's hash, and where the run lies."""
+    """The runs of windows with the same anchor: that anchor's hash, the digest of the run, and where it lies."""
     words, bounds = split_words(docs["text"])
     phrases = _slide(_word_hashes(words)[0], _anchor_words(window), _combine)
     # With its position in the low bits, the smallest value is the leftmost of the lowest phrases.
@@ -141,30 +168,39 @@ def _runs(docs: pa.RecordBatch, window: int) -> pa.RecordBatch:
     starts = np.flatnonzero(_starts_window(bounds, window))
     anchors = (_slide(tagged, window - _anchor_words(window) + 1, np.minimum)[starts] & _POSITION_MASK).astype(np.int64)
     firsts = np.flatnonzero(np.diff(anchors, prepend=-1))
-    document = np.searchsorted(bounds, starts[firsts], side="right") - 1
+    run_starts, lengths = starts[firsts], np.diff(firsts, append=len(starts))
+    document = np.searchsorted(bounds, run_starts, side="right") - 1
+    high, low = _passage_digests(words, run_starts, run_starts + lengths + window - 1)
     return pa.record_batch(
         {
-            "anchor": phrases[anchors[firsts]],
+            "anchor": phrases[anchors[firsts]].view(np.int64),
+            "high": high,
+            "low": low,
             "doc_id": docs["doc_id"].take(document),
             "text_hash": docs["text_hash"].take(document),
-            "start": np.int32(starts[firsts] - bounds[document]),
-            "length": np.int32(np.diff(firsts, append=len(starts))),
+            "start": np.int32(run_starts - bounds[document]),
+            "length": np.int32(lengths),
+            "copies": np.ones_like(lengths),
         }
     )
 
 
-def _digest_suspects(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """A row for each window that the sketch did not clear."""
+def _digest_doubtful(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """A row for each window of a doubtful run."""
     for batch in batches:
-        for rows in slices(batch["row"].field("text")):
-            words, bounds = split_words(batch["row"].field("text")[rows])
-            starts = np.flatnonzero(_is_suspect(batch["cleared"][rows], bounds, window))
+        docs = batch.filter(pc.greater(batch["doubtful"].value_lengths(), 0))
+        for rows in slices(docs["row"].field("text")):
+            words, bounds = split_words(docs["row"].field("text")[rows])
+            start, length, copies = (field.to_numpy() for field in docs["doubtful"][rows].flatten().flatten())
+            first = _first_words(docs["doubtful"][rows], bounds) + start
+            starts = np.repeat(first - bounds_of(length)[:-1], length) + np.arange(length.sum())
             needed = covered(starts, starts + window, len(words))
             among_needed, document = bounds_of(needed)[starts], owners(bounds)[starts]
             high, low = (_slide(half, window, _combine)[among_needed] for half in _word_hashes(words.filter(needed)))
-            doc_id, text_hash = batch["document"][rows].take(document).flatten()
+            doc_id, text_hash = docs["document"][rows].take(document).flatten()
             place = {"doc_id": doc_id, "text_hash": text_hash, "start": np.int32(starts - bounds[document])}
-            yield pa.record_batch(place | {"high": high.view(np.int64), "low": low.view(np.int64)})
+            digest = {"high": high.view(np.int64), "low": low.view(np.int64)}
+            yield pa.record_batch(place | {"copies": np.repeat(copies, length)} | digest)
 
 
 def _cut(docs: pa.StructArray, window: int) -> pa.StructArray:
@@ -216,6 +252,15 @@ def _word_hashes(words: pa.BinaryArray) -> np.ndarray:
     return np.frombuffer(digests, np.uint64).reshape(-1, 2).T.take(coded.indices.to_numpy(), axis=1)
 
 
+def _passage_digests(words: pa.BinaryArray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The two halves of the 128-bit hash of the words from each start to its stop, as two rows."""
+    spaced = pc.binary_join(as_lists(bounds_of([len(words)]), words), b" ")[0].as_py()
+    offsets = bounds_of(pc.binary_length(words).to_numpy() + 1)
+    extents = zip(offsets[starts].tolist(), (offsets[stops] - 1).tolist())
+    digests = b"".join([xxhash.xxh3_128_digest(spaced[first:last]) for first, last in extents])
+    return np.frombuffer(digests, np.int64).reshape(-1, 2).T
+
+
 def _combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     mixed = first * _MULTIPLIERS[0] + second
     mixed ^= mixed >> 31
