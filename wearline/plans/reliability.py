@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wearline.defaults import FAILURE_COST, PREVENTIVE_COST
 from wearline.functions.columns import strings
-from wearline.operators import life_models, replacement, tabulated
+from wearline.operators import life_models, replacement, survival, tabulated
 from wearline.operators.cycles import lifetimes
 from wearline.operators.life_models import best_fits, fit_life_models, rank_fits
 from wearline.operators.lifetimes import bin_lifetimes, empirical_cdf, longest_lived, summarize_lifetimes
@@ -35,6 +35,11 @@ def _engine_ages(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return checkpointed(newest.selectExpr("engine_id", "fleet_id", "cycle_no AS age_cycles"))
 
 
+def _observed_engines(spark: SparkSession, data_dir: str) -> DataFrame:
+    failed, in_service = (_engine_ages(spark, data_dir, table) for table in ("train_cycles", "test_cycles"))
+    return failed.withColumn("failed", F.lit(True)).union(in_service.withColumn("failed", F.lit(False)))
+
+
 def _criteria(ranked: DataFrame, lives: DataFrame) -> DataFrame:
     return (
         ranked.join(life_models.anderson_darling(ranked, lives), ["family", "n_engines"])
@@ -65,6 +70,22 @@ def lifetime_ecdf(spark: SparkSession, data_dir: str) -> DataFrame:
     return empirical_cdf(_lifetimes(spark, data_dir)).drop("n_total")
 
 
+def kaplan_meier_survival(spark: SparkSession, data_dir: str, *, confidence: float = 0.95) -> DataFrame:
+    """The share of engines that outlive each observed age, with a band, to hold the censored fits against.
+
+    Engines in service count as survivors up to their present age. An id in both tables is two engines.
+    """
+    return survival.product_limit(_observed_engines(spark, data_dir), confidence)
+
+
+def fleet_survival_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fleets lose engines earlier or later than the rest, by a log-rank test that counts engines in service too.
+
+    An engine belongs to the fleet of its newest reading.
+    """
+    return survival.log_rank(_observed_engines(spark, data_dir), "fleet_id")
+
+
 def fit_closed_form_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponential, normal and lognormal fits, which need nothing but aggregates."""
     fits = _fits(spark, data_dir, life_models.CLOSED_FORM)

@@ -88,3 +88,38 @@ SELECT curve_id, n_knots, round(age, 2) AS optimal_age, round(rate, 2) AS cost_r
 FROM costs WHERE rate IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY curve_id ORDER BY round(ln(rate), 12), point_no) = 1
 """
+
+_NEWEST = "QUALIFY row_number() OVER (PARTITION BY engine_id ORDER BY cycle_no DESC, reading_id DESC) = 1"
+_OBSERVED_ENGINES = f"""
+SELECT fleet_id, cycle_no AS age, true AS failed FROM (FROM train_cycles {_NEWEST})
+UNION ALL SELECT fleet_id, cycle_no, false FROM (FROM test_cycles {_NEWEST})
+"""
+
+KAPLAN_MEIER_SURVIVAL = f"""
+WITH engines AS ({_OBSERVED_ENGINES}),
+risks AS (
+    SELECT t, count(*) AS n, count(*) FILTER (age = t AND failed) AS d, count(*) FILTER (age = t AND NOT failed) AS c
+    FROM (SELECT DISTINCT age AS t FROM engines) JOIN engines ON age >= t GROUP BY t),
+curve AS (
+    SELECT *, product(1 - d / n) OVER (ORDER BY t) AS s, sqrt(sum(d / n / nullif(n - d, 0)) OVER (ORDER BY t)) AS error
+    FROM risks),
+bands AS (SELECT *, CASE WHEN s > 0 AND s < 1 THEN 1.959963984540054 * error / ln(s) END AS shift FROM curve)
+SELECT t AS age_cycles, n AS n_at_risk, d AS n_failed, c AS n_censored, s AS survival,
+       nullif(s, 0) * error AS std_error, pow(s, exp(-shift)) AS survival_low, pow(s, exp(shift)) AS survival_high
+FROM bands
+"""
+
+FLEET_SURVIVAL_COMPARISON = f"""
+WITH engines AS ({_OBSERVED_ENGINES}),
+risks AS (
+    SELECT fleet_id, d, sum(count(*)) OVER (PARTITION BY t) AS n, count(*) / n AS part
+    FROM (SELECT age AS t, count(*) AS d FROM engines WHERE failed GROUP BY t) JOIN engines ON age >= t
+    GROUP BY fleet_id, t, d),
+moments AS (
+    SELECT fleet_id, sum(d * part) AS expected, sum(d * part * (1 - part) * (n - d) / greatest(n - 1, 1)) AS variance
+    FROM risks GROUP BY fleet_id)
+SELECT fleet_id, n_engines, n_failed, coalesce(expected, 0) AS expected_failures, n_failed / expected AS failure_ratio,
+       (n_failed - expected) / sqrt(nullif(variance, 0)) AS z_score
+FROM (SELECT fleet_id, count(*) AS n_engines, count(*) FILTER (failed) AS n_failed FROM engines GROUP BY fleet_id)
+LEFT JOIN moments USING (fleet_id)
+"""
