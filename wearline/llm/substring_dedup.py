@@ -5,14 +5,14 @@
    low, and a *run* of neighbouring windows shares one anchor, so it is counted and looked up only once.
 2. The sketch grows with the corpus, so it is never sent anywhere whole. It is cut into shards of fixed size, and a task
    adds up the partitions' parts of a shard and clears the runs whose estimate is 1.
-3. What is estimated to repeat is grouped exactly, by a 128-bit digest of its words, whole runs first. If the copies of a
-   run explain its entire estimate, all of its windows repeat and no other run shares one, so nothing is left to ask.
+3. What is estimated to repeat is grouped exactly, by a 128-bit digest of its words, whole runs first. If a run's copies
+   explain its entire estimate, all of its windows repeat and no other run shares one, so nothing is left to ask.
 4. Any other run is *doubtful*. A second pass over the texts groups the windows of those runs, one run standing in for
    its copies. Windows that turn out to be alone are cleared too, and the rest is removed.
 
 Copies are never traced back to their documents. A passage that fills a third of the corpus is therefore one counter
-and one run per partition, and a phrase that anchors many different runs is spread by their digests. Neither is a hot
-key.
+and one run per partition, and a phrase that anchors many different runs is spread by their digests, so neither is a
+hot key.
 """
 
 from __future__ import annotations
