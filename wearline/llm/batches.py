@@ -6,7 +6,7 @@ length of that array.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -33,6 +33,19 @@ def as_lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of strings or binaries, none of them null, and their bounds."""
+    bounds = bounds_of(pc.binary_length(texts))
+    joined = pc.binary_join(as_lists(np.array([0, len(texts)]), texts.cast(pa.binary())), b"")
+    return np.frombuffer(joined[0].as_buffer(), np.uint8), bounds
+
+
+def as_binaries(bounds: np.ndarray, content: np.ndarray) -> pa.BinaryArray:
+    """The inverse of :func:`flat_bytes`."""
+    buffers = [None, pa.py_buffer(np.int32(bounds)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def as_struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -55,7 +68,7 @@ def marked_spans(marked: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
 
 def _bytes_before(column: pa.Array, rows: np.ndarray) -> np.ndarray:
     """The size of the values that precede each of the ``rows``."""
-    if column.type in (pa.string(), pa.large_string()):
+    if column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
         return bounds_of(pc.binary_length(column).fill_null(0))[rows]
     if pa.types.is_struct(column.type):
         return sum(_bytes_before(field, rows) for field in column.flatten())
@@ -72,6 +85,20 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise(cuts.tolist())]
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Recut rows that are sorted by whole-number ``keys``: a block ends at the first new key after ``n_rows`` rows."""
+    pending = []
+    for batch in batches:
+        rows, done = pa.concat_batches([*pending, batch]), 0
+        values = np.column_stack([rows[key].to_numpy() for key in keys])
+        changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+        while (change := np.searchsorted(changes, done + n_rows)) < len(changes):
+            yield rows[done : changes[change]]
+            done = changes[change]
+        pending = [rows[done:]]
+    yield from filter(len, pending)
+
+
 def apply_kernel(
     kernel: Callable[[pa.Array], pa.Array], column: Column, result_type: str, limit: int = SLICE_BYTES
 ) -> Column:

@@ -24,6 +24,15 @@ def well_formed(text: str | Column) -> Column:
     return F.make_valid_utf8(or_empty(text))
 
 
+def digest(text: str | Column) -> Column:
+    """128 bits of a text's SHA-256, which stand for the text where it would be too wide to shuffle."""
+    return F.unhex(F.substring(F.sha2(or_empty(text), 256), 1, 32))
+
+
+def words(text: str | Column) -> Column:
+    return F.regexp_extract_all(or_empty(text), F.lit(r"[^ \t-\r]+"), 0)
+
+
 def ascii_lower(text: Column) -> Column:
     """A to Z in lower case; other letters stay as they are."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
