@@ -1,4 +1,4 @@
-"""Audit reports: each runs one operator over all documents of a data folder and condenses its output to digests.
+"""Audit reports: each runs one operator over a whole table of a data folder and condenses its output to digests.
 
 A report is small enough to keep, and two runs agree on a document exactly if their rows for it are equal.
 """
@@ -8,14 +8,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.llm import bpe, packing
+from wearline.llm import bpe, packing, vector_codes
+from wearline.llm.filter_audit import LaterCopy, audit_filters
+from wearline.llm.frames import looked_up
 from wearline.llm.line_dedup import drop_common_lines
 from wearline.llm.repetition import judge_quality
 from wearline.llm.sharding import assign_shards, shard_of
 from wearline.llm.simhash import find_near_duplicates
 from wearline.llm.substring_dedup import remove_repeated_passages
+from wearline.llm.suffix_dedup import remove_repeated_bytes
 from wearline.llm.tables import load, load_texts
-from wearline.llm.text import or_empty, single_spaced
+from wearline.llm.text import or_empty, single_spaced, words
+from wearline.partitioning import on_every_core
+from wearline.storage import staged
 
 # The vocabulary that documents are encoded with, and the id that ends a document in a packed sequence.
 DOCUMENT_VOCABULARY = "word_bpe_49k.json"
@@ -81,3 +86,53 @@ def sharding_report(spark: SparkSession, data_dir: str, *, n_shards: int = 16) -
         F.lit("key").alias("law"),
     )
     return assign_shards(manifest, n_shards).withColumn("grown_shard", shard_of("doc_id", n_shards + 1))
+
+
+def vector_codes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding's code and error, the error of all that share its label, and a digest of the codebooks.
+
+    Embeddings without a label count as one label. A total is null if it, or an error in it, does not fit a bigint.
+    """
+    vectors = load(spark, data_dir, "embeddings")
+    codebooks = vector_codes.fit_codebooks(vectors)
+    coded = staged(vector_codes.encode(vectors, codebooks).select("vec_id", "code", "error", "label"))
+    coded = coded.withColumn("label", F.struct("label"))
+    totals = coded.groupBy("label").agg(F.expr("if(count(error) = count(*), try_sum(error), NULL) AS label_error"))
+    return looked_up(coded, totals, "label", salt_by="vec_id").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of its bytes every document loses to repeated strings, in how many spans, and a digest of the rest."""
+    return remove_repeated_bytes(load_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        _sha256("kept_bytes", "kept_sha256"),
+    )
+
+
+def filter_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what five common filters remove at each step of each of their 120 orders.
+
+    A document fails A with fewer than 100 words, B if under 80% of its words are distinct, C if over 10% of its
+    characters are capitals, D if it holds a markup symbol, and E if an earlier document has the same text.
+    ``good_lost`` and ``toxic_lost`` count the removed documents that are labelled so.
+    """
+    text, labels = or_empty("text"), load(spark, data_dir, "labels")
+    filters = {
+        "A": F.size(words(text)) < 100,
+        "B": 100.0 * F.size(F.array_distinct(words(text))) < 80.0 * F.size(words(text)),
+        "C": 100.0 * F.regexp_count(text, F.lit("[A-Z]")) > 10.0 * F.length(text),
+        "D": text.rlike("[#$%&*|]"),
+        "E": LaterCopy(text),
+    }
+    marks = {"good": labels.where("quality = 1"), "toxic": labels.where("toxic = 1")}
+    docs = on_every_core(load(spark, data_dir, "documents").select("doc_id", "text", "lang"), "doc_id")
+    return audit_filters(docs, filters, part="lang", marks=marks)
