@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wearline.llm.text import digest
 from wearline.partitioning import salted_join
 from wearline.storage import checkpointed
 
@@ -28,7 +29,7 @@ def unboxed(frame: DataFrame, *results: str) -> DataFrame:
 
 def document_key() -> Column:
     """What findings are joined back to a document by. As a struct, it matches even where ``doc_id`` is null."""
-    return F.struct(F.col("doc_id"), F.hash("text").alias("text_hash"))
+    return F.struct(F.col("doc_id"), digest("text").alias("text_hash"))
 
 
 def looked_up(rows: DataFrame, numbers: DataFrame, key: str, salt_by: str) -> DataFrame:

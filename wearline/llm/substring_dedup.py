@@ -65,7 +65,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 35, sketch_wid
     # Both readers of ``screened`` take the whole ``row``, so they share one shuffle whatever the caller selects.
     suspects = screened.mapInArrow(
         partial(_digest_doubtful, window=window_words),
-        f"doc_id {_id_type(rows)}, text_hash int, start int, copies bigint, high bigint, low bigint",
+        f"doc_id {_id_type(rows)}, text_hash binary, start int, copies bigint, high bigint, low bigint",
     )
     alone = (
         suspects.groupBy("high", "low")
@@ -87,12 +87,12 @@ def screened_runs(rows: DataFrame, window: int, width: int) -> DataFrame:
     sketches = rows.select("document.*", "row.text").mapInArrow(
         partial(_sketch_partition, window=window, n_shards=n_shards, width=width),
         "shard bigint, cells array<int>, counts array<int>, anchor array<bigint>, high array<bigint>, "
-        f"low array<bigint>, doc_id array<{_id_type(rows)}>, text_hash array<int>, start array<int>, "
+        f"low array<bigint>, doc_id array<{_id_type(rows)}>, text_hash array<binary>, start array<int>, "
         "length array<int>, copies array<bigint>, in_doubt array<boolean>",
     )
     verdicts = sketches.groupBy("shard").applyInArrow(
         lambda parts: _merge_and_screen(parts, width),
-        f"doc_id {_id_type(rows)}, text_hash int, start int, length int, copies bigint, in_doubt boolean",
+        f"doc_id {_id_type(rows)}, text_hash binary, start int, length int, copies bigint, in_doubt boolean",
     )
     return verdicts.groupBy(F.struct("doc_id", "text_hash").alias("document")).agg(
         F.expr("collect_list(struct(start, length)) FILTER (WHERE NOT in_doubt) AS cleared"),
