@@ -16,26 +16,35 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wearline.llm.batches import apply_kernel, as_lists, bounds_of, owners
 from wearline.llm.bpe import ENCODING_SLICE_BYTES, Vocabulary
 from wearline.llm.frames import boxed, unboxed, with_places
 from wearline.llm.text import well_formed
 from wearline.partitioning import spread
-from wearline.storage import staged
+from wearline.storage import checkpointed, staged
 
 _TOKEN = np.dtype("<u4")
 
+# A group gives up at most one in so many of its pieces for repacking, so each repacking is that much smaller.
+_REPACKED_PART = 8
+
+_PLACED = pa.schema(
+    dict.fromkeys(("serial", "length", "tie", "sequence_id", "offset"), pa.int64()) | {"is_loose": pa.bool_()}
+)
+
 
 @dataclass(frozen=True)
 class Capacity:
     """What a sequence may hold, and the ``weights`` of its three residuals, each taken as a share of its capacity.
 
-    ``attention_share`` is the attention cost allowed, relative to that of one piece that fills the sequence.
+    ``attention_share`` is the attention cost allowed, relative to that of one piece that fills the sequence. By default
+    that and ``documents`` only steer the choice of a sequence, and never open one that the tokens would not.
     """
 
     tokens: int = 2_048
-    documents: int = 256
+    documents: int = 2_048
     attention_share: float = 1.0
     weights: tuple[float, float, float] = (1.0, 0.01, 0.01)
 
@@ -73,25 +82,15 @@ def pack(
 
     Pieces are ranked by length, ties by ``order``, and dealt in turn into groups of at most ``group_pieces``. Every
     group thus has the lengths of the whole corpus in small and packs about as tightly; a task sees only those lengths.
+    The emptiest sequences of all groups are then packed once more together, and so on, as long as that saves any.
+
     A piece that exceeds a capacity by itself gets its own sequence, a null length is 0, and repeated rows are all
     packed. The result does not depend on how the input is partitioned.
     """
     length = F.greatest(F.col("length").cast("bigint"), F.lit(0))
     stored = staged(boxed(pieces, length=length, serial=F.monotonically_increasing_id()))
-    n_groups = max(math.ceil(stored.count() / group_pieces), 1)
     lengths = stored.select("serial", "length", F.struct(*(F.col("row")[name] for name in order)).alias("tie"))
-    dealt = with_places(lengths, "rank", [F.desc("length"), "tie"]).selectExpr(
-        "serial", "length", "rank", f"rank % {n_groups} AS group"
-    )
-
-    def pack_group(group: pa.Table) -> pa.Table:
-        ordered = group.sort_by("rank")
-        sequences, offsets = best_fit(ordered["length"].to_numpy(), capacity)
-        sequence_ids = sequences * n_groups + ordered["group"].to_numpy()
-        return pa.table({"serial": ordered["serial"], "sequence_id": sequence_ids, "offset": offsets})
-
-    groups = spread(dealt, "group").groupBy("group")
-    placed = groups.applyInArrow(pack_group, "serial bigint, sequence_id bigint, offset bigint")
+    placed = _placed(lengths, capacity, group_pieces).select("serial", "sequence_id", "offset")
     return unboxed(stored.join(placed, "serial"), "sequence_id", "offset")
 
 
@@ -129,6 +128,39 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
     return sequences, offsets
 
 
+def _placed(lengths: DataFrame, capacity: Capacity, group_pieces: int) -> DataFrame:
+    n_groups = max(math.ceil(lengths.count() / group_pieces), 1)
+    dealt = with_places(lengths, "rank", [F.desc("length"), "tie"]).selectExpr(
+        "serial", "length", "rank AS tie", f"rank % {n_groups} AS group"
+    )
+
+    def pack_group(group: pa.Table) -> pa.Table:
+        ordered = group.sort_by("tie")
+        sequences, offsets = best_fit(ordered["length"].to_numpy(), capacity)
+        is_loose = _emptiest(sequences, ordered["length"].to_numpy(), capacity, group_pieces // _REPACKED_PART)
+        found = [sequences * n_groups + ordered["group"].to_numpy(), offsets, is_loose]
+        return pa.table([*ordered.drop_columns("group").columns, *found], schema=_PLACED)
+
+    placed = spread(dealt, "group").groupBy("group").applyInArrow(pack_group, from_arrow_schema(_PLACED))
+    if n_groups == 1:
+        return placed
+    placed = checkpointed(placed)
+    loose = placed.where("is_loose")
+    again = checkpointed(_placed(loose.select(lengths.columns), capacity, group_pieces))
+    if again.select("sequence_id").distinct().count() >= loose.select("sequence_id").distinct().count():
+        return placed
+    even, odd = (F.col("sequence_id") * 2 + parity for parity in (0, 1))
+    return placed.where("NOT is_loose").withColumn("sequence_id", even).union(again.withColumn("sequence_id", odd))
+
+
+def _emptiest(sequences: np.ndarray, lengths: np.ndarray, capacity: Capacity, n_pieces: int) -> np.ndarray:
+    """Whether each piece lies in one of the least filled sequences, which together hold at most ``n_pieces``."""
+    filled = np.bincount(sequences, lengths)
+    by_fill = np.argsort(filled, kind="stable")
+    within = np.bincount(sequences)[by_fill].cumsum() <= n_pieces
+    return np.isin(sequences, by_fill[within & (filled[by_fill] < capacity.tokens)])
+
+
 def _token_pieces(texts: pa.StringArray, vocabulary: Vocabulary, end_id: int, max_tokens: int) -> pa.ListArray:
     ids = vocabulary.encode(texts)
     ends = ids.offsets.to_numpy()[1:]
