@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 
 from wearline.llm.batches import apply_kernel, as_lists, as_struct, bounds_of, covered
 from wearline.llm.bpe import Vocabulary
-from wearline.llm.frames import boxed, unboxed
+from wearline.llm.frames import boxed, looked_up, unboxed, with_places
 from wearline.llm.text import well_formed
+from wearline.storage import checkpointed
 
 # The markers before a role, before its content and after it. Their ids follow the vocabulary's, in this order.
 MARKERS = ("<turn>", "<text>", "</turn>")
@@ -32,7 +34,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, part_turns: i
     """Rows of only ``conv_id``, ``part``, ``n_parts``, ``ids`` and ``loss_mask``, from ``turn``, ``role`` and ``text``.
 
     A conversation is one row unless it has more than ``part_turns`` turns, or turn numbers that far from 0. It then
-    continues in further parts, numbered from 0, which different tasks assemble. The texts are shuffled once.
+    continues in further parts, numbered from 0, which different tasks assemble. The texts are shuffled once, but for
+    those of a crowd of tied or missing turn numbers, which are first ranked by a range shuffle.
 
     Turns are ordered by ``turn``, nulls last, and ties by role and text. A null role or text is empty, repeated rows
     are all kept, and the rows without a ``conv_id`` form one conversation.
@@ -44,23 +47,32 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, part_turns: i
     )
     conversation = Window.partitionBy("stretch.conv_id")
     parts_so_far = F.sum("own_parts").over(conversation.orderBy(F.asc_nulls_last("stretch.block")))
-    stretches = (
+    stretches = checkpointed(
         rows.groupBy("stretch")
         .agg(F.ceil(F.count("*") / part_turns).alias("own_parts"))
         .withColumn("first_part", parts_so_far - F.col("own_parts"))
         .withColumn("n_parts", F.sum("own_parts").over(conversation))
     )
-    place = F.row_number().over(Window.partitionBy("stretch", "n_parts").orderBy("turn", "message"))
-    parts = (
-        rows.join(stretches, "stretch")
-        .withColumn("place", place - 1)
-        .groupBy("stretch", "n_parts", F.expr(f"first_part + place DIV {part_turns} AS part"))
-        .agg(F.expr("sort_array(collect_list(struct(place, message))).message AS messages"))
-    )
+    place = F.row_number().over(Window.partitionBy("stretch").orderBy("turn", "message")) - 1
+    part = F.expr(f"first_part + place DIV {part_turns} AS part")
+    in_order = F.expr("sort_array(collect_list(struct(place, message))).message AS messages")
+    crowds, ranked = stretches.where("own_parts > 1"), []
+    if not crowds.isEmpty():
+        marked = looked_up(rows.withColumn("origin", F.spark_partition_id()), crowds, "stretch", salt_by="origin")
+        rows, ranked = marked.where("own_parts IS NULL").select(rows.columns), [_ranked(marked.where("own_parts > 1"))]
+    ranked.append(rows.join(stretches, "stretch").withColumn("place", place))
+    parts = reduce(DataFrame.union, (some.groupBy("stretch", "n_parts", part).agg(in_order) for some in ranked))
     formatted = parts.withColumn("formatted", apply_kernel(template.assemble, F.col("messages"), _FORMATTED))
     return formatted.select("stretch.conv_id", "part", "n_parts", "formatted.*")
 
 
+def _ranked(crowds: DataFrame) -> DataFrame:
+    """Add each turn's ``place`` in its ``stretch``, which may be too large for one task."""
+    in_order = with_places(crowds, "overall", ["stretch", "turn", "message"])
+    firsts = in_order.groupBy("stretch").agg(F.min("overall").alias("first"))
+    return looked_up(in_order, firsts, "stretch", salt_by="overall").withColumn("place", F.expr("overall - first"))
+
+
 def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     """Add what ``ids`` and ``loss_mask`` say: ``turns``, the ``loss_text`` under the mask, and the ``rendered`` text.
 
