@@ -1,12 +1,12 @@
 """Document fingerprints that can be updated: a homomorphic hash of the multiset of paragraphs.
 
-Each paragraph is hashed to a vector of 128 lanes, and a fingerprint is the sum of those vectors modulo 2^16 (Bellare
+Each paragraph is hashed to a vector of 128 lanes, and a fingerprint is the sum of those vectors modulo 2^30 (Bellare
 and Micciancio, 1997). The order of paragraphs does not matter, their number does, and one is inserted or deleted by
 adding or subtracting its vector without reading the rest of the document.
 
-The first 64 lanes are uniform, so two different multisets are all but certain to differ; only paragraphs repeated a
-multiple of 65,536 times cancel out. The other 64 are +1 or -1. Their sums stay small, which lets two fingerprints be
-compared. The hash is too narrow to withstand someone who searches for collisions.
+The first 64 lanes are uniform 16-bit numbers, so two different multisets are all but certain to differ, and no string
+is long enough to repeat a paragraph until it cancels out. The other 64 are +1 or -1. Their sums stay small, which lets
+two fingerprints be compared. The hash is too narrow to withstand someone who searches for collisions.
 
 All functions take and return columns, use only Spark's own functions, and shuffle nothing.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wearline.llm.text import WHITESPACE, or_empty
 
 _LANE_BITS = 16
-_MODULUS = 2**_LANE_BITS
+_MODULUS = 2**30
 _UNIFORM_LANES = 64
 
 
@@ -77,8 +77,8 @@ def likeness(first: str | Column, second: str | Column) -> Column:
 
 
 def to_hex(lanes: str | Column) -> Column:
-    """A fingerprint as 512 lowercase hexadecimal digits."""
-    return F.lower(F.array_join(F.transform(lanes, lambda lane: F.lpad(F.hex(lane), _LANE_BITS // 4, "0")), ""))
+    """A fingerprint as 1,024 lowercase hexadecimal digits."""
+    return F.lower(F.array_join(F.transform(lanes, lambda lane: F.lpad(F.hex(lane), 8, "0")), ""))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
