@@ -2,28 +2,58 @@
 
 import math
 import random
+import re
+import zlib
+from itertools import product
+from urllib.parse import urlsplit
 
 import pytest
 from pytest import approx
 
 from tests.llm import corpus
-from wearline.llm.url_filter import Rule, filter_urls, fit_url_classifier, lexical_features
+from wearline.llm import url_filter
+from wearline.llm.url_filter import Rule, SuffixStatistics, filter_urls, fit_url_classifier, lexical_features
 from wearline.storage import small_table
 
 LABELLED = "url string, blocked boolean"
 
 
 def labelled_urls(seed, n):
-    """Spam shows in one of three ways: a generated host, a train of parameters, or only its suffix."""
+    """Spam shows in one of three ways: a generated host, a train of parameters, or only its suffix.
+
+    Every URL has a host of its own. Hyphens are more common in spam, but say nothing more once the rest is known.
+    """
     rng = random.Random(seed)
     for _ in range(n):
         kind = rng.choice(["clean", "clean", "clean", "host", "query", "suffix"])
         name = "".join(rng.choices("abcdefgh0123456789" if kind == "host" else "aeinrst", k=rng.randint(8, 14)))
+        name = f"{name[:4]}-{name[4:]}" if rng.random() < (0.2 if kind == "clean" else 0.6) else name
         query = "&".join(f"k{key}=v" for key in range(rng.randint(5, 9) if kind == "query" else rng.randint(0, 2)))
         suffix = "bad" if kind == "suffix" else "lab"
         yield f"https://{name}.{suffix}/page/{rng.randrange(999)}?{query}", kind != "clean"
 
 
+def features_by_loop(url, labelled, out_of_fold):
+    def suffixes(url):
+        labels, (*_, extension) = urlsplit(url).hostname.split("."), ["", *re.findall(r"\.(\w*)$", urlsplit(url).path)]
+        return *(labels[-n:] if len(labels) >= n else [] for n in (1, 2, 3)), extension
+
+    def fold(url):
+        return zlib.crc32(urlsplit(url).netloc.encode()) % 5
+
+    _, host, path, query, _ = urlsplit(url)
+    features = [*map(len, (url, host, path, query)), len(host.split(".")), len([*filter(None, path.split("/"))])]
+    features += [host.count("-"), len([*filter(None, query.split("&"))]), url.count("%")]
+    features += [sum(map(str.isdigit, part)) / len(part) for part in (url, host)]
+    features += [-sum(math.log2(part.count(letter) / len(part)) for letter in part) / len(part) for part in (url, host)]
+    known = [pair for pair in labelled if not (out_of_fold and fold(pair[0]) == fold(url))]
+    prior = sum(blocked for _, blocked in labelled) / len(labelled)
+    for place, suffix in enumerate(suffixes(url)):
+        alike = [blocked for other, blocked in known if suffixes(other)[place] == suffix]
+        features += [math.log1p(len(alike)), (sum(alike) + 20 * prior) / (len(alike) + 20)]
+    return features
+
+
 @pytest.fixture(scope="module")
 def classifier(spark):
     labelled = small_table(spark, [*labelled_urls(0, 3_000), (None, False), ("x", None)], LABELLED)
@@ -34,7 +64,11 @@ def test_the_trees_find_spam_among_unseen_hosts(spark, classifier, monkeypatch):
     held_out = small_table(spark, labelled_urls(1, 600), LABELLED)
     judged = sorted(filter_urls(held_out, classifier).collect())
     assert sum(row.blocked == (row.verdict == "block") for row in judged) >= 0.97 * 600
-    assert classifier.statistics.counts.groupBy().sum("n_urls").first()[0] == 2 * 3_001
+    n_found = sum(row.blocked and row.verdict == "block" for row in judged)
+    assert n_found >= 0.97 * sum(row.verdict == "block" for row in judged)
+    assert n_found >= 0.97 * sum(row.blocked for row in judged)
+    assert {row.verdict for row in judged if "-" in row.host and not row.blocked} == {"allow"}
+    assert sum(sum(row.n_urls) for row in classifier.statistics.counts.collect()) == 4 * 3_001
     monkeypatch.setattr("wearline.llm.frames._BROADCAST_ROWS", 0)
     assert sorted(filter_urls(held_out, classifier).collect()) == judged
 
@@ -64,6 +98,16 @@ def test_the_longest_rule_that_fits_decides(spark, classifier):
         assert (row.host, row.path, row.rule, row.verdict) == (*expected[row.url], learned)[:4]
 
 
+@pytest.mark.parametrize("out_of_fold", [False, True])
+def test_all_features_equal_a_plain_loop(spark, out_of_fold):
+    sites = product(["a", "b-c", "d.e"], ["shop.site.lab", "news.site.lab:80"], ["/x.exe", "/x.y/%20z", ""])
+    labelled = [*labelled_urls(2, 30), *((f"http://{name}.{site}{path}", "exe" in path) for name, site, path in sites)]
+    parsed = small_table(spark, labelled, LABELLED).selectExpr("url", "double(blocked) AS label")
+    parsed = parsed.withColumns(url_filter._url_parts("url"))
+    for row in SuffixStatistics.of(parsed).with_features(parsed, out_of_fold).collect():
+        assert list(row.features) == approx(features_by_loop(row.url, labelled, out_of_fold))
+
+
 def test_lexical_features_by_hand(spark):
     parts = "url string, host string, path string, query string"
     parsed = small_table(spark, [("aab1", "a-1.b", "/x//y/", "p=1&q")], parts)

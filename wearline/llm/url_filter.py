@@ -20,8 +20,16 @@ from wearline.storage import checkpointed
 # Host, path and query follow the first "://".
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 
-# The suffixes that statistics are kept for: the host's last label and the path's file extension.
-_SUFFIXES = {"host": r"\.([^.:]*)(?::\d*)?$", "path": r"\.([^./]*)$"}
+# The suffixes that statistics are kept for: the host's last one, two and three labels, and the path's file extension.
+_SUFFIXES = {
+    "top_level": ("host", r"\.([^.:]*)(?::\d*)?$"),
+    "domain": ("host", r"(?:^|\.)([^.]*\.[^.:]*)(?::\d*)?$"),
+    "site": ("host", r"(?:^|\.)([^.]*\.[^.]*\.[^.:]*)(?::\d*)?$"),
+    "extension": ("path", r"\.([^./]*)$"),
+}
+
+# Hosts are dealt into this many folds, and a training URL sees the statistics of the other folds only.
+_FOLDS = 5
 
 # A suffix's share of blocked URLs is pulled towards the overall share as if by so many more URLs.
 _PRIOR_URLS = 20
@@ -39,28 +47,41 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class SuffixStatistics:
-    """How many labelled URLs have each host suffix and each path suffix, and how many of them are blocked."""
+    """For each suffix and fold of hosts, how many labelled URLs there are and how many of them are blocked."""
 
     counts: DataFrame
     blocked_share: float
 
     @classmethod
     def of(cls, labelled: DataFrame) -> SuffixStatistics:
+        def per_fold(term: str) -> Column:
+            return F.array(*(F.expr(f"sum(if(fold = {fold}, {term}, 0))") for fold in range(_FOLDS)))
+
         counts = checkpointed(
-            labelled.select("label", F.explode(F.array(*map(_suffix, _SUFFIXES))).alias("suffix"))
+            labelled.select("label", _fold(), F.explode(F.array(*map(_suffix, _SUFFIXES))).alias("suffix"))
             .groupBy("suffix")
-            .agg(F.count("*").alias("n_urls"), F.sum("label").alias("n_blocked"))
+            .agg(per_fold("1").alias("n_urls"), per_fold("label").alias("n_blocked"))
         )
-        return cls(counts, counts.selectExpr("sum(n_blocked) / sum(n_urls)").first()[0] or 0.0)
+        return cls(counts, labelled.agg(F.avg("label")).first()[0] or 0.0)
+
+    def with_features(self, parsed: DataFrame, out_of_fold: bool = False) -> DataFrame:
+        """Add ``features``: the lexical ones, and each suffix's log count and smoothed share of blocked URLs.
+
+        ``out_of_fold`` leaves out the labels of a URL's own fold, so that the trees cannot read a label off its
+        features, and learn how far a suffix speaks for a host that they have not seen.
+        """
 
-    def with_features(self, parsed: DataFrame) -> DataFrame:
-        """Add ``features``: the lexical ones, and each suffix's log count and smoothed share of blocked URLs."""
+        def total(per_fold: str) -> Column:
+            counted = (F.when(F.col("left_out") != fold, F.col(per_fold)[fold]) for fold in range(_FOLDS))
+            return sum(map(F.zeroifnull, counted))
+
+        parsed = parsed.withColumn("left_out", _fold() if out_of_fold else F.lit(-1))
         features = list(lexical_features().values())
-        for part in _SUFFIXES:
-            key, n_urls, n_blocked = (f"{part}_{name}" for name in self.counts.columns)
+        for kind in _SUFFIXES:
+            key, n_urls, n_blocked = (f"{kind}_{name}" for name in self.counts.columns)
             counts = self.counts.toDF(key, n_urls, n_blocked)
-            parsed = looked_up(parsed.withColumn(key, _suffix(part)), counts, key, salt_by="url")
-            seen, blocked = F.zeroifnull(n_urls), F.zeroifnull(n_blocked)
+            parsed = looked_up(parsed.withColumn(key, _suffix(kind)), counts, key, salt_by="url")
+            seen, blocked = total(n_urls), total(n_blocked)
             features += [F.log1p(seen), (blocked + _PRIOR_URLS * self.blocked_share) / (seen + _PRIOR_URLS)]
         return parsed.withColumn("features", array_to_vector(F.array(*features).cast("array<double>")))
 
@@ -97,7 +118,7 @@ def fit_url_classifier(
     # A filter on the hash first leaves about twice the sample, so that the other rows are not sent anywhere.
     n_examples, lot = examples.count(), F.xxhash64(F.lit(seed), "url")
     likely = examples.where(lot <= ((2 * max_training_rows + 100) / n_examples - 0.5) * 2.0**64)
-    sample = statistics.with_features(likely).orderBy(lot, "url", "label").limit(max_training_rows)
+    sample = statistics.with_features(likely, out_of_fold=True).orderBy(lot, "url", "label").limit(max_training_rows)
     # MLlib samples by a row's place in its partition. Dealt from this order, that depends on the data alone.
     n_partitions = math.ceil(min(n_examples, max_training_rows) / _TRAINING_PARTITION_ROWS)
     training = sample.select("features", "label").repartition(n_partitions)
@@ -151,8 +172,12 @@ def _url_parts(column: str) -> dict[str, Column]:
     return {"url": url, "host": ascii_lower(host), "path": path, "query": query}
 
 
-def _suffix(part: str) -> Column:
-    return F.xxhash64(F.lit(part), F.regexp_extract(part, _SUFFIXES[part], 1))
+def _suffix(kind: str) -> Column:
+    return F.xxhash64(F.lit(kind), F.regexp_extract(*_SUFFIXES[kind], 1))
+
+
+def _fold() -> Column:
+    return F.pmod(F.crc32("host"), F.lit(_FOLDS)).alias("fold")
 
 
 def _entropy(part: str) -> Column:
