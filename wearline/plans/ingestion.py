@@ -11,7 +11,7 @@ from wearline.sources.keyed_table import KeyedTable
 from wearline.sources.lines import accepted_keys, line_issues, rejected_lines, typed_lines, with_features
 from wearline.sources.reports import Reports
 from wearline.sources.schemas import FEATURE_FIELDS
-from wearline.sources.tables import load, standing_folder
+from wearline.sources.tables import files_of, load, standing_folder
 from wearline.sources.truth import keyed_truth, refused_deliveries
 
 
@@ -58,10 +58,11 @@ def upsert_telemetry(spark: SparkSession, data_dir: str, output_dir: str | None
 
     The first run into an output folder starts the keyed table ``history`` from ``train_cycles``; later runs merge
     into what is there. ``change_kind`` stays relative to that start, so merging the same lines twice changes
-    nothing. Without an ``output_dir``, runs on the same tables share a folder.
+    nothing. Without an ``output_dir``, only runs on exactly the same files share a folder.
     """
     lines = load(spark, data_dir, "telemetry_lines").where("file_kind IN ('train', 'patch')")
-    folder = output_dir or standing_folder(spark, "upsert_telemetry", train_cycles=data_dir, telemetry_lines=data_dir)
+    inputs = (files_of(spark, data_dir, name) for name in ("train_cycles", "telemetry_lines"))
+    folder = output_dir or standing_folder(spark, "upsert_telemetry", None, *inputs)
     schema = f"engine_id bigint, cycle_no int, change_kind string, {FEATURE_FIELDS}"
     history = KeyedTable(spark, f"{folder}/history", schema, CYCLE_KEY)
     if history.next_version() == 0:

@@ -1,7 +1,8 @@
 """Bring a live table up to date with everything that has arrived in its input folder, and return it.
 
 Running a job again resumes from its checkpoint and reads only the new files. Without an ``output_dir``, that is kept
-under the shared folder, in a place that is the same for every run on the same tables.
+under the shared folder, in a place that is the same for every run on the same tables. Earlier results do not
+hold once a static input has changed, so the job then starts afresh there, and refuses a given ``output_dir``.
 To keep a table running instead, call ``start`` on the functions of :mod:`wearline.streaming`.
 """
 
@@ -10,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.operators.cycles import lifetimes
-from wearline.sources.tables import load, load_stream, standing_folder
+from wearline.sources.tables import files_of, load, load_stream, standing_folder
+from wearline.storage import checkpointed
 from wearline.streaming.ingestion import line_ingestion
 from wearline.streaming.predictions import model_error, sequence_scoring
 from wearline.streaming.telemetry import engine_state, rul_labels, sensor_statistics
@@ -21,7 +23,7 @@ def stream_ingest_lines(
 ) -> DataFrame:
     """Sort arriving lines into a typed table and a quarantine, each exactly once, and tally them per file."""
     lines = load_stream(spark, data_dir, "telemetry_lines", files_per_batch)
-    folder = output_dir or standing_folder(spark, "stream_ingest_lines", telemetry_lines=data_dir)
+    folder = output_dir or standing_folder(spark, "stream_ingest_lines", files_of(spark, data_dir, "telemetry_lines"))
     return line_ingestion(lines, folder).catch_up()
 
 
@@ -30,7 +32,7 @@ def stream_engine_state(
 ) -> DataFrame:
     """The newest reading of every engine in service."""
     telemetry = load_stream(spark, data_dir, "test_cycles", files_per_batch)
-    folder = output_dir or standing_folder(spark, "stream_engine_state", test_cycles=data_dir)
+    folder = output_dir or standing_folder(spark, "stream_engine_state", files_of(spark, data_dir, "test_cycles"))
     return engine_state(telemetry, folder).catch_up()
 
 
@@ -39,7 +41,7 @@ def stream_rul_labels(
 ) -> DataFrame:
     """Remaining-life labels of failed engines whose histories arrive piecemeal."""
     telemetry = load_stream(spark, data_dir, "train_cycles", files_per_batch)
-    folder = output_dir or standing_folder(spark, "stream_rul_labels", train_cycles=data_dir)
+    folder = output_dir or standing_folder(spark, "stream_rul_labels", files_of(spark, data_dir, "train_cycles"))
     return rul_labels(telemetry, folder).catch_up()
 
 
@@ -48,7 +50,7 @@ def stream_sensor_statistics(
 ) -> DataFrame:
     """Daily mean, spread and missing count of every feature, to watch the health of the feed."""
     telemetry = load_stream(spark, data_dir, "test_cycles", files_per_batch)
-    folder = output_dir or standing_folder(spark, "stream_sensor_statistics", test_cycles=data_dir)
+    folder = output_dir or standing_folder(spark, "stream_sensor_statistics", files_of(spark, data_dir, "test_cycles"))
     return sensor_statistics(telemetry, folder).catch_up()
 
 
@@ -63,7 +65,8 @@ def stream_sequence_scoring(
     """A current remaining-life prediction for every engine in service."""
     telemetry, model_dir = load_stream(spark, data_dir, "test_cycles", files_per_batch), model_dir or data_dir
     networks = load(spark, model_dir, "networks").where("network_kind = 'single'")
-    folder = output_dir or standing_folder(spark, "stream_sequence_scoring", test_cycles=data_dir, networks=model_dir)
+    followed = files_of(spark, data_dir, "test_cycles")
+    folder = output_dir or standing_folder(spark, "stream_sequence_scoring", followed, networks)
     return sequence_scoring(telemetry, networks, folder).catch_up()
 
 
@@ -72,6 +75,7 @@ def stream_model_error(
 ) -> DataFrame:
     """Each model's RMSE, MAE and bias on failed engines, with rescored cycles replacing earlier scores."""
     scores = load_stream(spark, data_dir, "model_scores", files_per_batch)
-    failed = lifetimes(load(spark, data_dir, "train_cycles"))
-    folder = output_dir or standing_folder(spark, "stream_model_error", model_scores=data_dir, train_cycles=data_dir)
+    failed = checkpointed(lifetimes(load(spark, data_dir, "train_cycles")))
+    followed = files_of(spark, data_dir, "model_scores")
+    folder = output_dir or standing_folder(spark, "stream_model_error", followed, failed)
     return model_error(scores, failed, folder).catch_up()

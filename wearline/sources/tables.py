@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from functools import partial
-from itertools import starmap
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -73,23 +72,25 @@ def load_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def standing_folder(spark: SparkSession, job: str, **tables: str) -> str:
-    """A folder under the shared one in which ``job`` finds its own earlier work. ``tables`` maps names to data folders.
+def files_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The time, path and length of each file that :func:`load` reads for a table. No file is opened."""
+    try:
+        files = spark.read.load(f"{data_dir}/{name}.parquet", "binaryFile")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        files = spark.read.load(data_dir, "binaryFile", pathGlobFilter="*.txt*")
+    return files.selectExpr("unix_millis(modificationTime) AS modified", "path", "length")
 
-    The name follows each table's oldest file: a table that gains files keeps the folder, and one that is replaced
-    gets a new one.
-    """
 
-    def oldest_file(name: str, data_dir: str) -> object:
-        try:
-            files = spark.read.load(f"{data_dir}/{name}.parquet", "binaryFile")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            files = spark.read.load(data_dir, "binaryFile", pathGlobFilter="*.txt*")
-        return files.selectExpr("min(struct(unix_millis(modificationTime), path, length))").first()[0]
+def standing_folder(spark: SparkSession, job: str, followed: DataFrame | None, *static: DataFrame) -> str:
+    """A folder under the shared one in which ``job`` finds its own earlier work on the same inputs.
 
-    return f"{shared_folder(spark)}/wearline/{job}/{fingerprint(*starmap(oldest_file, tables.items()))}"
+    ``followed`` lists the files of a streamed table, which keeps the folder when it gains files and gets a new one when
+    it is replaced. Any change to a ``static`` input, or list of files, gives a new folder.
+    """
+    oldest = None if followed is None else followed.selectExpr("min(struct(*))").first()[0]
+    return f"{shared_folder(spark)}/wearline/{job}/{fingerprint(oldest, *static)}"
 
 
 def _telemetry_from_text(spark: SparkSession, path: str, kinds: tuple[str, ...]) -> DataFrame:

@@ -123,12 +123,25 @@ class Folder:
         with self._publishing(name) as draft, closing(self._files.create(self._hadoop_path(draft))) as stream:
             stream.write(content)
 
+    def claim(self, made_from: str, fingerprint: str) -> None:
+        """Note what this folder's content is made from, and refuse to go on with a folder made from something else."""
+        name = f"_made-from-{made_from}"
+        if not self.has(name):
+            self.write_bytes(name, fingerprint.encode())
+        if self.read_bytes(name).decode() != fingerprint:
+            raise ValueError(f"{self.path} was made from other {made_from}, or by another version. Use a new folder.")
+
     def write_once(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Publish a Parquet folder in one step, unless it exists."""
         if not self.has(name):
             with self._publishing(name) as draft:
                 rows.write.parquet(draft, partitionBy=partition_by)
 
+    def table(self, name: str, rows: DataFrame) -> DataFrame:
+        """:meth:`write_once`, and the rows as read back."""
+        self.write_once(name, rows)
+        return self.spark.read.schema(rows.schema).parquet(self / name)
+
     @contextmanager
     def _publishing(self, name: str) -> Iterator[str]:
         """Yield a hidden path to write to, and rename it to ``name`` afterwards.
