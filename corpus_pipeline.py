@@ -26,7 +26,8 @@ from wearline.llm.simhash import Grids, drop_near_duplicates
 from wearline.llm.substring_dedup import remove_repeated_passages
 from wearline.llm.tables import load
 from wearline.partitioning import on_every_core
-from wearline.storage import output_folder, resumable
+from wearline.sources.tables import files_of
+from wearline.storage import Folder, fingerprint, output_folder, resumable
 
 
 def _rewritten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -78,9 +79,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply all stages to ``documents``, writing each result as Parquet and reading it back for the next.
 
     Results go to ``output_dir``, or else to a new folder under ``spark.checkpoint.dir``. A run that is given the
-    ``output_dir`` of a stopped run continues after its last finished stage.
+    ``output_dir`` of a stopped run continues after its last finished stage, and refuses a folder that was made from
+    other files or by another version.
     """
     folder, docs = output_folder(spark, output_dir, "corpus_pipeline"), load(spark, sf_dir, "documents")
+    Folder(spark, folder).claim("documents", fingerprint(files_of(spark, sf_dir, "documents")))
     for name, stage in STAGES:
         docs = resumable(spark, folder, f"{name}.parquet", partial(stage, spark, docs, sf_dir))
     return docs
