@@ -1,6 +1,6 @@
-"""Line deduplication on made-up boilerplate, and against its SQL."""
+"""Line deduplication on made-up boilerplate, and against a plain loop and its SQL."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 from tests.comparing import assert_same_rows, rows_by
 from tests.llm import corpus
@@ -41,6 +41,22 @@ def test_other_columns_pass_and_empty_tables_stay_empty(spark):
     assert drop_common_lines(documents(spark, [])).collect() == []
 
 
+def test_report_equals_a_plain_loop(spark, sample_dir):
+    lines = {doc_id: (text or "").split("\n") for doc_id, text in corpus.stored_texts(sample_dir).items()}
+    key_of = {line: corpus.ascii_lower(line.strip(" \t\n\x0b\x0c\r")) for own in lines.values() for line in own}
+    holders = defaultdict(set)
+    for doc_id, own in lines.items():
+        for line in own:
+            holders[key_of[line]].add(doc_id)
+    keepers = {key: max(ids) for key, ids in holders.items() if len(key) >= 40 and len(ids) >= 5}
+
+    rows = rows_by(reports.common_lines_report(spark, sample_dir), "doc_id")
+    assert rows.keys() == lines.keys() and keepers
+    for doc_id, own in lines.items():
+        kept = [line for line in own if keepers.get(key_of[line], doc_id) == doc_id]
+        assert rows[doc_id][1:] == (len(own), len(own) - len(kept), corpus.sha256("\n".join(kept)))
+
+
 def test_report_matches_its_sql_and_runs_no_python(spark, sample_dir):
     report = reports.common_lines_report(spark, sample_dir)
     assert_same_rows(report, corpus.run_sql(reports_sql.COMMON_LINES, sample_dir))

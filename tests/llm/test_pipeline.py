@@ -1,5 +1,7 @@
 """The corpus pipeline on made-up documents, one planted for each stage."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -32,18 +34,32 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, library_t
     assert sorted(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).collect()) == pieces
     assert sorted((tmp_path / "out").rglob("*")) == written
 
+    small_table(spark, rows[:1], TABLES["documents"]).write.mode("append").parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(ValueError, match="made from other documents"):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
-def test_a_stage_takes_odd_rows_clashing_columns_and_empty_tables(spark, name, stage):
+def test_a_stage_takes_odd_rows_clashing_columns_and_empty_tables(spark, library_tokenizer, name, stage):
     rows = [*enumerate(ODD_TEXTS), (None, prose(1, 50)), (30, prose(2, 50)), (30, prose(2, 50))]
+    rows.append((32, prose(3, 100_000)))
     clashing = "others", "kept", "n_lines", "n_words", "fingerprint"
     # The last text is deliberately not UTF-8.
     texts = documents(spark, rows).union(spark.sql("SELECT 31, string(X'41FF20C3')"))
     docs = corpus.with_clashing_columns(texts, *clashing).selectExpr("*", "bigint(NULL) AS n_chars")
     result = stage(spark, docs, "")
     if name == "best_fit_packing":
-        assert result.count() == len(rows) + 1
+        assert result.count() == len(rows) + 1 + len(library_tokenizer.encode(rows[-1][1]).ids) // 2_048
     else:
+        expected = {
+            "quality_rules": rows[len(ODD_TEXTS) :],
+            "line_dedup": [(doc_id, text or "") for doc_id, text in rows],
+            # The first three texts have no words, and so the same fingerprint.
+            "simhash_near_dedup": set(rows) - set(rows[1:3]),
+            "substring_dedup": [(doc_id, text if text and doc_id != 30 else "") for doc_id, text in rows],
+        }[name]
+        kept = result.where("doc_id IS DISTINCT FROM 31").select("doc_id", "text").collect()
+        assert Counter(kept) == Counter(expected) and result.count() - len(kept) == (name != "quality_rules")
         assert result.dtypes == docs.dtypes
         corpus.assert_own_columns_kept(result, *clashing)
     assert stage(spark, docs.limit(0), "").collect() == []
