@@ -61,6 +61,15 @@ def failures(lifetimes, fleet_id=1, first_engine=1):
     return [(engine, fleet_id, engine, int(life)) for engine, life in enumerate(lifetimes, first_engine)]
 
 
+def readings(engine_id, first_reading=0, **series):
+    """An engine's telemetry from each feature's values by cycle. All other values are missing."""
+    return [
+        (100_000 * engine_id + first_reading + cycle, 1, engine_id, cycle, None)
+        + tuple(series.get(name, {}).get(cycle) for name in FEATURES)
+        for cycle in sorted(set().union(*series.values()))
+    ]
+
+
 def line(engine, cycle, **fields):
     return " ".join([str(engine), str(cycle), *(fields.get(name, f"{i}.5") for i, name in enumerate(FEATURES))]) + "  "
 
