@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -68,6 +70,21 @@ def union_of_groups(results: Iterable[DataFrame]) -> DataFrame:
     return first.unionByName(first.sparkSession.read.schema(first.schema).parquet(path)) if path else first
 
 
+def side_by_side[Item, Result](
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], n_at_once: int
+) -> list[Result]:
+    """Run the Spark jobs of several items at once, so that one uses the cores that another leaves idle.
+
+    After a failure, the items that have not begun are given up.
+    """
+    with ThreadPoolExecutor(n_at_once) as pool:
+        begun = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        try:
+            return [job.result() for job in begun]
+        finally:
+            pool.shutdown(cancel_futures=True)
+
+
 def salted_join(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
 ) -> DataFrame:
