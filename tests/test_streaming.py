@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import made_up
 from tests.comparing import assert_same_rows, read_report, run_sql
-from wearline.plans import live, live_sql, scoring
+from wearline.plans import ingestion, live, live_sql, scoring
 from wearline.sources.keyed_table import KeyedTable
 from wearline.streaming.live_table import LiveTable
 
@@ -70,22 +70,56 @@ def test_a_model_whose_scores_are_all_withdrawn_leaves_the_table(spark, tmp_path
 
 
 @pytest.mark.parametrize("job", ["stream_rul_labels", "stream_model_error"])
-def test_a_second_call_resumes_and_reads_only_the_bucket_of_its_one_engine(spark, tmp_path, monkeypatch, job):
-    tables = {"train_cycles": made_up.failures([10] * 60), "model_scores": [(n, 5, n, 4, 9.0) for n in range(1, 61)]}
-    data_dir, scanned = made_up.write_tables(tmp_path, tables), []
+def test_a_second_call_resumes_and_reads_no_history_although_it_touches_every_engine(spark, tmp_path, monkeypatch, job):
+    def rows(cycles):
+        cells = [(1_000 * engine + cycle, engine, cycle) for engine in range(1, 61) for cycle in cycles]
+        return [(row_id, 5, engine, cycle, 9.0)[: 4 + (job == "stream_model_error")] for row_id, engine, cycle in cells]
+
+    tables = {"train_cycles": made_up.failures([900] * 60), FOLLOWED_TABLE[job]: rows(range(1, 900))}
+    data_dir, n_read, n_written = made_up.write_tables(tmp_path, tables), [], []
     getattr(live, job)(spark, data_dir)
 
-    def recorded_read(table, *given, read=KeyedTable.read, **named):
-        rows = read(table, *given, **named)
-        if table.n_buckets > 1:
-            scanned.append({path.split("/")[-2] for path in rows.inputFiles()})
-        return rows
+    def counted_read(table, read=KeyedTable.read):
+        n_read.append(read(table).count())
+        return read(table)
+
+    def counted_upsert(table, changes, version, upsert=KeyedTable.upsert):
+        n_written.append(changes.count())
+        upsert(table, changes, version)
 
-    monkeypatch.setattr(KeyedTable, "read", recorded_read)
-    late_row = {"stream_rul_labels": (99, 1, 7, 12), "stream_model_error": (99, 5, 7, 4, 0.0)}[job]
-    made_up.write_part(data_dir, FOLLOWED_TABLE[job], [late_row], part=1)
+    monkeypatch.setattr(KeyedTable, "read", counted_read)
+    monkeypatch.setattr(KeyedTable, "upsert", counted_upsert)
+    made_up.write_part(data_dir, FOLLOWED_TABLE[job], rows([900]), part=1)
     assert_up_to_date(spark, job, getattr(live, job)(spark, data_dir), data_dir)
-    assert len(scanned[0]) == 1
+    # The last read is that of the result.
+    assert sum(n_read[:-1]) < 30 and 0 < sum(n_written) <= 60 * 126
+
+
+def test_a_huge_error_is_withdrawn_without_a_trace(spark, tmp_path):
+    tables = {"train_cycles": made_up.failures([10, 10]), "model_scores": [(1, 5, 1, 4, 3e38), (2, 5, 2, 4, 5.5)]}
+    data_dir = made_up.write_tables(tmp_path, tables)
+    assert live.stream_model_error(spark, data_dir).first().rmse > 1e38
+    made_up.write_part(data_dir, "model_scores", [(3, 5, 1, 4, 5.5)], part=1)
+    assert live.stream_model_error(spark, data_dir).collect() == [(5, 2, 0.5, 0.5, 0.5)]
+
+
+@pytest.mark.parametrize("job", [live.stream_model_error, live.stream_sequence_scoring, ingestion.upsert_telemetry])
+def test_a_static_table_that_gains_a_file_is_not_answered_from_old_results(spark, tmp_path, job):
+    static = "networks" if job is live.stream_sequence_scoring else "train_cycles"
+    tables, out = made_up.awkward_tables(), str(tmp_path / "out")
+    early = {"networks": [], "train_cycles": [row for row in tables["train_cycles"] if row[2] == 1]}[static]
+    data_dir = made_up.write_tables(tmp_path / "data", tables | {static: early})
+    before = job(spark, data_dir).collect()
+    if job is live.stream_model_error:
+        job(spark, data_dir, out)
+
+    made_up.write_part(data_dir, static, tables[static], part=1)
+    after = job(spark, data_dir)
+    assert_same_rows(after, job(spark, data_dir, str(tmp_path / "fresh")).toArrow())
+    assert set(after.collect()) != set(before)
+    if job is live.stream_model_error:
+        with pytest.raises(ValueError, match="made from other lifetimes"):
+            job(spark, data_dir, out)
 
 
 def test_a_table_that_was_replaced_is_followed_afresh(spark, tmp_path):

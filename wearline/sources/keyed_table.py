@@ -26,6 +26,8 @@ class KeyedTable:
     readable. It is skipped if its version exists, so a replay doubles nothing. A bucket is rewritten once it has
     ``compact_every`` sets of changes, and buckets can be read alone. Their number is fixed by the first commit, at one
     per shuffle partition up to 1,024. The table takes one writer at a time, and no column named ``bucket``.
+
+    A later row replaces an earlier one, unless ``ranked_by`` names columns: then the row that is highest in them stays.
     """
 
     def __init__(
@@ -36,9 +38,10 @@ class KeyedTable:
         keys: Sequence[str],
         bucket_by: str | None = None,
         compact_every: int = 16,
+        ranked_by: Sequence[str] = (),
     ):
         self.spark, self.schema, self.keys, self.compact_every = spark, schema, list(keys), compact_every
-        self._folder, self._bucket_by = Folder(spark, path), bucket_by
+        self._folder, self._bucket_by, self._ranked_by = Folder(spark, path), bucket_by, ranked_by
         self.n_buckets = len(self._manifest()) or (min(parallelism(spark), _MAX_BUCKETS) if bucket_by else 1)
         self._replaced: dict[int, list[str]] = {}
 
@@ -54,9 +57,9 @@ class KeyedTable:
         """One more than the last committed version; 0 for a table that does not exist yet."""
         return max((int(name.removesuffix(".json")) + 1 for name in self._folder.names("[0-9]*.json")), default=0)
 
-    def read(self, buckets: Sequence[int] | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows of all or some buckets. ``matching`` narrows them to some values of key columns."""
-        return self._merged(self._manifest(), range(self.n_buckets) if buckets is None else buckets, matching)
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The current rows of all or some buckets."""
+        return self._merged(self._manifest(), range(self.n_buckets) if buckets is None else buckets)
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Insert or replace rows by key as commit ``version``. ``changes`` holds each key at most once."""
@@ -90,20 +93,23 @@ class KeyedTable:
         self._folder.write_once(name, placed.hint("rebalance", "bucket") if self._bucket_by else placed, "bucket")
         return name, [int(part.removeprefix("bucket=")) for part in self._folder.names(f"{name}/bucket=*")]
 
-    def _merged(self, manifest: Manifest, buckets: Sequence[int], matching: DataFrame | None = None) -> DataFrame:
+    def _merged(self, manifest: Manifest, buckets: Sequence[int]) -> DataFrame:
         def paths(part: slice) -> list[str]:
             return [self._folder / f"{name}/bucket={bucket}" for bucket in buckets for name in manifest[bucket][part]]
 
         def scan(folders: list[str]) -> DataFrame:
-            rows = self.spark.read.schema(self.schema).parquet(*folders).selectExpr("*", "_metadata.file_path AS _file")
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+            return self.spark.read.schema(self.schema).parquet(*folders).selectExpr("*", "_metadata.file_path AS _file")
 
         if not manifest or not (snapshots := paths(slice(1))):
             return small_table(self.spark, [], self.schema)
         rows = scan(snapshots)
         if later := paths(slice(1, None)):
             changes = scan(later)
-            newest = top_rows(changes, self.keys, ["_file"]) if paths(slice(2, None)) else changes
+            if self._ranked_by:
+                rivals = rows.join(changes, self.keys, "left_semi").unionByName(changes)
+                newest = top_rows(rivals, self.keys, self._ranked_by)
+            else:
+                newest = top_rows(changes, self.keys, ["_file"]) if paths(slice(2, None)) else changes
             rows = rows.join(changes, self.keys, "left_anti").unionByName(newest)
         return rows.select(*StructType.fromDDL(self.schema).names)
 

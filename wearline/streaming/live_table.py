@@ -5,18 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wearline.storage import cached
 
 _NO_FEWER_PARTITIONS = 1_000_000
 
-# An engine's cycles are kept in blocks of this many, one row of the state store each.
-_BLOCK_CYCLES = 16
-
 Commit = Callable[[DataFrame, int], None]
 
 
@@ -65,20 +63,14 @@ def stateful(commit: Commit) -> Commit:
     return compute_and_commit
 
 
-def highest_per_cycle(stream: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Keep the highest ``value`` of every ``cycle_no`` as state, in the ``slots`` of blocks numbered ``block_no``."""
-    slots = ", ".join(f"max({value}) FILTER (WHERE cycle_no % {_BLOCK_CYCLES} = {n})" for n in range(_BLOCK_CYCLES))
-    blocks = stream.groupBy(*keys, F.expr(f"cycle_no DIV {_BLOCK_CYCLES} AS block_no"))
-    return blocks.agg(F.expr(f"array({slots}) AS slots"))
+def sent_last(records: np.ndarray, version: str) -> np.ndarray:
+    """Of the records for each ``cycle_no`` the one with the highest ``version``, in order of cycle."""
+    records = records[np.lexsort([records[version], records["cycle_no"]])]
+    return records[np.append(np.diff(records["cycle_no"]) > 0, True)]
 
 
-def cycles_of(blocks: DataFrame, name: str) -> DataFrame:
-    """One row per cycle that the blocks of :func:`highest_per_cycle` have seen, with its value as ``name``."""
-    return (
-        blocks.selectExpr("* EXCEPT (slots)", f"posexplode(slots) AS (slot, {name})")
-        .where(f"{name} IS NOT NULL")
-        .selectExpr("* EXCEPT (slot)", f"int(block_no * {_BLOCK_CYCLES} + slot) AS cycle_no")
-    )
+def as_records(rows: pd.DataFrame, kind: np.dtype) -> np.ndarray:
+    return np.rec.fromarrays([rows[name].to_numpy() for name in kind.names], dtype=kind)
 
 
 def thin_out(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -11,19 +12,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
 from wearline.defaults import SEQ_LEN
-from wearline.functions.columns import clipped, is_finite
+from wearline.functions.columns import clipped
 from wearline.models.sequence_scoring import for_each_group, score_segments
 from wearline.operators.evaluation import with_actual_rul
 from wearline.operators.readings import CYCLE_KEY
 from wearline.operators.sequences import pad_windows
 from wearline.sources.keyed_table import KeyedTable
 from wearline.sources.schemas import FEATURES
-from wearline.storage import checkpointed
-from wearline.streaming.live_table import LiveTable, cycles_of, highest_per_cycle, stateful, thin_out
+from wearline.storage import Folder, checkpointed, fingerprint
+from wearline.streaming.live_table import LiveTable, as_records, sent_last, stateful, thin_out
 
 _READING = np.dtype([("cycle_no", "<i4"), ("reading_id", "<i8"), ("values", "<f8", len(FEATURES))])
 
-_SUMS = "n bigint, squared double, absolute double, signed double"
+_SCORE = np.dtype([("cycle_no", "<i4"), ("score_id", "<i8"), ("error", "<f8")])
+
+# A model's scores for an engine are kept in blocks of this many cycles, one row of the state store each.
+_BLOCK_CYCLES = 1_024
+
+# A term is ``mantissa * 2^exponent``, and adds to the count or to the squared, absolute or signed errors.
+_TERMS = "model_id bigint, measure int, exponent int"
 _METRICS = "model_id bigint, n_scores bigint, rmse double, mae double, bias double"
 
 
@@ -31,7 +38,9 @@ def sequence_scoring(telemetry: DataFrame, networks: DataFrame, folder: str) ->
     """Each network's clipped prediction for every engine's newest window.
 
     The state of an engine is that window and nothing more, and the engine is rescored only when the window changes.
+    A folder that was filled by other networks is refused.
     """
+    Folder(telemetry.sparkSession, folder).claim("networks", fingerprint(networks))
     seq_len = networks.selectExpr(f"max(coalesce(seq_len, {SEQ_LEN}))").first()[0] or SEQ_LEN
     schema = "network_id bigint, engine_id bigint, cycle_no int, n_padded int, predicted_rul double"
     key = ["network_id", "engine_id"]
@@ -71,47 +80,57 @@ def sequence_scoring(telemetry: DataFrame, networks: DataFrame, folder: str) ->
 
 def _newest_cycles(window: np.ndarray, arrived: pd.DataFrame, seq_len: int) -> np.ndarray:
     new = np.rec.fromarrays([arrived["cycle_no"], arrived["reading_id"], np.stack(arrived["values"])], dtype=_READING)
-    merged = np.concatenate([window, new])
-    merged = merged[np.lexsort([merged["reading_id"], merged["cycle_no"]])]
-    sent_last = np.append(np.diff(merged["cycle_no"]) > 0, True)
-    return merged[sent_last][-seq_len:]
+    return sent_last(np.concatenate([window, new]), "reading_id")[-seq_len:]
 
 
 def model_error(scores: DataFrame, engine_lifetimes: DataFrame, folder: str) -> LiveTable:
     """RMSE, MAE and bias of each model's valid scores for failed engines.
 
-    When a score arrives, the sums of its block are worked out anew from the state. A rescored cycle thus withdraws
-    its old error without any subtraction, whose rounding would make the result depend on the order of arrival.
-    Blocks add up to totals per bucket of engines, so a batch reads only the buckets that it touches.
+    When a score arrives, its block withdraws its old sums from the model's totals and adds its new ones, so a batch
+    reads nothing but those totals. They are kept exactly, as whole multiples of powers of two: no rounding is left
+    behind by a withdrawal, however large the error was. A folder that was filled with other lifetimes is refused.
     """
-    spark, block = scores.sparkSession, ["model_id", "engine_id", "block_no"]
+    spark, key = scores.sparkSession, ["model_id", "measure", "exponent"]
     lifetimes = checkpointed(engine_lifetimes)
-    block_fields = "model_id bigint, engine_id bigint, block_no bigint"
-    sums = KeyedTable(spark, f"{folder}/block_sums", f"{block_fields}, {_SUMS}", block, bucket_by="engine_id")
-    subtotals = KeyedTable(spark, f"{folder}/subtotals", f"model_id bigint, part int, {_SUMS}", ["model_id", "part"])
+    Folder(spark, folder).claim("lifetimes", fingerprint(lifetimes))
+    totals = KeyedTable(spark, f"{folder}/totals", f"{_TERMS}, mantissa decimal(38)", key)
     metrics = KeyedTable(spark, f"{folder}/model_error", _METRICS, ["model_id"])
 
     @stateful
-    def commit(blocks: DataFrame, batch_no: int) -> None:
-        scored = cycles_of(blocks, "score").select(*block, "cycle_no", "score.predicted_rul")
-        error = f"if({is_finite('predicted_rul')}, actual_rul - double(predicted_rul), NULL)"
-        revised = with_actual_rul(scored, lifetimes).groupBy(*block).agg(
-            F.expr(f"count({error}) AS n"),
-            F.expr(f"sum(pow({error}, 2)) AS squared"),
-            F.expr(f"sum(abs({error})) AS absolute"),
-            F.expr(f"sum({error}) AS signed"),
-        )
-        sums.upsert(revised, batch_no)
-        touched = sums.read(sums.buckets_of(blocks)).groupBy("model_id", sums.bucket().alias("part"))
-        added = (F.sum(name).alias(name) for name in ("n", "squared", "absolute", "signed"))
-        subtotals.upsert(touched.agg(*added), batch_no)
-        totals = subtotals.read().groupBy("model_id").agg(
-            F.expr("sum(n) AS n_scores"),
-            F.expr("sqrt(try_divide(sum(squared), sum(n))) AS rmse"),
-            F.expr("try_divide(sum(absolute), sum(n)) AS mae"),
-            F.expr("try_divide(sum(signed), sum(n)) AS bias"),
+    def commit(terms: DataFrame, batch_no: int) -> None:
+        totals.upsert(totals.read().union(terms).groupBy(key).agg(F.sum("mantissa").alias("mantissa")), batch_no)
+        n, squared, absolute, signed = (f"sum(if(measure = {no}, mantissa * pow(2, exponent), 0))" for no in range(4))
+        revised = totals.read().groupBy("model_id").agg(
+            F.expr(f"bigint({n}) AS n_scores"),
+            F.expr(f"sqrt(try_divide({squared}, {n})) AS rmse"),
+            F.expr(f"try_divide({absolute}, {n}) AS mae"),
+            F.expr(f"try_divide({signed}, {n}) AS bias"),
         )
-        metrics.upsert(totals, batch_no)
-
-    changes = highest_per_cycle(scores, block[:2], "struct(score_id, predicted_rul)")
+        metrics.upsert(revised, batch_no)
+
+    errors = with_actual_rul(thin_out(scores, ["model_id", *CYCLE_KEY], version="score_id"), lifetimes).selectExpr(
+        "model_id",
+        "engine_id",
+        f"cycle_no DIV {_BLOCK_CYCLES} AS block_no",
+        "cycle_no",
+        "score_id",
+        "actual_rul - double(predicted_rul) AS error",
+    )
+    changes = errors.groupBy("model_id", "engine_id", "block_no").applyInPandasWithState(
+        _revised_terms, f"{_TERMS}, mantissa bigint", "scores binary", "update", "NoTimeout"
+    )
     return LiveTable(folder, changes, commit, lambda: metrics.read().where("n_scores > 0"))
+
+
+def _revised_terms(key: tuple[int, ...], arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def measures(scores: np.ndarray) -> np.ndarray:
+        errors = scores["error"][np.isfinite(scores["error"])]
+        return np.array([len(errors), *map(math.fsum, (errors * errors, np.abs(errors), errors))])
+
+    before = after = np.frombuffer(state.get[0] if state.exists else b"", _SCORE)
+    for arrived in arrivals:
+        after = sent_last(np.concatenate([after, as_records(arrived, _SCORE)]), "score_id")
+    state.update((after.tobytes(),))
+    fractions, exponents = np.frexp(np.concatenate([measures(after), -measures(before)]))
+    terms = {"exponent": exponents - 53, "mantissa": np.ldexp(fractions, 53).astype(np.int64)}
+    yield pd.DataFrame({"model_id": key[0], "measure": np.arange(8) % 4} | terms)

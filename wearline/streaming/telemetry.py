@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from wearline.defaults import RUL_CAP
 from wearline.functions.columns import finite, strings, utc_date, variance
-from wearline.operators.cycles import join_engines, lifetimes, with_rul
 from wearline.operators.profiling import long_form
 from wearline.operators.readings import CYCLE_KEY, OBSERVATION_COLUMNS, missing_as_null
 from wearline.sources.keyed_table import KeyedTable
 from wearline.sources.schemas import FEATURES
-from wearline.streaming.live_table import LiveTable, cycles_of, highest_per_cycle, stateful, thin_out
+from wearline.streaming.live_table import LiveTable, as_records, sent_last, stateful, thin_out
+
+_SENT = np.dtype([("cycle_no", "<i4"), ("reading_id", "<i8")])
 
 
 def _upserted(changes: DataFrame, folder: str, name: str, keys: list[str]) -> LiveTable:
@@ -28,25 +35,43 @@ def engine_state(telemetry: DataFrame, folder: str) -> LiveTable:
 
 
 def rul_labels(telemetry: DataFrame, folder: str, cap: int = RUL_CAP) -> LiveTable:
-    """The label of every cycle seen so far. A higher cycle revises those of its engine that are below the cap."""
-    schema = "engine_id bigint, cycle_no int, reading_id bigint, rul int"
-    labels = KeyedTable(telemetry.sparkSession, f"{folder}/rul_labels", schema, CYCLE_KEY, bucket_by="engine_id")
+    """The label of every cycle seen so far. A higher cycle revises those of its engine that are below the cap.
+
+    A capped label is final, so an engine's state is its at most ``cap`` others, and a batch reads no stored label. Of
+    two rows for a cycle the table keeps the higher reading, and then the higher label.
+    """
+    spark, schema = telemetry.sparkSession, "engine_id bigint, cycle_no int, reading_id bigint, rul int"
+    labels = KeyedTable(spark, f"{folder}/rul_labels", schema, CYCLE_KEY, "engine_id", ranked_by=["reading_id", "rul"])
+
+    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Cycles that are capped even among their neighbours need no state, and bypass their engine's task."""
+        for batch in batches:
+            rows = batch.groupby(list(CYCLE_KEY), as_index=False).max()
+            is_open = rows.groupby("engine_id").cycle_no.transform("max") - rows.cycle_no < cap
+            yield rows.assign(is_open=is_open, owner=rows.engine_id.where(is_open, TaskContext.get().partitionId()))
+
+    def relabel(key: tuple[bool, int], arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        is_open, engine_id = key
+        for arrived in arrivals:
+            if not is_open:
+                yield arrived[[*CYCLE_KEY, "reading_id"]].assign(rul=cap)
+                continue
+            before = np.frombuffer(state.get[0] if state.exists else b"", _SENT)
+            cycles = sent_last(np.concatenate([before, as_records(arrived, _SENT)]), "reading_id")
+            rul = np.minimum(cycles["cycle_no"][-1] - cycles["cycle_no"], cap)
+            state.update((cycles[rul < cap].tobytes(),))
+            yield pd.DataFrame({"engine_id": engine_id, "rul": rul} | {name: cycles[name] for name in _SENT.names})
 
     @stateful
-    def commit(blocks: DataFrame, batch_no: int) -> None:
-        engines = blocks.select("engine_id").distinct()
-        # A capped label is final. The others include the engine's last cycle so far, which gives its lifetime.
-        still_open = labels.read(labels.buckets_of(blocks), matching=engines).where(f"rul < {cap}")
-        candidates = (
-            cycles_of(blocks, "reading_id")
-            .unionByName(still_open, allowMissingColumns=True)
-            .groupBy(*CYCLE_KEY)
-            .agg(F.expr("max(reading_id) AS reading_id"), F.expr("if(count(*) = 1, max(rul), NULL) AS stored_rul"))
-        )
-        relabelled = with_rul(join_engines(candidates, lifetimes(candidates)), cap=cap)
-        labels.upsert(relabelled.where("rul IS DISTINCT FROM stored_rul"), batch_no)
+    def commit(revised: DataFrame, batch_no: int) -> None:
+        highest = (F.max(name).alias(name) for name in ("reading_id", "rul"))
+        labels.upsert(revised.groupBy(*CYCLE_KEY).agg(*highest), batch_no)
 
-    return LiveTable(folder, highest_per_cycle(telemetry, ["engine_id"], "reading_id"), commit, labels.read)
+    readings = telemetry.select(*CYCLE_KEY, "reading_id")
+    routed = readings.mapInPandas(route, f"{readings.schema.toDDL()}, is_open boolean, owner bigint")
+    groups = routed.groupBy("is_open", "owner")
+    changes = groups.applyInPandasWithState(relabel, schema, "open_cycles binary", "update", "NoTimeout")
+    return LiveTable(folder, changes, commit, labels.read)
 
 
 def sensor_statistics(telemetry: DataFrame, folder: str) -> LiveTable:
