@@ -12,6 +12,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.plans import (
+    condition,
     exploration,
     forests,
     ingestion,
@@ -41,6 +42,7 @@ def jobs_of(*modules: ModuleType) -> Jobs:
 JOBS = jobs_of(
     ingestion,
     exploration,
+    condition,
     preparation,
     reliability,
     forests,

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wearline.defaults import FAILURE_COST, PREVENTIVE_COST
 from wearline.operators import uncertainty
 from wearline.operators.cycles import lifetimes
 from wearline.operators.evaluation import with_actual_rul, with_truth
 from wearline.operators.prognostics import with_replacement_times
-from wearline.operators.readings import CYCLE_KEY, latest_readings, missing_as_null
+from wearline.operators.readings import CYCLE_KEY, latest_readings, missing_as_null, valid_readings
+from wearline.operators.spares import failure_chance, flying_paces, spares_needed
 from wearline.operators.uncertainty import moments, valid_draws
 from wearline.partitioning import salted_join
 from wearline.sources.tables import load
@@ -59,6 +61,35 @@ def engine_replacement_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spare_engine_forecast(
+    spark: SparkSession, data_dir: str, *, horizons: tuple[int, ...] = (7, 14, 21, 28), risk: float = 0.05
+) -> DataFrame:
+    """Per method, fleet and horizon in days: the failures to expect, and the spares that run out with at most ``risk``.
+
+    An engine keeps the pace at which it has flown so far. One without a pace, or without a band at its newest cycle,
+    counts in ``n_unknown`` and adds no failures.
+    """
+    methods = load(spark, data_dir, "prediction_draws").agg(F.collect_set("uq_method")).scalar()
+    paces = flying_paces(valid_readings(load(spark, data_dir, "test_cycles")))
+    engines = checkpointed(
+        paces.withColumn("uq_method", methods)
+        .withColumn("uq_method", F.explode("uq_method"))
+        .join(_banded(spark, data_dir, "test"), ["uq_method", *CYCLE_KEY], "left")
+        .select("uq_method", "fleet_id", "pace", "mean_rul", "total_std")
+    )
+    ahead = engines.withColumn("horizon_days", F.explode(F.lit(list(horizons))))
+    by, is_known = ["uq_method", "fleet_id", "horizon_days"], F.expr("(pace > 0 AND total_std > 0) IS TRUE")
+    chance = failure_chance("mean_rul", "total_std", F.col("pace") * F.col("horizon_days"))
+    known = ahead.where(is_known).withColumn("failure_prob", chance)
+    return (
+        ahead.groupBy(*by)
+        .agg(F.count_if(is_known).alias("n_engines"), F.count_if(~is_known).alias("n_unknown"))
+        .join(known.groupBy(*by).agg(F.sum("failure_prob").alias("expected_failures")), by, "left")
+        .join(spares_needed(known, by, risk), by, "left")
+        .fillna(0)
+    )
+
+
 def uncertainty_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each method's RMSE, Gaussian negative log-likelihood and mean band width on the engines in service."""
     return uncertainty.summarize_methods(_scored(spark, data_dir))
