@@ -18,6 +18,7 @@ from wearline.llm.packing import cut_pieces, pack
 from wearline.llm.sharding import assign_shards
 from wearline.llm.simhash import drop_near_duplicates
 from wearline.llm.substring_dedup import remove_repeated_passages
+from wearline.llm.suffix_dedup import remove_repeated_bytes
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +40,7 @@ def skewed_path(spark, tmp_path_factory):
     return path
 
 
-@pytest.mark.parametrize("name", ["lines", "passages", "near duplicates", "packing", "shards"])
+@pytest.mark.parametrize("name", ["lines", "passages", "bytes", "near duplicates", "packing", "shards"])
 def test_failing_tasks_and_small_batches_change_nothing(spark, cluster, skewed_path, vocabulary, name):
     def fail_once(batches):
         yield from batches
@@ -49,6 +50,7 @@ def test_failing_tasks_and_small_batches_change_nothing(spark, cluster, skewed_p
     operator = {
         "lines": drop_common_lines,
         "passages": remove_repeated_passages,
+        "bytes": remove_repeated_bytes,
         "near duplicates": drop_near_duplicates,
         "packing": lambda docs: pack(cut_pieces(docs, vocabulary, 0), group_pieces=100),
         "shards": lambda docs: assign_shards(docs, 3),
@@ -67,6 +69,13 @@ def test_passage_removal_shuffles_the_texts_once_and_reads_them_twice(cluster, s
     assert plan.count("FileScan") == 2 and len(re.findall(r"ReusedExchange \[row#", plan)) == 1
 
 
+def test_byte_removal_shuffles_the_texts_once(cluster, skewed_path):
+    docs = cluster.read.parquet(skewed_path).selectExpr("*", "1 AS unused")
+    cleaned = remove_repeated_bytes(docs).select("n_removed")
+    assert sum(row.n_removed >= 200 for row in cleaned.collect()) == 400
+    assert len(re.findall(r"ReusedExchange \[row#", plan_of(cleaned))) == 1
+
+
 def test_rows_with_one_key_are_numbered_by_many_tasks(cluster):
     placed = with_places(cluster.range(0, 8_000, 1, 16).selectExpr("7 AS key"), "place", ["key"])
     places, tasks = zip(*placed.selectExpr("place", "spark_partition_id()").collect())

@@ -22,7 +22,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.functions.hashing import hash_keys
@@ -68,19 +68,19 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, crowd_segments:
     """
     if min(min_bytes, crowd_segments) < 1:
         raise ValueError("A repeat needs at least one byte, and a crowd at least one segment.")
-    rows = boxed(docs.withColumn("text", or_empty("text")), owner=F.xxhash64("doc_id", "text"))
+    keys = {"owner": F.xxhash64("doc_id", "text"), "text_digest": digest("text")}
+    rows = boxed(docs.withColumn("text", or_empty("text")), **keys)
     anchoring = balanced_anchoring(rows.selectExpr("row.text", "owner AS lot"), min_bytes, crowd_segments)
     screened = rows.join(shared_segments(rows, anchoring), "owner", "left")
     matches = long_matches(screened, anchoring).groupBy("owner").agg(F.collect_set("match").alias("matches"))
-    marked = screened.join(matches, "owner", "left").withColumn("text_digest", _digest_if("matches"))
-    # Both readers of ``screened`` take the whole ``row``, so they share one shuffle whatever the caller selects.
+    # Both kernels take all columns of ``rows``, so their joins share one shuffle whatever the caller selects.
     cut = apply_kernel(_cut, F.struct("row", "text_digest", "matches"), _CUT)
     whole_characters = "array_join(transform(kept, piece -> btrim(make_valid_utf8(string(piece)), '\ufffd')), '')"
     outputs = {
         "text": F.expr(f"if(n_removed = 0, row.text, {whole_characters})"),
         "kept_bytes": F.expr("binary(array_join(CAST(kept AS array<string>), ''))"),
     }
-    pieces = marked.withColumn("cut", cut).select("row", "cut.*")
+    pieces = rows.join(matches, "owner", "left").withColumn("cut", cut).select("row", "cut.*")
     return unboxed(pieces.withColumns(outputs), "text", "n_bytes", "n_removed", "removed_spans", "kept_bytes")
 
 
@@ -99,7 +99,7 @@ def shared_segments(rows: DataFrame, anchoring: Anchoring) -> DataFrame:
 
 def long_matches(screened: DataFrame, anchoring: Anchoring) -> DataFrame:
     """An ``owner`` and a ``match`` for each stretch of a ``shared`` segment that the index of its block marks."""
-    segments = screened.withColumn("text_digest", _digest_if("shared")).mapInArrow(
+    segments = screened.mapInArrow(
         partial(_route_segments, anchoring=anchoring), f"{_SEGMENT}, text_digest binary, content binary"
     )
     copy_no = F.row_number().over(Window.partitionBy("route", "content").orderBy("owner")) - 1
@@ -114,10 +114,6 @@ def long_matches(screened: DataFrame, anchoring: Anchoring) -> DataFrame:
     )
 
 
-def _digest_if(findings: str) -> Column:
-    return F.when(F.isnotnull(findings), digest("row.text"))
-
-
 def _routes(anchors: np.ndarray, values: np.ndarray, salt: int) -> dict[str, np.ndarray]:
     """The first of equal ``values`` goes to its anchor. The others go together to a place that the salt picks."""
     _, firsts, kinds, counts = np.unique(values, return_index=True, return_inverse=True, return_counts=True)
