@@ -48,6 +48,14 @@ def test_very_long_words_and_texts_are_encoded_whole(both):
     assert_as_the_library(both, ["a" * 50_001, " " * 9_999, "ab" * 7_000 + "." * 333, letters, prose(0, 50_000)])
 
 
+def test_a_long_word_merges_in_many_places_at_once(both, monkeypatch):
+    rng, rounds = random.Random(1), []
+    runs = ["".join(rng.choice(few) * rng.choice([1, 1, 2, 3, 301, 500]) for _ in range(300)) for few in ("ael", "-=*")]
+    monkeypatch.setattr(bpe, "_without_overlaps", lambda due, kept=bpe._without_overlaps: rounds.append(1) or kept(due))
+    assert_as_the_library(both, ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=200_000)), *runs])
+    assert len(rounds) < 600
+
+
 def test_odd_rows_keep_their_columns(spark, vocabulary, library_tokenizer):
     docs = documents(spark, [(None, text) for text in ODD_TEXTS * 2]).selectExpr("*", "1 AS ids", "2 AS decoded", "3 n")
     rows = bpe.decode(bpe.encode(docs, vocabulary), vocabulary).collect()

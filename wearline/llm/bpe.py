@@ -113,6 +113,7 @@ class Vocabulary:
         self._sorted_keys = np.append(keys[order], np.iinfo(np.int64).max)
         self._rank_of_key = np.append(order, _NO_MERGE).astype(np.int32)
         self._id_of_rank = merged.copy()
+        self._longest_token = max((len(a + b) for a, b in pairs), default=1)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = _pair_keys(left, right)
@@ -139,7 +140,10 @@ class Vocabulary:
             lengths = np.diff(np.flatnonzero(is_last), prepend=-1)
             lowest = np.repeat(np.minimum.reduceat(ranks, lengths.cumsum() - lengths), lengths)
             stays = lowest != _NO_MERGE
-            left = _without_overlaps(np.flatnonzero((ranks == lowest) & stays))
+            is_due = (ranks == lowest) & stays
+            if lengths.max() > 8 * self._longest_token:
+                is_due |= _locally_lowest(ranks, self._longest_token)
+            left = _without_overlaps(np.flatnonzero(is_due))
             id_at_byte[origins[left]] = symbols[left] = self._id_of_rank[ranks[left]]
             id_at_byte[origins[left + 1]] = -1
             is_last[left], stays[left + 1], ranks[left] = is_last[left + 1], False, -1
@@ -160,6 +164,19 @@ def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
 
 
+def _locally_lowest(ranks: np.ndarray, reach: int) -> np.ndarray:
+    """The pairs that need not wait for the rest of a long word, since no pair within ``reach`` ranks lower.
+
+    Whatever could take one of their symbols first would have to start from such a pair. In a run of equal pairs, each
+    also depends on those before it.
+    """
+    places = np.arange(len(ranks), dtype=np.int32)
+    blocks = np.pad(np.minimum.reduceat(ranks, places[::reach]), 1, mode="edge")
+    nearby = np.minimum.reduce([blocks[:-2], blocks[1:-1], blocks[2:]]).repeat(reach)[: len(ranks)]
+    last_waiting = np.maximum.accumulate(np.where((ranks > nearby) | (ranks == _NO_MERGE), places, -1))
+    return last_waiting < np.maximum.accumulate(places * (np.diff(ranks, prepend=ranks[:1]) != 0))
+
+
 def _without_overlaps(positions: np.ndarray) -> np.ndarray:
     """Of each run of consecutive positions, as in ``aaaa``, the first, the third and so on."""
     follows = np.diff(positions, prepend=-2) == 1
