@@ -82,7 +82,7 @@ def test_only_parts_that_change_entry_are_shuffled(spark, tiny_dir):
     assert old.total() == new.total() and 0 < (new - old).total() < old.total() / 3
 
     staying, moving = corpus.plan_of(after).split("Exchange")
-    assert "Filter (nearest" in staying and "Filter NOT (nearest" in moving
+    assert "(nearest" in staying and "NOT (nearest" not in staying and "NOT (nearest" in moving
 
 
 def test_copies_of_one_vector_have_many_owners(spark):

@@ -95,7 +95,7 @@ def _vector(paragraph: Column) -> Column:
 
     def lanes(bits: Column) -> Column:
         shifts = range(64 - _LANE_BITS, -1, -_LANE_BITS)
-        return F.array(*(F.shiftright(bits, shift).bitwiseAND(_MODULUS - 1).cast("int") for shift in shifts))
+        return F.array(*(F.shiftright(bits, shift).bitwiseAND(2**_LANE_BITS - 1).cast("int") for shift in shifts))
 
     def with_signs(uniform: Column) -> Column:
         return F.concat(uniform, F.transform(uniform, lambda lane: 1 - 2 * F.shiftright(lane, _LANE_BITS - 1)))
