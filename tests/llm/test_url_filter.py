@@ -39,7 +39,7 @@ def features_by_loop(url, labelled, out_of_fold):
         return *(labels[-n:] if len(labels) >= n else [] for n in (1, 2, 3)), extension
 
     def fold(url):
-        return zlib.crc32(urlsplit(url).netloc.encode()) % 5
+        return zlib.crc32(url.encode()) % 5
 
     _, host, path, query, _ = urlsplit(url)
     features = [*map(len, (url, host, path, query)), len(host.split(".")), len([*filter(None, path.split("/"))])]

@@ -28,7 +28,7 @@ _SUFFIXES = {
     "extension": ("path", r"\.([^./]*)$"),
 }
 
-# Hosts are dealt into this many folds, and a training URL sees the statistics of the other folds only.
+# URLs are dealt into this many folds, and a training URL sees the statistics of the other folds only.
 _FOLDS = 5
 
 # A suffix's share of blocked URLs is pulled towards the overall share as if by so many more URLs.
@@ -47,7 +47,7 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class SuffixStatistics:
-    """For each suffix and fold of hosts, how many labelled URLs there are and how many of them are blocked."""
+    """For each suffix and fold, how many labelled URLs there are and how many of them are blocked."""
 
     counts: DataFrame
     blocked_share: float
@@ -68,7 +68,7 @@ class SuffixStatistics:
         """Add ``features``: the lexical ones, and each suffix's log count and smoothed share of blocked URLs.
 
         ``out_of_fold`` leaves out the labels of a URL's own fold, so that the trees cannot read a label off its
-        features, and learn how far a suffix speaks for a host that they have not seen.
+        features, and learn how far a suffix speaks for a URL that they have not seen.
         """
 
         def total(per_fold: str) -> Column:
@@ -177,7 +177,7 @@ def _suffix(kind: str) -> Column:
 
 
 def _fold() -> Column:
-    return F.pmod(F.crc32("host"), F.lit(_FOLDS)).alias("fold")
+    return F.pmod(F.crc32("url"), F.lit(_FOLDS)).alias("fold")
 
 
 def _entropy(part: str) -> Column:
