@@ -66,7 +66,7 @@ def test_passage_removal_shuffles_the_texts_once_and_reads_them_twice(cluster, s
     cleaned = remove_repeated_passages(docs).select("text", "n_removed")
     assert sum(row.n_removed >= 40 for row in cleaned.collect()) == 400
     plan = plan_of(cleaned)
-    assert plan.count("FileScan") == 2 and len(re.findall(r"ReusedExchange \[row#", plan)) == 1
+    assert plan.count("FileScan") == 2 and len(re.findall(r"ReusedExchange \[row#", plan)) == 2
 
 
 def test_byte_removal_shuffles_the_texts_once(cluster, skewed_path):

@@ -4,15 +4,15 @@
    chosen by its *anchor*, the phrase within it that hashes lowest. Equal windows have equal anchors, so no count is too
    low, and a *run* of neighbouring windows shares one anchor, so it is counted and looked up only once.
 2. The sketch grows with the corpus, so it is never sent anywhere whole. It is cut into shards of fixed size, and a task
-   adds up the partitions' parts of a shard and clears the runs whose estimate is 1.
-3. What is estimated to repeat is grouped exactly, by a 128-bit digest of its words, whole runs first. If a run's copies
-   explain its entire estimate, all of its windows repeat and no other run shares one, so nothing is left to ask.
-4. Any other run is *doubtful*. A second pass over the texts groups the windows of those runs, one run standing in for
-   its copies. Windows that turn out to be alone are cleared too, and the rest is removed.
-
-Copies are never traced back to their documents. A passage that fills a third of the corpus is therefore one counter
-and one run per partition, and a phrase that anchors many different runs is spread by their digests, so neither is a
-hot key.
+   adds up the partitions' parts of a shard. One run per anchor and partition asks it for an estimate, and the answers
+   return to their documents. An estimate of 1 clears a run before it has even been digested.
+3. A second pass groups the other runs exactly, by a 128-bit digest of their words. If a run's copies explain its entire
+   estimate, all of its windows repeat and no other run shares one, so nothing is left to ask.
+4. Any other run is *doubtful*. Its single windows are grouped in the same way, one run standing in for its copies.
+   Windows that turn out to be alone are cleared too, and the rest is removed.
+
+A passage that fills a third of the corpus is thus one counter, one question and one digest per partition, and a phrase
+that anchors many different runs is spread by their digests, so neither is a hot key.
 """
 
 from __future__ import annotations
@@ -30,9 +30,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.llm.batches import apply_kernel, as_lists, as_struct, bounds_of, covered, marked_spans, owners, slices
-from wearline.llm.frames import boxed, document_key, unboxed
-from wearline.llm.text import split_words, well_formed
+from wearline.llm.batches import apply_kernel, as_lists, as_struct, bounds_of, covered, marked_spans, slices
+from wearline.llm.frames import boxed, unboxed
+from wearline.llm.text import digest, or_empty, split_words, well_formed
 from wearline.partitioning import parallelism
 
 # One odd multiplier per row of the sketch. They also serve to mix hashes.
@@ -47,6 +47,7 @@ _SLICES_PER_SKETCH = 32
 
 _POSITION_MASK = np.uint64(2**32 - 1)
 _WORD_WITH_GAP = re.compile(rb"\S+\s*")
+_RUN, _DIGEST = "document binary, start int, length int", "high bigint, low bigint"
 _RESULT = "text string, n_words bigint, n_removed bigint, removed_spans array<struct<start: int, stop: int>>"
 
 
@@ -60,88 +61,101 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 35, sketch_wid
     """
     if min(window_words, sketch_width) < 1:
         raise ValueError("A window needs at least one word, and the sketch at least one counter.")
-    rows = boxed(docs.withColumn("text", well_formed("text")), document=document_key())
-    screened = rows.join(screened_runs(rows, window_words, sketch_width), "document", "left")
-    # Both readers of ``screened`` take the whole ``row``, so they share one shuffle whatever the caller selects.
-    suspects = screened.mapInArrow(
-        partial(_digest_doubtful, window=window_words),
-        f"doc_id {_id_type(rows)}, text_hash binary, start int, copies bigint, high bigint, low bigint",
-    )
-    alone = (
-        suspects.groupBy("high", "low")
-        .agg(F.sum("copies").alias("n"), *(F.max(name).alias(name) for name in ("doc_id", "text_hash", "start")))
-        .where("n = 1")
-        .groupBy(F.struct("doc_id", "text_hash").alias("document"))
-        .agg(F.collect_list("start").alias("alone"))
-    )
-    cut = apply_kernel(partial(_cut, window=window_words), F.struct("row", "cleared", "alone"), _RESULT)
+    rows = keyed_rows(docs)
+    # Every kernel takes the whole ``row``, so the joins share one shuffle of the texts whatever the caller selects.
+    screened = rows.join(estimated_runs(rows, window_words, sketch_width), "document", "left")
+    alone = lone_windows(rows.join(doubtful_runs(screened, window_words), "document"), window_words)
+    cut = apply_kernel(partial(_cut, window=window_words), F.struct("row", "estimated", "alone"), _RESULT)
     return unboxed(screened.join(alone, "document", "left").withColumn("cut", cut), "cut.*")
 
 
-def screened_runs(rows: DataFrame, window: int, width: int) -> DataFrame:
-    """The prefilter: per ``document`` of boxed rows, its ``cleared`` and its ``doubtful`` runs. All others repeat."""
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """Boxed rows with ``document``, 128 bits that stand for id and text. Spark can see that those are never null."""
+    document = digest(F.concat(F.xxhash64("doc_id").cast("string"), F.lit(" "), or_empty("text")))
+    return boxed(docs.withColumn("text", well_formed("text")), document=F.coalesce(document, F.lit(b"")))
+
+
+def estimated_runs(rows: DataFrame, window: int, width: int) -> DataFrame:
+    """The prefilter: per ``document`` of keyed rows, the runs that have asked the sketch, with their estimates."""
     n_bytes = rows.agg(F.sum(F.octet_length("row.text"))).first()[0] or 0
     windows_per_run = (window - _anchor_words(window)) / 2 + 1
     n_counters = _COUNTERS_PER_RUN * n_bytes / _BYTES_PER_WORD / windows_per_run
     n_shards = max(math.ceil(n_counters / width), parallelism(rows.sparkSession))
-    sketches = rows.select("document.*", "row.text").mapInArrow(
+    sketches = rows.select("document", "row.text").mapInArrow(
         partial(_sketch_partition, window=window, n_shards=n_shards, width=width),
-        "shard bigint, cells array<int>, counts array<int>, anchor array<bigint>, high array<bigint>, "
-        f"low array<bigint>, doc_id array<{_id_type(rows)}>, text_hash array<binary>, start array<int>, "
-        "length array<int>, copies array<bigint>, in_doubt array<boolean>",
+        "shard bigint, cells array<int>, counts array<int>, "
+        "anchor array<bigint>, document array<binary>, start array<int>, length array<int>",
     )
-    verdicts = sketches.groupBy("shard").applyInArrow(
-        lambda parts: _merge_and_screen(parts, width),
-        f"doc_id {_id_type(rows)}, text_hash binary, start int, length int, copies bigint, in_doubt boolean",
+    answers = sketches.groupBy("shard").applyInArrow(
+        lambda parts: _merge_and_answer(parts, width), f"{_RUN}, estimate bigint"
     )
-    return verdicts.groupBy(F.struct("doc_id", "text_hash").alias("document")).agg(
-        F.expr("collect_list(struct(start, length)) FILTER (WHERE NOT in_doubt) AS cleared"),
-        F.expr("collect_list(struct(start, length, copies)) FILTER (WHERE in_doubt) AS doubtful"),
+    # A document's runs lie in different shards, so there is nothing to combine before the shuffle.
+    estimated = F.collect_set(F.struct("start", "length", "estimate")).alias("estimated")
+    return answers.repartition("document").groupBy("document").agg(estimated)
+
+
+def doubtful_runs(screened: DataFrame, window: int) -> DataFrame:
+    """Per ``document``, the runs whose ``copies`` fall short of their estimate. Only one of equal runs is listed."""
+    suspects = screened.mapInArrow(partial(_digest_suspects, window=window), f"{_RUN}, estimate bigint, {_DIGEST}")
+    return (
+        suspects.groupBy("high", "low")
+        .agg(
+            F.count("*").alias("copies"),
+            F.max("estimate").alias("estimate"),
+            F.min(F.struct("document", "start", "length")).alias("first"),
+        )
+        .where("copies <> estimate")
+        .groupBy("first.document")
+        .agg(F.collect_list(F.struct("first.start", "first.length", "copies")).alias("doubtful"))
     )
 
 
-def _id_type(rows: DataFrame) -> str:
-    return rows.schema["document"].dataType["doc_id"].dataType.simpleString()
+def lone_windows(in_doubt: DataFrame, window: int) -> DataFrame:
+    """Per ``document``, the starts of those windows of its ``doubtful`` runs that are ``alone`` in the corpus."""
+    windows = in_doubt.mapInArrow(
+        partial(_digest_doubtful, window=window), f"document binary, start int, copies bigint, {_DIGEST}"
+    )
+    return (
+        windows.groupBy("high", "low")
+        .agg(F.sum("copies").alias("n"), F.max("document").alias("document"), F.max("start").alias("start"))
+        .where("n = 1")
+        .groupBy("document")
+        .agg(F.collect_list("start").alias("alone"))
+    )
 
 
 def _sketch_partition(
     batches: Iterator[pa.RecordBatch], window: int, n_shards: int, width: int
 ) -> Iterator[pa.RecordBatch]:
-    """A row per shard: the partition's non-zero counters, and its distinct runs.
-
-    A run that shares its counters with others even here is ``in_doubt`` already, and need not go where they are.
-    """
-    found = (_runs(batch[rows], window) for batch in batches for rows in slices(batch["text"]))
-    for runs in map(_distinct, map(pa.concat_batches, batched(found, _SLICES_PER_SKETCH))):
-        anchors, copies = runs["anchor"].to_numpy(), runs["copies"].to_numpy()
-        home, cells, shard_size = anchors % n_shards, _cells(anchors, width), len(_MULTIPLIERS) * width
-        counters, used = np.unique((home[:, None] * shard_size + cells).ravel(), return_inverse=True)
-        counts = np.bincount(used, np.repeat(copies, len(_MULTIPLIERS))).astype(np.int32)
-        in_doubt = counts[used].reshape(cells.shape).min(axis=1) > copies
-        shard = np.where(in_doubt, runs["high"].to_numpy() % n_shards, home)
-        by_shard = np.argsort(shard, kind="stable")
-
-        shards = np.union1d(home, shard)
+    """A row per shard: the partition's non-zero counters, and the first run of each of its anchors."""
+
+    def runs_of(docs: pa.RecordBatch) -> pa.RecordBatch:
+        words, bounds = split_words(docs["text"])
+        anchors, firsts, lengths = _runs(words, bounds, window)
+        return pa.record_batch({"anchor": anchors} | _places(docs, bounds, firsts) | {"length": lengths})
+
+    found = (runs_of(batch[rows]) for batch in batches for rows in slices(batch["text"]))
+    for runs in map(pa.concat_batches, batched(found, _SLICES_PER_SKETCH)):
+        anchors, asking, copies = np.unique(runs["anchor"].to_numpy(), return_index=True, return_counts=True)
+        home, shard_size = anchors % n_shards, len(_MULTIPLIERS) * width
+        counters, used = np.unique((home[:, None] * shard_size + _cells(anchors, width)).ravel(), return_inverse=True)
+        shards, n_asking = np.unique(home, return_counts=True)
         counter_bounds = np.searchsorted(counters, np.append(shards, n_shards) * shard_size)
-        run_bounds = np.searchsorted(shard[by_shard], np.append(shards, n_shards))
         sketch = {
             "shard": shards,
             "cells": as_lists(counter_bounds, np.int32(counters % shard_size)),
-            "counts": as_lists(counter_bounds, counts),
+            "counts": as_lists(counter_bounds, np.int32(np.bincount(used, copies.repeat(len(_MULTIPLIERS))))),
         }
-        sent = runs.append_column("in_doubt", pa.array(in_doubt)).take(by_shard)
-        yield pa.record_batch(sketch | {name: as_lists(run_bounds, sent[name]) for name in sent.column_names})
+        sent = runs.take(asking[np.argsort(home, kind="stable")])
+        yield pa.record_batch(sketch | {name: as_lists(bounds_of(n_asking), sent[name]) for name in sent.column_names})
 
 
-def _merge_and_screen(parts: pa.Table, width: int) -> pa.Table:
-    """Add up the partitions' counters of one shard, and return the runs that occur once or are ``in_doubt``."""
+def _merge_and_answer(parts: pa.Table, width: int) -> pa.Table:
+    """Add up the partitions' counters of one shard, and give each run the smallest of its own."""
     flat = {name: parts[name].combine_chunks().flatten() for name in parts.column_names if name != "shard"}
     merged = np.bincount(flat.pop("cells").to_numpy(), flat.pop("counts").to_numpy(), len(_MULTIPLIERS) * width)
-    runs = _distinct(pa.record_batch(flat))
-    estimates = merged[_cells(runs["anchor"].to_numpy(), width)].min(axis=1)
-    in_doubt = runs["in_doubt"].to_numpy(zero_copy_only=False) | (estimates > runs["copies"].to_numpy())
-    verdicts = runs.drop_columns(["anchor", "high", "low", "in_doubt"]).append_column("in_doubt", pa.array(in_doubt))
-    return pa.table(verdicts.filter(in_doubt | (estimates == 1)))
+    estimates = merged[_cells(flat.pop("anchor").to_numpy(), width)].min(axis=1)
+    return pa.table(flat | {"estimate": estimates.astype(np.int64)})
 
 
 def _cells(anchors: np.ndarray, width: int) -> np.ndarray:
@@ -150,64 +164,57 @@ def _cells(anchors: np.ndarray, width: int) -> np.ndarray:
     return columns + width * np.arange(len(_MULTIPLIERS))
 
 
-def _distinct(runs: pa.RecordBatch) -> pa.RecordBatch:
-    """The first of each set of equal runs, with the sum of their ``copies`` as the last column."""
-    digests = pa.py_buffer(np.column_stack([runs["high"], runs["low"]]).tobytes())
-    codes = pa.Array.from_buffers(pa.binary(16), len(runs), [None, digests]).dictionary_encode().indices.to_numpy()
-    copies = np.bincount(codes, runs["copies"].to_numpy()).astype(np.int64)
-    _, firsts = np.unique(codes, return_index=True)
-    return runs.drop_columns("copies").take(firsts).append_column("copies", pa.array(copies))
-
-
-def _runs(docs: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """The runs of windows with the same anchor: that anchor's hash, the digest of the run, and where it lies."""
-    words, bounds = split_words(docs["text"])
+def _runs(words: pa.BinaryArray, bounds: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of windows with the same anchor: that anchor's hash, the first word, and the number of windows."""
     phrases = _slide(_word_hashes(words)[0], _anchor_words(window), _combine)
     # With its position in the low bits, the smallest value is the leftmost of the lowest phrases.
     tagged = phrases & ~_POSITION_MASK | np.arange(len(phrases), dtype=np.uint64)
     starts = np.flatnonzero(_starts_window(bounds, window))
     anchors = (_slide(tagged, window - _anchor_words(window) + 1, np.minimum)[starts] & _POSITION_MASK).astype(np.int64)
     firsts = np.flatnonzero(np.diff(anchors, prepend=-1))
-    run_starts, lengths = starts[firsts], np.diff(firsts, append=len(starts))
-    document = np.searchsorted(bounds, run_starts, side="right") - 1
-    high, low = _passage_digests(words, run_starts, run_starts + lengths + window - 1)
-    return pa.record_batch(
-        {
-            "anchor": phrases[anchors[firsts]].view(np.int64),
-            "high": high,
-            "low": low,
-            "doc_id": docs["doc_id"].take(document),
-            "text_hash": docs["text_hash"].take(document),
-            "start": np.int32(run_starts - bounds[document]),
-            "length": np.int32(lengths),
-            "copies": np.ones_like(lengths),
-        }
-    )
+    return phrases[anchors[firsts]].view(np.int64), starts[firsts], np.int32(np.diff(firsts, append=len(starts)))
+
+
+def _places(docs: pa.RecordBatch, bounds: np.ndarray, firsts: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
+    """The ``document`` of each of these words, and its ``start`` there."""
+    row = np.searchsorted(bounds, firsts, side="right") - 1
+    return {"document": docs["document"].take(row), "start": np.int32(firsts - bounds[row])}
+
+
+def _digest_suspects(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """A row for each run that the sketch has not cleared. Its estimate is 0 if another run has asked in its place."""
+    for docs in (batch[rows] for batch in batches for rows in slices(batch["row"].field("text"))):
+        words, bounds = split_words(docs["row"].field("text"))
+        _, firsts, lengths = _runs(words, bounds, window)
+        start, _, answer = (field.to_numpy() for field in docs["estimated"].flatten().flatten())
+        estimates = np.zeros(len(firsts), np.int64)
+        estimates[np.searchsorted(firsts, _first_words(docs["estimated"], bounds) + start)] = answer
+        suspect = estimates != 1
+        firsts, lengths = firsts[suspect], lengths[suspect]
+        high, low = _passage_digests(words, firsts, firsts + lengths + window - 1)
+        found = {"length": lengths, "estimate": estimates[suspect], "high": high, "low": low}
+        yield pa.record_batch(_places(docs, bounds, firsts) | found)
 
 
 def _digest_doubtful(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """A row for each window of a doubtful run."""
-    for batch in batches:
-        docs = batch.filter(pc.greater(batch["doubtful"].value_lengths(), 0))
-        for rows in slices(docs["row"].field("text")):
-            words, bounds = split_words(docs["row"].field("text")[rows])
-            start, length, copies = (field.to_numpy() for field in docs["doubtful"][rows].flatten().flatten())
-            first = _first_words(docs["doubtful"][rows], bounds) + start
-            starts = np.repeat(first - bounds_of(length)[:-1], length) + np.arange(length.sum())
-            needed = covered(starts, starts + window, len(words))
-            among_needed, document = bounds_of(needed)[starts], owners(bounds)[starts]
-            high, low = (_slide(half, window, _combine)[among_needed] for half in _word_hashes(words.filter(needed)))
-            doc_id, text_hash = docs["document"][rows].take(document).flatten()
-            place = {"doc_id": doc_id, "text_hash": text_hash, "start": np.int32(starts - bounds[document])}
-            digest = {"high": high.view(np.int64), "low": low.view(np.int64)}
-            yield pa.record_batch(place | {"copies": np.repeat(copies, length)} | digest)
+    for docs in (batch[rows] for batch in batches for rows in slices(batch["row"].field("text"))):
+        words, bounds = split_words(docs["row"].field("text"))
+        start, length, copies = (field.to_numpy() for field in docs["doubtful"].flatten().flatten())
+        first = _first_words(docs["doubtful"], bounds) + start
+        starts = np.repeat(first - bounds_of(length)[:-1], length) + np.arange(length.sum())
+        needed = covered(starts, starts + window, len(words))
+        among_needed = bounds_of(needed)[starts]
+        high, low = (_slide(half, window, _combine)[among_needed] for half in _word_hashes(words.filter(needed)))
+        found = {"copies": np.repeat(copies, length), "high": high.view(np.int64), "low": low.view(np.int64)}
+        yield pa.record_batch(_places(docs, bounds, starts) | found)
 
 
 def _cut(docs: pa.StructArray, window: int) -> pa.StructArray:
-    rows, cleared, alone = docs.flatten()
+    rows, estimated, alone = docs.flatten()
     texts = rows.field("text")
     words, bounds = split_words(texts)
-    repeated = _is_suspect(cleared, bounds, window)
+    repeated = _is_suspect(estimated, bounds, window)
     repeated[_first_words(alone, bounds) + alone.flatten().to_numpy()] = False
     starts = np.flatnonzero(repeated)
     removed = covered(starts, starts + window, len(words))
@@ -239,10 +246,10 @@ def _first_words(lists: pa.ListArray, bounds: np.ndarray) -> np.ndarray:
     return np.repeat(bounds[:-1], lists.value_lengths().fill_null(0))
 
 
-def _is_suspect(cleared: pa.ListArray, bounds: np.ndarray, window: int) -> np.ndarray:
-    start, length = (field.to_numpy() for field in cleared.flatten().flatten())
-    first = _first_words(cleared, bounds) + start
-    return _starts_window(bounds, window) & ~covered(first, first + length, bounds[-1])
+def _is_suspect(estimated: pa.ListArray, bounds: np.ndarray, window: int) -> np.ndarray:
+    start, length, estimate = (field.to_numpy() for field in estimated.flatten().flatten())
+    first = _first_words(estimated, bounds) + start
+    return _starts_window(bounds, window) & ~covered(first, first + length * (estimate == 1), bounds[-1])
 
 
 def _word_hashes(words: pa.BinaryArray) -> np.ndarray:
