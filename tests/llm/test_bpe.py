@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from tests.comparing import rows_by
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, sha256, stored_texts
 from wearline.llm import bpe, reports
+from wearline.llm.word_splitting import PLAIN_RANGES, WordSplitter
 from wearline.storage import small_table
 
 FRAGMENTS = [*"aAsSt'. \n\t1²é\u0301İΣß\xa0\x85\x1c\u2003\u3000\uffff’漢🙂", "  ", "'re", "aaaa", "<|endoftext|>", "<|"]
@@ -43,6 +44,14 @@ def test_every_character_of_the_first_scripts_encodes_as_in_the_library(both):
     assert_as_the_library(both, [f"A{c}b {c}{c} 1{c}.{c}'s  {c}" for c in map(chr, range(0x3100))])
 
 
+@pytest.mark.parametrize("script", PLAIN_RANGES)
+def test_common_scripts_encode_as_in_the_library_without_a_call_per_chunk(both, script, monkeypatch):
+    characters = [chr(code) for first, last in PLAIN_RANGES[script] for code in range(first, last + 1)]
+    mixed = "".join(random.Random(0).choices(characters + [" "] * (len(characters) // 5), k=20_000))
+    monkeypatch.delattr(WordSplitter, "_split_any")
+    assert_as_the_library(both, [mixed, *(f"A{c}b {c}.{c}1" for c in characters)])
+
+
 def test_very_long_words_and_texts_are_encoded_whole(both):
     letters = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=20_000))
     assert_as_the_library(both, ["a" * 50_001, " " * 9_999, "ab" * 7_000 + "." * 333, letters, prose(0, 50_000)])

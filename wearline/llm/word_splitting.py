@@ -11,6 +11,7 @@ import re
 import unicodedata
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -44,12 +45,22 @@ _WORD_END_NORMALIZERS = [
 _OPENS_WORD = np.arange(256) > 0x20
 _OPENS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 
-# Latin script and its punctuation: already composed, and classed and lower-cased alike by all Unicode versions.
-# The dotted capital I is left out, since its lower case holds a combining mark.
-_LATIN_RANGES = ((0x0000, 0x012F), (0x0131, 0x02FF), (0x2010, 0x2027))
-_LATIN = "".join(chr(code) for first, last in _LATIN_RANGES for code in range(first, last + 1))
-_BEYOND_LATIN = "[^" + "".join(rf"\x{{{first:X}}}-\x{{{last:X}}}" for first, last in _LATIN_RANGES) + "]"
-_LATIN_SPACES = " \t\n\x0b\x0c\r\x85\xa0"
+# *Plain* characters are already composed, and classed and lower-cased alike by all Unicode versions. Left out are the
+# dotted capital I, whose lower case holds a combining mark, and the capital sigma, whose lower case depends on context.
+PLAIN_RANGES = {
+    "Latin": ((0x0000, 0x012F), (0x0131, 0x02FF), (0x1E00, 0x1E9B), (0x1EA0, 0x1EF9)),
+    "Greek": ((0x0388, 0x038A), (0x038E, 0x03A1), (0x03A4, 0x03CE)),
+    "Cyrillic": ((0x0400, 0x0482), (0x048A, 0x04FF)),
+    "Hebrew": ((0x05D0, 0x05EA),),
+    "Arabic": ((0x0621, 0x063A), (0x0640, 0x064A), (0x0660, 0x0669)),
+    "punctuation": ((0x2010, 0x2027), (0x3001, 0x3003), (0x3008, 0x3011), (0xFF01, 0xFF5E)),
+    "kana": ((0x3041, 0x3094), (0x30A1, 0x30FC)),
+    "Han": ((0x4E00, 0x9FA5),),
+    "Hangul": ((0xAC00, 0xD7A3),),
+}
+_PLAIN = [span for spans in PLAIN_RANGES.values() for span in spans]
+_BEYOND_PLAIN = "[^" + "".join(rf"\x{{{first:X}}}-\x{{{last:X}}}" for first, last in _PLAIN) + "]"
+_PLAIN_SPACES = " \t\n\x0b\x0c\r\x85\xa0"
 _CHUNK_END = "\uffff"
 
 
@@ -76,7 +87,7 @@ class WordSplitter:
     """Splits chunks for one of the two common layouts of a byte-level tokenizer file.
 
     One keeps all text and attaches a space to the word after it. The other lower-cases and drops white space.
-    Latin chunks are split by one regular expression. All others go through the file's own normaliser and
+    Plain chunks are split by one regular expression. All others go through the file's own normaliser and
     pre-tokenizer, because their result depends on the Unicode tables that those were built with.
     """
 
@@ -94,19 +105,19 @@ class WordSplitter:
 
     def split(self, chunks: pa.StringArray) -> pa.ListArray:
         """The words of each chunk, as bytes."""
-        unusual = pc.match_substring_regex(chunks, _BEYOND_LATIN)
+        unusual = pc.match_substring_regex(chunks, _BEYOND_PLAIN)
         for special in self._specials:
             unusual = pc.or_(unusual, pc.match_substring(chunks, special))
-        latin = self._split_latin(chunks.filter(pc.invert(unusual)))
+        plain = self._split_plain(chunks.filter(pc.invert(unusual)))
         if not unusual.true_count:
-            return latin
-        others = pa.array(map(self._split_any, chunks.filter(unusual).to_pylist()), latin.type)
+            return plain
+        others = pa.array(map(self._split_any, chunks.filter(unusual).to_pylist()), plain.type)
         order = np.argsort(unusual.to_numpy(zero_copy_only=False), kind="stable")
-        return pa.concat_arrays([latin, others]).take(np.argsort(order))
+        return pa.concat_arrays([plain, others]).take(np.argsort(order))
 
-    def _split_latin(self, chunks: pa.StringArray) -> pa.ListArray:
+    def _split_plain(self, chunks: pa.StringArray) -> pa.ListArray:
         joined = _CHUNK_END.join([*chunks.to_numpy(zero_copy_only=False), ""])
-        found = pa.array(self._latin_pattern.findall(joined if self.keeps_text else joined.lower()), pa.string())
+        found = pa.array(self._plain_pattern.findall(joined if self.keeps_text else joined.lower()), pa.string())
         is_end = pc.equal(found, _CHUNK_END).to_numpy(zero_copy_only=False)
         ends = np.flatnonzero(is_end) - np.arange(len(chunks))
         return as_lists(np.concatenate([[0], ends]), found.filter(~is_end).cast(pa.binary()))
@@ -122,12 +133,12 @@ class WordSplitter:
         return words
 
     @cached_property
-    def _latin_pattern(self) -> re.Pattern:
+    def _plain_pattern(self) -> re.Pattern:
         members = {"L": "", "N": "", "other": ""}
-        for character in sorted({*_LATIN, *_LATIN.lower()} - {*_LATIN_SPACES}):
-            kind = unicodedata.category(character)[0]
-            members[kind if kind in members else "other"] += re.escape(character)
-        letter, number, other, space = (f"[{characters}]" for characters in (*members.values(), _LATIN_SPACES))
+        plain = "".join("".join(map(chr, range(first, last + 1))) for first, last in _PLAIN)
+        for category, characters in groupby(sorted({*plain, *plain.lower()} - {*_PLAIN_SPACES}), unicodedata.category):
+            members[category[0] if category[0] in members else "other"] += re.escape("".join(characters))
+        letter, number, other, space = (f"[{characters}]" for characters in (*members.values(), _PLAIN_SPACES))
         if self.keeps_text:
             words = f" ?{letter}+| ?{number}+| ?{other}+|{space}+(?={space}|{_CHUNK_END})|{space}+"
         else:
