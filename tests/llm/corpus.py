@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from wearline.llm.tables import TABLES
 from wearline.storage import small_table
 
 ODD_TEXTS = [
@@ -62,7 +63,8 @@ def stored_texts(data_dir):
 
 def run_sql(sql, data_dir):
     with duckdb.connect() as database:
-        database.sql(f"CREATE VIEW documents AS FROM '{Path(data_dir, 'documents.parquet')}'")
+        for name in TABLES:
+            database.sql(f"CREATE VIEW {name} AS FROM '{Path(data_dir, name)}.parquet'")
         return pa.table(database.sql(sql))
 
 

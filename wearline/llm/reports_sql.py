@@ -1,4 +1,4 @@
-"""DuckDB SQL that states the reports which SQL can express, over a view ``documents``."""
+"""DuckDB SQL that states the reports which SQL can express, over views named like the corpus tables."""
 
 _WORDS = r"""
     texts AS (
@@ -52,3 +52,110 @@ COMMON_LINES = r"""
     FROM judged
     GROUP BY doc_id
 """
+
+REPEATED_BYTES = """
+    WITH contents AS (SELECT doc_id, encode(coalesce(text, '')) AS content FROM documents),
+    places AS (SELECT doc_id, content, unnest(range(1, octet_length(content) + 1)) AS place FROM contents),
+    strings AS (
+        SELECT doc_id, place, hex(content[place:place]) AS byte,
+            CASE WHEN place + 199 <= octet_length(content) THEN md5_number(content[place:place + 199]) END AS string
+        FROM places
+    ),
+    counted AS (SELECT *, count(string) OVER (PARTITION BY string) > 1 AS repeats FROM strings),
+    judged AS (
+        SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 199 PRECEDING) AS removed FROM counted
+    ),
+    spans AS (
+        SELECT *, removed AND NOT lag(removed, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS opens FROM judged
+    )
+    SELECT doc_id, count(byte) AS n_bytes, count(byte) FILTER (removed) AS n_removed,
+        count(byte) FILTER (opens) AS n_spans,
+        sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT removed), ''))) AS kept_sha256
+    FROM documents LEFT JOIN spans USING (doc_id)
+    GROUP BY doc_id
+"""
+
+
+def _assigned(n_updates: int) -> str:
+    """Each part's nearest entry, after the codebooks have been updated so many times."""
+    return f"""
+    assigned_{n_updates} AS (
+        SELECT vec_id, part, entry, sum((value - centre) * (value - centre)) AS distance
+        FROM components JOIN codebooks_{n_updates} USING (part, place)
+        GROUP BY vec_id, part, entry
+        QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1
+    )
+"""
+
+
+def _updated(n_updates: int) -> str:
+    """The codebooks after so many updates, from the assignment before the last."""
+    return f"""
+    codebooks_{n_updates} AS (
+        SELECT entry, part, place, coalesce(mean, centre) AS centre
+        FROM codebooks_{n_updates - 1} LEFT JOIN (
+            SELECT entry, place, floor(sum(value) / count(*))::BIGINT AS mean
+            FROM assigned_{n_updates - 1} JOIN components USING (vec_id, part) GROUP BY entry, place
+        ) USING (entry, place)
+    )
+"""
+
+
+VECTOR_CODES = f"""
+    WITH usable AS (FROM embeddings WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
+    listed AS (
+        SELECT vec_id, len(embedding) // 16 AS width, unnest(embedding) AS x, generate_subscripts(embedding, 1) AS place
+        FROM usable
+    ),
+    components AS (
+        SELECT vec_id, (place - 1) // width AS part, place, floor(256 * x::DOUBLE)::BIGINT AS value FROM listed
+    ),
+    codebooks_0 AS (
+        SELECT dense_rank() OVER (ORDER BY vec_id) - 1 AS entry, part, place, value AS centre
+        FROM components QUALIFY entry < 64
+    ),
+    {_assigned(0)}, {_updated(1)}, {_assigned(1)}, {_updated(2)}, {_assigned(2)},
+    coded AS (
+        SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code, sum(distance)::BIGINT AS error
+        FROM assigned_2 GROUP BY vec_id
+    )
+    SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+        (SELECT sha256(string_agg(centre::TEXT, ',' ORDER BY part, entry, place)) FROM codebooks_2) AS codebooks_sha256
+    FROM coded JOIN usable USING (vec_id)
+"""
+
+FILTER_ORDERS = f"""
+    WITH RECURSIVE {_WORDS},
+    judged AS (
+        SELECT coalesce(lang, '') AS part, quality = 1 AS is_good, toxic = 1 AS is_toxic, concat(
+            if(len(words) < 100, 'A', ''),
+            if(100 * len(list_distinct(words)) < 80 * len(words), 'B', ''),
+            if(100 * len(regexp_extract_all(text, '[A-Z]')) > 10 * length(text), 'C', ''),
+            if(regexp_matches(text, '[#$%&*|]'), 'D', ''),
+            if(doc_id > min(doc_id) OVER (PARTITION BY text), 'E', '')
+        ) AS failed
+        FROM texts JOIN (SELECT doc_id, lang FROM documents) USING (doc_id) LEFT JOIN labels USING (doc_id)
+    ),
+    letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+    orders AS (
+        SELECT '' AS filter_order
+        UNION ALL
+        SELECT filter_order || letter FROM orders JOIN letters ON NOT contains(filter_order, letter)
+    ),
+    steps AS (SELECT *, strpos(filter_order, letter)::INT AS step FROM orders, letters WHERE length(filter_order) = 5),
+    outcomes AS (
+        SELECT *, contains(failed, letter) AS fails,
+            translate(failed, left(filter_order, step - 1), '') <> failed AS gone
+        FROM judged, steps
+    )
+    SELECT part, filter_order, step,
+        count(*) FILTER (NOT fails AND NOT gone) AS kept,
+        count(*) FILTER (fails AND NOT gone) AS removed,
+        count(*) FILTER (fails AND gone) AS redundant,
+        count(*) FILTER (failed = letter) AS unique_fails,
+        count(*) FILTER (fails AND NOT gone AND is_good) AS good_lost,
+        count(*) FILTER (fails AND NOT gone AND is_toxic) AS toxic_lost,
+        (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+    FROM outcomes
+    GROUP BY part, filter_order, step, letter
+"""
