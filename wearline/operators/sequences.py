@@ -15,6 +15,9 @@ from wearline.partitioning import spread, top_rows
 
 _IN_CYCLE_ORDER = "sort_array(collect_list(struct(cycle_no, step))) AS steps"
 
+# Parquet packs dictionary codes in groups of this many, and only the start of a group is sure to fall on a byte.
+_PACKED_VALUES = 8
+
 
 def cut_segments(indexed_readings: DataFrame, step: Column, seq_len: int = SEQ_LEN, span: int = 256) -> DataFrame:
     """Cut histories into overlapping segments that between them hold every window exactly once.
@@ -49,10 +52,17 @@ def cut_segments(indexed_readings: DataFrame, step: Column, seq_len: int = SEQ_L
 
 
 def sliding_windows(segments: DataFrame, seq_len: int = SEQ_LEN) -> DataFrame:
-    """Write out every window of segments that were cut for ``seq_len``, labelled at its last reading."""
+    """Write out every window of segments that were cut for ``seq_len``, labelled at its last reading.
+
+    A segment's windows come in sweeps, such as all even ones and then all odd ones, so that the readings which a row
+    shares with the row before lie a whole number of packed groups apart. In a Parquet file they are then the same
+    bytes, which compression stores once.
+    """
+    n_sweeps, last = seq_len % _PACKED_VALUES or _PACKED_VALUES, f"size(cycles) - {seq_len}"
     windows = (
         segments.where(f"size(cycles) >= {seq_len}")
-        .selectExpr("*", f"explode(sequence(0, size(cycles) - {seq_len})) AS first")
+        .selectExpr("*", f"explode(sequence(0, least({n_sweeps - 1}, {last}))) AS sweep")
+        .selectExpr("*", f"explode(sequence(sweep, {last}, {n_sweeps})) AS first")
         .selectExpr(
             "engine_id",
             f"cycles[first + {seq_len - 1}] AS end_cycle",
