@@ -78,3 +78,15 @@ def test_the_bounds_on_a_tasks_memory_change_no_prediction(spark, monkeypatch):
     monkeypatch.setattr(forest_levels, "_BROOD_PARENTS", 3)
     monkeypatch.setattr(forest_levels, "_TASK_BROODS", 4)
     assert predictions(forest.predict(forest.fit_forest(training, 3, 5), training)) == whole
+
+
+def test_importances_are_all_zero_if_no_tree_splits(spark):
+    training = readings(spark, 300).selectExpr("* EXCEPT (rul)", "125 AS rul")
+    assert forest.fit_forest(training, n_trees=3).importances() == [0] * 6
+
+
+def test_trees_that_never_split_do_not_thin_out_the_importances(spark):
+    training = readings(spark, 150).where("cycle_no IN (1, 150)")
+    fitted = forest.fit_forest(training, n_trees=20)
+    assert 0 < np.count_nonzero(fitted.nodes["decrease"][:20]) < 20
+    assert fitted.importances() == [1, 0, 0, 0, 0, 0]
