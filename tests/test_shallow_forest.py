@@ -1,14 +1,17 @@
 """Shallow forests against MLlib's forest of the same seed, and the work that they save."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pytest import approx
 
+from tests import made_up
 from wearline.functions.draws import poisson_draws
 from wearline.models import forest, forest_levels
 from wearline.operators.readings import CYCLE_KEY
+from wearline.plans import forests
 
 
 def readings(spark, n_rows):
@@ -90,3 +93,28 @@ def test_trees_that_never_split_do_not_thin_out_the_importances(spark):
     fitted = forest.fit_forest(training, n_trees=20)
     assert 0 < np.count_nonzero(fitted.nodes["decrease"][:20]) < 20
     assert fitted.importances() == [1, 0, 0, 0, 0, 0]
+
+
+@pytest.mark.parametrize("labels", [[0, 1, 125], [-127, 3, 127], [0.5, 7.25, -1.0], [128, -4_000, 2**20]])
+def test_sums_that_share_a_double_are_handed_over_before_they_mix(monkeypatch, labels):
+    rng, n_rows = np.random.default_rng(0), 30
+    bins, weights = rng.integers(4, size=(2, n_rows), dtype=np.uint8), rng.integers(3, size=n_rows, dtype=np.uint8)
+    labels = rng.choice(labels, n_rows).astype(float)
+    block = pa.record_batch({"bins": [bins.tobytes()], "weights": [weights.tobytes()], "labels": [labels.tobytes()]})
+    monkeypatch.setattr(forest_levels, "_PACKED_WEIGHT", 64)
+
+    root, sums = forest_levels._leaves(0, np.arange(1), 0.0), np.zeros((3, 2, 1, 4))
+    for part in forest_levels._count(iter([block] * 20), root, 0, (2, 4), {-1: np.array([[0]])}):
+        forest_levels._add_slots(sums, part["histograms"][0].as_buffer())
+    expected = [[[20 * np.bincount(own, weights * labels**power, 4)] for own in bins] for power in range(3)]
+    np.testing.assert_array_equal(sums, expected)
+
+
+def test_importances_are_found_without_storing_the_scaled_rows(spark, tmp_path, monkeypatch):
+    data_dir = made_up.write_tables(tmp_path, {"train_cycles": made_up.awkward_tables()["train_cycles"]})
+    frame_type, stored = type(spark.range(0)), set()
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: stored.update(frame.columns) or checkpoint(frame))
+    ranked = forests.forest_feature_importance(spark, data_dir, n_trees=2, max_depth=2).collect()
+    assert sum(row.importance for row in ranked) == approx(1)
+    assert "bins" in stored and "features" not in stored

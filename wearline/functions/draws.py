@@ -8,6 +8,7 @@ calls step together. A state has a column per lane: the pool of earlier words, o
 from __future__ import annotations
 
 import math
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -97,6 +98,7 @@ def _lanes(state: np.ndarray, steps: int, doublings: int) -> np.ndarray:
     return state
 
 
+@cache
 def _characteristic_polynomial() -> int:
     """The generator's recurrence, found by the method of Berlekamp and Massey. A polynomial is an integer's bits."""
     _, heads = _advance(_seeded(0), 2 * _DEGREE)
