@@ -126,3 +126,44 @@ def test_a_table_that_was_replaced_is_followed_afresh(spark, tmp_path):
     for lifetime in (10, 5):
         data_dir = made_up.write_tables(tmp_path, {"train_cycles": made_up.failures([lifetime])})
         assert live.stream_rul_labels(spark, data_dir).collect() == [(1, lifetime, 1, 0)]
+
+
+def test_a_batch_of_labels_is_shuffled_once_and_written_as_one_file_per_bucket(spark, tmp_path, monkeypatch):
+    def checked_upsert(table, changes, version, upsert=KeyedTable.upsert):
+        plan = changes._jdf.queryExecution().executedPlan().toString()
+        assert plan.partition("InMemoryTableScan")[0].count("Exchange") == 1
+        upsert(table, changes, version)
+
+    monkeypatch.setattr(KeyedTable, "upsert", checked_upsert)
+    rows = [(100 * engine + cycle, 1, engine, cycle) for engine in range(40) for cycle in range(1, 60)]
+    data_dir = made_up.write_tables(tmp_path / "data", {"train_cycles": rows})
+    assert_up_to_date(spark, "stream_rul_labels", live.stream_rul_labels(spark, data_dir, str(tmp_path)), data_dir)
+    assert {len(list(bucket.glob("*.parquet"))) for bucket in tmp_path.glob("rul_labels/*/bucket=*")} == {1}
+
+
+def test_the_labels_of_a_very_long_history_are_written_by_many_tasks(spark, tmp_path):
+    data_dir = made_up.write_tables(tmp_path / "data", {"train_cycles": [(no, 1, 7, no) for no in range(20_000)]})
+    assert_up_to_date(spark, "stream_rul_labels", live.stream_rul_labels(spark, data_dir, str(tmp_path)), data_dir)
+    assert max(len(read_report(tmp_path, file)) for file in tmp_path.glob("rul_labels/*/*/*.parquet")) < 20_000 / 4
+
+
+def test_labels_of_odd_rows_by_hand(spark, tmp_path):
+    # Made up: rows without an engine, a cycle or a reading number, copies, restated cycles and a cycle below zero.
+    first = [(1, 1, None, 900), (2, 1, 1, None), (None, 1, 1, 1), (3, 1, 1, 2), (3, 1, 1, 2), (5, 1, 1, 200)]
+    second = [(4, 1, 1, 200), (6, 1, 1, 2), (7, 1, 1, 203), (2**62 + 1, 1, -2, -300), (9, 1, -2, 0)]
+    data_dir = made_up.write_tables(tmp_path, {"train_cycles": first})
+    assert sorted(live.stream_rul_labels(spark, data_dir).collect()) == [
+        (1, 1, None, 125),
+        (1, 2, 3, 125),
+        (1, 200, 5, 0),
+    ]
+    made_up.write_part(data_dir, "train_cycles", second, part=1)
+    made_up.write_part(data_dir, "train_cycles", [], part=2)
+    assert sorted(live.stream_rul_labels(spark, data_dir, files_per_batch=1).collect()) == [
+        (-2, -300, 2**62 + 1, 125),
+        (-2, 0, 9, 0),
+        (1, 1, None, 125),
+        (1, 2, 6, 125),
+        (1, 200, 5, 3),
+        (1, 203, 7, 0),
+    ]

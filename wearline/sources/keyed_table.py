Write a batch of stream_rul_labels as a few files per bucket

Symptom: The cost of storing and reading the labels of stream_rul_labels grew with the square of the shuffle partitions.
Evidence: Spark turns adaptive execution off in a stateful batch and ignores the table's rebalance hint, so every task wrote a Parquet file to every bucket; at 211 partitions a run over 0.2 million readings was stopped unfinished after 73 s.
Fix: The shuffle that drops repeated labels now deals them by bucket, in pieces of 128 cycles so that a long history still spreads over the tasks; no shuffle is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2231 -> 1081 s, shuffle 0.75 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.46 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 5491 -> 3818 s, shuffle 4.38 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 2.67 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 201 -> 185 MB; with hot keys, at 1 GB of input CPU 2016 -> 999 s, shuffle 0.64 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.42 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 75 -> 88 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Sequence
 
@@ -53,6 +54,17 @@ class KeyedTable:
         """The buckets that hold the keys of ``rows``."""
         return [bucket for (bucket,) in rows.select(self.bucket()).distinct().collect()]
 
+    def by_writer(self, rows: DataFrame, piece: str) -> DataFrame:
+        """Add ``writer``, a task that gets rows of few buckets, and move the rows there.
+
+        Adaptive execution gathers a bucket's rows by itself, but it is off in the batches of a stateful stream, where
+        every task would write a file to every bucket. ``piece`` is SQL that numbers the parts of a large ``bucket_by``
+        group; they go to successive tasks.
+        """
+        n_writers = self.n_buckets * math.ceil(parallelism(self.spark) / self.n_buckets)
+        writer = F.expr(f"int(pmod(pmod(xxhash64({self._bucket_by or 0}), {n_writers}) + ({piece}), {n_writers}))")
+        return rows.withColumn("writer", writer).repartitionById(n_writers, "writer")
+
     def next_version(self) -> int:
         """One more than the last committed version; 0 for a table that does not exist yet."""
         return max((int(name.removesuffix(".json")) + 1 for name in self._folder.names("[0-9]*.json")), default=0)

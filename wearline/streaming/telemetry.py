@@ -15,12 +15,16 @@ from wearline.defaults import RUL_CAP
 from wearline.functions.columns import finite, strings, utc_date, variance
 from wearline.operators.profiling import long_form
 from wearline.operators.readings import CYCLE_KEY, OBSERVATION_COLUMNS, missing_as_null
+from wearline.partitioning import top_rows
 from wearline.sources.keyed_table import KeyedTable
 from wearline.sources.schemas import FEATURES
 from wearline.streaming.live_table import LiveTable, as_records, sent_last, stateful, thin_out
 
 _SENT = np.dtype([("cycle_no", "<i4"), ("reading_id", "<i8")])
 
+# An engine's labels are written in pieces of this many cycles, so that no engine crowds one task.
+_PIECE_CYCLES = 128
+
 
 def _upserted(changes: DataFrame, folder: str, name: str, keys: list[str]) -> LiveTable:
     table = KeyedTable(changes.sparkSession, f"{folder}/{name}", changes.schema.toNullable().toDDL(), keys, keys[0])
@@ -41,7 +45,8 @@ def rul_labels(telemetry: DataFrame, folder: str, cap: int = RUL_CAP) -> LiveTab
     two rows for a cycle the table keeps the higher reading, and then the higher label.
     """
     spark, schema = telemetry.sparkSession, "engine_id bigint, cycle_no int, reading_id bigint, rul int"
-    labels = KeyedTable(spark, f"{folder}/rul_labels", schema, CYCLE_KEY, "engine_id", ranked_by=["reading_id", "rul"])
+    ranking = ["reading_id", "rul"]
+    labels = KeyedTable(spark, f"{folder}/rul_labels", schema, CYCLE_KEY, "engine_id", ranked_by=ranking)
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Cycles that are capped even among their neighbours need no state, and bypass their engine's task."""
@@ -64,8 +69,8 @@ def rul_labels(telemetry: DataFrame, folder: str, cap: int = RUL_CAP) -> LiveTab
 
     @stateful
     def commit(revised: DataFrame, batch_no: int) -> None:
-        highest = (F.max(name).alias(name) for name in ("reading_id", "rul"))
-        labels.upsert(revised.groupBy(*CYCLE_KEY).agg(*highest), batch_no)
+        placed = labels.by_writer(revised, piece=f"cycle_no DIV {_PIECE_CYCLES}")
+        labels.upsert(top_rows(placed, ["writer", *CYCLE_KEY], ranking).drop("writer"), batch_no)
 
     readings = telemetry.select(*CYCLE_KEY, "reading_id")
     routed = readings.mapInPandas(route, f"{readings.schema.toDDL()}, is_open boolean, owner bigint")
