@@ -9,7 +9,9 @@ from tests import made_up
 from tests.comparing import assert_same_rows, read_report, run_sql
 from wearline.plans import ingestion, live, live_sql, scoring
 from wearline.sources.keyed_table import KeyedTable
+from wearline.sources.tables import load_stream
 from wearline.streaming.live_table import LiveTable
+from wearline.streaming.telemetry import rul_labels
 
 FOLLOWED_TABLE = {
     "stream_ingest_lines": "telemetry_lines",
@@ -167,3 +169,16 @@ def test_labels_of_odd_rows_by_hand(spark, tmp_path):
         (1, 200, 5, 3),
         (1, 203, 7, 0),
     ]
+
+
+def test_labels_leave_python_in_far_fewer_rows_than_there_are_labels(spark, tmp_path):
+    rows = [(1_000 * size + cycle, 1, size, cycle) for size in (1, 7, 8, 9, 126, 300) for cycle in range(size)]
+    data_dir = made_up.write_tables(tmp_path / "data", {"train_cycles": rows})
+    table = rul_labels(load_stream(spark, data_dir, "train_cycles"), str(tmp_path))
+    query = table.start()
+    query.awaitTermination()
+    assert_up_to_date(spark, "stream_rul_labels", table.read(), data_dir)
+    step = query._jsq.streamingQuery().lastExecution().executedPlan()
+    while step.nodeName() != "FlatMapGroupsInPandasWithState":
+        step = step.children().head()
+    assert 0 < step.metrics().apply("numOutputRows").value() < len(rows) / 5

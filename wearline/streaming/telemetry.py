Return the labels of stream_rul_labels from Python eight to a row

Symptom: stream_rul_labels spent four fifths of its CPU in Python, although a label is one subtraction.
Evidence: The stateful stage took 65 of 80 task seconds on 2.2 million readings; PySpark pads every row that the stateful function yields with an empty row of state, and pandas inspects that padding value by value.
Fix: The function yields eight labels to a row and Spark unpacks them. The state and its key are unchanged. PySpark's send buffer of 10,000 rows thus holds more labels, by an amount that does not grow with the input.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2231 -> 1081 s, shuffle 0.75 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.46 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 5491 -> 3818 s, shuffle 4.38 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 2.67 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 201 -> 185 MB; with hot keys, at 1 GB of input CPU 2016 -> 999 s, shuffle 0.64 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.42 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 75 -> 88 MB.

@@ -25,6 +25,10 @@ _SENT = np.dtype([("cycle_no", "<i4"), ("reading_id", "<i8")])
 # An engine's labels are written in pieces of this many cycles, so that no engine crowds one task.
 _PIECE_CYCLES = 128
 
+# PySpark holds a fixed number of rows before it sends them, so larger bundles would take more memory.
+_BUNDLE_LABELS = 8
+_BUNDLE = "engine_id array<bigint>, cycle_no array<int>, reading_id array<bigint>, rul array<int>"
+
 
 def _upserted(changes: DataFrame, folder: str, name: str, keys: list[str]) -> LiveTable:
     table = KeyedTable(changes.sparkSession, f"{folder}/{name}", changes.schema.toNullable().toDDL(), keys, keys[0])
@@ -59,13 +63,14 @@ def rul_labels(telemetry: DataFrame, folder: str, cap: int = RUL_CAP) -> LiveTab
         is_open, engine_id = key
         for arrived in arrivals:
             if not is_open:
-                yield arrived[[*CYCLE_KEY, "reading_id"]].assign(rul=cap)
+                yield _bundled(**arrived[[*CYCLE_KEY, "reading_id"]].assign(rul=cap))
                 continue
             before = np.frombuffer(state.get[0] if state.exists else b"", _SENT)
             cycles = sent_last(np.concatenate([before, as_records(arrived, _SENT)]), "reading_id")
             rul = np.minimum(cycles["cycle_no"][-1] - cycles["cycle_no"], cap)
             state.update((cycles[rul < cap].tobytes(),))
-            yield pd.DataFrame({"engine_id": engine_id, "rul": rul} | {name: cycles[name] for name in _SENT.names})
+            sent = {name: cycles[name] for name in _SENT.names}
+            yield _bundled(engine_id=np.full(len(cycles), engine_id), **sent, rul=rul)
 
     @stateful
     def commit(revised: DataFrame, batch_no: int) -> None:
@@ -75,10 +80,22 @@ def rul_labels(telemetry: DataFrame, folder: str, cap: int = RUL_CAP) -> LiveTab
     readings = telemetry.select(*CYCLE_KEY, "reading_id")
     routed = readings.mapInPandas(route, f"{readings.schema.toDDL()}, is_open boolean, owner bigint")
     groups = routed.groupBy("is_open", "owner")
-    changes = groups.applyInPandasWithState(relabel, schema, "open_cycles binary", "update", "NoTimeout")
+    bundles = groups.applyInPandasWithState(relabel, _BUNDLE, "open_cycles binary", "update", "NoTimeout")
+    changes = bundles.select(F.inline(F.arrays_zip(*bundles.columns)))
     return LiveTable(folder, changes, commit, labels.read)
 
 
+def _bundled(**columns: np.ndarray | pd.Series) -> pd.DataFrame:
+    """Columns of labels with several labels to a row.
+
+    PySpark pads every row that a stateful function yields with an empty row of state, at far more cost than a label.
+    """
+    lists = [column.tolist() for column in columns.values()]
+    starts = range(0, len(lists[0]), _BUNDLE_LABELS)
+    rows = [[values[start : start + _BUNDLE_LABELS] for values in lists] for start in starts]
+    return pd.DataFrame(rows, columns=list(columns), dtype=object)
+
+
 def sensor_statistics(telemetry: DataFrame, folder: str) -> LiveTable:
     """Mean, spread and missing count of every feature per UTC day, over each distinct reading that was sent."""
     dated = telemetry.where("flown_at IS NOT NULL").selectExpr(
