Count and sort the values of in_service_drift in smaller tasks

Symptom: Tasks of in_service_drift held many times the bytes they read, and so spill once memory is short.
Evidence: On 2.9 million readings a task kept its sorted readings beside a hash table of values of every age and fleet (143 MB); the final count (101 MB) and the sort by value (135 MB) ran in as few tasks as the readings, at up to 24 rows per reading.
Fix: Readings of one fleet and age meet before they are taken apart, so a value is counted in one task only, and all steps on single values get four tasks per shuffle partition. A fleet and age above a task's share is cut into pieces; a scan of the keys finds these, and there are fewer of them than tasks.
Effect: at 1 GB of input CPU 1699 -> 1014 s, shuffle 6.54 -> 7.23 GB, spill 1.06 -> 0.00 GB, read 0.68 -> 0.84 GB, longest task 58 -> 10 s, peak JVM execution memory of a task 1493 -> 537 MB; at 6 GB of input CPU 6168 -> 3492 s, shuffle 34.08 -> 37.84 GB, spill 6.59 -> 0.00 GB, read 4.02 -> 4.93 GB, longest task 45 -> 13 s, peak JVM execution memory of a task 1426 -> 839 MB; with hot keys, at 1 GB of input CPU 946 -> 872 s, shuffle 5.10 -> 5.93 GB, spill 0.86 -> 0.00 GB, read 0.68 -> 0.83 GB, longest task 32 -> 6 s, peak JVM execution memory of a task 1070 -> 537 MB.

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from wearline.functions.columns import strings
 from wearline.operators.profiling import feature_values
-from wearline.partitioning import with_range_tier
+from wearline.operators.readings import CYCLE_KEY
+from wearline.partitioning import parallelism, with_range_tier
 from wearline.sources.schemas import FEATURES
 
 _PEER_GROUP = ("feature_no", "cycle_no")
 
+# A reading takes several times the room once each of its values is a row, so values get more tasks than readings.
+_TASKS_PER_PARTITION = 4
+
 
 def feature_shifts(training: DataFrame, in_service: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Per fleet in service and feature, where its values lie among their *peers*: training values of the same age.
@@ -46,15 +50,16 @@ def feature_shifts(training: DataFrame, in_service: DataFrame, features: Sequenc
 
 
 def _among_peers(training: DataFrame, in_service: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each fleet's distinct values with their count ``n``, and their ``n_peers``, ``n_below`` and ``n_equal``.
+    """Each fleet's :func:`_value_counts`, and their ``n_peers``, ``n_below`` and ``n_equal``.
 
     No value is paired with its peers. Both sides are counted and sorted together, a range at a time, and a range only
     needs to know how many peers the others hold.
     """
+    n_tasks = _TASKS_PER_PARTITION * parallelism(training.sparkSession)
     peers = training.withColumn("fleet_id", F.lit(None).cast("bigint"))
-    present = DataFrame.union(*(feature_values(side, features, "fleet_id", "cycle_no") for side in (peers, in_service)))
-    counted = present.groupBy(*_PEER_GROUP, "value", "fleet_id").agg(F.expr("count(*) AS n"))
-    ranges = with_range_tier(counted, *_PEER_GROUP, "value").withColumn("peers", F.expr("if(fleet_id IS NULL, n, 0)"))
+    readings = DataFrame.union(*(side.select("fleet_id", *CYCLE_KEY, *features) for side in (peers, in_service)))
+    ranges = with_range_tier(_value_counts(readings, features, n_tasks), *_PEER_GROUP, "value", n_ranges=n_tasks)
+    ranges = ranges.withColumn("peers", F.expr("if(fleet_id IS NULL, n, 0)"))
 
     group, stretch = Window.partitionBy(*_PEER_GROUP), [*_PEER_GROUP, "range_no"]
     others = (
@@ -68,5 +73,25 @@ def _among_peers(training: DataFrame, in_service: DataFrame, features: Sequence[
     )
     by_value = Window.partitionBy(*stretch).orderBy("value")
     running = {"n_up_to": F.sum("peers").over(by_value), "n_equal": F.sum("peers").over(by_value.rangeBetween(0, 0))}
-    placed = ranges.withColumns(running).where("fleet_id IS NOT NULL").join(others, stretch)
-    return placed.withColumn("n_below", F.expr("n_earlier + n_up_to - n_equal"))
+    placed = ranges.repartition(n_tasks, *stretch).withColumns(running).where("fleet_id IS NOT NULL")
+    return placed.join(others, stretch).withColumn("n_below", F.expr("n_earlier + n_up_to - n_equal"))
+
+
+def _value_counts(readings: DataFrame, features: Sequence[str], n_tasks: int) -> DataFrame:
+    """How often (``n``) each value of a feature occurs in a *cohort*, the readings of one fleet at one age.
+
+    A cohort's readings meet in a task before they are taken apart, so each value is counted in that task only. A cohort
+    with more than a task's share of the readings is cut into pieces, each of which has its own rows. There are fewer
+    such cohorts than tasks, however large the input.
+    """
+    readings = readings.withColumn("cohort", F.xxhash64("cycle_no", "fleet_id"))
+    sizes = readings.groupBy("cohort").agg(F.expr("count(*) AS size"))
+    total = sizes.agg(F.sum("size")).scalar()
+    crowded = sizes.select("cohort", F.ceil(n_tasks * F.col("size") / total).alias("n_pieces")).where("n_pieces > 1")
+    pieces = (
+        readings.join(F.broadcast(crowded), "cohort", "left")
+        .withColumn("piece", F.expr("int(pmod(xxhash64(engine_id), coalesce(n_pieces, 1)))"))
+        .repartition(n_tasks, "fleet_id", "cycle_no", "piece")
+    )
+    present = feature_values(pieces, features, "fleet_id", "cycle_no", "piece")
+    return present.groupBy(*_PEER_GROUP, "value", "fleet_id", "piece").agg(F.expr("count(*) AS n")).drop("piece")

@@ -107,12 +107,14 @@ def hash_tiers(column: str) -> list[str]:
     return [f"shiftright({column}, 50)"]
 
 
-def with_range_tier(frame: DataFrame, *order: str) -> DataFrame:
+def with_range_tier(frame: DataFrame, *order: str, n_ranges: int | None = None) -> DataFrame:
     """Add ``range_no``, an evenly filled tier for values whose spacing is unknown.
 
-    Spark finds the range bounds by sampling, so a checkpoint pins them for every later reader.
+    Spark finds the range bounds by sampling, so a checkpoint pins them for every later reader. Without ``n_ranges``
+    it also chooses their number.
     """
-    return checkpointed(frame.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
+    ranges = frame.repartitionByRange(n_ranges, *order) if n_ranges else frame.repartitionByRange(*order)
+    return checkpointed(ranges.withColumn("range_no", F.spark_partition_id()))
 
 
 def running(
