Shuffle the early cycles of sequence_backtest once instead of twice

Symptom: sequence_backtest shuffled 308 MB for 65 MB of input.
Evidence: Every reading moved twice with its sensor values: 158 MB to learn its position in its history, then 146 MB to reach the segment in which its windows are scored.
Fix: A cycle too early to lie outside its engine's first segment needs no position, so it goes straight there and its repeats are dropped on arrival. Only later cycles take both shuffles, so the gain shrinks for histories far longer than a segment of 256 readings. Segments and their tasks are as before, and no broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3447 -> 2145 s, shuffle 3.09 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 1.27 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 470 -> 110 MB; at 6 GB of input CPU 16488 -> 11138 s, shuffle 18.22 -> 10.49 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 7.45 GB, longest task 78 -> 63 s, peak JVM execution memory of a task 336 -> 344 MB; with hot keys, at 1 GB of input CPU 3106 -> 2646 s, shuffle 3.86 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 1.31 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 403 -> 411 MB.

@@ -80,12 +80,15 @@ def indexed_readings(telemetry: DataFrame, index: DataFrame | None = None) -> Da
     all meet in one task, are the repeats dropped in a shuffle of their own.
     """
     index = checkpointed(cycle_index(telemetry)) if index is None else index
-    if index.selectExpr(f"max(n_rows) > {CROWD_ROWS}").first()[0]:
-        telemetry = valid_readings(telemetry)
-    joined = telemetry.withColumn("word", F.expr(_WORD)).join(index, ["engine_id", "word"])
+    joined = uncrowded(telemetry, index).withColumn("word", F.expr(_WORD)).join(index, ["engine_id", "word"])
     return _with_position(top_rows(joined, ["engine_id", "word", "cycle_no"], ["reading_id"]))
 
 
+def uncrowded(telemetry: DataFrame, index: DataFrame) -> DataFrame:
+    """The valid readings if a checkpointed :func:`cycle_index` shows a crowd of repeats, and else all raw rows."""
+    return valid_readings(telemetry) if index.selectExpr(f"max(n_rows) > {CROWD_ROWS}").first()[0] else telemetry
+
+
 def stored_readings(telemetry: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """:func:`indexed_readings` in the shared folder, for jobs that fit a scaler first and then read the rows again."""
     return staged(indexed_readings(telemetry.select("engine_id", "cycle_no", "reading_id", *FEATURES), index))

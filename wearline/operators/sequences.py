@@ -6,26 +6,32 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.defaults import SEQ_LEN
 from wearline.operators.cycles import with_rul
-from wearline.partitioning import spread, top_rows
+from wearline.partitioning import keyed, spread, top_rows
 
+_SEGMENT = ("engine_id", "segment_no")
 _IN_CYCLE_ORDER = "sort_array(collect_list(struct(cycle_no, step))) AS steps"
 
 # Parquet packs dictionary codes in groups of this many, and only the start of a group is sure to fall on a byte.
 _PACKED_VALUES = 8
 
 
-def cut_segments(indexed_readings: DataFrame, step: Column, seq_len: int = SEQ_LEN, span: int = 256) -> DataFrame:
+def cut_segments(
+    indexed_readings: DataFrame, step: Column, seq_len: int = SEQ_LEN, span: int = 256, raw: DataFrame | None = None
+) -> DataFrame:
     """Cut histories into overlapping segments that between them hold every window exactly once.
 
     Segment ``segment_no`` owns ``span`` successive readings and repeats the ``seq_len - 1`` before them.
     ``readings`` holds ``step`` for each of these and ``cycles`` their cycles; ``end_cycles`` are those of the owned
     readings, which come last. Windows stay implicit, so the data grows by ``seq_len / span`` instead of
     ``seq_len``-fold, and a history of any length spreads over the cluster.
+
+    ``raw`` is the uncrowded telemetry of exactly the engines that were indexed. With it, early cycles go straight to
+    their segment, and only later ones pass through the shuffle that indexes them.
     """
     last_window_end = f"least(position + {seq_len - 1}, n_readings - 1)"
     steps = indexed_readings.withColumn("step", step).selectExpr(
@@ -36,9 +42,9 @@ def cut_segments(indexed_readings: DataFrame, step: Column, seq_len: int = SEQ_L
         f"explode(sequence(position DIV {span}, {last_window_end} DIV {span})) AS segment_no",
     )
     n_repeated = f"int(least(segment_no * {span}, {seq_len - 1}))"
+    gathered = spread(steps, *_SEGMENT) if raw is None else _gather_with_raw(steps, raw, step, n_early=span - seq_len)
     return (
-        spread(steps, "engine_id", "segment_no")
-        .groupBy("engine_id", "segment_no", "lifetime")
+        gathered.groupBy(*_SEGMENT, "lifetime")
         .agg(F.expr(_IN_CYCLE_ORDER))
         .selectExpr(
             "engine_id",
@@ -51,6 +57,23 @@ def cut_segments(indexed_readings: DataFrame, step: Column, seq_len: int = SEQ_L
     )
 
 
+def _gather_with_raw(steps: DataFrame, raw: DataFrame, step: Column, n_early: int) -> DataFrame:
+    """Bring each segment's ``steps`` into one task, taking those of the ``n_early`` lowest cycle numbers from ``raw``.
+
+    However many cycles are lost, such a reading is among its engine's first ``n_early``, so its segment is known to be
+    the first. That segment also holds either the engine's last cycle or an indexed reading, which brings the lifetime.
+    """
+    is_early = F.col("cycle_no") < (raw.selectExpr("min(cycle_no)").first()[0] or 0) + n_early
+    early = (
+        keyed(raw, "engine_id")
+        .where(is_early)
+        .select("engine_id", "cycle_no", "reading_id", step.alias("step"), F.expr("0L AS segment_no"))
+    )
+    gathered = spread(steps.where(~is_early).unionByName(early, allowMissingColumns=True), *_SEGMENT)
+    lifetime = F.max(F.coalesce("lifetime", "cycle_no")).over(Window.partitionBy(*_SEGMENT))
+    return top_rows(gathered, [*_SEGMENT, "cycle_no"], ["reading_id"]).withColumn("lifetime", lifetime)
+
+
 def sliding_windows(segments: DataFrame, seq_len: int = SEQ_LEN) -> DataFrame:
     """Write out every window of segments that were cut for ``seq_len``, labelled at its last reading.
 
